@@ -51,14 +51,14 @@ def funnel(events: DataFrame, steps: Sequence[Column]) -> DataFrame:
             candidates = candidates.withColumn("since", F.lit(None).cast("bigint"))
         arrivals.append(materialize(candidates.groupBy("user_id", "since").agg(F.min("ts").alias("ts"))))
 
-    step, waited = F.col("step"), (F.col("ts").cast("double") - F.col("since")) / SECOND_MS
+    step, waited = F.col("step"), F.col("ts").cast("double") - F.col("since")
     reached = union_all(rows.withColumn("step", F.lit(number)) for number, rows in enumerate(arrivals, start=1))
     summaries = [
         F.struct(
             F.lit(number).alias("step"),
             F.count_if(step == number).alias("users"),
             F.try_divide(F.count_if(step == number), F.count_if(step == number - 1)).alias("conversion"),
-            F.avg(F.when(step == number, waited)).alias("mean_seconds"),
+            (F.avg(F.when(step == number, waited)) / SECOND_MS).alias("mean_seconds"),
         )
         for number in range(1, len(steps) + 1)
     ]

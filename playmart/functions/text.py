@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def fold(text: Column) -> Column:
     """Text in Unicode NFC and lower case, with single spaces inside and none outside. Accents stay."""
-    # Spark has no Unicode normalization of its own, so Arrow does that step, a batch at a time.
-    to_nfc = F.arrow_udf(lambda batch: pc.utf8_normalize(batch, "NFC"), "string")
+    # Spark has no Unicode normalization, and Arrow's never composes characters, so pandas does that step.
+    to_nfc = F.pandas_udf(lambda batch: batch.str.normalize("NFC"), "string")
     return F.trim(F.regexp_replace(F.lower(to_nfc(text)), " {2,}", " "))

@@ -14,12 +14,15 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.analytics.sessions import song_moves
+from playmart.analytics.sessions import SESSION, song_sequences
+from playmart.functions.time import hour_number
 from playmart.operators.frames import literal_rows, present
 from playmart.operators.joins import lookup
 from playmart.operators.numbering import with_dense_ids
+from playmart.operators.sequences import with_following
 from playmart.scratch import materialize
 
+CONTEXT_PLAYS = 4
 PAIRS_PER_BLOCK = 2_000_000
 MIN_BLOCKS = 4
 
@@ -30,7 +33,7 @@ def song_embeddings(facts: DataFrame, songs: DataFrame, dimensions: int = 16, se
     ``learned_from`` is 'plays' for a song that was played next to another. Any other song among
     the facts or ``songs`` gets the mean vector of its 'artist', and no row if the artist has none.
     """
-    learned = materialize(_unit_length(_factorize(song_moves(facts), dimensions, seed)))
+    learned = materialize(_unit_length(_factorize(materialize(_neighbours(facts)), dimensions, seed)))
     credits = facts.select("song_id", "artist_id").unionByName(songs.select("song_id", "artist_id"))
     credits = credits.where(present("song_id", "artist_id")).distinct()
     credits = materialize(credits.groupBy("song_id").agg(F.min("artist_id").alias("artist_id")))
@@ -51,11 +54,18 @@ def nearest_songs(embeddings: DataFrame, song_id: str, k: int = 10) -> DataFrame
     return others.where(present("similarity")).orderBy(F.desc("similarity"), "song_id").limit(k)
 
 
-def _factorize(moves: DataFrame, dimensions: int, seed: int) -> DataFrame:
-    """One raw ``vector`` per song that occurs in a move, whichever its direction."""
-    both_ways = F.expr("stack(2, song_id, next_song_id, next_song_id, song_id)").alias("song_id", "neighbour")
-    pairs = moves.select(both_ways, "moves").groupBy("song_id", "neighbour")
-    pairs = materialize(pairs.agg(F.log1p(F.sum("moves")).alias("rating")))
+def _neighbours(facts: DataFrame) -> DataFrame:
+    """In both directions, a ``rating`` of how often and how closely a song and a ``neighbour`` were played."""
+    hour = hour_number(F.col("start_time"))
+    contexts = with_following(song_sequences(facts), SESSION, ["start_time"], hour, "song_id", CONTEXT_PLAYS)
+    near = contexts.select("song_id", F.posexplode("following").alias("between", "later"))
+    both_ways = F.expr("stack(2, song_id, later, later, song_id)").alias("song_id", "neighbour")
+    pairs = near.where(F.col("song_id") != F.col("later")).select(both_ways, "between")
+    return pairs.groupBy("song_id", "neighbour").agg(F.log1p(F.sum(1 / (F.col("between") + 1))).alias("rating"))
+
+
+def _factorize(pairs: DataFrame, dimensions: int, seed: int) -> DataFrame:
+    """One raw ``vector`` per song that has a neighbour."""
     size = pairs.count()
     if size == 0:
         return literal_rows(moves.sparkSession, [], "song_id string, vector array<float>")

@@ -2,14 +2,14 @@
 
 A plain window sorts each group in one task. Here the caller also names a ``chunk``: an expression,
 such as the hour, that never falls as the group's order advances. Each chunk is a window of its own,
-and only one or two rows per chunk meet in a second window to settle what crosses the borders.
+and only the few rows at its two ends meet in a second window to settle what crosses the borders.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -17,34 +17,46 @@ def with_next(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, column: str
 ) -> DataFrame:
     """Add ``next_<column>``: its value in the group's following row. ``order`` must have no ties."""
-    return _with_neighbour(rows, keys, order, chunk, column, f"next_{column}", step=1)
+    return _looking(rows, keys, order, chunk, 1, f"next_{column}", F.lead(column).over)
 
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, column: str
 ) -> DataFrame:
     """Add ``previous_<column>``: its value in the group's preceding row. ``order`` must have no ties."""
-    return _with_neighbour(rows, keys, order, chunk, column, f"previous_{column}", step=-1)
+    return _looking(rows, keys, order, chunk, -1, f"previous_{column}", F.lag(column).over)
 
 
-def _with_neighbour(
+def with_following(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, column: str, count: int
+) -> DataFrame:
+    """Add ``following``: the column's values in the group's next ``count`` rows, padded with nulls."""
+
+    def values(window: WindowSpec) -> Column:
+        return F.array(*[F.lead(column, step).over(window) for step in range(1, count + 1)])
+
+    return _looking(rows, keys, order, chunk, count, "following", values)
+
+
+def _looking(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     chunk: Column,
-    column: str,
+    reach: int,
     name: str,
-    step: int,
+    look: Callable[[WindowSpec], Column],
 ) -> DataFrame:
+    """Add ``name``: a window expression that looks at most ``reach`` rows ahead, or back if negative."""
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(*order)
     marked = rows.withColumn("_chunk", chunk).select(
         *rows.columns,
-        F.lead(column, step).over(in_chunk).alias(name),
-        F.lead(F.lit(False), step, True).over(in_chunk).alias("_looks_across"),
-        F.lag(F.lit(False), step, True).over(in_chunk).alias("_seen_across"),
+        look(in_chunk).alias(name),
+        F.lead(F.lit(False), reach, True).over(in_chunk).alias("_looks_across"),
+        F.lag(F.lit(False), reach, True).over(in_chunk).alias("_seen_across"),
     )
     borders = marked.where(F.col("_looks_across") | F.col("_seen_across"))
-    across = borders.withColumn(name, F.lead(column, step).over(Window.partitionBy(*keys).orderBy(*order)))
+    across = borders.withColumn(name, look(Window.partitionBy(*keys).orderBy(*order)))
     settled = marked.where(~F.col("_looks_across")).unionByName(across.where("_looks_across"))
     return settled.select(*rows.columns, name)
 

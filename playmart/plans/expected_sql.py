@@ -131,3 +131,10 @@ all_songs AS (FROM songs_stage UNION ALL BY NAME FROM songs_delivered),
 {star_of("events_stage", "all_songs", "later_")}
 SELECT *, 'removed' AS outcome FROM (FROM facts EXCEPT FROM later_facts)
 UNION ALL SELECT *, 'added' FROM (FROM later_facts EXCEPT FROM facts)"""
+
+UPDATE_STAR_SCHEMA = f"""
+WITH {EVENT_DELIVERY}, {SONG_DELIVERY},
+all_events AS (FROM events_stage UNION ALL BY NAME FROM events_delivered),
+all_songs AS (FROM songs_stage UNION ALL BY NAME FROM songs_delivered),
+{star_of("all_events", "all_songs")}
+{STAR_COUNTS}"""

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.plans import etl, export, incremental, staging, star, upserts
+from playmart.plans import delivery, etl, export, incremental, staging, star, upserts
+from playmart.scratch import materialize
 from playmart.session import side_by_side
 from playmart.sources import feeds
 from playmart.sources.folder import DataFolder
@@ -28,13 +29,6 @@ from playmart.warehouse.tables import (
 )
 
 
-def warehouse_holding(table: Table, rows: DataFrame) -> Warehouse:
-    """A new warehouse in which one table is filled."""
-    warehouse = Warehouse.scratch(rows.sparkSession)
-    warehouse.append(table, rows)
-    return warehouse
-
-
 def star_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse with all seven tables: the folder's staged history, and the star built from it."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
@@ -44,8 +38,14 @@ def star_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _warehouse_holding(table: Table, rows: DataFrame) -> Warehouse:
+    warehouse = Warehouse.scratch(rows.sparkSession)
+    warehouse.append(table, rows)
+    return warehouse
+
+
 def _stored(table: Table, rows: DataFrame) -> DataFrame:
-    return warehouse_holding(table, rows).read(table)
+    return _warehouse_holding(table, rows).read(table)
 
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def export_wide_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_new_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivered log to the stored facts, and return them all with ``is_new``."""
     data = DataFolder(spark, data_dir)
-    warehouse = warehouse_holding(SONGPLAYS, star.songplays(data.events(), data.songs()))
+    warehouse = _warehouse_holding(SONGPLAYS, star.songplays(data.events(), data.songs()))
     first_new_id = incremental.append_new_facts(warehouse, data.delivered_events(), data.songs())
     return warehouse.read(SONGPLAYS).withColumn("is_new", F.col(SONGPLAYS.key) >= first_new_id)
 
@@ -137,7 +137,7 @@ def upsert_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered song files into the stored songs, and return them with each one's ``outcome``."""
     data = DataFolder(spark, data_dir)
-    warehouse = warehouse_holding(SONGS, star.songs(data.songs()))
+    warehouse = _warehouse_holding(SONGS, star.songs(data.songs()))
     delivered = feeds.parse(data.song_records(), feeds.song_feed()).where("is_good")
     outcomes = upserts.merge_songs(warehouse, delivered)
     return warehouse.read(SONGS).join(outcomes, SONGS.key, "left").fillna({"outcome": "kept"})
@@ -146,7 +146,7 @@ def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the stored facts with the delivered song files, and return the facts removed and added."""
     data = DataFolder(spark, data_dir)
-    warehouse = warehouse_holding(SONGPLAYS, star.songplays(data.events(), data.songs()))
+    warehouse = _warehouse_holding(SONGPLAYS, star.songplays(data.events(), data.songs()))
     return incremental.backfill_song_ids(warehouse, data.events(), data.songs(), data.delivered_songs())
 
 
@@ -157,3 +157,10 @@ def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = incremental.refresh_daily_totals(warehouse, data.events(), data.delivered_events(), data.songs())
     marks = dates.withColumn("refreshed", F.lit(True))
     return warehouse.read(incremental.DAILY_TOTALS).join(marks, "play_date", "left").fillna({"refreshed": False})
+
+
+def update_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star, bring it up to date with both delivered feeds, and count its rows and keys."""
+    data, warehouse = DataFolder(spark, data_dir), star_warehouse(spark, data_dir)
+    delivery.update_star(warehouse, materialize(data.delivered_events()), materialize(data.delivered_songs()))
+    return warehouse.counts(STAR_TABLES)

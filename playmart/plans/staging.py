@@ -43,20 +43,23 @@ def quarantine_of(feed: Feed) -> Table:
     return dataclasses.replace(REJECTED_RECORDS, name=f"{feed.name}_rejected")
 
 
-def load(warehouse: Warehouse, records: DataFrame, feed: Feed) -> None:
-    """Append the good records to the feed's staging table, and the bad ones to its quarantine."""
+def load(warehouse: Warehouse, records: DataFrame, feed: Feed, strict: bool = False) -> None:
+    """Append the good records to the feed's staging table, and the bad ones to its quarantine.
+
+    A ``strict`` load instead raises ``LoadRefused`` if any record is bad, and leaves the table unchanged.
+    """
     with cached(feeds.parse(records, feed)) as parsed:
-        warehouse.append(quarantine_of(feed), feeds.bad_records(parsed, feed).hint("rebalance"))
-        warehouse.append(feed.table, feeds.good_rows(parsed, feed))
+        store(warehouse, parsed, feed, strict)
 
 
-def load_strictly(warehouse: Warehouse, records: DataFrame, feed: Feed) -> None:
-    """Append all records, or raise ``LoadRefused`` and leave the table unchanged if any is bad."""
-    with cached(feeds.parse(records, feed)) as parsed:
-        first_bad = feeds.bad_records(parsed, feed).orderBy(*feeds.PLACE).first()
-        if first_bad is not None:
-            raise LoadRefused(first_bad)
-        warehouse.append(feed.table, feeds.good_rows(parsed, feed))
+def store(warehouse: Warehouse, parsed: DataFrame, feed: Feed, strict: bool = False) -> None:
+    """Like ``load``, for records that are parsed already. They are read twice."""
+    bad = feeds.bad_records(parsed, feed)
+    if not strict:
+        warehouse.append(quarantine_of(feed), bad.hint("rebalance"))
+    elif (first_bad := bad.orderBy(*feeds.PLACE).first()) is not None:
+        raise LoadRefused(first_bad)
+    warehouse.append(feed.table, feeds.good_rows(parsed, feed))
 
 
 def load_clean_files(warehouse: Warehouse, records: DataFrame, feed: Feed) -> DataFrame:

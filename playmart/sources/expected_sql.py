@@ -6,6 +6,9 @@
 
 from playmart.warehouse.tables import EVENTS_STAGE, SONGS_STAGE, Table
 
+# DuckDB also takes NaN, Infinity and trailing commas for JSON.
+_BEYOND_JSON = r"""regexp_matches(regexp_replace(text, '"([^"\\]|\\.)*"', '0', 'g'), '(?i)nan|inf|,\s*[]}]')"""
+
 
 def _delivery(feed: str, table: Table, records: str, path: str) -> str:
     numbered = list(enumerate(table.columns.items(), start=1))
@@ -16,7 +19,8 @@ def _delivery(feed: str, table: Table, records: str, path: str) -> str:
     return rf"""
 {feed}_records AS (
     SELECT *, regexp_full_match(text, '[ \t\r\n]*') AS is_blank,
-           CASE WHEN json_valid(text) THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS object
+           CASE WHEN NOT json_valid(text) OR {_BEYOND_JSON} THEN NULL
+                WHEN json_type(text) = 'OBJECT' THEN text END AS object
     FROM ({records}) AS raw(file_path, line_no, text)
 ),
 {feed}_columns AS (SELECT *, {path} AS path FROM (VALUES {columns}) AS listed(n, name, data_type)),

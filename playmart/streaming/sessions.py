@@ -42,6 +42,7 @@ def follow_listening_sessions(
 
 def update_sessions(warehouse: Warehouse, events: DataFrame, batch_id: int, gap_ms: int = GAP_MS) -> None:
     """Merge a batch's plays with the sessions of the batches before it."""
+    warehouse.create(SESSION_CHANGES)
     fragments = materialize(_fragments(events, gap_ms))
     earliest = fragments.agg(F.min("first_ts")).first()[0]
     if earliest is None:

@@ -73,9 +73,11 @@ class Warehouse:
             )
 
     def drop(self, *tables: Table) -> None:
-        """Drop the tables and their data, where they exist."""
-        for table in tables:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._name(table)}")
+        """Drop the tables and their data, where they exist. Of a linked table only the link goes."""
+        views = self.spark.sql(f"SHOW VIEWS IN `{self.database}`").collect()
+        links = {view.viewName for view in views if not view.isTemporary}
+        for table in filter(self.exists, tables):
+            self.spark.sql(f"DROP {'VIEW' if table.name in links else 'TABLE'} IF EXISTS {self._name(table)}")
 
     def reset(self) -> None:
         """Leave the staging and star tables empty. Other tables of the database stay as they are."""
