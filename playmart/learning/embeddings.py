@@ -48,9 +48,9 @@ def song_embeddings(facts: DataFrame, songs: DataFrame, dimensions: int = 16, se
 def nearest_songs(embeddings: DataFrame, song_id: str, k: int = 10) -> DataFrame:
     """The ``k`` songs most similar to one song, by a single scan of the vectors."""
     own = embeddings.where(F.col("song_id") == song_id).select("vector").scalar()
-    products = F.zip_with("vector", own, lambda a, b: a * b)
+    products = F.zip_with("vector", "own", lambda a, b: a * b)
     similarity = F.aggregate(products, F.lit(0.0), lambda total, product: total + product).alias("similarity")
-    others = embeddings.where(F.col("song_id") != song_id).select("song_id", similarity)
+    others = embeddings.where(F.col("song_id") != song_id).withColumn("own", own).select("song_id", similarity)
     return others.where(present("similarity")).orderBy(F.desc("similarity"), "song_id").limit(k)
 
 
@@ -68,7 +68,7 @@ def _factorize(pairs: DataFrame, dimensions: int, seed: int) -> DataFrame:
     """One raw ``vector`` per song that has a neighbour."""
     size = pairs.count()
     if size == 0:
-        return literal_rows(moves.sparkSession, [], "song_id string, vector array<float>")
+        return literal_rows(pairs.sparkSession, [], "song_id string, vector array<float>")
 
     numbers = materialize(with_dense_ids(pairs.select("song_id").distinct(), "id"))
     ratings = lookup(pairs, numbers.toDF("item", "song_id"), ["song_id"])

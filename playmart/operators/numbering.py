@@ -2,30 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.session import shuffle_partitions
+from playmart.operators.frames import literal_rows
+from playmart.scratch import checkpoint
 
-BUCKETS_PER_TASK = 8
+# Spark's increasing ids hold a row's position within its partition in their lower 33 bits.
+_POSITIONS = 2**33
 
 
 def with_dense_ids(rows: DataFrame, name: str, start: int = 0) -> DataFrame:
-    """Put column ``name`` first: the numbers from ``start`` upward, each used once.
+    """Put column ``name`` first: the numbers from ``start`` upward, each used once. Needs no shuffle.
 
-    Rows, which should be distinct, are hashed whole into buckets, so no hot key or busy day makes
-    one bucket larger than the others. Each bucket is numbered on its own, in column order, and
-    shifted by the sizes of the buckets before it. An id thus depends on values alone, and a task
-    that is run again hands out the same ones.
+    A row's id is its position in its partition plus the sizes of the partitions before. The rows are
+    checkpointed first, so a task that is run again finds them in the same places. Only one count per
+    partition is collected and broadcast.
     """
-    buckets = BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*rows.columns), F.lit(buckets)))
-
-    # One row per bucket, however many rows there are: small enough for one task and a broadcast.
-    up_to_here = Window.orderBy("_bucket")
-    sizes = bucketed.groupBy("_bucket").count()
-    offsets = sizes.select("_bucket", (F.sum("count").over(up_to_here) - F.col("count")).alias("_offset"))
-
-    position = F.row_number().over(Window.partitionBy("_bucket").orderBy(*rows.columns))
-    numbered = bucketed.withColumn("_position", position).join(F.broadcast(offsets), "_bucket", "left")
-    return numbered.select((F.col("_offset") + F.col("_position") + (start - 1)).alias(name), *rows.columns)
+    placed = checkpoint(rows).withColumns(
+        {"_partition": F.spark_partition_id(), "_position": F.monotonically_increasing_id() % _POSITIONS}
+    )
+    sizes = dict(sorted(placed.groupBy("_partition").count().collect()))
+    starts = zip(sizes, accumulate(sizes.values(), initial=start))
+    offsets = literal_rows(rows.sparkSession, starts, "_partition int, _offset bigint")
+    numbered = placed.join(F.broadcast(offsets), "_partition")
+    return numbered.select((F.col("_offset") + F.col("_position")).alias(name), *rows.columns)

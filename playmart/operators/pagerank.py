@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import union_all
+from playmart.operators.frames import cached, union_all
 from playmart.operators.joins import lookup
-from playmart.scratch import materialize
-from playmart.session import shuffle_partitions
+from playmart.scratch import checkpoint, materialize
+from playmart.session import shuffle_partitions, sibling_session
 
+MIN_EDGES_PER_TASK = 50_000
 STEPS_PER_BLOCK = 6
 BLOCKS_REMEMBERED = 6
 MAX_BLOCKS = 200
@@ -26,63 +28,73 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -
 
     Plain iteration crawls where a few nodes only feed each other. So after each block of steps, the
     results of the last blocks are mixed such that their changes cancel out (Anderson acceleration),
-    which saves about two thirds of the steps. It ends when a whole block changes no score by more
-    than the share ``tolerance``.
+    which saves about half of the steps. It ends when a whole block changes no score by more than
+    the share ``tolerance``.
     """
-    nodes, links = _prepare(edges, damping)
-    most_slices = nodes.agg(F.max("slices")).first()[0]
-    state = nodes.select("node", "slices", F.lit(1.0).alias("score"))
-    if most_slices is None:
-        return state.drop("slices")
+    spark = edges.sparkSession
+    edges = materialize(edges.select("source", "target", "weight"))
+    size = edges.count()
+    if size == 0:
+        return edges.selectExpr("source AS node", "1D AS score")
+    tasks = min(shuffle_partitions(spark), math.ceil(size / MIN_EDGES_PER_TASK))
+    nodes, links = _prepare(edges, damping, size / tasks)
+
+    # Every step has the same, already balanced plan, so adapting it each time would only cost time.
+    loop = sibling_session(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(tasks)})
+    keys = ["sender"] if nodes.where("slices > 1").isEmpty() else ["sender", "slice"]
+    with cached(materialize(links, loop).repartition(*keys)) as placed:
+        scores = materialize(_solve(placed, keys, tolerance), spark)
+    share = F.col("score") / scores.agg(F.sum("score")).scalar()
+    return scores.join(nodes, "id").select("node", share.alias("score"))
+
 
+def _prepare(edges: DataFrame, damping: float, edges_per_task: float) -> tuple[DataFrame, DataFrame]:
+    """The nodes with a numeric ``id``, and the links that carry a ``share`` of a ``sender``'s score to an id.
+
+    A node with more outgoing edges than one task should take has them dealt over several slices.
+    Every node also gets an empty link to itself, which keeps it and its slice count in each step.
+    """
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+    slices = F.greatest(F.ceil(F.count("weight") / edges_per_task).cast("int"), F.lit(1))
+    totals = ends.groupBy("node").agg(F.sum("weight").alias("total"), slices.alias("slices"))
+    nodes = materialize(totals.withColumn("id", F.monotonically_increasing_id()))
+
+    numbered = lookup(edges, nodes.selectExpr("node AS source", "id AS sender", "total", "slices"), ["source"])
+    numbered = lookup(numbered, nodes.selectExpr("node AS target", "id"), ["target"], like=edges)
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    carrying = numbered.select("sender", F.pmod(F.hash("id"), "slices").alias("slice"), "id", share)
+    empty = nodes.selectExpr("id AS sender", "0 AS slice", "id", "0D AS share", "slices")
+    return nodes, union_all([carrying, empty])
+
+
+def _solve(links: DataFrame, keys: list[str], tolerance: float) -> DataFrame:
+    """Each id's unnormalized score. The links, partitioned by ``keys``, stay where they are throughout."""
+    state = links.where("slices IS NOT NULL").selectExpr("id", "slices", "1D AS score")
     for block in range(MAX_BLOCKS):
-        scores = state.select("node", "slices", "score")
-        for _ in range(STEPS_PER_BLOCK):
-            scores = _step(links, scores, sliced=most_slices > 1)
         recent = range(max(0, block + 1 - BLOCKS_REMEMBERED), block + 1)
         results, changes = [f"result_{n}" for n in recent], [f"change_{n}" for n in recent]
-        joined = scores.select("node", F.col("score").alias(results[-1])).join(state, "node")
-        joined = joined.withColumn(changes[-1], F.col(results[-1]) - F.col("score"))
-        history = materialize(joined.select("node", "slices", *results, *changes))
+        latest = _iterate(links, keys, state).toDF("id", results[-1]).join(state, "id")
+        latest = latest.withColumn(changes[-1], F.col(results[-1]) - F.col("score"))
+        history = checkpoint(latest.select("id", "slices", *results, *changes))
 
         weights, largest_change = _mixing_weights(history, results[-1], changes)
         state = history.withColumn("score", sum(weight * F.col(name) for weight, name in zip(weights, results)))
         if largest_change <= tolerance:
-            return state.select("node", (F.col("score") / state.agg(F.sum("score")).scalar()).alias("score"))
+            return state.select("id", "score")
     raise RuntimeError(f"PageRank did not settle within {MAX_BLOCKS * STEPS_PER_BLOCK} steps")
 
 
-def _prepare(edges: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
-    """The nodes, and the links that carry a ``share`` of their source's score.
-
-    A node with more outgoing edges than one task should take has them dealt over several slices.
-    Every node also gets an empty link to itself, which keeps it and its slice count in each step.
-    """
-    edges = materialize(edges.select("source", "target", "weight"))
-    per_task = max(1.0, edges.count() / shuffle_partitions(edges.sparkSession))
-    ends = union_all([edges.select(F.col("source").alias("node"), "weight"), edges.selectExpr("target AS node")])
-    slices = F.greatest(F.round(F.count("weight") / per_task).cast("int"), F.lit(1))
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("total"), slices.alias("slices")))
-
-    carrying = lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"]).select(
-        "source",
-        F.pmod(F.hash("target"), "slices").alias("slice"),
-        "target",
-        (damping * F.col("weight") / F.col("total")).alias("share"),
-    )
-    empty = nodes.selectExpr("node AS source", "0 AS slice", "node AS target", "0D AS share", "slices")
-    return nodes, materialize(union_all([carrying, empty]))
-
-
-def _step(links: DataFrame, scores: DataFrame, sliced: bool) -> DataFrame:
-    """One iteration. Without slices the join reuses the partitioning of the step before."""
-    offers = scores.withColumnRenamed("node", "source")
-    if sliced:
-        offers = offers.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    flows = links.join(offers.drop("slices").hint("merge"), ["source", "slice"] if sliced else "source")
-    return flows.groupBy(F.col("target").alias("node")).agg(
-        F.max("slices").alias("slices"), F.expr("1 + sum(share * score)").alias("score")
-    )
+def _iterate(links: DataFrame, keys: list[str], state: DataFrame) -> DataFrame:
+    """The scores after a block of steps. As one statement, the block is analyzed once instead of per step."""
+    slices = "explode(sequence(0, slices - 1)) AS slice, " if "slice" in keys else ""
+    scores = "{state}"
+    for _ in range(STEPS_PER_BLOCK):
+        scores = f"""(
+            SELECT /*+ SHUFFLE_HASH(offers) */ id, max(slices) AS slices, 1 + sum(share * score) AS score
+            FROM {{links}} LEFT JOIN (SELECT id AS sender, {slices}score FROM {scores}) offers
+            USING ({", ".join(keys)}) GROUP BY id
+        )"""
+    return links.sparkSession.sql(f"SELECT id, score FROM {scores}", links=links, state=state)
 
 
 def _mixing_weights(history: DataFrame, result: str, changes: Sequence[str]) -> tuple[list[float], float]:
@@ -91,7 +103,7 @@ def _mixing_weights(history: DataFrame, result: str, changes: Sequence[str]) ->
     products = [f"sum({a} * {b} / {scale})" for a in changes for b in changes]
     largest_change, *gram = history.selectExpr(f"max(abs({changes[-1]}) / {scale})", *products).first()
     gram = np.reshape(gram, (len(changes), len(changes)))
-    norms = np.sqrt(np.diag(gram)) + np.finfo(float).tiny ** 0.25
     # The changes differ by orders of magnitude, so the system is solved for unit vectors.
+    norms = np.sqrt(np.diag(gram)) + 1e-50
     weights = np.linalg.solve(gram / np.outer(norms, norms) + 1e-12 * np.eye(len(changes)), 1 / norms) / norms
     return (weights / weights.sum()).tolist(), largest_change

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from playmart.functions.time import DAY_MS
 from playmart.operators.frames import present
 from playmart.operators.joins import join_null_safe, lookup, unseen
-from playmart.operators.numbering import with_dense_ids
 from playmart.plans import etl, star
 from playmart.plans.star import FACT_COLUMNS, TRACK
 from playmart.scratch import materialize
@@ -35,7 +34,7 @@ def append_new_facts(warehouse: Warehouse, events: DataFrame, staged_songs: Data
     earliest, latest = (offered.agg(extreme("start_time")).scalar() for extreme in (F.min, F.max))
     in_reach = F.col("start_time").between(earliest, latest) | F.col("start_time").isNull()
     new = unseen(offered, warehouse.read(SONGPLAYS).where(in_reach))
-    warehouse.append(SONGPLAYS, with_dense_ids(new, SONGPLAYS.key, first_id))
+    warehouse.append(SONGPLAYS, star.numbered(new, first_id))
     return first_id
 
 
@@ -67,7 +66,7 @@ def backfill_song_ids(
     if not changes.isEmpty():
         removed, added = (changes.where(F.col("outcome") == name).drop("outcome") for name in ("removed", "added"))
         kept = join_null_safe(stored, removed, FACT_COLUMNS, "anti")
-        numbered = with_dense_ids(added, SONGPLAYS.key, etl.next_songplay_id(warehouse))
+        numbered = star.numbered(added, etl.next_songplay_id(warehouse))
         warehouse.replace(SONGPLAYS, kept.unionByName(numbered))
     return changes
 

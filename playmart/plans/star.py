@@ -50,9 +50,17 @@ def facts_in(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts(data.events(), data.songs())
 
 
+def numbered(new_facts: DataFrame, first_id: int) -> DataFrame:
+    """Facts with a ``songplay_id`` counting up from ``first_id``.
+
+    Each partition is sorted by time, so that a scan for recent facts can skip most of every file.
+    """
+    return with_dense_ids(new_facts.sortWithinPartitions("start_time"), SONGPLAYS.key, first_id)
+
+
 def songplays(events: DataFrame, staged_songs: DataFrame, first_id: int = 0) -> DataFrame:
-    """The fact table, with ``songplay_id`` counting up from ``first_id``."""
-    return with_dense_ids(facts(events, staged_songs), SONGPLAYS.key, first_id)
+    """The fact table."""
+    return numbered(facts(events, staged_songs), first_id)
 
 
 def user_rows(events: DataFrame) -> DataFrame:

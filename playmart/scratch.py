@@ -41,15 +41,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into Parquet. Later joins are planned with the true size of the result."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once, into Parquet, and read them back in their own session or in ``reader``.
+
+    Later joins are planned with the true size of the result.
+    """
+    path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage. Cheaper than ``materialize`` inside a loop."""
+    """Compute ``rows`` once, and keep every row in its partition and its place there."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()

@@ -24,6 +24,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("playmart").config(map={**TUNING, **(settings or {})}).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, so that a job can tune itself without affecting others."""
+    sibling = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

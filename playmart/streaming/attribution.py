@@ -15,6 +15,7 @@ from playmart.streaming.batches import append_unseen, read_days, shifted, start
 from playmart.warehouse.database import Warehouse
 from playmart.warehouse.tables import Table
 
+INPUT = ("page", "ts", "user_id")
 LOOKBACK_MS = time.HOUR_MS
 ADVERT_PAGE, UPGRADE_PAGE = "Advert", "ConfirmUpgrade"
 
@@ -33,7 +34,7 @@ UPGRADE_ADVERTS = Table(
 def follow_upgrade_adverts(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``upgrade_adverts`` current. An upgrade has a null ``advert_ts`` until an advert turns up."""
     tables = [UPGRADE_ADVERTS, MARKETING_EVENTS]
-    return start(warehouse, events.select("page", "ts", "user_id"), tables, partial(link_adverts, warehouse), interval)
+    return start(warehouse, events.select(*INPUT), tables, partial(link_adverts, warehouse), interval)
 
 
 def link_adverts(warehouse: Warehouse, events: DataFrame, _batch_id: int) -> None:

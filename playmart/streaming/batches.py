@@ -28,7 +28,7 @@ def start(
 
     With an ``interval`` such as '5 minutes' the query runs until stopped; without, it ends once it
     has caught up. Progress is saved in the warehouse's folder, as it only makes sense together with
-    the tables.
+    the tables. Spark prunes no columns through a batch function, so ``stream`` should hold only those needed.
     """
     warehouse.create(*tables)
     progress = f"{warehouse.location}/_progress/{tables[0].name}"

@@ -17,6 +17,8 @@ from playmart.streaming.batches import append_unseen, on_days, read_days, shifte
 from playmart.warehouse.database import Warehouse
 from playmart.warehouse.tables import Table
 
+HOURLY_INPUT = ("page", "ts", "user_id", "session_id", *TRACK, "level")
+TRENDING_INPUT = ("page", "ts", *TRACK)
 SLIDE_MS = 6 * time.HOUR_MS
 SLOTS_PER_WINDOW = time.DAY_MS // SLIDE_MS
 
@@ -72,8 +74,8 @@ TRENDING_SONGS = Table(
 
 def follow_hourly_plays(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``hourly_plays`` current. A play that is sent again, in any batch, counts once."""
-    needed = events.select("page", "ts", "user_id", "session_id", *TRACK, "level")
-    return start(warehouse, needed, [HOURLY_PLAYS, COUNTED_PLAYS], partial(count_hours, warehouse), interval)
+    tables = [HOURLY_PLAYS, COUNTED_PLAYS]
+    return start(warehouse, events.select(*HOURLY_INPUT), tables, partial(count_hours, warehouse), interval)
 
 
 def count_hours(warehouse: Warehouse, events: DataFrame, _batch_id: int) -> None:
@@ -90,8 +92,8 @@ def follow_trending_songs(
     warehouse: Warehouse, events: DataFrame, interval: str | None = None, k: int = 10
 ) -> StreamingQuery:
     """Keep ``trending_songs`` current: the top tracks of every 24 hours that begin at 0, 6, 12 or 18 UTC."""
-    needed = events.select("page", "ts", *TRACK)
-    return start(warehouse, needed, [TRENDING_SONGS, TRACK_COUNTS], partial(rank_windows, warehouse, k=k), interval)
+    tables, rank = [TRENDING_SONGS, TRACK_COUNTS], partial(rank_windows, warehouse, k=k)
+    return start(warehouse, events.select(*TRENDING_INPUT), tables, rank, interval)
 
 
 def rank_windows(warehouse: Warehouse, events: DataFrame, batch_id: int, k: int = 10) -> None:

@@ -16,7 +16,10 @@ from playmart.session import side_by_side
 from playmart.sources import feeds
 from playmart.streaming.batches import start
 from playmart.warehouse.database import Warehouse
-from playmart.warehouse.tables import EVENTS_STAGE, SONGPLAYS, Table
+from playmart.warehouse.tables import EVENTS_STAGE, SONGPLAYS, USERS, Table
+
+FACT_INPUT = ("page", "ts", "artist", "song", "user_id", "level", "session_id", "location", "user_agent")
+USER_INPUT = ("page", "ts", *USERS.columns)
 
 
 def _by_batch(name: str, columns: dict[str, str]) -> Table:
@@ -70,13 +73,19 @@ def follow_songplays(
     warehouse: Warehouse, events: DataFrame, staged_songs: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Append each batch's new facts to the fact table. The table itself is the memory of what was seen."""
-    needed = events.select("page", "ts", "artist", "song", "user_id", "level", "session_id", "location", "user_agent")
-    return start(
-        warehouse, needed, [SONGPLAYS], lambda batch, _: append_new_facts(warehouse, batch, staged_songs), interval
-    )
 
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        append_new_facts(warehouse, batch, staged_songs)
+
+    return start(warehouse, events.select(*FACT_INPUT), [SONGPLAYS], append, interval)
+
+
+def follow_current_users(
+    warehouse: Warehouse, events: DataFrame, interval: str | None = None
+) -> StreamingQuery:
+    """Merge each batch into the table of current users. The latest play wins, whenever it arrives."""
+
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        merge_current_users(warehouse, batch)
 
-def follow_current_users(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Merge each batch into the table of current users. The latest play wins, in whatever order they come."""
-    needed = events.select("page", "ts", "user_id", "first_name", "last_name", "gender", "level")
-    return start(warehouse, needed, [CURRENT_USERS], lambda batch, _: merge_current_users(warehouse, batch), interval)
+    return start(warehouse, events.select(*USER_INPUT), [CURRENT_USERS], merge, interval)

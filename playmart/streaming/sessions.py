@@ -20,6 +20,7 @@ from playmart.streaming.batches import days_of, read_days, start
 from playmart.warehouse.database import Warehouse
 from playmart.warehouse.tables import Table
 
+INPUT = ("page", "ts", "user_id")
 GAP_MS = 30 * time.MINUTE_MS
 
 _SESSION = {"user_id": "bigint", "first_ts": "bigint", "last_ts": "bigint", "play_events": "bigint"}
@@ -37,7 +38,7 @@ def follow_listening_sessions(
     """Keep ``listening_sessions`` current. A pause of more than ``gap_ms`` starts a new session."""
     apply_batch = partial(update_sessions, warehouse, gap_ms=gap_ms)
     tables = [LISTENING_SESSIONS, SESSION_CHANGES]
-    return start(warehouse, events.select("page", "ts", "user_id"), tables, apply_batch, interval)
+    return start(warehouse, events.select(*INPUT), tables, apply_batch, interval)
 
 
 def update_sessions(warehouse: Warehouse, events: DataFrame, batch_id: int, gap_ms: int = GAP_MS) -> None:

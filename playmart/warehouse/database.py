@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import literal_rows, union_all
+from playmart.operators.joins import fits_broadcast
 from playmart.scratch import scratch_path
 from playmart.warehouse import rules
 from playmart.warehouse.tables import ALL_TABLES, Table
@@ -186,7 +187,10 @@ class Warehouse:
         rows = rules.guarded(rows, table)
         if table.sorted_by:
             return rows.repartitionByRange(*table.sorted_by).sortWithinPartitions(*table.sorted_by)
-        if table.partitioned_by:
-            # Gives a small partition one file, and spreads a large one over many tasks.
-            return rows.hint("rebalance", *table.partitioned_by)
-        return rows
+        if not table.partitioned_by:
+            return rows
+        if fits_broadcast(rows):
+            # Opening the files is all the work here, which Spark would leave to a single task.
+            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *table.partitioned_by)
+        # Gives a small partition one file, and spreads a large one over many tasks.
+        return rows.hint("rebalance", *table.partitioned_by)

@@ -51,11 +51,12 @@ def test_salted_lookup_spreads_hot_and_null_keys(spark, no_broadcast, settings):
     assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < 300_000 / 10
 
 
-def test_dense_ids_depend_on_values_alone(spark):
-    rows = skewed(spark, 3000).distinct()
-    numbered = with_dense_ids(rows, "n", start=10)
+def test_dense_ids_stay_with_their_rows_when_computed_again(spark):
+    rows = skewed(spark, 3000).where("payload < 2000")
+    numbered = with_dense_ids(rows.sortWithinPartitions(F.expr("reflect('java.lang.Math', 'random')")), "n", 10)
     assert column(numbered, "n") == list(range(10, 10 + rows.count()))
-    assert bag(numbered) == bag(with_dense_ids(rows.repartition(7), "n", start=10))
+    assert bag(numbered.drop("n")) == bag(rows)
+    assert bag(numbered.where("key > 0")) == bag(row for row in numbered.collect() if row.key)
 
 
 def test_chunked_windows_equal_plain_ones(spark, rng):
