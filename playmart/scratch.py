@@ -15,16 +15,15 @@ _SETUP = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that ``spark.checkpoint.dir`` names, made ready for checkpoints.
+    """This application's own folder within the one that ``spark.checkpoint.dir`` names, as a full URI.
 
     Only a single-machine session may leave the setting out; it gets a temporary folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     context = spark.sparkContext
     with _SETUP:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or temporary_folder(context.master))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+            context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or temporary_folder(context.master))
+    return context.getCheckpointDir()
 
 
 def temporary_folder(master: str) -> str:

@@ -8,7 +8,7 @@ import pytest
 from playmart.operators.frames import literal_rows
 from playmart.plans import star
 from playmart.plans.queries import reset_warehouse
-from playmart.scratch import materialize, shared_folder, temporary_folder
+from playmart.scratch import materialize, temporary_folder
 from playmart.warehouse.database import Warehouse
 from playmart.warehouse.rules import RuleViolation
 from playmart.warehouse.tables import ALL_TABLES, SONGS, SONGS_STAGE, USERS, Table
@@ -112,8 +112,8 @@ def test_database_name_must_be_plain(spark):
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
-    assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
-    assert all(path.startswith(shared_folder(spark)) for path in local_files(materialize(spark.range(3))))
+    (path,) = local_files(materialize(spark.range(3, numPartitions=1)))
+    assert path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
