@@ -50,18 +50,20 @@ def report(songplays: DataFrame, k: int = 10) -> DataFrame:
 
     Give it the stored table: each question then reads just its own column.
     """
-    lines = []
-    for question, answer in {
-        "top_songs": top_songs(songplays, k),
-        "top_locations": top_locations(songplays, k),
-        "top_user_agents": top_user_agents(songplays, k),
-        "top_users": top_users(songplays, k),
-    }.items():
-        labelled = answer.toDF("item", "value").withColumn("question", F.lit(question))
-        ranked = top_per_group(labelled, ["question"], [F.desc("value"), "item"], k)
-        lines.append(ranked.withColumn("item", F.col("item").cast("string")))
-    tiers = plays_by_level(songplays).toDF("item", "value")
-    mean = average_plays_per_session(songplays).toDF("value")
-    lines.append(tiers.withColumn("question", F.lit("plays_by_level")))
-    lines.append(mean.withColumn("question", F.lit("avg_plays_per_session")))
-    return union_all(lines).select("question", "item", "rank", F.col("value").cast("double"))
+    top_lists = union_all(
+        [
+            _lines("top_songs", top_songs(songplays, k)),
+            _lines("top_locations", top_locations(songplays, k)),
+            _lines("top_user_agents", top_user_agents(songplays, k)),
+            _lines("top_users", top_users(songplays, k)).withColumn("number", F.col("item").cast("bigint")),
+        ]
+    )
+    ranked = top_per_group(top_lists, ["question"], [F.desc("value"), "number", "item"], k)
+    tiers = _lines("plays_by_level", plays_by_level(songplays))
+    mean = _lines("avg_plays_per_session", average_plays_per_session(songplays).select(F.lit(None), "*"))
+    return union_all([ranked, tiers, mean]).select("question", "item", "rank", "value")
+
+
+def _lines(question: str, answer: DataFrame) -> DataFrame:
+    item, value = F.col("item").cast("string"), F.col("value").cast("double")
+    return answer.toDF("item", "value").select(F.lit(question).alias("question"), item, value)

@@ -10,8 +10,7 @@ _OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 _NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d{1,4})?\z"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 
-# What Spark makes of an object or array, and of a number that it may have spelled anew.
-_LIKE_NESTED = r"\A[\[{]"
+# What Spark makes of a number that it may have spelled anew.
 _LIKE_REWRITTEN_NUMBER = r'\A(?:-?\d++\.|0\z|"-?Infinity"\z)'
 
 _STRICT = {
@@ -48,19 +47,21 @@ def with_fields(rows: DataFrame, text: Column, name: str) -> DataFrame:
 
 
 def value_at(text: Column, path: str) -> Column:
-    """The value at any path of valid JSON text, with a number spelled as it is there. Parses the text."""
-    quoted = F.regexp_replace(text, rf'"({_STRING_BODY})"|(-?\d[\d.eE+-]*)', '"$1$2"')
-    return F.when(F.get_json_object(empty_strings(text), path) != "null", F.get_json_object(quoted, path))
+    """The value at any path of valid JSON text, like a value of ``with_fields``. Parses the text anew."""
+    return F.when(F.get_json_object(empty_strings(text), path) != "null", F.get_json_object(text, path))
 
 
-def as_written(field: Column, text: Column, path: str) -> Column:
-    """A value from ``with_fields``, with a number such as 1.50 or 1e3 spelled as it is in the text."""
-    return F.when(field.rlike(_LIKE_REWRITTEN_NUMBER), value_at(text, path)).otherwise(field)
+def as_written(value: Column, text: Column, path: str) -> Column:
+    """A value, with a number such as 1.50 or 1e3 spelled as in the text, which is only then parsed again."""
+    quoted = F.regexp_replace(text, rf'"({_STRING_BODY})"|(-?\d[\d.eE+-]*)', '"$1$2"')
+    # Letters sort after the colon and digits before it, which spares most values the pattern.
+    rewritten = (value < ":") & value.rlike(_LIKE_REWRITTEN_NUMBER)
+    return F.when(rewritten, F.get_json_object(quoted, path)).otherwise(value)
 
 
 def is_nested(value: Column, text: Column, path: str) -> Column:
-    """Whether a value is an object or array. The text is only parsed again if the value looks like one."""
-    return F.when(value.rlike(_LIKE_NESTED), F.get_json_object(empty_strings(text), path) != "").otherwise(False)
+    """True if a value is an object or array. The text is only parsed again if the value looks like one."""
+    return F.when(value.substr(1, 1).isin("[", "{"), F.get_json_object(empty_strings(text), path) != "")
 
 
 def empty_strings(text: Column) -> Column:

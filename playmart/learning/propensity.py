@@ -33,37 +33,50 @@ def predict_churn(events: DataFrame, cutoff: dt.date) -> DataFrame:
 def predict_upgrades(events: DataFrame, cutoff: dt.date) -> DataFrame:
     """For each user whose last play before the cutoff was free: the ``probability`` of a paid one after it."""
     users = _snapshots(events, cutoff, is_play=(F.col("page") == PLAY_PAGE) & present("level"))
-    return _predict(users.where(F.col("level") == "free"), F.col("pays_later"), "upgraded")
+    return _predict(users.where("is_free"), F.col("pays_later"), "upgraded")
 
 
 def _snapshots(events: DataFrame, cutoff: dt.date, is_play: Column) -> DataFrame:
     """Each user's past and next two weeks, as seen from the cutoff and from some ``days_back`` before it."""
     day = (period_number(F.col("ts"), DAY_MS) - midnight_ms(cutoff) // DAY_MS).alias("day")
     known = events.where(present("user_id") & (F.col("ts") < midnight_ms(cutoff) + HORIZON_DAYS * DAY_MS))
-    user_days = known.groupBy("user_id", day, "level").agg(
-        F.count("*").alias("events"),
-        F.count_if(is_play).alias("plays"),
-        F.max(F.when(is_play, F.col("ts"))).alias("last_play"),
-        *[F.expr(f"count_if(page = '{page}')").alias(page) for page in SIGNAL_PAGES],
+    level, played_at = F.col("level"), F.when(is_play, F.col("ts"))
+    counted = {
+        "events": F.lit(True),
+        "free_events": level == "free",
+        "plays": is_play,
+        "paid_plays": is_play & (level == "paid"),
+        **{page: F.col("page") == page for page in SIGNAL_PAGES},
+    }
+    # Of plays in the same millisecond, the smallest level counts as the last.
+    latest = {
+        "last_play": played_at,
+        "last_free": F.when(level == "free", played_at),
+        "last_smaller": F.when(level < "free", played_at),
+    }
+    user_days = known.groupBy("user_id", day).agg(
+        *[F.count_if(condition).alias(name) for name, condition in counted.items()],
+        *[F.max(moment).alias(name) for name, moment in latest.items()],
     )
     viewed = user_days.withColumn("days_back", F.explode(F.lit([0, *TRAINING_DAYS_BACK])))
     viewed = viewed.withColumn("ago", -F.col("day") - F.col("days_back")).where(F.col("ago") > -HORIZON_DAYS)
 
     past = {
-        **{name: f"sum({name})" for name in ("events", "plays", *SIGNAL_PAGES)},
-        "free_events": "sum(if(level = 'free', events, 0))",
+        **{name: f"sum({name})" for name in counted},
+        **{name: f"max({name})" for name in latest},
         "days_idle": "min(ago)",
         "days_known": "max(ago)",
-        "active_days": "count(DISTINCT ago)",
-        "recent_days": f"bit_or(if(ago <= {HORIZON_DAYS}, shiftleft(1, int(ago) - 1), 0))",
-        "level": "min_by(level, if(plays > 0, struct(-last_play, level), NULL))",
+        "active_days": "count(*)",
+        "days_of_week": "count_if(ago <= 7)",
+        "days_of_fortnight": "count_if(ago <= 14)",
     }
-    future = {"plays_later": "plays > 0", "pays_later": "plays > 0 AND level <=> 'paid'"}
     users = viewed.groupBy("user_id", "days_back").agg(
-        *[F.expr(f"{measure} FILTER (WHERE ago > 0)").alias(name) for name, measure in past.items()],
-        *[F.expr(f"bool_or(ago <= 0 AND {happens})").alias(name) for name, happens in future.items()],
+        *[F.expr(f"{measure} FILTER (WHERE ago > 0) AS {name}") for name, measure in past.items()],
+        F.expr("bool_or(ago <= 0 AND plays > 0) AS plays_later"),
+        F.expr("bool_or(ago <= 0 AND paid_plays > 0) AS pays_later"),
     )
-    return users.where(F.col("plays") > 0)
+    is_free = F.expr("last_free <=> last_play AND NOT last_smaller <=> last_play")
+    return users.where(F.col("plays") > 0).withColumn("is_free", is_free)
 
 
 def _features() -> Column:
@@ -72,8 +85,8 @@ def _features() -> Column:
         "log1p(days_idle)",
         "log1p(days_known)",
         "log(active_days / (days_known + 7))",
-        "log1p(bit_count(recent_days & 127))",
-        "log1p(bit_count(recent_days))",
+        "log1p(days_of_week)",
+        "log1p(days_of_fortnight)",
         "log1p(plays / active_days)",
         "free_events / events",
         *[f"sqrt(({page} + 0.5D) / (events + 50))" for page in SIGNAL_PAGES],

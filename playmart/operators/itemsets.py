@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from playmart.operators.frames import union_all
 from playmart.operators.joins import lookup
+from playmart.operators.sizing import tasks_for_expanding
 from playmart.scratch import materialize
-from playmart.session import shuffle_partitions
 
 
 def frequent_sets(members: DataFrame, group: Sequence[str], min_groups: int, max_size: int) -> DataFrame:
@@ -24,7 +24,7 @@ def frequent_sets(members: DataFrame, group: Sequence[str], min_groups: int, max
     group, only two frequent sets that differ in their last item are combined. A group's work thus
     depends on how many sets are frequent, and not on its own size.
     """
-    tasks = shuffle_partitions(members.sparkSession)
+    tasks = tasks_for_expanding(members)
     occurrences = members.select(*group, F.slice(F.array("item"), 1, 0).alias("prefix"), "item")
     found = []
     for size in range(1, max_size + 1):
@@ -33,7 +33,6 @@ def frequent_sets(members: DataFrame, group: Sequence[str], min_groups: int, max
         found.append(frequent.select(F.array_append("prefix", F.col("item")).alias("items"), "groups"))
         if size < max_size:
             kept = lookup(occurrences, frequent.drop("groups"), ["prefix", "item"], "semi")
-            # A fixed number of tasks, as the rows are few for the work that they cause.
             siblings = kept.repartition(tasks, *group, "prefix").groupBy(*group, "prefix")
             endings = siblings.agg(F.sort_array(F.collect_list("item")).alias("endings"))
             occurrences = _combine(materialize(endings.where(F.size("endings") > 1)), group)

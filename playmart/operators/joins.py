@@ -8,18 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import literal_rows
+from playmart.operators.sizing import fits_broadcast
 from playmart.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 SLICES_PER_TASK = 4
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    return int(str(plan.stats().sizeInBytes())) <= plan.conf().autoBroadcastJoinThreshold()
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys``, with null equal to null. The key columns of the result are those of ``left``."""
     twins = {key: f"_other_{key}" for key in keys}

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from playmart.operators.frames import literal_rows, union_all
 from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_per_group
+from playmart.operators.sizing import tasks_for_expanding
 from playmart.scratch import materialize
-from playmart.session import shuffle_partitions
 
 BLOCK_ITEMS = 512
 MASK_BITS = 63
@@ -49,7 +49,8 @@ def top_overlaps(
     items = materialize(items.where(F.col("groups") >= min_shared))
 
     ordinary = lookup(placed.where(F.isnull("bit")), items, ["item"], "inner", like=members)
-    pairs = _count_pairs(lookup(ordinary, oversized, group, like=members), group, block_items)
+    ordinary = lookup(ordinary, oversized, group, like=members)
+    pairs = _count_pairs(ordinary, group, block_items, tasks_for_expanding(members))
     if len(huge) >= min_shared:
         with_rare = union_all([pairs, _rare_partners(items, k, min_shared)])
         pairs = with_rare.groupBy(*_THIS, *_OTHER).agg(F.zeroifnull(F.sum("count")).alias("count"))
@@ -61,7 +62,7 @@ def top_overlaps(
     return best.select("item", "rank", "other", "shared", "similarity")
 
 
-def _count_pairs(members: DataFrame, group: Sequence[str], block_items: int) -> DataFrame:
+def _count_pairs(members: DataFrame, group: Sequence[str], block_items: int, tasks: int) -> DataFrame:
     """In both directions, the ``count`` of these groups that two items share.
 
     A group of known ``size``, for which no bit was left, is cut into blocks, and each pair of
@@ -75,11 +76,11 @@ def _count_pairs(members: DataFrame, group: Sequence[str], block_items: int) ->
         *_THIS,
     )
     tile = {"low": F.least("own", "visited"), "high": F.greatest("own", "visited")}
-    # A fixed number of tasks, as the rows are few for the work that they cause.
-    tiled = tiled.withColumns(tile).repartition(shuffle_partitions(members.sparkSession), *group, *tile)
+    tiled = tiled.withColumns(tile).repartition(tasks, *group, *tile)
     others = tiled.toDF(*group, "other_own", "other_visited", *_OTHER, *tile)
     meeting = (F.col("own") == F.col("other_visited")) & (F.col("visited") == F.col("other_own"))
     met = tiled.join(others.hint("merge"), [*group, *tile])
+    # As plain equalities, the conditions for meeting would become join keys and cost another shuffle.
     counts = met.where(F.when(meeting, F.col("item")) < F.col("other")).groupBy(*_THIS, *_OTHER).count()
     forward = F.struct(*_THIS, *_OTHER)
     backward = F.struct(*[F.col(source).alias(name) for source, name in zip(_OTHER + _THIS, _THIS + _OTHER)])

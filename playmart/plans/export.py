@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
+from playmart.operators.sizing import fits_broadcast
 from playmart.plans.star import FACT_COLUMNS
+from playmart.scratch import materialize
+from playmart.session import side_by_side
 from playmart.warehouse.database import Warehouse
 from playmart.warehouse.tables import SONGPLAYS, Table
 
@@ -29,13 +34,15 @@ def wide_plays(facts: DataFrame, songs: DataFrame, artists: DataFrame, current_u
 
     A key can repeat in its dimension, so each is first reduced to its smallest title or name.
     """
-    details = {
-        "song_id": songs.groupBy("song_id").agg(F.min("title").alias("title")),
-        "artist_id": artists.groupBy("artist_id").agg(F.min("name").alias("artist_name")),
-        "user_id": current_users.select("user_id", "gender"),
-    }
+    titles = songs.groupBy("song_id").agg(F.min("title").alias("title"))
+    names = artists.groupBy("artist_id").agg(F.min("name").alias("artist_name"))
+    genders = current_users.select("user_id", "gender")
+    details = side_by_side(facts.sparkSession, *[partial(materialize, rows) for rows in (titles, names, genders)])
+    if not all(map(fits_broadcast, details)):
+        # Each salted join looks for its hot keys first, and shouldn't derive the facts anew for that.
+        facts = materialize(facts)
     wide = facts
-    for key, table in details.items():
+    for key, table in zip(("song_id", "artist_id", "user_id"), details):
         wide = lookup(wide, table, [key], like=facts)
     dated = wide.withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
     return dated.select(*WIDE_PLAYS.columns)

@@ -25,6 +25,7 @@ REJECTED_RECORDS = Table(
         "column_name": "string",
         "text": "string",
     },
+    compacted=True,
 )
 
 
@@ -56,7 +57,7 @@ def store(warehouse: Warehouse, parsed: DataFrame, feed: Feed, strict: bool = Fa
     """Like ``load``, for records that are parsed already. They are read twice."""
     bad = feeds.bad_records(parsed, feed)
     if not strict:
-        warehouse.append(quarantine_of(feed), bad.hint("rebalance"))
+        warehouse.append(quarantine_of(feed), bad)
     elif (first_bad := bad.orderBy(*feeds.PLACE).first()) is not None:
         raise LoadRefused(first_bad)
     warehouse.append(feed.table, feeds.good_rows(parsed, feed))

@@ -17,7 +17,7 @@ from playmart.warehouse.database import Warehouse
 def record_rejections(warehouse: Warehouse, deliveries: Mapping[Feed, DataFrame]) -> None:
     """Without loading anything, append every raw record that a load would reject to the error table."""
     rejected = union_all(bad_records(parse(records, feed), feed) for feed, records in deliveries.items())
-    warehouse.append(REJECTED_RECORDS, rejected.hint("rebalance"))
+    warehouse.append(REJECTED_RECORDS, rejected)
 
 
 def key_drift(records: DataFrame, feed: Feed) -> DataFrame:

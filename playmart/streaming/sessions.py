@@ -16,7 +16,7 @@ from playmart.functions import time
 from playmart.operators.frames import present
 from playmart.plans import star
 from playmart.scratch import materialize
-from playmart.streaming.batches import days_of, read_days, start
+from playmart.streaming.batches import days_of, on_days, read_days, start
 from playmart.warehouse.database import Warehouse
 from playmart.warehouse.tables import Table
 
@@ -53,10 +53,12 @@ def update_sessions(warehouse: Warehouse, events: DataFrame, batch_id: int, gap_
     changes = materialize(_changes(_live(logged).select(*_SESSION), fragments, gap_ms))
     warehouse.append(SESSION_CHANGES, changes.withColumn("batch_id", F.lit(batch_id)))
 
-    live = materialize(_live(read_days(warehouse, SESSION_CHANGES, days_of(SESSION_CHANGES, changes))))
+    days = days_of(SESSION_CHANGES, changes)
+    live = materialize(_live(read_days(warehouse, SESSION_CHANGES, days)))
     warehouse.replace_partitions(LISTENING_SESSIONS, live)
-    emptied = changes.select("end_date").subtract(live.select("end_date").distinct())
-    warehouse.drop_partitions(LISTENING_SESSIONS, [date for (date,) in emptied.selectExpr("string(end_date)").collect()])
+    if emptied := days - days_of(LISTENING_SESSIONS, live):
+        dates = on_days(SESSION_CHANGES, changes, emptied).select(F.col("end_date").cast("string")).distinct()
+        warehouse.drop_partitions(LISTENING_SESSIONS, [row.end_date for row in dates.collect()])
 
 
 def _fragments(events: DataFrame, gap_ms: int) -> DataFrame:

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import dataclasses
+import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Mapping
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import literal_rows, union_all
-from playmart.operators.joins import fits_broadcast
+from playmart.operators.sizing import fits_broadcast
 from playmart.scratch import scratch_path
 from playmart.warehouse import rules
 from playmart.warehouse.tables import ALL_TABLES, Table
@@ -38,10 +40,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
         if not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"A database name takes letters, digits and underscores: {database!r}")
+        if location and not urlsplit(location).path.startswith("/"):
+            raise ValueError(f"A warehouse's location is an absolute path or a URI: {location!r}")
         self.spark = spark
         self.database = database
         placement = f"LOCATION {_sql_string(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` {placement}")
+        if location and not self.location.endswith(posixpath.normpath(urlsplit(location).path)):
+            raise ValueError(f"Database {database} exists already, at {self.location}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -52,7 +58,7 @@ class Warehouse:
     def location(self) -> str:
         """The folder that holds the tables."""
         details = dict(self.spark.sql(f"DESCRIBE DATABASE `{self.database}`").collect())
-        return details["Location"]
+        return unquote(details["Location"])
 
     def exists(self, table: Table) -> bool:
         """Whether the catalog knows the table."""
@@ -188,7 +194,7 @@ class Warehouse:
         if table.sorted_by:
             return rows.repartitionByRange(*table.sorted_by).sortWithinPartitions(*table.sorted_by)
         if not table.partitioned_by:
-            return rows
+            return rows.hint("rebalance") if table.compacted else rows
         if fits_broadcast(rows):
             # Opening the files is all the work here, which Spark would leave to a single task.
             return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *table.partitioned_by)

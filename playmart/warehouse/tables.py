@@ -16,6 +16,7 @@ class Table:
         required: Columns in which a null fails the write.
         sorted_by: The order of the rows of one write, within and across its files.
         partitioned_by: Columns that name the table's folders.
+        compacted: Rows come a few per task, and are gathered into files of a useful size.
     """
 
     name: str
@@ -24,6 +25,7 @@ class Table:
     required: tuple[str, ...] = ()
     sorted_by: tuple[str, ...] = ()
     partitioned_by: tuple[str, ...] = ()
+    compacted: bool = False
 
     @property
     def ddl(self) -> str:
@@ -74,6 +76,7 @@ SONGS_STAGE = Table(
         "title": "string",
         "year": "int",
     },
+    compacted=True,
 )
 
 SONGPLAYS = Table(

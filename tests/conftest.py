@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from playmart.session import build_session
@@ -47,6 +49,26 @@ def no_broadcast(settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
 
 
+@pytest.fixture
+def scalable_plans(spark, monkeypatch):
+    """Fails a test that computes a cross join, a row-by-row Python function or a window in a single task."""
+    unscalable = re.compile(
+        r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n(.*(Sort|Limit) .*\n)*.*Exchange SinglePartition"
+    )
+    frame_class = type(spark.range(0))
+
+    def checked(action):
+        def run(frame, *arguments):
+            assert not unscalable.search(frame._jdf.queryExecution().executedPlan().toString())
+            return action(frame, *arguments)
+
+        return run
+
+    for name in ("collect", "toArrow", "checkpoint"):
+        monkeypatch.setattr(frame_class, name, checked(getattr(frame_class, name)))
+    monkeypatch.setattr(frame_class, "write", property(checked(frame_class.write.fget)))
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)

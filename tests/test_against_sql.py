@@ -10,6 +10,8 @@ from playmart.plans.queries import append_new_songplays, fact_songplays
 from playmart.quality import expected_sql as quality_sql
 from tests.support import assert_matches_sql, bag, column, run_sql, tuples
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 STATED = [
     pytest.param(query, getattr(module, name.upper()), id=name)
     for name, query in folder_queries().items()

@@ -3,12 +3,15 @@
 import math
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from playmart.analytics import listeners, queries, sketches
 from playmart.plans.expected_sql import FACTS_WITHOUT_IDS, STAR
 from tests.support import MONDAY_MS, bag, column, run_sql, tuples
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 
 def exact(folder, select):
     return tuples(run_sql(folder, f"WITH {STAR} {select}"))
@@ -45,7 +48,8 @@ def test_daily_sketches_merge_overlapping_deliveries_and_stay_small(spark, wareh
         sketches.merge_daily_audiences(warehouse, plays)
     stored = warehouse.read(sketches.DAILY_AUDIENCES)
     assert len(stored.first().sketch) < 20_000
-    assert [is_close(n, 500_000) for n in column(sketches.listeners_by_period(stored), "approx_listeners")] == [True] * 3
+    estimates = column(sketches.listeners_by_period(stored), "approx_listeners")
+    assert [is_close(n, 500_000) for n in estimates] == [True] * 3
 
 
 def test_session_quantiles(spark, folder):

@@ -57,7 +57,8 @@ def test_refresh_rewrites_only_the_days_of_the_delivery(spark, warehouse):
     for _ in range(2):
         incremental.refresh_daily_totals(warehouse, history, delivery, songs)
     totals = warehouse.read(incremental.DAILY_TOTALS)
-    assert bag(totals) == bag([(1, 1, dt.date(2024, 12, 30)), (1, 1, dt.date(2024, 12, 31)), (2, 2, dt.date(2025, 1, 1))])
+    expected = [(1, 1, dt.date(2024, 12, 30)), (1, 1, dt.date(2024, 12, 31)), (2, 2, dt.date(2025, 1, 1))]
+    assert bag(totals) == bag(expected)
     assert [Path(path).parent.name for path in before & set(local_files(totals))] == ["play_date=2024-12-31"]
 
 

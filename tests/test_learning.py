@@ -21,6 +21,8 @@ from playmart.plans.expected_sql import STAR
 from playmart.sources.folder import DataFolder
 from tests.support import assert_matches_sql, bag, column, run_sql, sample_folder, tuples
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 BEFORE = f"ts < {midnight_ms(CUTOFF)}"
 SOON_AFTER = f"NOT {BEFORE} AND ts < {midnight_ms(CUTOFF + dt.timedelta(14))}"
 
@@ -87,7 +89,8 @@ def test_recommendations_beat_the_most_popular_songs(spark):
     audience = Counter(song for songs in played.values() for song in songs)
     popular = sorted(audience, key=lambda song: (-audience[song], song))
     baseline = sum(bool(later[user] & {*[s for s in popular if s not in played[user]][:10]}) for user in played)
-    hits = {row.user_id for row in queries.recommend_songs(spark, folder).collect() if row.song_id in later[row.user_id]}
+    recommended = queries.recommend_songs(spark, folder).collect()
+    hits = {row.user_id for row in recommended if row.song_id in later[row.user_id]}
     assert len(hits) > 1.3 * baseline
 
 
@@ -127,7 +130,8 @@ def test_segments_explain_most_of_the_spread(spark):
 def test_forecast_lists_every_hour_with_its_actual_plays(spark, folder):
     result = queries.forecast_hourly_plays(spark, folder)
     expected = f"""WITH {STAR}, slots AS (
-                       SELECT unnest(['free', 'paid']) AS level, TIMESTAMP '{FORECAST_START}' + to_hours(range) AS hour_start
+                       SELECT unnest(['free', 'paid']) AS level,
+                              TIMESTAMP '{FORECAST_START}' + to_hours(range) AS hour_start
                        FROM range(168))
                    SELECT *, (SELECT count(*) FROM facts WHERE level = slots.level
                               AND date_trunc('hour', start_time) = hour_start) AS actual FROM slots"""

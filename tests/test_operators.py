@@ -22,6 +22,8 @@ from playmart.operators.overlap import top_overlaps
 from playmart.operators.pagerank import pagerank
 from tests.support import bag, column, run_sql, tuples
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 
 @pytest.fixture
 def rng():
@@ -87,7 +89,9 @@ def exact_pagerank(edges):
 
 
 @pytest.mark.parametrize("shape", ["one edge", "hub with traps"])
-def test_pagerank_reaches_the_fixed_point(spark, rng, shape):
+def test_pagerank_reaches_the_fixed_point(spark, rng, monkeypatch, shape):
+    # Spread over many tasks, as a large graph is, the hub has to be sliced.
+    monkeypatch.setattr("playmart.operators.pagerank.MIN_EDGES_PER_TASK", 1)
     edges = [(0, 1, 1)]
     if shape == "hub with traps":
         edges += [(0, n, 1) for n in range(2, 80)] + [(70, 71, 1), (71, 70, 1), (72, 73, 1), (73, 74, 1), (74, 72, 1)]

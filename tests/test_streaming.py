@@ -28,6 +28,8 @@ from tests.support import (
     write_text,
 )
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 EVENTS = messy_events(900, seed=5)
 TIMED_PLAYS = [row for row in EVENTS if row["page"] == "NextSong" and row["ts"] is not None]
 

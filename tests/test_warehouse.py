@@ -111,6 +111,15 @@ def test_database_name_must_be_plain(spark):
         Warehouse(spark, "a`b")
 
 
+def test_location_must_be_absolute_and_that_of_the_database(spark, warehouse, tmp_path):
+    assert Warehouse(spark, warehouse.database, warehouse.location + "/").location == warehouse.location
+    assert Warehouse(spark, "spaced", f"{tmp_path}/o'clock mart").location.endswith("/o'clock mart")
+    with pytest.raises(ValueError, match="exists already"):
+        Warehouse(spark, warehouse.database, str(tmp_path))
+    with pytest.raises(ValueError, match="absolute"):
+        Warehouse(spark, "elsewhere", "mart")
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     (path,) = local_files(materialize(spark.range(3, numPartitions=1)))
     assert path.startswith(spark.conf.get("spark.checkpoint.dir"))
