@@ -13,12 +13,14 @@ from playmart.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 SLICES_PER_TASK = 4
+# Any further key holds under a thousandth of the rows, which adaptive execution can split by itself.
+MAX_HOT_KEYS = 1000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys``, with null equal to null. The key columns of the result are those of ``left``."""
     twins = {key: f"_other_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    same = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
@@ -62,14 +64,14 @@ def lookup(
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that would overfill a task, each with the number of ``_slices`` to deal it over.
 
-    The slices add up to a few per shuffle task at most, which also bounds the result. A sample is
-    enough, since the choice decides only where a row is joined and never whether.
+    The slices add up to a few per shuffle task at most. A sample is enough, since the choice decides
+    only where a row is joined and never whether.
     """
     spark = rows.sparkSession
     budget = SLICES_PER_TASK * shuffle_partitions(spark)
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy(*keys).agg(F.count("*").alias("_slices"))
-    heaviest = counts.orderBy(F.desc("_slices")).take(budget)
+    heaviest = counts.orderBy(F.desc("_slices")).take(min(budget, MAX_HOT_KEYS))
     total = sum(count for *_, count in heaviest)
     shares = [(*key, count * budget // total) for *key, count in heaviest]
     return literal_rows(spark, [share for share in shares if share[-1] > 1], counts.schema)

@@ -1,6 +1,7 @@
 """Keeping the fact table and its daily totals current without a rebuild.
 
-Every job here can be given the same delivery again and then changes nothing.
+Every job here can be given the same delivery again and then changes nothing. Deliveries are read
+several times, so pass stored rows rather than freshly parsed ones.
 """
 
 from __future__ import annotations
@@ -31,13 +32,21 @@ def append_new_facts(warehouse: Warehouse, events: DataFrame, staged_songs: Data
     """
     offered = materialize(star.facts(events, staged_songs))
     first_id = etl.next_songplay_id(warehouse)
-    earliest, latest = (offered.agg(extreme("start_time")).scalar() for extreme in (F.min, F.max))
-    in_reach = F.col("start_time").between(earliest, latest) | F.col("start_time").isNull()
-    new = unseen(offered, warehouse.read(SONGPLAYS).where(in_reach))
+    new = unseen(offered, warehouse.read(SONGPLAYS).where(_within_times_of(offered)))
     warehouse.append(SONGPLAYS, star.numbered(new, first_id))
     return first_id
 
 
+def _within_times_of(facts: DataFrame) -> Column:
+    """A filter on ``start_time`` that all these facts pass, in constants that file statistics can answer."""
+    start = F.col("start_time")
+    *extremes, untimed = facts.agg(
+        F.min(start).cast("string"), F.max(start).cast("string"), F.bool_or(start.isNull())
+    ).first()
+    timed = start.between(*[F.lit(moment).cast("timestamp_ntz") for moment in extremes])
+    return timed | start.isNull() if untimed else timed
+
+
 def backfill_song_ids(
     warehouse: Warehouse, events: DataFrame, staged_songs: DataFrame, new_songs: DataFrame
 ) -> DataFrame:
@@ -49,7 +58,6 @@ def backfill_song_ids(
 
     Returns the changed facts, with ``outcome`` 'removed' or 'added'.
     """
-    new_songs = materialize(new_songs)
     plays = star.plays(events).select("page", "ts", *TRACK, *star.LOGGED_COLUMNS).withColumn("_moment", _moment())
     newly_known = lookup(plays, star.by_track(new_songs).select(*TRACK), TRACK, "semi")
     moments = materialize(newly_known.select("_moment").distinct())
@@ -94,7 +102,6 @@ def refresh_daily_totals(
 
     Other dates' files stay untouched. Returns the ``play_date`` values that were rewritten.
     """
-    delivery = materialize(delivery)
     delivered = _dated(star.plays(delivery))
     dates = materialize(delivered.select("play_date").distinct())
     earliest, latest = delivered.agg(F.min("ts"), F.max("ts")).first()

@@ -6,13 +6,14 @@ reads back from there.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.operators.joins import lookup
 from playmart.plans import delivery, etl, export, incremental, staging, star, upserts
-from playmart.scratch import materialize
 from playmart.session import side_by_side
-from playmart.sources import feeds
 from playmart.sources.folder import DataFolder
 from playmart.warehouse.database import Warehouse
 from playmart.warehouse.tables import (
@@ -44,6 +45,10 @@ def _warehouse_holding(table: Table, rows: DataFrame) -> Warehouse:
     return warehouse
 
 
+def _fact_warehouse(data: DataFolder) -> Warehouse:
+    return _warehouse_holding(SONGPLAYS, star.songplays(data.events(), data.songs()))
+
+
 def _stored(table: Table, rows: DataFrame) -> DataFrame:
     return _warehouse_holding(table, rows).read(table)
 
@@ -73,8 +78,7 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the fact table."""
-    data = DataFolder(spark, data_dir)
-    return _stored(SONGPLAYS, star.songplays(data.events(), data.songs()))
+    return _fact_warehouse(DataFolder(spark, data_dir)).read(SONGPLAYS)
 
 
 def dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,46 +125,49 @@ def export_wide_plays(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_new_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivered log to the stored facts, and return them all with ``is_new``."""
     data = DataFolder(spark, data_dir)
-    warehouse = _warehouse_holding(SONGPLAYS, star.songplays(data.events(), data.songs()))
-    first_new_id = incremental.append_new_facts(warehouse, data.delivered_events(), data.songs())
+    warehouse, events = side_by_side(spark, lambda: _fact_warehouse(data), data.delivered_events)
+    first_new_id = incremental.append_new_facts(warehouse, events, data.songs())
     return warehouse.read(SONGPLAYS).withColumn("is_new", F.col(SONGPLAYS.key) >= first_new_id)
 
 
 def upsert_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered log into the stored current users, and return them with each one's ``outcome``."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
-    upserts.merge_current_users(warehouse, data.events())
-    upserts.merge_current_users(warehouse, data.delivered_events())
+    store_history = partial(upserts.merge_current_users, warehouse, data.events())
+    _, events = side_by_side(spark, store_history, data.delivered_events)
+    upserts.merge_current_users(warehouse, events)
     return warehouse.read(upserts.CURRENT_USERS)
 
 
 def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered song files into the stored songs, and return them with each one's ``outcome``."""
     data = DataFolder(spark, data_dir)
-    warehouse = _warehouse_holding(SONGS, star.songs(data.songs()))
-    delivered = feeds.parse(data.song_records(), feeds.song_feed()).where("is_good")
-    outcomes = upserts.merge_songs(warehouse, delivered)
-    return warehouse.read(SONGS).join(outcomes, SONGS.key, "left").fillna({"outcome": "kept"})
+    store_history = partial(_warehouse_holding, SONGS, star.songs(data.songs()))
+    warehouse, songs = side_by_side(spark, store_history, data.delivered_songs)
+    outcomes = upserts.merge_songs(warehouse, songs)
+    return lookup(warehouse.read(SONGS), outcomes, [SONGS.key]).fillna({"outcome": "kept"})
 
 
 def backfill_song_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the stored facts with the delivered song files, and return the facts removed and added."""
     data = DataFolder(spark, data_dir)
-    warehouse = _warehouse_holding(SONGPLAYS, star.songplays(data.events(), data.songs()))
-    return incremental.backfill_song_ids(warehouse, data.events(), data.songs(), data.delivered_songs())
+    warehouse, songs = side_by_side(spark, lambda: _fact_warehouse(data), data.delivered_songs)
+    return incremental.backfill_song_ids(warehouse, data.events(), data.songs(), songs.drop("file_path"))
 
 
 def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring stored daily totals up to date with the delivered log, and return them with ``refreshed``."""
     data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
-    incremental.store_daily_totals(warehouse, data.events(), data.songs())
-    dates = incremental.refresh_daily_totals(warehouse, data.events(), data.delivered_events(), data.songs())
+    store_history = partial(incremental.store_daily_totals, warehouse, data.events(), data.songs())
+    _, events = side_by_side(spark, store_history, data.delivered_events)
+    dates = incremental.refresh_daily_totals(warehouse, data.events(), events, data.songs())
     marks = dates.withColumn("refreshed", F.lit(True))
     return warehouse.read(incremental.DAILY_TOTALS).join(marks, "play_date", "left").fillna({"refreshed": False})
 
 
 def update_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star, bring it up to date with both delivered feeds, and count its rows and keys."""
-    data, warehouse = DataFolder(spark, data_dir), star_warehouse(spark, data_dir)
-    delivery.update_star(warehouse, materialize(data.delivered_events()), materialize(data.delivered_songs()))
+    data, build = DataFolder(spark, data_dir), partial(star_warehouse, spark, data_dir)
+    warehouse, events, songs = side_by_side(spark, build, data.delivered_events, data.delivered_songs)
+    delivery.update_star(warehouse, events, songs.drop("file_path"))
     return warehouse.counts(STAR_TABLES)

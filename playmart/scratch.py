@@ -8,10 +8,14 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SETUP = threading.Lock()
+_SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,9 +51,23 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path, compression="zstd")
+    _SHORT_LIVED.get([]).append(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the folders that ``materialize`` wrote within it on this thread."""
+    written: list[str] = []
+    token = _SHORT_LIVED.set(written)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, written):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, and keep every row in its partition and its place there."""
     shared_folder(rows.sparkSession)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.scratch import materialize
 from playmart.sources import feeds
 from playmart.warehouse.tables import EVENTS_STAGE, SONGS_STAGE
 
@@ -48,14 +49,14 @@ class DataFolder:
         return files.select("file_path", line_no, F.col("file_text").alias("text"))
 
     def delivered_events(self) -> DataFrame:
-        """The staging rows of the delivered log; bad lines give none."""
+        """Load the delivered log into the shared folder, and return its staging rows. Bad lines give none."""
         feed = self.event_feed()
-        return feeds.good_rows(feeds.parse(self.log_records(), feed), feed)
+        return materialize(feeds.good_rows(feeds.parse(self.log_records(), feed), feed))
 
     def delivered_songs(self) -> DataFrame:
-        """The staging rows of the delivered song files; bad files give none."""
-        feed = feeds.song_feed()
-        return feeds.good_rows(feeds.parse(self.song_records(), feed), feed)
+        """Load the delivered song files likewise, and return their staging rows with each one's ``file_path``."""
+        good = feeds.parse(self.song_records(), feeds.song_feed()).where("is_good")
+        return materialize(good.select(*SONGS_STAGE.columns, "file_path"))
 
     def _read(self, table_name: str, ddl: str) -> DataFrame:
         return self.spark.read.schema(ddl).parquet(self.path_of(table_name))

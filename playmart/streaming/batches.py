@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.operators.joins import unseen
-from playmart.scratch import materialize
+from playmart.scratch import materialize, short_lived
 from playmart.warehouse.database import Warehouse
 from playmart.warehouse.tables import Table
 
@@ -30,10 +30,15 @@ def start(
     has caught up. Progress is saved in the warehouse's folder, as it only makes sense together with
     the tables. Spark prunes no columns through a batch function, so ``stream`` should hold only those needed.
     """
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with short_lived(warehouse.spark):
+            apply_batch(batch, batch_id)
+
     warehouse.create(*tables)
     progress = f"{warehouse.location}/_progress/{tables[0].name}"
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", progress)
+    writer = stream.writeStream.foreachBatch(apply_and_tidy).option("checkpointLocation", progress)
     return writer.trigger(**trigger).start()
 
 

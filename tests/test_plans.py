@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playmart.analytics import queries as analytics
 from playmart.plans import queries as plans
+from playmart.sources.feeds import parse
 from playmart.sources.folder import DataFolder
 from tests.support import sample_folder
 
@@ -61,7 +62,8 @@ def test_title_range_reaches_the_scan(spark):
 
 def test_filters_do_not_make_a_record_be_parsed_again(spark):
     def paid_plays(session, folder):
-        return DataFolder(session, folder).delivered_events().where("page = 'NextSong' AND level = 'paid'")
+        data = DataFolder(session, folder)
+        return parse(data.log_records(), data.event_feed()).where("is_good AND page = 'NextSong' AND level = 'paid'")
 
     assert final_plan(paid_plays, spark).count("from_json") == 1
 

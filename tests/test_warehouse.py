@@ -8,7 +8,7 @@ import pytest
 from playmart.operators.frames import literal_rows
 from playmart.plans import star
 from playmart.plans.queries import reset_warehouse
-from playmart.scratch import materialize, temporary_folder
+from playmart.scratch import materialize, short_lived, temporary_folder
 from playmart.warehouse.database import Warehouse
 from playmart.warehouse.rules import RuleViolation
 from playmart.warehouse.tables import ALL_TABLES, SONGS, SONGS_STAGE, USERS, Table
@@ -125,6 +125,13 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert path.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_short_lived_block_removes_only_what_it_wrote(spark):
+    kept = local_files(materialize(spark.range(3)))
+    with short_lived(spark):
+        passing = local_files(materialize(spark.range(3)))
+    assert all(map(os.path.exists, kept)) and not any(map(os.path.exists, passing))
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_temporary_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
