@@ -10,6 +10,7 @@ from collections.abc import Iterable, Mapping
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,13 +72,8 @@ class Warehouse:
                 continue
             if self.exists(previous := _sibling(table, "previous")):
                 self._rename(previous, table)
-                continue
-            folders = f"PARTITIONED BY ({', '.join(table.partitioned_by)})" if table.partitioned_by else ""
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({table.ddl}) USING parquet "
-                f"OPTIONS (compression 'zstd', partitionOverwriteMode 'dynamic') {folders} "
-                f"TBLPROPERTIES ('{_REQUIRED_PROPERTY}' = '{','.join(table.required)}')"
-            )
+            else:
+                self._define(table)
 
     def drop(self, *tables: Table) -> None:
         """Drop the tables and their data, where they exist. Of a linked table only the link goes."""
@@ -179,6 +175,22 @@ class Warehouse:
     def _name(self, table: Table) -> str:
         return f"`{self.database}`.`{table.name}`"
 
+    def _define(self, table: Table) -> None:
+        folders = f"PARTITIONED BY ({', '.join(table.partitioned_by)})" if table.partitioned_by else ""
+        try:
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({table.ddl}) USING parquet "
+                f"OPTIONS (compression 'zstd', partitionOverwriteMode 'dynamic') {folders} "
+                f"TBLPROPERTIES ('{_REQUIRED_PROPERTY}' = '{','.join(table.required)}')"
+            )
+        except SparkRuntimeException as error:
+            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
+                raise
+            raise ValueError(
+                f"{self.location}/{table.name} holds files that the catalog doesn't know, and is left alone. "
+                "Use the metastore that the warehouse was made with, or a new location."
+            ) from error
+
     def _rename(self, old: Table, new: Table) -> None:
         self.spark.sql(f"ALTER TABLE {self._name(old)} RENAME TO {self._name(new)}")
 

@@ -12,7 +12,7 @@ from playmart.scratch import materialize, short_lived, temporary_folder
 from playmart.warehouse.database import Warehouse
 from playmart.warehouse.rules import RuleViolation
 from playmart.warehouse.tables import ALL_TABLES, SONGS, SONGS_STAGE, USERS, Table
-from tests.support import bag, column, local_files, song, songs_frame, write_folder
+from tests.support import bag, column, local_files, song, songs_frame, write_folder, write_text
 
 NOTES = Table("notes", {"note": "string", "day": "int"}, partitioned_by=("day",))
 
@@ -120,6 +120,13 @@ def test_location_must_be_absolute_and_that_of_the_database(spark, warehouse, tm
         Warehouse(spark, "elsewhere", "mart")
 
 
+def test_reset_leaves_files_that_the_catalog_does_not_know(spark, tmp_path):
+    write_text(tmp_path / "users" / "notes.txt", "not a table")
+    with pytest.raises(ValueError, match="is left alone"):
+        Warehouse(spark, "occupied", str(tmp_path)).reset()
+    assert (tmp_path / "users" / "notes.txt").exists()
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark):
     (path,) = local_files(materialize(spark.range(3, numPartitions=1)))
     assert path.startswith(spark.conf.get("spark.checkpoint.dir"))
