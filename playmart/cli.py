@@ -68,7 +68,7 @@ def _json_paths(spark: SparkSession, options: argparse.Namespace) -> list[str] |
 
 def _reset(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, options)
-    warehouse.reset()
+    etl.start_over(warehouse)
     return warehouse.counts()
 
 

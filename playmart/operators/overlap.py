@@ -89,9 +89,9 @@ def _count_pairs(members: DataFrame, group: Sequence[str], block_items: int, tas
 
 def _rare_partners(items: DataFrame, k: int, min_shared: int) -> DataFrame:
     """Every pair that can be among an item's best ``k`` through huge groups alone."""
-    bit = F.col("bit")
     entries = items.where(F.col("mask") != 0).withColumn("bit", F.explode(F.lit(list(range(MASK_BITS)))))
-    entries = entries.where(F.getbit("mask", bit) == 1).withColumn("larger", F.expr("mask & shiftleft(1L, bit) - 1"))
+    larger_groups = F.expr("mask & (shiftleft(1L, bit) - 1)")
+    entries = entries.where(F.getbit("mask", "bit") == 1).withColumn("larger", larger_groups)
     entries = materialize(entries.where(F.bit_count("larger") >= min_shared - 1))
     # One more than k, since the searching item may be among them.
     rarest = top_per_group(entries, ["bit", "larger"], ["groups", "item"], k + 1)

@@ -13,16 +13,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def with_next(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, column: str
-) -> DataFrame:
+def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, column: str) -> DataFrame:
     """Add ``next_<column>``: its value in the group's following row. ``order`` must have no ties."""
     return _looking(rows, keys, order, chunk, 1, f"next_{column}", F.lead(column).over)
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, column: str
-) -> DataFrame:
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, column: str) -> DataFrame:
     """Add ``previous_<column>``: its value in the group's preceding row. ``order`` must have no ties."""
     return _looking(rows, keys, order, chunk, -1, f"previous_{column}", F.lag(column).over)
 
@@ -61,9 +57,7 @@ def _looking(
     return settled.select(*rows.columns, name)
 
 
-def with_position(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, name: str
-) -> DataFrame:
+def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, name: str) -> DataFrame:
     """Add ``name``: the row's position in its group, from 1. Keys and chunk must not be null."""
     chunked = rows.withColumn("_chunk", chunk)
     sizes = chunked.groupBy(*keys, "_chunk").count()

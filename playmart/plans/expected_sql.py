@@ -74,7 +74,7 @@ WITH {EVENT_DELIVERY}
 SELECT file_path, if(count(reason) > 0, 'failed', 'loaded') AS status,
        if(count(reason) > 0, 0, count(*) FILTER (is_good)) AS rows_loaded,
        min(line_no) FILTER (reason IS NOT NULL) AS first_bad_line
-FROM events_judged GROUP BY file_path"""
+FROM events_checked GROUP BY file_path"""
 
 EXPORT_WIDE_PLAYS = f"""
 WITH {STAR}
@@ -118,7 +118,7 @@ SELECT *, play_date IN (FROM touched) AS refreshed FROM totals"""
 UPSERT_SONGS = f"""
 WITH {STAR}, {SONG_DELIVERY},
 winners AS (
-    SELECT song_id, title, artist_id, year, duration FROM songs_judged
+    SELECT song_id, title, artist_id, year, duration FROM songs_checked
     WHERE is_good AND song_id IS NOT NULL AND artist_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY song_id ORDER BY file_path DESC) = 1
 )

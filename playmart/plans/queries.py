@@ -106,9 +106,7 @@ def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(TIME, star.times(star.plays(DataFolder(spark, data_dir).events())))
 
 
-def songs_sorted_title_lookup(
-    spark: SparkSession, data_dir: str, first: str = "M", before: str = "P"
-) -> DataFrame:
+def songs_sorted_title_lookup(spark: SparkSession, data_dir: str, first: str = "M", before: str = "P") -> DataFrame:
     """The stored songs titled from ``first`` up to ``before``. Their sort order lets the scan skip the rest."""
     return dim_songs(spark, data_dir).where((F.col("title") >= first) & (F.col("title") < before))
 

@@ -66,7 +66,7 @@ def store(warehouse: Warehouse, parsed: DataFrame, feed: Feed, strict: bool = Fa
 def load_clean_files(warehouse: Warehouse, records: DataFrame, feed: Feed) -> DataFrame:
     """Treat each file as a strict load of its own: one bad record keeps that whole file out.
 
-    All files are judged and written in one job. Returns each file's ``status``, ``rows_loaded``
+    All files are validated and written in one job. Returns each file's ``status``, ``rows_loaded``
     and ``first_bad_line``.
     """
     is_bad, failed = present("reason"), F.col("failed")

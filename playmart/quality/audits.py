@@ -33,7 +33,7 @@ def orphan_keys(facts: DataFrame, dimensions: Mapping[Table, DataFrame]) -> Data
     """
 
     def audit(table: Table, rows: DataFrame) -> DataFrame:
-        references = facts.groupBy(table.key).agg(F.count("*").alias("facts"))
+        uses = facts.groupBy(table.key).agg(F.count("*").alias("facts"))
         targets = rows.groupBy(table.key).agg(F.count("*").alias("targets"))
         count, matches, has_key = F.col("facts"), F.col("targets"), present(table.key)
         measures = {
@@ -43,7 +43,7 @@ def orphan_keys(facts: DataFrame, dimensions: Mapping[Table, DataFrame]) -> Data
             "ambiguous": F.when(matches > 1, count),
             "joined_rows": count * matches,
         }
-        return references.join(targets, table.key, "left").select(
+        return uses.join(targets, table.key, "left").select(
             F.lit(table.name).alias("dimension"),
             *[F.zeroifnull(F.sum(measure)).alias(name) for name, measure in measures.items()],
         )

@@ -17,7 +17,7 @@ _DIMENSIONS = (
 
 REJECTED_FEED_RECORDS = f"WITH {EVENT_DELIVERY}, {SONG_DELIVERY}" + _UNION.join(
     f"""
-SELECT '{feed}' AS feed, file_path, line_no, reason, column_name FROM {feed}_judged WHERE reason IS NOT NULL"""
+SELECT '{feed}' AS feed, file_path, line_no, reason, column_name FROM {feed}_checked WHERE reason IS NOT NULL"""
     for feed in ("events", "songs")
 )
 

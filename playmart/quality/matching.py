@@ -41,7 +41,7 @@ def match_by_duration(events: DataFrame, staged_songs: DataFrame) -> DataFrame:
     # A length that can't be compared sorts as 0 and ignores what it finds there.
     searches = tracks.withColumn("seconds", F.when(_finite("length"), F.col("length")).otherwise(0.0))
     marks = durations.select(*TRACK, "seconds", F.struct("seconds", "ids").alias("mark"))
-    surrounded = with_surrounding_marks(union_all([searches, marks]), TRACK, "seconds", F.rint("seconds") + 0.0)
+    surrounded = with_surrounding_marks(union_all([searches, marks]), TRACK, "seconds", F.rint("seconds"))
 
     def scored(side: str) -> Column:
         gap = F.abs(F.col(f"{side}.seconds") - F.col("length"))

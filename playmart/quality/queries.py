@@ -63,7 +63,7 @@ def audit_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the facts' references resolve in each of the four dimensions."""
+    """How the facts' keys resolve in each of the four dimensions."""
     return audits.orphan_keys(star.facts_in(spark, data_dir), _dimensions(DataFolder(spark, data_dir)))
 
 

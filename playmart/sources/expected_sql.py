@@ -1,7 +1,7 @@
 """The rules of the JSON loads in plain DuckDB SQL, as common table expressions for tests to compare with.
 
 ``EVENT_DELIVERY`` and ``SONG_DELIVERY`` each define, for ``events`` or ``songs``:
-``<feed>_records``, ``<feed>_judged`` with a verdict per record, and ``<feed>_delivered``.
+``<feed>_records``, ``<feed>_checked`` with a verdict per record, and ``<feed>_delivered``.
 """
 
 from playmart.warehouse.tables import EVENTS_STAGE, SONGS_STAGE, Table
@@ -37,14 +37,14 @@ def _delivery(feed: str, table: Table, records: str, path: str) -> str:
                 WHEN data_type = 'int' AND try_cast(value AS int) IS NULL THEN 'bad_value' END AS fault
     FROM {feed}_records, {feed}_columns
 ),
-{feed}_judged AS (
+{feed}_checked AS (
     SELECT file_path, line_no, is_object AND count(fault) = 0 AS is_good,
            CASE WHEN is_object THEN arg_min(fault, n) WHEN NOT is_blank THEN 'malformed' END AS reason,
            arg_min(name, n) FILTER (fault IS NOT NULL) AS column_name, {values}
     FROM {feed}_cells GROUP BY file_path, line_no, is_object, is_blank
 ),
 {feed}_delivered AS (
-    SELECT * EXCLUDE (file_path, line_no, is_good, reason, column_name) FROM {feed}_judged WHERE is_good
+    SELECT * EXCLUDE (file_path, line_no, is_good, reason, column_name) FROM {feed}_checked WHERE is_good
 )"""
 
 

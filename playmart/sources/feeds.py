@@ -69,7 +69,7 @@ def song_feed(max_bytes: int | None = MAX_TEXT_BYTES) -> Feed:
 
 
 def parse(records: DataFrame, feed: Feed) -> DataFrame:
-    """Judge and type every raw record, without a shuffle; works on streams too.
+    """Validate and type every raw record, without a shuffle; works on streams too.
 
     Returns each record's place, the staging table's columns and ``is_good``. A bad record also has
     its ``reason``, the first offending ``column_name`` if there is one, and its ``text``.
@@ -90,7 +90,7 @@ def parse(records: DataFrame, feed: Feed) -> DataFrame:
         faults.append(found)
 
     malformed = F.when(~json.is_blank(text), _fault("malformed", None))
-    judged = (
+    checked = (
         json.with_fields(records, text, "_fields")
         .withColumns(values)
         .withColumns(typed)
@@ -104,7 +104,7 @@ def parse(records: DataFrame, feed: Feed) -> DataFrame:
         F.when(fault.isNotNull(), text).alias("text"),
     )
     # Filters stop at a generator. Pushed further down, they would parse a record once per column.
-    return judged.select(*PLACE, F.inline(F.array(verdict)))
+    return checked.select(*PLACE, F.inline(F.array(verdict)))
 
 
 def good_rows(parsed: DataFrame, feed: Feed) -> DataFrame:

@@ -63,10 +63,13 @@ def read_days(warehouse: Warehouse, table: Table, days: Days) -> DataFrame:
     return on_days(table, warehouse.read(table), days)
 
 
-def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame) -> Days:
-    """Add those of the distinct ``rows`` that the table doesn't hold, and return the days of all of them."""
+def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame, among: str = "true") -> Days:
+    """Add those of the distinct ``rows`` that the table doesn't hold, and return the days of all of them.
+
+    ``among`` is a condition that all the rows meet, and narrows the search for them in the table.
+    """
     warehouse.create(table)
     offered = materialize(rows.select(*table.columns))
     days = days_of(table, offered)
-    warehouse.append(table, unseen(offered, read_days(warehouse, table, days)))
+    warehouse.append(table, unseen(offered, read_days(warehouse, table, days).where(among)))
     return days

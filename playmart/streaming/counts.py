@@ -102,7 +102,7 @@ def rank_windows(warehouse: Warehouse, events: DataFrame, batch_id: int, k: int
     dated = star.plays(events).withColumn("play_date", time.utc_date(ts)).where(present("play_date", *TRACK))
     slots = dated.groupBy("play_date", time.period_number(ts, SLIDE_MS).alias("slot"), *TRACK)
     counts = slots.agg(F.count("*").alias("play_events"), F.lit(batch_id).cast("bigint").alias("batch_id"))
-    start_days = shifted(append_unseen(warehouse, TRACK_COUNTS, counts), (-1, 0))
+    start_days = shifted(append_unseen(warehouse, TRACK_COUNTS, counts, among=f"batch_id = {batch_id}"), (-1, 0))
 
     windows = F.explode(F.sequence(F.col("slot") - (SLOTS_PER_WINDOW - 1), "slot"))
     members = read_days(warehouse, TRACK_COUNTS, shifted(start_days, (0, 1))).withColumn("window", windows)

@@ -21,8 +21,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.getbasetemp() / "catalog"),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         }

@@ -10,7 +10,18 @@ from playmart.plans import delivery, etl, staging
 from playmart.sources import feeds
 from playmart.warehouse.database import Warehouse
 from playmart.warehouse.tables import ALL_TABLES, EVENTS_STAGE, SONGPLAYS, SONGS_STAGE, STAR_TABLES, TIME, USERS
-from tests.support import JSON_PATHS, bag, column, event, local_files, log_line, records_frame, song, write_text
+from tests.support import (
+    JSON_PATHS,
+    bag,
+    column,
+    event,
+    events_frame,
+    local_files,
+    log_line,
+    records_frame,
+    song,
+    write_text,
+)
 
 EVENTS = [event(), event(), event(ts=5_000, level="paid"), event(user_id=2, song="Later"), event(page="Home")]
 SONGS = [song(), song(song_id="S2", title="Other"), song(song_id=None, artist_location="Town, AA", title="Demo")]
@@ -59,6 +70,14 @@ def test_rebuild_round_trips_the_feeds_and_can_be_repeated(warehouse, source):
     assert rejections(warehouse) == [("events", "bad_value"), ("songs", "malformed")]
 
 
+@pytest.mark.parametrize("typo", [{"song_folder": "/no/such/folder"}, {"json_paths": JSON_PATHS[1:]}])
+def test_rebuild_from_unusable_input_resets_nothing(spark, warehouse, source, typo):
+    warehouse.append(EVENTS_STAGE, events_frame(spark, EVENTS))
+    with pytest.raises(ValueError, match="no folder|JSON paths"):
+        etl.rebuild(warehouse, dataclasses.replace(source, **typo))
+    assert warehouse.read(EVENTS_STAGE).count() == len(EVENTS)
+
+
 def test_second_run_without_reset_doubles_the_tables_and_keeps_ids_unique(warehouse, source):
     etl.rebuild(warehouse, source)
     first = bag(warehouse.read(SONGPLAYS))
@@ -140,6 +159,11 @@ def test_command_line_loads_then_answers(spark, source, tmp_path, capsys):
         cli.main(["etl", "append", "--strict", "--database", "from_shell", *inputs])
 
 
+def test_command_line_streams_log_files(spark, warehouse, source):
+    cli.main(["stream", "logs", source.log_folder, "--database", warehouse.database])
+    assert warehouse.sql("SELECT * FROM streamed_events_stage WHERE artist = 'Band'").count() == len(EVENTS)
+
+
 def test_command_line_runs_a_named_query(spark, messy_folder, capsys):
     cli.main(["query", "plays_by_level", messy_folder])
     assert "songplays_per_tier" in capsys.readouterr().out
