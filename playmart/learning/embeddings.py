@@ -34,8 +34,8 @@ def song_embeddings(facts: DataFrame, songs: DataFrame, dimensions: int = 16, se
     the facts or ``songs`` gets the mean vector of its 'artist', and no row if the artist has none.
     """
     learned = materialize(_unit_length(_factorize(materialize(_neighbours(facts)), dimensions, seed)))
-    credits = facts.select("song_id", "artist_id").unionByName(songs.select("song_id", "artist_id"))
-    credits = credits.where(present("song_id", "artist_id")).distinct()
+    played = facts.select("song_id", "artist_id").distinct()
+    credits = played.unionByName(songs.select("song_id", "artist_id")).where(present("song_id", "artist_id"))
     credits = materialize(credits.groupBy("song_id").agg(F.min("artist_id").alias("artist_id")))
     mean = vector_to_array(Summarizer.mean(array_to_vector("vector"))).alias("vector")
     artists = materialize(_unit_length(learned.join(credits, "song_id").groupBy("artist_id").agg(mean)))
