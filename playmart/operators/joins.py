@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import literal_rows
 from playmart.operators.sizing import fits_broadcast
 from playmart.session import shuffle_partitions
 
@@ -34,7 +35,12 @@ def unseen(offered: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    like: DataFrame | None = None,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys``, without sending a hot key of ``rows`` to one task.
 
@@ -44,34 +50,62 @@ def lookup(
     Args:
         how: ``left``, ``inner``, ``semi`` or ``anti``.
         like: A frame with the same hot keys as ``rows`` that is cheaper to compute.
+        spread_by: A column that varies within a hot key. Dealing by it alone lets later filters and
+            projections pass through the join to the scan. It is ignored if it doesn't vary enough.
     """
     keys = list(keys)
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"A lookup is left, inner, semi or anti, not {how!r}")
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    hot = hot_keys(rows if like is None else like, keys, spread_by)
+    if not hot.hashes_by_slices:
+        return rows.join(table, keys, how)
 
-    hot = F.broadcast(hot_keys(rows if like is None else like, keys))
-    slices = F.coalesce("_slices", F.lit(1))
     # The partition id parts exact copies of a row, and is the same when a task is run again.
-    dealt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), slices)
-    left = join_null_safe(rows, hot, keys, "left").withColumn("_slice", dealt).drop("_slices")
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    right = table.join(hot, keys, "left").withColumn("_slice", every_slice).drop("_slices")
+    salt = [spread_by] if hot.spreads else [*rows.columns, F.spark_partition_id()]
+    left = rows.withColumn("_slice", F.pmod(F.xxhash64(*salt), hot.slices()))
+    right = table.withColumn("_slice", F.explode(F.sequence(F.lit(0), hot.slices() - 1)))
     return left.join(right, [*keys, "_slice"], how).drop("_slice")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that would overfill a task, each with the number of ``_slices`` to deal it over.
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that would overfill a task, known by their hashes."""
 
-    The slices add up to a few per shuffle task at most. A sample is enough, since the choice decides
-    only where a row is joined and never whether.
+    key_types: list[tuple[str, str]]
+    hashes_by_slices: dict[int, list[int]]
+    spreads: bool
+
+    def slices(self) -> Column:
+        """The number of slices to deal a row's key over: 1 unless it is hot."""
+        key = ", ".join(f"try_cast(`{name}` AS {data_type})" for name, data_type in self.key_types)
+        cases = " ".join(
+            f"WHEN xxhash64({key}) IN ({', '.join(f'{value}L' for value in hashes)}) THEN {slices}L"
+            for slices, hashes in self.hashes_by_slices.items()
+        )
+        return F.expr(f"CASE {cases} ELSE 1L END" if cases else "1L")
+
+
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], spread_by: str | None = None, fraction: float = SAMPLE_FRACTION
+) -> HotKeys:
+    """Find the hot keys of ``rows``, and whether column ``spread_by`` would deal each of them out evenly.
+
+    The slices add up to a few per shuffle task at most. A ``fraction`` of the rows is enough, since
+    the choice decides only where a row is joined and never whether.
     """
-    spark = rows.sparkSession
-    budget = SLICES_PER_TASK * shuffle_partitions(spark)
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy(*keys).agg(F.count("*").alias("_slices"))
-    heaviest = counts.orderBy(F.desc("_slices")).take(min(budget, MAX_HOT_KEYS))
-    total = sum(count for *_, count in heaviest)
-    shares = [(*key, count * budget // total) for *key, count in heaviest]
-    return literal_rows(spark, [share for share in shares if share[-1] > 1], counts.schema)
+    budget = SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    salt = F.xxhash64(spread_by) if spread_by else F.lit(0)
+    sample = rows.select(F.xxhash64(*keys).alias("key"), salt.alias("salt")).sample(fraction, seed=0)
+    if spread_by:
+        counts = sample.groupBy("key", "salt").count().groupBy("key").agg(F.sum("count"), F.max("count"))
+    else:
+        counts = sample.groupBy("key").agg(F.count("key"), F.count("salt"))
+    heaviest = counts.toDF("key", "rows", "alike").orderBy(F.desc("rows"), "key").take(min(budget, MAX_HOT_KEYS))
+    total, hashes_by_slices = sum(key.rows for key in heaviest), defaultdict(list)
+    for key in heaviest:
+        if (slices := key.rows * budget // total) > 1:
+            hashes_by_slices[1 << (slices - 1).bit_length()].append(key.key)
+    spreads = bool(spread_by) and all((key.alike - 1) * budget <= SLICES_PER_TASK * total for key in heaviest)
+    return HotKeys(rows.select(*keys).dtypes, dict(hashes_by_slices), spreads)

@@ -7,7 +7,6 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import literal_rows
 from playmart.scratch import checkpoint
 
 # Spark's increasing ids hold a row's position within its partition in their lower 33 bits.
@@ -19,13 +18,10 @@ def with_dense_ids(rows: DataFrame, name: str, start: int = 0) -> DataFrame:
 
     A row's id is its position in its partition plus the sizes of the partitions before. The rows are
     checkpointed first, so a task that is run again finds them in the same places. Only one count per
-    partition is collected and broadcast.
+    partition is collected.
     """
-    placed = checkpoint(rows).withColumns(
-        {"_partition": F.spark_partition_id(), "_position": F.monotonically_increasing_id() % _POSITIONS}
-    )
-    sizes = dict(sorted(placed.groupBy("_partition").count().collect()))
-    starts = zip(sizes, accumulate(sizes.values(), initial=start))
-    offsets = literal_rows(rows.sparkSession, starts, "_partition int, _offset bigint")
-    numbered = placed.join(F.broadcast(offsets), "_partition")
-    return numbered.select((F.col("_offset") + F.col("_position")).alias(name), *rows.columns)
+    placed = checkpoint(rows)
+    sizes = dict(placed.select(F.spark_partition_id().alias("partition")).groupBy("partition").count().collect())
+    starts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=start)
+    offset = F.expr(f"array({', '.join(f'{first}L' for first in starts)})[spark_partition_id()]")
+    return placed.select((offset + F.monotonically_increasing_id() % _POSITIONS).alias(name), *rows.columns)

@@ -11,11 +11,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.storage import StoredPath
+
 _SETUP = threading.Lock()
 _SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived")
+_WRITTEN_FOR: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,7 +56,21 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path, compression="zstd")
     _SHORT_LIVED.get([]).append(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    stored = (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    _WRITTEN_FOR[stored] = path
+    return stored
+
+
+def folder_of(stored: DataFrame) -> str:
+    """The folder behind a frame that ``materialize`` returned."""
+    return _WRITTEN_FOR[stored]
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the folders that ``materialize`` made for these very frames. Any other frame is left alone."""
+    for frame in frames:
+        if path := _WRITTEN_FOR.pop(frame, None):
+            _remove(frame.sparkSession, path)
 
 
 @contextmanager
@@ -64,11 +82,16 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _SHORT_LIVED.reset(token)
-        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, written):
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        for path in written:
+            _remove(spark, path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, and keep every row in its partition and its place there."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    folder = StoredPath(spark, own_folder)
+    folder.file_system.delete(folder.path, True)
