@@ -16,7 +16,7 @@ from playmart.llm.corpus import keep_documents, texts_of
 from playmart.llm.words import Texts, ranges
 from playmart.llm.workers import Columns, map_batches
 from playmart.operators.components import connected_components
-from playmart.operators.frames import literal_rows, union_all
+from playmart.operators.frames import union_all
 from playmart.operators.joins import lookup
 from playmart.scratch import materialize, release
 
@@ -73,18 +73,17 @@ def close_pairs(nodes: DataFrame, max_distance: int, max_bucket: int = MAX_BUCKE
     bucket of some table that is keyed by two blocks. A bucket that is too large is not joined. Its
     remaining bits are cut into blocks in the same way, until all buckets are small.
     """
-    spark, bucket = nodes.sparkSession, ["table", "key"]
-    tables, found, spent = [_Table(free=-1)], [], []
+    bucket, tables, found, spent = ["table", "key"], [_Table(free=-1)], [], []
     members, crowded_tables = nodes.withColumn("parent", F.lit(0)), [0]
     while crowded_tables:
-        refinements = []
+        # The number of tables depends on the distance and the depth of the split, not on the size of the data.
+        cases = []
         for parent in crowded_tables:
-            for table in tables[parent].refinements(max_distance):
-                refinements.append((parent, len(tables), table.free, table.must_differ))
-                tables.append(table)
-        # The number of tables depends on the distance alone, not on the data.
-        layout = literal_rows(spark, refinements, "parent int, table int, free bigint, must_differ array<bigint>")
-        keyed = members.join(F.broadcast(layout), "parent").selectExpr(
+            finer = tables[parent].refinements(max_distance)
+            described = ", ".join(table.as_sql(number) for number, table in enumerate(finer, start=len(tables)))
+            cases.append(f"WHEN {parent} THEN array({described})")
+            tables += finer
+        keyed = members.selectExpr("node", "fingerprint", f"inline(CASE parent {' '.join(cases)} END)").selectExpr(
             "table", "fingerprint & ~free AS key", "node", "fingerprint", "must_differ"
         )
         sizes = keyed.groupBy(*bucket).count()
@@ -110,6 +109,11 @@ class _Table:
     free: int
     must_differ: tuple[int, ...] = ()
 
+    def as_sql(self, number: int) -> str:
+        """A literal of the table under that number."""
+        masks = f"cast(array({', '.join(f'{mask}L' for mask in self.must_differ)}) AS array<bigint>)"
+        return f"named_struct('table', {number}, 'free', {self.free}L, 'must_differ', {masks})"
+
     def refinements(self, max_distance: int) -> list[_Table]:
         """Tables with fewer free bits, which between them hold each of this table's close pairs."""
         bits = [bit for bit in (*(1 << place for place in range(63)), -(1 << 63)) if bit & self.free]
