@@ -7,13 +7,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.bm25 import MAX_SHARD_DOCUMENTS, CorpusStatistics, ShardIndex
 from playmart.llm.corpus import texts_of
 from playmart.llm.tokens import fit_encoder, pre_tokens
-from playmart.llm.words import Texts, Words, borders, ranges
+from playmart.llm.words import Texts, Words, borders, ranges, runs
 from playmart.llm.workers import ROW_BYTES, Columns, map_partitions, of_text
 from playmart.operators.joins import SAMPLE_FRACTION, hot_keys
 
@@ -56,7 +56,7 @@ def pack_documents(
 
     def pack(shards: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         first_id = TaskContext.get().partitionId() << 32
-        for shard in shards:
+        for shard in _with_copy_numbers(shards):
             pieces = pre_tokens(shard["text"])
             ids, starts = encoder.value.encode(pieces)
             ids, sizes = np.insert(ids, starts[1:], end_id), np.diff(starts) + 1
@@ -97,17 +97,25 @@ def retrieval_order(index: ShardIndex, sizes: np.ndarray, copies: np.ndarray, wi
 
 
 def _routed(texts: DataFrame, terms: int) -> DataFrame:
-    """The texts with their ``copy`` number, dealt to tasks and sorted there by route. A hot route is split."""
+    """The texts dealt to tasks by route, and sorted there by route and id. A hot route is split."""
     spark = texts.sparkSession
     route = of_text(spark, _routes, "bigint").alias("route")
     sample = texts.sample(SAMPLE_FRACTION, seed=0).select(route)
     slices = hot_keys(sample, ["route"], fraction=1.0).slices()
     routed = texts.select("*", route).withColumn("slice", F.pmod(F.xxhash64("doc_id"), slices))
     tasks = max(terms // TERMS_PER_TASK, min(terms // _LEAST_TERMS_PER_TASK, spark.sparkContext.defaultParallelism), 1)
-    place = ["route", "slice", "doc_id"]
-    copy = F.row_number().over(Window.partitionBy(*place).orderBy("doc_id")) - 1
-    numbered = routed.repartition(tasks, "route", "slice").withColumn("copy", copy)
-    return numbered.sortWithinPartitions(*place).select("doc_id", "copy", "text")
+    return routed.repartition(tasks, "route", "slice").sortWithinPartitions("route", "doc_id").select("doc_id", "text")
+
+
+def _with_copy_numbers(shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``copy``, which counts the consecutive rows of a ``doc_id`` from 0, also across shards."""
+    last_id, next_copy = None, 0
+    for shard in shards:
+        doc_ids = shard["doc_id"].to_numpy()
+        starts, lengths = runs(doc_ids)
+        copies = ranges(np.where(doc_ids[starts] == last_id, next_copy, 0), lengths)
+        last_id, next_copy = doc_ids[-1], copies[-1] + 1
+        yield shard.append_column("copy", pa.array(copies))
 
 
 def _routes(column: pa.Array) -> np.ndarray:
