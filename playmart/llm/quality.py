@@ -78,14 +78,15 @@ def fit_references(docs: DataFrame) -> dict[str, Reference]:
 
 
 def assess_quality(
-    docs: DataFrame, references: dict[str, Reference], max_char_distance: float = 0.17, max_word_distance: float = 0.25
+    docs: DataFrame, references: dict[str, Reference], max_char_distance: float = 0.21, max_word_distance: float = 0.32
 ) -> DataFrame:
     """Judge each document by the base rules, and then by its Jensen-Shannon distances to the nearest references.
 
     The base rules fail a text with under ``MIN_WORDS`` words, null and empty ones among them, or with
     over ``MAX_REPEAT_PERCENT`` percent of its words in repeated three-word windows. Another text is
-    kept unless its character classes or its common words are too far from every language's. Short
-    texts are far by chance, so each limit is widened by the divergence that sampling alone could cause.
+    kept if the distances of its character classes and of its common words lie within the ellipse
+    that the two limits span. Short texts are far by chance, so each limit is widened by the divergence
+    that sampling alone could cause.
 
     A document whose ``lang`` has no reference is judged by the base rules only; one with a null
     ``lang`` is compared like any other. Each row is judged by itself.
@@ -128,9 +129,9 @@ def _assess(batch: pa.RecordBatch, references: dict[str, Reference], limits: tup
         char_distance = np.minimum(char_distance, jensen_shannon_distance(characters, reference.characters))
 
     # Characters come in words, so for either histogram the words are the independent draws.
-    close = (char_distance <= _widened(limits[0], _CLASSES, words.counts)) & (
-        word_distance <= _widened(limits[1], COMMON_WORDS + 1, words.counts)
-    )
+    char_limit = _widened(limits[0], _CLASSES, words.counts)
+    word_limit = _widened(limits[1], COMMON_WORDS + 1, words.counts)
+    close = np.hypot(char_distance / char_limit, word_distance / word_limit) <= 1
     comparable = np.array([bool(references) and lang in (None, *references) for lang in batch["lang"].to_pylist()])
     return (
         batch["doc_id"],
