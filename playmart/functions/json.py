@@ -53,10 +53,18 @@ def value_at(text: Column, path: str) -> Column:
 
 def as_written(value: Column, text: Column, path: str) -> Column:
     """A value, with a number such as 1.50 or 1e3 spelled as in the text, which is only then parsed again."""
-    quoted = F.regexp_replace(text, rf'"({_STRING_BODY})"|(-?\d[\d.eE+-]*)', '"$1$2"')
     # Letters sort after the colon and digits before it, which spares most values the pattern.
     rewritten = (value < ":") & value.rlike(_LIKE_REWRITTEN_NUMBER)
-    return F.when(rewritten, F.get_json_object(quoted, path)).otherwise(value)
+    return F.when(rewritten, _verbatim(text, path)).otherwise(value)
+
+
+def with_all_digits(value: Column, text: Column, path: str) -> Column:
+    """Like ``as_written``, for only the numbers that Spark has rounded to a double on the way."""
+    return F.when(value.contains("."), _verbatim(text, path)).otherwise(value)
+
+
+def _verbatim(text: Column, path: str) -> Column:
+    return F.get_json_object(F.regexp_replace(text, rf'"({_STRING_BODY})"|(-?\d[\d.eE+-]*)', '"$1$2"'), path)
 
 
 def is_nested(value: Column, text: Column, path: str) -> Column:
@@ -89,6 +97,9 @@ def to_number(text: Column, data_type: str) -> Column:
     if data_type == "double":
         number = text.try_cast("double")
         return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
-    exact = text.try_cast("decimal(38,19)")
-    whole = F.when(exact % 1 == 0, exact.try_cast(data_type))
+    digits = F.length(F.regexp_replace(text, r"(?<![0.])[0.]*+(?:[eE].*)?\z|[+.-]", ""))
+    point = F.length(F.regexp_extract(text, r"\A[+-]?(\d*)", 1))
+    exponent = F.zeroifnull(F.regexp_extract(text, "[eE](.+)", 1).try_cast("int"))
+    # A number is whole if, trailing zeros aside, all its digits come before the point once the exponent has moved it.
+    whole = F.when(digits == 0, 0).when(digits <= point + exponent, text.try_cast("decimal(38,0)").try_cast(data_type))
     return F.when(text.rlike(_NUMBER), F.coalesce(text.try_cast(data_type), whole))

@@ -78,7 +78,8 @@ def parse(records: DataFrame, feed: Feed) -> DataFrame:
     values, typed, faults = {}, {}, []
     for (name, data_type), path, key in zip(feed.table.columns.items(), feed.json_paths, feed.keys):
         value = F.col(f"_value_{name}")
-        values[f"_value_{name}"] = fields[key] if key else json.value_at(text, path)
+        read = fields[key] if key else json.value_at(text, path)
+        values[f"_value_{name}"] = json.with_all_digits(read, text, path) if data_type in ("int", "bigint") else read
         if data_type == "string":
             typed[name] = json.as_written(value, text, path)
             found = F.when(json.is_nested(value, text, path), _fault("bad_value", name))

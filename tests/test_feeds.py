@@ -19,6 +19,11 @@ LOADED = [
     ('{"userId": "-9223372036854775808"}', "user_id", -(2**63)),
     ('{"itemInSession": 3.0}', "item_in_session", 3),
     ('{"ts": 1.7e12}', "ts", 1_700_000_000_000),
+    ('{"userId": 9007199254740993.0}', "user_id", 9007199254740993),
+    ('{"userId": 92233720368547758.07e2}', "user_id", 2**63 - 1),
+    ('{"userId": -1200e-2}', "user_id", -12),
+    ('{"userId": "100."}', "user_id", 100),
+    ('{"userId": 0.0e999}', "user_id", 0),
     ('{"length": "193.60509"}', "length", 193.60509),
     ('{"length": 7}', "length", 7.0),
     ('{"status": 200}', "status", "200"),
@@ -65,6 +70,11 @@ UNFIT = [
     ('{"userId": 9223372036854775808}', "bad_value", "user_id"),
     ('{"itemInSession": 2147483648}', "bad_value", "item_in_session"),
     ('{"itemInSession": 3.5}', "bad_value", "item_in_session"),
+    ('{"ts": 1735689600000.0001}', "bad_value", "ts"),
+    ('{"ts": "1.' + "0" * 50 + '1"}', "bad_value", "ts"),
+    ('{"ts": 1e-30}', "bad_value", "ts"),
+    ('{"ts": 1e-400}', "bad_value", "ts"),
+    ('{"ts": 1230e-2}', "bad_value", "ts"),
     ('{"ts": "1e9999"}', "bad_value", "ts"),
     ('{"ts": [1]}', "bad_value", "ts"),
     ('{"length": "NaN"}', "bad_value", "length"),
