@@ -31,17 +31,20 @@ def song_embeddings(facts: DataFrame, songs: DataFrame, dimensions: int = 16, se
     """A unit ``vector`` per song; the dot product of two is their similarity.
 
     ``learned_from`` is 'plays' for a song that was played next to another. Any other song among
-    the facts or ``songs`` gets the mean vector of its 'artist', and no row if the artist has none.
+    the facts or ``songs`` gets the mean vector of its 'artist' or, failing that, of the whole 'catalog'.
     """
     learned = materialize(_unit_length(_factorize(materialize(_neighbours(facts)), dimensions, seed)))
     played = facts.select("song_id", "artist_id").distinct()
-    credits = played.unionByName(songs.select("song_id", "artist_id")).where(present("song_id", "artist_id"))
+    credits = played.unionByName(songs.select("song_id", "artist_id")).where(present("song_id"))
     credits = materialize(credits.groupBy("song_id").agg(F.min("artist_id").alias("artist_id")))
     mean = vector_to_array(Summarizer.mean(array_to_vector("vector"))).alias("vector")
     artists = materialize(_unit_length(learned.join(credits, "song_id").groupBy("artist_id").agg(mean)))
-    borrowed = lookup(credits.join(learned, "song_id", "anti"), artists, ["artist_id"], "inner", like=credits)
+    overall = _unit_length(learned.groupBy(F.size("vector")).agg(mean)).first()
+    average = F.lit(overall.vector if overall else [dimensions**-0.5] * dimensions).cast("array<float>")
+    borrowed = lookup(credits.join(learned, "song_id", "anti"), artists, ["artist_id"], like=credits)
+    source = F.when(F.isnull("vector"), "catalog").otherwise("artist").alias("learned_from")
     return learned.withColumn("learned_from", F.lit("plays")).unionByName(
-        borrowed.select("song_id", "vector", F.lit("artist").alias("learned_from"))
+        borrowed.select("song_id", F.coalesce("vector", average).alias("vector"), source)
     )
 
 

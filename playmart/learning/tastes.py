@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from playmart.operators.coclustering import cocluster
 from playmart.operators.frames import present
 from playmart.operators.joins import lookup
+from playmart.operators.numbering import with_dense_ids
 from playmart.operators.ranking import top_per_group
 from playmart.operators.sequences import with_position
 from playmart.scratch import materialize
 
-NO_COMMUNITY = -1
 PRIOR_LISTENERS = 10
 POSITIONS_PER_PAGE = 1024
-TIE_CHUNKS = 256
+SCORE_CHUNKS_PER_HALVING = 4
 
 
 def _listenership(facts: DataFrame, column: str) -> DataFrame:
@@ -28,22 +28,15 @@ def artist_scenes(facts: DataFrame) -> DataFrame:
     """Each played artist's scene: a group of artists that share more listeners than chance explains.
 
     A scene goes by the id of its most heard artist. ``loyalty`` is the share of an artist's
-    ``listeners`` who belong to the scene. An artist whom no scene reaches forms one alone.
+    ``listeners`` who belong to the scene.
     """
-    edges = _listenership(facts, "artist_id")
-    _, artists = cocluster(edges)
-    placed = edges.groupBy("item").agg(F.count("*").alias("listeners")).join(artists, "item", "left")
-    # At most one row per community, and their number is fixed.
-    scenes = placed.where(present("community")).groupBy("community").agg(
-        F.min_by("item", F.struct(-F.col("listeners"), "item")).alias("scene_id"),
+    _, artists = cocluster(_listenership(facts, "artist_id"))
+    scenes = artists.groupBy("community").agg(
+        F.min_by("item", F.struct(-F.col("edges"), "item")).alias("scene_id"),
         F.count("*").alias("scene_artists"),
     )
-    return placed.join(F.broadcast(scenes), "community", "left").select(
-        F.col("item").alias("artist_id"),
-        F.coalesce("scene_id", "item").alias("scene_id"),
-        F.coalesce("scene_artists", F.lit(1)).alias("scene_artists"),
-        "listeners",
-        F.coalesce(F.col("ties") / F.col("listeners"), F.lit(1.0)).alias("loyalty"),
+    return lookup(artists, scenes, ["community"]).selectExpr(
+        "item AS artist_id", "scene_id", "scene_artists", "edges AS listeners", "ties / edges AS loyalty"
     )
 
 
@@ -55,11 +48,8 @@ def recommend_songs(facts: DataFrame, k: int = 10) -> DataFrame:
     every user.
     """
     edges = _listenership(facts, "song_id")
-    members, _ = cocluster(edges, sweeps=2)
-    users = edges.groupBy("member").agg((F.count("*") + k).alias("depth")).join(members, "member", "left")
-    users = materialize(users.drop("ties").fillna({"community": NO_COMMUNITY}))
-    deepest = users.agg(F.max("depth")).scalar()
-    rankings = materialize(_rankings(edges, users).where(F.col("position") <= deepest))
+    users = cocluster(edges)[0].select("member", "community", (F.col("edges") + k).alias("depth"))
+    rankings = materialize(_rankings(edges, users))
 
     # Counting in pages spreads the positions of a user with very many songs over many tasks.
     first, depth = F.col("first"), F.col("depth")
@@ -72,24 +62,23 @@ def recommend_songs(facts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def _rankings(edges: DataFrame, users: DataFrame) -> DataFrame:
-    """Every song's ``score`` and ``position`` in every community.
+    """Each community's best songs with ``score`` and ``position``, down to the greatest ``depth`` of its users.
 
     The score is the share of the community that played the song, counting a few imagined members of
-    average taste, who carry small communities and order the songs that nobody there has played.
+    average taste, who carry small communities. The songs that nobody there has played therefore rank
+    as they do overall, and only the head of that one list is added to a community's own songs.
     """
-    sizes = dict(users.groupBy("community").count().collect()) or {NO_COMMUNITY: 1}
-    heard = lookup(edges, users.drop("depth"), ["member"]).groupBy("item", "community").count()
-    songs = heard.groupBy("item").agg(
-        (F.sum("count") / sum(sizes.values())).alias("popularity"),
-        F.map_from_entries(F.collect_list(F.struct("community", "count"))).alias("listeners"),
-    )
-    communities = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
-    listeners = F.zeroifnull(F.try_element_at("listeners", F.col("community")))
-    score = (listeners + PRIOR_LISTENERS * F.col("popularity")) / (F.col("size") + PRIOR_LISTENERS)
-    scored = songs.select("*", F.explode(communities).alias("community", "size")).select(
-        "community",
-        "item",
-        score.alias("score"),
-        F.struct(-score, F.pmod(F.xxhash64("item"), F.lit(TIE_CHUNKS))).alias("standing"),
-    )
-    return with_position(scored, ["community"], ["item"], F.col("standing"), "position").drop("standing")
+    communities = materialize(users.groupBy("community").agg(F.count("*").alias("size"), F.max("depth").alias("depth")))
+    songs = edges.groupBy("item").agg((F.count("*") / max(users.count(), 1)).alias("popularity"))
+    songs = materialize(with_dense_ids(songs.orderBy(F.desc("popularity"), "item"), "position", start=1))
+
+    head = communities.select("community", F.explode(F.sequence(F.lit(1), "depth")).alias("position"))
+    fallback = lookup(head, songs.select("position", "item"), ["position"], "inner").drop("position")
+    heard = lookup(edges, users.drop("depth"), ["member"]).unionByName(fallback, allowMissingColumns=True)
+    listed = materialize(heard.groupBy("community", "item").agg(F.count("member").alias("listeners")))
+    detailed = lookup(lookup(listed, songs.drop("position"), ["item"]), communities, ["community"], like=listed)
+    score = (F.col("listeners") + PRIOR_LISTENERS * F.col("popularity")) / (F.col("size") + PRIOR_LISTENERS)
+    scored = detailed.select("community", "item", "depth", score.alias("score"))
+    chunk = F.floor(-F.log2("score") * SCORE_CHUNKS_PER_HALVING)
+    ranked = with_position(scored, ["community"], [F.desc("score"), "item"], chunk, "position")
+    return ranked.where("position <= depth").drop("depth")

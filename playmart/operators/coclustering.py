@@ -1,70 +1,89 @@
 """Communities in a graph of members and items, by raising its bipartite modularity.
 
 Follows Barber, "Modularity and community detection in bipartite networks" (2007): members and
-items take turns joining the community that holds most of their edges beyond chance. The work is
-linear in the edges, since items are never paired through the members that they share.
+items take turns joining the community that holds most of their edges beyond chance, and between
+turns whole communities merge. The work of a turn is linear in the edges, since items are never
+paired through the members that they share.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import literal_rows
 from playmart.operators.joins import lookup
-from playmart.operators.ranking import first_per_group, most_frequent
-from playmart.scratch import materialize
+from playmart.operators.ranking import first_per_group
+from playmart.scratch import materialize, release
 
 
-def cocluster(edges: DataFrame, max_communities: int = 64, sweeps: int = 3) -> tuple[DataFrame, DataFrame]:
-    """The ``community`` of the members and of the items among distinct edges of ``member`` and ``item``.
+def cocluster(edges: DataFrame, tolerance: float = 0.003) -> tuple[DataFrame, DataFrame]:
+    """The ``community`` of every member and of every item among distinct edges of ``member`` and ``item``.
 
-    The most popular items each found a community, and communities merge for as long as that helps,
-    so their number is learned. Each result also has the node's ``ties`` into its community. Nodes
-    that no community reaches within the sweeps have no row.
+    Each item starts as a community of its own, so their number is learned and has no limit. The
+    turns end once no merge would help and the modularity has risen by less than ``tolerance``. Both
+    results also have the node's ``edges``, and that of the items its ``ties`` into its community.
     """
-    founders = most_frequent(edges, "item", "members", max_communities).collect()
-    schema = edges.select("item").schema.toDDL() + ", community int, edges bigint"
-    items = literal_rows(edges.sparkSession, [(item, n, size) for n, (item, size) in enumerate(founders)], schema)
-    for sweep in range(sweeps):
-        members = _follow(edges, items, "item", "member", max_communities)
-        items = _follow(edges, members, "member", "item", max_communities)
-        if sweep < sweeps - 1:
-            items = _merge(edges, members, items, max_communities)
-    return members.drop("edges"), items.drop("edges")
-
-
-def _follow(edges: DataFrame, leaders: DataFrame, leader: str, follower: str, communities: int) -> DataFrame:
-    """Put each follower in the community where its edges most exceed that community's share of all edges."""
-    sizes = dict(leaders.groupBy("community").agg(F.sum("edges")).collect())
-    shares = [sizes.get(n, 0) / max(1, sum(sizes.values())) for n in range(communities)]
-    share = F.expr(f"array({', '.join(f'{value!r}D' for value in shares)})")
+    total, member_count = edges.agg(F.count("*"), F.count_distinct("member")).first()
+    edges = _with_degrees(edges)
+    # Members agree on the same random items, and shun those so popular that they would lump unlike tastes together.
+    priority = F.pmod(F.xxhash64("item"), F.lit(2**32)) / 2**32 + F.col("item_edges") / max(member_count, 1)
+    members = first_per_group(edges, ["member"], [priority, "item"])
+    members = materialize(members.selectExpr("member", "item AS community", "member_edges AS edges"))
 
-    labelled = lookup(edges, leaders.select(leader, "community"), [leader], "inner")
-    ties = labelled.groupBy(follower, "community").agg(F.count("*").alias("ties"))
-    choices = ties.withColumn("edges", F.sum("ties").over(Window.partitionBy(follower)))
-    surplus = F.col("ties") - F.col("edges") * share[F.col("community")]
-    return materialize(first_per_group(choices, [follower], [surplus.desc(), "community"]))
+    modularity = -1.0
+    while True:
+        items = _follow(edges, members, "member", "item", total)
+        before, modularity = modularity, (items.agg(F.sum("surplus")).first()[0] or 0) / max(total, 1)
+        moves = _merges(edges, members, items, total)
+        if modularity - before < tolerance and moves.isEmpty():
+            release(edges, moves)
+            return members.select("member", "community", "edges"), items.drop("surplus")
+        merged = lookup(items, moves, ["community"]).withColumn("community", F.coalesce("partner", "community"))
+        merged = materialize(merged.select("item", "community", "edges"))
+        spent, members = members, _follow(edges, merged, "item", "member", total)
+        release(spent, items, moves, merged)
 
 
-def _merge(edges: DataFrame, members: DataFrame, items: DataFrame, communities: int) -> DataFrame:
-    """Relabel the items, greedily merging the two communities with the most edges beyond chance between them.
+def _with_degrees(edges: DataFrame) -> DataFrame:
+    counted, degrees = edges, []
+    for side in ("member", "item"):
+        degrees.append(materialize(edges.groupBy(side).agg(F.count("*").alias(f"{side}_edges"))))
+        counted = lookup(counted, degrees[-1], [side], like=edges)
+    counted = materialize(counted)
+    release(*degrees)
+    return counted
 
-    The merging needs only the table of edge counts between communities, whose size is fixed.
-    """
-    sides = lookup(edges, members.select("member", F.col("community").alias("row")), ["member"], "inner")
+
+def _follow(edges: DataFrame, leaders: DataFrame, leader: str, follower: str, total: int) -> DataFrame:
+    """Put each follower in the community where its edges most exceed that community's share of all edges."""
+    shares = leaders.groupBy("community").agg((F.sum("edges") / max(total, 1)).alias("share"))
+    labelled = lookup(edges, leaders.select(leader, "community"), [leader], "inner")
+    ties = labelled.groupBy(follower, "community", F.col(f"{follower}_edges").alias("edges")).agg(_ties())
+    surplus = F.col("ties") - F.col("edges") * F.col("share")
+    choices = lookup(ties, shares, ["community"], like=leaders).withColumn("surplus", surplus).drop("share")
+    return materialize(first_per_group(choices, [follower], [F.desc("surplus"), "community"]))
+
+
+def _merges(edges: DataFrame, members: DataFrame, items: DataFrame, total: int) -> DataFrame:
+    """Each ``community`` that has most edges beyond chance with a larger one, and that ``partner``."""
+    sides = lookup(edges, members.selectExpr("member", "community AS partner"), ["member"], "inner")
     sides = lookup(sides, items.select("item", "community"), ["item"], "inner", like=edges)
-    counts = np.zeros((communities, communities))
-    for row, column, count in sides.groupBy("row", "community").count().collect():
-        counts[row, column] = count
-
-    surplus = counts - np.outer(counts.sum(axis=1), counts.sum(axis=0)) / max(1.0, counts.sum())
-    gains, labels = surplus + surplus.T, np.arange(communities)
-    while (candidates := np.triu(gains, 1)).max() > 1e-9:
-        keeper, merged = np.unravel_index(candidates.argmax(), candidates.shape)
-        for view in (gains, gains.T):
-            view[keeper] += view[merged]
-            view[merged] = 0
-        labels[labels == merged] = keeper
-    return items.withColumn("community", F.expr(f"array({', '.join(map(str, labels))})[community]"))
+    between = sides.where("community != partner").groupBy("community", "partner").agg(_ties())
+    both_ways = between.selectExpr("stack(2, community, partner, partner, community) AS (community, partner)", "ties")
+    links = both_ways.groupBy("community", "partner").agg(F.sum("ties").alias("ties"))
+
+    ends = members.selectExpr("community", "edges AS sent", "0D AS taken").union(
+        items.selectExpr("community", "0D", "edges")
+    )
+    volumes = ends.groupBy("community").agg(F.sum("sent").alias("sent"), F.sum("taken").alias("taken"))
+    links = lookup(links, volumes, ["community"], like=items)
+    theirs = volumes.toDF("partner", "partner_sent", "partner_taken")
+    links = lookup(links, theirs, ["partner"], like=items.withColumnRenamed("community", "partner"))
+    gains = links.withColumn("gain", F.expr(f"ties - (sent * partner_taken + taken * partner_sent) / {max(total, 1)}"))
+    best = first_per_group(gains.where("gain > 0"), ["community"], [F.desc("gain"), "partner"])
+    upward = F.struct(F.expr("sent + taken"), "community") < F.struct(F.expr("partner_sent + partner_taken"), "partner")
+    return materialize(best.where(upward).select("community", "partner"))
+
+
+def _ties() -> Column:
+    return F.count("*").alias("ties")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
-from playmart.scratch import materialize
+from playmart.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,13 +22,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     high, low = F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     links = edges.where(F.col("source") != F.col("target")).select(high, low)
-    steps, quiet_steps = cycle((_large_star, _small_star)), 0
+    steps, quiet_steps, stored = cycle((_large_star, _small_star)), 0, links
     while quiet_steps < 2:
         parents = links.groupBy("high").agg(F.min("low").alias("parent"))
         moved = next(steps)(links, parents).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        moved = materialize(moved)
-        quiet_steps = quiet_steps + 1 if moved.where("moved").isEmpty() else 0
-        links = moved.drop("moved")
+        spent, stored = stored, materialize(moved)
+        release(spent)
+        quiet_steps = quiet_steps + 1 if stored.where("moved").isEmpty() else 0
+        links = stored.drop("moved")
     return links.toDF("node", "component")
 
 

@@ -57,7 +57,9 @@ def _looking(
     return settled.select(*rows.columns, name)
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, name: str) -> DataFrame:
+def with_position(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], chunk: Column, name: str
+) -> DataFrame:
     """Add ``name``: the row's position in its group, from 1. Keys and chunk must not be null."""
     chunked = rows.withColumn("_chunk", chunk)
     sizes = chunked.groupBy(*keys, "_chunk").count()

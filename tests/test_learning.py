@@ -104,6 +104,19 @@ def test_planted_scenes_are_found(spark):
     assert sorted((planted, size) for planted, _, size in found) == [*[(str(n), 30) for n in range(5)], ("alone", 1)]
 
 
+def test_a_hundred_scenes_and_a_niche_beside_a_big_one_are_found(spark):
+    rng = random.Random(4)
+    plays = [(user, f"{user % 100}-{n}") for user in range(3000) for n in rng.sample(range(20), 8)]
+    plays += [(user, f"big-{n}") for user in range(3000, 4000) for n in rng.sample(range(100), 30)]
+    plays += [(user, f"niche-{n}") for user in range(4000, 4050) for n in range(20)]
+    plays += [(user, f"big-{n}") for user in range(4000, 4050) for n in rng.sample(range(100), 3)]
+    scenes = tastes.artist_scenes(literal_rows(spark, plays, "user_id bigint, artist_id string")).collect()
+    found = {(row.artist_id.split("-")[0], row.scene_id, row.scene_artists) for row in scenes}
+    expected = [*[(str(n), 20) for n in range(100)], ("big", 100), ("niche", 20)]
+    assert sorted((planted, size) for planted, _, size in found) == sorted(expected)
+    assert sum(round(row.listeners * (1 - row.loyalty)) for row in scenes) == 50 * 3
+
+
 def test_every_played_artist_has_one_scene(spark, folder):
     expected = f"""WITH {STAR} SELECT artist_id, count(DISTINCT user_id) AS listeners FROM facts
                    WHERE artist_id IS NOT NULL AND user_id IS NOT NULL GROUP BY artist_id"""
@@ -151,10 +164,11 @@ def test_forecast_beats_the_flat_mean_without_seeing_its_week(spark):
     assert ((week.forecast - week.actual) ** 2).sum() <= 0.8 * ((flat - week.actual) ** 2).sum()
 
 
-def test_every_song_in_a_move_gets_one_unit_vector(spark, folder):
+def test_every_song_gets_one_unit_vector(spark, folder):
     moves = song_moves(star.facts_in(spark, folder)).collect()
     rows = queries.song_embeddings(spark, folder).collect()
-    assert len({row.song_id for row in rows}) == len(rows)
+    known = f"WITH {STAR} SELECT song_id FROM songs UNION SELECT song_id FROM facts WHERE song_id IS NOT NULL"
+    assert bag(row[:1] for row in rows) == bag(tuples(run_sql(folder, known)))
     assert {row.song_id for row in rows if row.learned_from == "plays"} == {song for move in moves for song in move[:2]}
     assert [np.linalg.norm(row.vector) for row in rows] == pytest.approx([1] * len(rows), abs=1e-5)
 
