@@ -1,101 +1,160 @@
 """Each item's most similar others, by the exact Jaccard overlap of the groups they occur in.
 
 Counting shared groups means meeting the items of a group with each other, which is harmless for
-ordinary groups and ruinous for a huge one. The largest groups are therefore never paired out.
-Each becomes one bit in a mask per item, so their part of any overlap is the bits two masks share.
+ordinary groups and ruinous for long ones. The long groups, however many, are therefore never paired
+out. Each item keeps the list of those that it is in, and their part of any overlap is an intersection.
 
-What remains is finding the pairs that meet in huge groups only. Take the smallest group of such a
-pair: all its items that are in the same larger groups overlap alike with the searching item, and
-the rarest of them come out most similar. So only the rarest few of each kind need to be tried.
+What remains is finding the pairs that meet in long groups only. An item needs no such search if its
+long groups alone can't beat what it has found. The others are compared with the possible partners
+tile by tile, as a matrix product, and only the best few of each tile ever become rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import literal_rows, union_all
 from playmart.operators.joins import lookup
+from playmart.operators.numbering import with_dense_ids
 from playmart.operators.ranking import top_per_group
 from playmart.operators.sizing import tasks_for_expanding
 from playmart.scratch import materialize
+from playmart.session import shuffle_partitions
 
 BLOCK_ITEMS = 512
-MASK_BITS = 63
-_THIS, _OTHER = ("item", "groups", "mask"), ("other", "other_groups", "other_mask")
+TILE_ITEMS = 2048
+# About so many cells of a tile cost as much as one pair that is counted as a row.
+CELLS_PER_ROW = 50
+_THIS, _OTHER = ("item", "groups", "long_groups"), ("other", "other_groups", "other_long_groups")
 
 
 def top_overlaps(
-    members: DataFrame, group: Sequence[str], k: int, min_shared: int, block_items: int = BLOCK_ITEMS
+    members: DataFrame,
+    group: Sequence[str],
+    k: int,
+    min_shared: int,
+    block_items: int = BLOCK_ITEMS,
+    tile_items: int = TILE_ITEMS,
 ) -> DataFrame:
     """For each ``item``, the ``k`` others of greatest ``similarity`` among those with ``min_shared`` groups.
 
     ``members`` holds the ``group`` columns and ``item``, without nulls. Returns ``item``, ``rank``,
-    ``other``, ``shared`` and ``similarity``; ties go to the smaller other. ``block_items`` is the
-    size from which a group counts as huge, and has no effect on the result.
+    ``other``, ``shared`` and ``similarity``; ties go to the smaller other. ``block_items``, the size
+    from which a group can count as long, and ``tile_items`` have no effect on the result.
     """
     members = materialize(members.select(*group, "item").distinct())
-    sizes = members.groupBy(*group).agg(F.count("*").alias("size"))
-    oversized = materialize(sizes.where(F.col("size") > block_items))
-    huge = oversized.orderBy(F.desc("size"), *group).take(MASK_BITS)
-    numbered = [(*key, position) for position, (*key, _) in enumerate(huge)]
-    bits = literal_rows(members.sparkSession, numbered, oversized.select(*group).schema.toDDL() + ", bit int")
-
-    placed = members.join(F.broadcast(bits), list(group), "left")
-    mask = F.zeroifnull(F.bit_or(F.expr("shiftleft(1L, bit)")))
-    items = placed.groupBy("item").agg(F.count("*").alias("groups"), mask.alias("mask"))
+    oversized = materialize(members.groupBy(*group).agg(F.count("*").alias("size")).where(F.col("size") > block_items))
+    long_from = _cheapest_cut(members, oversized)
+    if long_from is None:
+        oversized = oversized.withColumn("number", F.lit(None).cast("bigint"))
+    else:
+        number = F.when(F.col("size") >= long_from, F.col("number"))
+        oversized = materialize(with_dense_ids(oversized, "number").withColumn("number", number))
+
+    placed = lookup(members, oversized, group)
+    items = placed.groupBy("item").agg(F.count("*"), F.sort_array(F.collect_list("number"))).toDF(*_THIS)
     items = materialize(items.where(F.col("groups") >= min_shared))
+    ordinary = lookup(placed.where(F.isnull("number")), items.select("item"), ["item"], "semi", like=members)
+    pairs = _count_pairs(ordinary, group, block_items, tasks_for_expanding(members), 1 if long_from else min_shared)
+    pairs = lookup(pairs, items, ["item"], "inner", like=members)
+    pairs = lookup(pairs, items.toDF(*_OTHER), ["other"], "inner", like=members.withColumnRenamed("item", "other"))
+    shared = F.col("count") + F.size(F.array_intersect("long_groups", "other_long_groups"))
+    best = _best(_scored(pairs, shared).where(F.col("shared") >= min_shared), k)
+    if long_from is None:
+        return best
 
-    ordinary = lookup(placed.where(F.isnull("bit")), items, ["item"], "inner", like=members)
-    ordinary = lookup(ordinary, oversized, group, like=members)
-    pairs = _count_pairs(ordinary, group, block_items, tasks_for_expanding(members))
-    if len(huge) >= min_shared:
-        with_rare = union_all([pairs, _rare_partners(items, k, min_shared)])
-        pairs = with_rare.groupBy(*_THIS, *_OTHER).agg(F.zeroifnull(F.sum("count")).alias("count"))
-
-    shared = F.col("count") + F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
-    similarity = shared / (F.col("groups") + F.col("other_groups") - shared)
-    scored = pairs.select("item", "other", shared.alias("shared"), similarity.alias("similarity"))
-    best = top_per_group(scored.where(F.col("shared") >= min_shared), ["item"], [F.desc("similarity"), "other"], k)
+    best = materialize(best)
+    found = best.drop("rank").unionByName(_through_long_groups(items, best, k, min_shared, tile_items))
+    # A pair that is found both ways has its full overlap from the first.
+    return _best(found.groupBy("item", "other").agg(F.max("shared"), F.max("similarity")).toDF(*found.columns), k)
+
+
+def _scored(pairs: DataFrame, shared: Column) -> DataFrame:
+    similarity = F.expr("shared / (groups + other_groups - shared)").alias("similarity")
+    return pairs.withColumn("shared", shared).select("item", "other", "shared", similarity)
+
+
+def _best(scored: DataFrame, k: int) -> DataFrame:
+    best = top_per_group(scored, ["item"], [F.desc("similarity"), "other"], k)
     return best.select("item", "rank", "other", "shared", "similarity")
 
 
-def _count_pairs(members: DataFrame, group: Sequence[str], block_items: int, tasks: int) -> DataFrame:
-    """In both directions, the ``count`` of these groups that two items share.
+def _cheapest_cut(members: DataFrame, oversized: DataFrame) -> int | None:
+    """The size from which it pays to treat groups as long, if there is one. Reads a row per power of two."""
+    size = F.col("size")
+    octaves = oversized.groupBy(F.floor(F.log2(size))).agg(F.min(size), F.sum(size), F.sum(F.pow(size, 2))).collect()
+    items = members.agg(F.approx_count_distinct("item")).first()[0] if octaves else 0
+    savings, entries, pairs = {None: 0.0}, 0, 0.0
+    for _, smallest, own_entries, own_pairs in sorted(octaves, reverse=True):
+        entries, pairs = entries + own_entries, pairs + own_pairs
+        savings[smallest] = pairs - min(items, entries) ** 2 / CELLS_PER_ROW
+    return max(savings, key=savings.get)
+
+
+def _count_pairs(members: DataFrame, group: Sequence[str], block_items: int, tasks: int, min_count: int) -> DataFrame:
+    """In both directions, the ``count`` of these groups that an ``item`` and an ``other`` share.
 
-    A group of known ``size``, for which no bit was left, is cut into blocks, and each pair of
-    blocks meets in a task of its own.
+    A group of known ``size`` is cut into blocks, and each pair of blocks meets in a task of its own.
     """
     blocks = F.coalesce(F.ceil(F.col("size") / block_items), F.lit(1))
     tiled = members.select(
         *group,
         F.pmod(F.xxhash64("item"), blocks).alias("own"),
         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("visited"),
-        *_THIS,
+        "item",
     )
     tile = {"low": F.least("own", "visited"), "high": F.greatest("own", "visited")}
     tiled = tiled.withColumns(tile).repartition(tasks, *group, *tile)
-    others = tiled.toDF(*group, "other_own", "other_visited", *_OTHER, *tile)
+    others = tiled.toDF(*group, "other_own", "other_visited", "other", *tile)
     meeting = (F.col("own") == F.col("other_visited")) & (F.col("visited") == F.col("other_own"))
     met = tiled.join(others.hint("merge"), [*group, *tile])
     # As plain equalities, the conditions for meeting would become join keys and cost another shuffle.
-    counts = met.where(F.when(meeting, F.col("item")) < F.col("other")).groupBy(*_THIS, *_OTHER).count()
-    forward = F.struct(*_THIS, *_OTHER)
-    backward = F.struct(*[F.col(source).alias(name) for source, name in zip(_OTHER + _THIS, _THIS + _OTHER)])
-    return counts.select(F.inline(F.array(forward, backward)), "count")
-
-
-def _rare_partners(items: DataFrame, k: int, min_shared: int) -> DataFrame:
-    """Every pair that can be among an item's best ``k`` through huge groups alone."""
-    entries = items.where(F.col("mask") != 0).withColumn("bit", F.explode(F.lit(list(range(MASK_BITS)))))
-    larger_groups = F.expr("mask & (shiftleft(1L, bit) - 1)")
-    entries = entries.where(F.getbit("mask", "bit") == 1).withColumn("larger", larger_groups)
-    entries = materialize(entries.where(F.bit_count("larger") >= min_shared - 1))
-    # One more than k, since the searching item may be among them.
-    rarest = top_per_group(entries, ["bit", "larger"], ["groups", "item"], k + 1)
-    partners = materialize(rarest.select("bit", *_THIS).toDF("bit", *_OTHER))
-    is_smallest_shared = F.expr("shiftright(mask & other_mask, bit) = 1")
-    tried = lookup(entries, partners, ["bit"], "inner")
-    return tried.where(is_smallest_shared & (F.col("item") != F.col("other"))).select(*_THIS, *_OTHER)
+    counts = met.where(F.when(meeting, F.col("item")) < F.col("other")).groupBy("item", "other").count()
+    both_ways = "stack(2, item, other, other, item) AS (item, other)"
+    return counts.where(F.col("count") >= min_count).selectExpr(both_ways, "count")
+
+
+def _through_long_groups(items: DataFrame, best: DataFrame, k: int, min_shared: int, tile_items: int) -> DataFrame:
+    """Every pair that can be among an item's best ``k`` through long groups alone, scored by those."""
+    eligible = items.where(F.size("long_groups") >= min_shared)
+    bars = best.where(F.col("rank") == k).select("item", F.col("similarity").alias("bar"))
+    hopeful = F.size("long_groups") / F.col("groups") >= F.zeroifnull("bar")
+    searchers = materialize(eligible.join(bars, "item", "left").where(hopeful).select(*_THIS))
+    # Of the items in the same long groups, the rarest are the most similar to any searcher, who may be one of them.
+    partners = materialize(top_per_group(eligible, ["long_groups"], ["groups", "item"], k + 1).select(*_THIS))
+    rows, columns = (max(1, -(-side.count() // tile_items)) for side in (searchers, partners))
+
+    def dealt(side: DataFrame, own: str, blocks: int, across: str, copies: int) -> DataFrame:
+        block = F.pmod(F.hash("item"), F.lit(blocks)).alias(own)
+        return side.select("*", block, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(across))
+
+    def best_of_tile(tile: pd.DataFrame) -> pd.DataFrame:
+        left, right = tile[tile["searches"]], tile[~tile["searches"]].sort_values("item")
+        entries = [side["long_groups"].reset_index(drop=True).explode().astype("int64") for side in (left, right)]
+        common, shared = np.intersect1d(*entries), np.zeros((len(left), len(right)))
+        for first in range(0, len(common), tile_items):
+            some, matrices = pd.Index(common[first : first + tile_items]), []
+            for entry, size in zip(entries, shared.shape):
+                matrix = np.zeros((size, len(some) + 1), np.float32)
+                matrix[entry.index, some.get_indexer(entry)] = 1
+                matrices.append(matrix[:, :-1])
+            shared += matrices[0] @ matrices[1].T
+        itself = pd.Index(right["item"]).get_indexer(left["item"])
+        shared[itself >= 0, itself[itself >= 0]] = 0
+        shared[shared < min_shared] = 0
+        similarity = shared / (left["groups"].to_numpy()[:, None] + right["groups"].to_numpy() - shared)
+        top = np.argsort(-similarity, axis=1, kind="stable")[:, :k]
+        row, place = np.nonzero(np.take_along_axis(shared, top, axis=1))
+        cells = row, top[row, place]
+        values = left["item"].to_numpy()[row], right["item"].to_numpy()[cells[1]], shared[cells], similarity[cells]
+        return pd.DataFrame(dict(zip(("item", "other", "shared", "similarity"), values))).astype({"shared": "int64"})
+
+    asking = dealt(searchers, "row", rows, "column", columns).withColumn("searches", F.lit(True))
+    offered = dealt(partners, "column", columns, "row", rows).withColumn("searches", F.lit(False))
+    tasks = min(rows * columns, shuffle_partitions(items.sparkSession))
+    tiles = asking.unionByName(offered).repartition(tasks, "row", "column").groupBy("row", "column")
+    return tiles.applyInPandas(best_of_tile, best.drop("rank").schema.toNullable())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.analytics import expected_sql
 from playmart.analytics.queries import song_flow_rank
 from playmart.functions.text import fold
-from playmart.operators import joins, sequences
+from playmart.operators import joins, overlap, sequences
 from playmart.operators.components import connected_components
 from playmart.operators.edit_distance import near_texts
 from playmart.operators.frames import literal_rows
@@ -46,10 +46,11 @@ def test_salted_lookup_equals_a_plain_join(spark, no_broadcast, how):
     assert bag(joins.lookup(rows, table, ["key"], how)) == bag(rows.join(table, "key", how))
 
 
-def test_salted_lookup_spreads_hot_and_null_keys(spark, no_broadcast, settings):
+@pytest.mark.parametrize("spread_by", [None, "payload"])
+def test_salted_lookup_spreads_hot_and_null_keys(spark, no_broadcast, settings, spread_by):
     settings("spark.sql.adaptive.enabled", "false")
     settings("spark.sql.shuffle.partitions", "32")
-    joined = joins.lookup(skewed(spark, 300_000), spark.range(5000).toDF("key"), ["key"])
+    joined = joins.lookup(skewed(spark, 300_000), spark.range(5000).toDF("key"), ["key"], spread_by=spread_by)
     assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < 300_000 / 10
 
 
@@ -136,9 +137,7 @@ def test_folding_composes_accents_and_tidies_spaces(spark):
     assert bag(texts.select(fold(F.col("text")))) == bag([("mörk öl\t",), (None,)])
 
 
-@pytest.mark.parametrize(("block_items", "min_shared"), [(1000, 2), (20, 2), (20, 1), (2, 2), (20, 3)])
-def test_top_overlaps_are_exact_however_many_groups_count_as_huge(spark, rng, block_items, min_shared):
-    groups = [rng.sample(range(150), size) for size in (140, 120, 60, 30, *rng.choices(range(1, 8), k=120))]
+def best_overlaps(groups, k, min_shared):
     homes = defaultdict(set)
     for n, items in enumerate(groups):
         for item in items:
@@ -147,8 +146,34 @@ def test_top_overlaps_are_exact_however_many_groups_count_as_huge(spark, rng, bl
     for item, own in homes.items():
         scored = [(other, len(own & its), len(own & its) / len(own | its)) for other, its in homes.items()]
         kept = sorted((row for row in scored if row[0] != item and row[1] >= min_shared), key=lambda r: (-r[2], r[0]))
-        expected += [(item, rank, *row) for rank, row in enumerate(kept[:4], start=1)]
-    assert bag(top_overlaps(members_frame(spark, groups), ["g"], 4, min_shared, block_items)) == bag(expected)
+        expected += [(item, rank, *row) for rank, row in enumerate(kept[:k], start=1)]
+    return bag(expected)
+
+
+@pytest.mark.parametrize(("block_items", "min_shared"), [(1000, 2), (20, 2), (20, 1), (2, 2), (20, 3)])
+def test_top_overlaps_are_exact_however_many_groups_count_as_long(spark, rng, block_items, min_shared):
+    groups = [rng.sample(range(150), size) for size in (140, 120, 60, 30, *rng.choices(range(1, 8), k=120))]
+    found = top_overlaps(members_frame(spark, groups), ["g"], 4, min_shared, block_items, tile_items=40)
+    assert bag(found) == best_overlaps(groups, 4, min_shared)
+
+
+@pytest.mark.parametrize("count", [40, 100])
+def test_partly_overlapping_long_groups_give_few_candidate_rows(spark, rng, monkeypatch, count):
+    candidates = []
+
+    def counted(step):
+        def run(*arguments):
+            candidates.append(step(*arguments))
+            return candidates[-1]
+
+        return run
+
+    for name in ("_count_pairs", "_through_long_groups"):
+        monkeypatch.setattr(overlap, name, counted(getattr(overlap, name)))
+    groups = [rng.sample(range(400), 200) for _ in range(count)]
+    found = top_overlaps(members_frame(spark, groups), ["g"], 10, 2, block_items=50, tile_items=200)
+    assert bag(found) == best_overlaps(groups, 10, 2)
+    assert sum(rows.count() for rows in candidates) <= 400 * 10 * 2
 
 
 def test_huge_groups_are_not_paired_out(spark):
