@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.analytics import queries as analytics
 from playmart.analytics import standard
 from playmart.learning import queries as learning
-from playmart.plans import delivery, etl
+from playmart.operators.frames import literal_rows
+from playmart.plans import delivery, erasure, etl
 from playmart.plans import queries as plans
 from playmart.quality import queries as quality
 from playmart.session import build_session
 from playmart.sources import feeds, files
 from playmart.streaming import attribution, counts, loading, sessions
+from playmart.warehouse import compaction
 from playmart.warehouse.database import Warehouse
 from playmart.warehouse.rules import MAX_TEXT_BYTES
 from playmart.warehouse.tables import ALL_TABLES, SONGPLAYS, SONGS_STAGE
@@ -50,16 +52,13 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.database, options.location)
 
 
-def _readable_warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    """The warehouse; or, if the catalog doesn't know it, a read-only view of the tables at its location."""
-    if spark.catalog.databaseExists(options.database):
-        return _warehouse(spark, options)
-    if options.location is None:
-        raise ValueError(f"The catalog has no database {options.database}; give its --location")
-    view = Warehouse.scratch(spark)
-    for table in ALL_TABLES:
-        view.link(table, f"{options.location}/{table.name}")
-    return view
+def _counted(warehouse: Warehouse, job: Callable[[], None]) -> DataFrame:
+    """Run a job; return each table's ``rows_found`` before it, null if it didn't exist, and its counts after."""
+    existing = list(filter(warehouse.exists, ALL_TABLES))
+    found = warehouse.counts(existing).select("table_name", "row_count").collect() if existing else []
+    job()
+    before = literal_rows(warehouse.spark, found, "table_name string, rows_found bigint")
+    return before.join(warehouse.counts(), "table_name", "right")
 
 
 def _json_paths(spark: SparkSession, options: argparse.Namespace) -> list[str] | None:
@@ -68,8 +67,7 @@ def _json_paths(spark: SparkSession, options: argparse.Namespace) -> list[str] |
 
 def _reset(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, options)
-    etl.start_over(warehouse)
-    return warehouse.counts()
+    return _counted(warehouse, lambda: etl.start_over(warehouse))
 
 
 def _etl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -82,18 +80,38 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         "resumable": [etl.begin_resumable, etl.resume],
         "resume": [etl.resume],
     }
-    for job in jobs[options.mode]:
-        job(warehouse, source)
-    run_no = etl.log_run(warehouse)
-    return warehouse.read(etl.RUN_LOG).where(f"run_no = {run_no}")
+
+    def run() -> None:
+        for job in jobs[options.mode]:
+            job(warehouse, source)
+        etl.log_run(warehouse)
+
+    return _counted(warehouse, run)
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    erased = erasure.erase_users(_warehouse(spark, options), spark.read.parquet(options.users))
+    return literal_rows(spark, erased.items(), "table_name string, rows_erased bigint")
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    warehouse = _warehouse(spark, options)
+    tables = {table.name: table for table in warehouse.tables()}
+    if options.table not in tables:
+        raise ValueError(f"There is no table {options.table} in {warehouse.location}")
+    return compaction.compact(warehouse, tables[options.table], options.file_bytes)
+
+
+def _leftovers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return literal_rows(spark, zip(_warehouse(spark, options).leftovers()), "folder string")
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return standard.report(_readable_warehouse(spark, options).read(SONGPLAYS)).orderBy("question", "rank", "item")
+    return standard.report(_warehouse(spark, options).read(SONGPLAYS)).orderBy("question", "rank", "item")
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return _readable_warehouse(spark, options).sql(options.text)
+    return _warehouse(spark, options).sql(options.text)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -123,8 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--output", help="write the whole result as Parquet to this new folder")
     common.add_argument("--show", type=int, default=50, help="rows to print without --output (default 50)")
     target = argparse.ArgumentParser(add_help=False, parents=[common])
-    target.add_argument("--database", default="playmart", help="the warehouse's name in the catalog")
-    target.add_argument("--location", help="its folder, if the catalog doesn't know the database yet")
+    target.add_argument("--database", default="playmart", help="the warehouse's name")
+    target.add_argument("--location", help="its folder; by default DATABASE.db in spark.sql.warehouse.dir")
     paths = argparse.ArgumentParser(add_help=False, parents=[target])
     paths.add_argument("--json-paths", help='a file {"jsonpaths": [...]} with one path per event column')
 
@@ -145,6 +163,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--max-bytes", type=int, default=MAX_TEXT_BYTES, help="the longest text; 0 for any")
     command("report", _report, target, "answer the six standard questions")
     command("sql", _sql, target, "run SQL on the warehouse's tables").add_argument("text")
+    erase = command("erase", _erase, target, "remove users from all tables")
+    erase.add_argument("users", help="Parquet with a column user_id")
+    compact = command("compact", _compact, target, "merge the small files of a table with day folders")
+    compact.add_argument("table")
+    compact.add_argument("--file-bytes", type=int, default=compaction.TARGET_FILE_BYTES, help="the size to aim for")
+    command("leftovers", _leftovers, target, "list the data folders that no table uses any more")
     stream = command("stream", _stream, paths, "keep a table current from the files arriving in a folder")
     stream.add_argument("job", choices=["logs", *_EVENT_STREAMS])
     stream.add_argument("folder", help="JSON log files for the job 'logs', otherwise staged events as Parquet")

@@ -138,3 +138,21 @@ all_events AS (FROM events_stage UNION ALL BY NAME FROM events_delivered),
 all_songs AS (FROM songs_stage UNION ALL BY NAME FROM songs_delivered),
 {star_of("all_events", "all_songs")}
 {STAR_COUNTS}"""
+
+_REMAINING_EVENTS = """(
+    SELECT * FROM events_stage
+    WHERE user_id IS NULL OR user_id IN (SELECT user_id FROM events_stage WHERE ts >= epoch_ms(DATE '2024-12-09'))
+)"""
+
+
+def _all_counts(events: str) -> str:
+    return f"""(
+    WITH {star_of(events, "songs_stage")} {STAR_COUNTS}
+    UNION ALL SELECT 'events_stage', count(*), NULL FROM {events}
+    UNION ALL SELECT 'songs_stage', count(*), NULL FROM songs_stage
+)"""
+
+
+ERASE_USERS = f"""
+SELECT table_name, whole.row_count - rest.row_count AS rows_erased, rest.row_count, rest.key_count
+FROM {_all_counts("events_stage")} whole JOIN {_all_counts(_REMAINING_EVENTS)} rest USING (table_name)"""

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from playmart.functions.time import DAY_MS
 from playmart.operators.frames import present
-from playmart.operators.joins import join_null_safe, lookup, unseen
+from playmart.operators.joins import lookup, unseen
 from playmart.plans import etl, star
 from playmart.plans.star import FACT_COLUMNS, TRACK
-from playmart.scratch import materialize
-from playmart.warehouse.database import Warehouse
+from playmart.scratch import materialize, release
+from playmart.warehouse.database import Warehouse, partitions_of
 from playmart.warehouse.tables import SONGPLAYS, Table
 
 DAILY_TOTALS = Table(
@@ -28,25 +28,18 @@ DAILY_TOTALS = Table(
 def append_new_facts(warehouse: Warehouse, events: DataFrame, staged_songs: DataFrame) -> int:
     """Append the facts of delivered events that aren't stored yet, however late they are.
 
-    Returns the first new id; the others follow it without gaps.
+    Only the stored facts of the delivered dates are read. Returns the first new id; the others follow
+    it without gaps.
     """
+    warehouse.create(SONGPLAYS)
     offered = materialize(star.facts(events, staged_songs))
     first_id = etl.next_songplay_id(warehouse)
-    new = unseen(offered, warehouse.read(SONGPLAYS).where(_within_times_of(offered)))
+    new = unseen(offered, warehouse.read(SONGPLAYS, partitions_of(SONGPLAYS, offered)))
     warehouse.append(SONGPLAYS, star.numbered(new, first_id))
+    release(offered)
     return first_id
 
 
-def _within_times_of(facts: DataFrame) -> Column:
-    """A filter on ``start_time`` that all these facts pass, in constants that file statistics can answer."""
-    start = F.col("start_time")
-    *extremes, untimed = facts.agg(
-        F.min(start).cast("string"), F.max(start).cast("string"), F.bool_or(start.isNull())
-    ).first()
-    timed = start.between(*[F.lit(moment).cast("timestamp_ntz") for moment in extremes])
-    return timed | start.isNull() if untimed else timed
-
-
 def backfill_song_ids(
     warehouse: Warehouse, events: DataFrame, staged_songs: DataFrame, new_songs: DataFrame
 ) -> DataFrame:
@@ -54,29 +47,33 @@ def backfill_song_ids(
 
     Facts don't keep the played title, so the events are needed. Only the moments at which a new
     song was played are derived again, but with all their plays: another, still unknown song of the
-    same moment keeps the fact without ids alive. Unchanged facts keep their ids.
+    same moment keeps the fact without ids alive. Unchanged facts keep their ids, and only the dates
+    that lose a fact are rewritten.
 
     Returns the changed facts, with ``outcome`` 'removed' or 'added'.
     """
     plays = star.plays(events).select("page", "ts", *TRACK, *star.LOGGED_COLUMNS).withColumn("_moment", _moment())
     newly_known = lookup(plays, star.by_track(new_songs).select(*TRACK), TRACK, "semi")
-    moments = materialize(newly_known.select("_moment").distinct())
+    moments = materialize(newly_known.select("_moment", "start_time").distinct())
+
+    def at_moments(rows: DataFrame) -> DataFrame:
+        return lookup(rows, moments.select("_moment"), ["_moment"], "semi").drop("_moment")
 
-    stored = warehouse.read(SONGPLAYS)
-    before = lookup(stored.withColumn("_moment", _moment()), moments, ["_moment"], "semi").drop("_moment")
-    after = star.matched_plays(lookup(plays, moments, ["_moment"], "semi"), staged_songs.unionByName(new_songs))
-    fact_id = F.col(SONGPLAYS.key)
+    before = at_moments(warehouse.read(SONGPLAYS, partitions_of(SONGPLAYS, moments)).withColumn("_moment", _moment()))
+    after = star.matched_plays(at_moments(plays), staged_songs.unionByName(new_songs))
     sides = before.unionByName(after, allowMissingColumns=True).groupBy(*FACT_COLUMNS)
-    compared = sides.agg(F.bool_or(fact_id.isNotNull()).alias("was"), F.bool_or(fact_id.isNull()).alias("is"))
-    outcome = F.when(F.col("is"), "added").otherwise("removed").alias("outcome")
-    changes = materialize(compared.where(F.col("was") != F.col("is")).select(*FACT_COLUMNS, outcome))
+    # A fact has one id for each build that appended it.
+    compared = sides.agg(F.collect_list(SONGPLAYS.key).alias("ids"), F.bool_or(F.isnull(SONGPLAYS.key)).alias("due"))
+    changes = materialize(compared.where(F.col("due") == (F.size("ids") == 0)))
+    release(moments)
 
     if not changes.isEmpty():
-        removed, added = (changes.where(F.col("outcome") == name).drop("outcome") for name in ("removed", "added"))
-        kept = join_null_safe(stored, removed, FACT_COLUMNS, "anti")
-        numbered = star.numbered(added, etl.next_songplay_id(warehouse))
-        warehouse.replace(SONGPLAYS, kept.unionByName(numbered))
-    return changes
+        removed = changes.select("start_time", F.explode("ids").alias(SONGPLAYS.key))
+        dates = partitions_of(SONGPLAYS, removed)
+        kept = warehouse.read(SONGPLAYS, dates).join(removed, SONGPLAYS.key, "anti")
+        added = star.numbered(changes.where("due").select(*FACT_COLUMNS), etl.next_songplay_id(warehouse))
+        warehouse.exchange(SONGPLAYS, dates, kept.unionByName(added))
+    return changes.select(*FACT_COLUMNS, F.when(F.col("due"), "added").otherwise("removed").alias("outcome"))
 
 
 def _moment() -> Column:

@@ -6,13 +6,16 @@ reads back from there.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.functions.time import midnight_ms
+from playmart.operators.frames import literal_rows
 from playmart.operators.joins import lookup
-from playmart.plans import delivery, etl, export, incremental, staging, star, upserts
+from playmart.plans import delivery, erasure, etl, export, incremental, staging, star, upserts
 from playmart.session import side_by_side
 from playmart.sources.folder import DataFolder
 from playmart.warehouse.database import Warehouse
@@ -29,6 +32,8 @@ from playmart.warehouse.tables import (
     Table,
 )
 
+DORMANT_SINCE = dt.date(2024, 12, 9)
+
 
 def star_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse with all seven tables: the folder's staged history, and the star built from it."""
@@ -53,14 +58,19 @@ def _stored(table: Table, rows: DataFrame) -> DataFrame:
     return _warehouse_holding(table, rows).read(table)
 
 
-def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reset a warehouse that holds a copy of the staged history, and describe the empty tables left."""
-    data, warehouse = DataFolder(spark, data_dir), Warehouse.scratch(spark)
+def _staged_copy(data: DataFolder) -> Warehouse:
+    warehouse = Warehouse.scratch(data.spark)
     side_by_side(
-        spark,
+        data.spark,
         lambda: warehouse.append(EVENTS_STAGE, data.events()),
         lambda: warehouse.append(SONGS_STAGE, data.songs()),
     )
+    return warehouse
+
+
+def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reset a warehouse that holds a copy of the staged history, and describe the empty tables left."""
+    warehouse = _staged_copy(DataFolder(spark, data_dir))
     warehouse.reset()
     return warehouse.describe()
 
@@ -169,3 +179,13 @@ def update_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, events, songs = side_by_side(spark, build, data.delivered_events, data.delivered_songs)
     delivery.update_star(warehouse, events, songs.drop("file_path"))
     return warehouse.counts(STAR_TABLES)
+
+
+def erase_users(spark: SparkSession, data_dir: str, dormant_since: dt.date = DORMANT_SINCE) -> DataFrame:
+    """Erase the dormant accounts from a full warehouse, and count what each table lost and has left."""
+    data = DataFolder(spark, data_dir)
+    warehouse = _staged_copy(data)
+    etl.build_star(warehouse)
+    erased = erasure.erase_users(warehouse, erasure.dormant_users(data.events(), midnight_ms(dormant_since)))
+    losses = literal_rows(spark, erased.items(), "table_name string, rows_erased bigint")
+    return losses.join(warehouse.counts(), "table_name", "right").fillna({"rows_erased": 0})

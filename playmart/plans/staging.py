@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import dataclasses
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import cached, present
+from playmart.operators.frames import present
 from playmart.operators.joins import lookup
-from playmart.scratch import materialize
+from playmart.scratch import materialize, release
+from playmart.session import side_by_side
 from playmart.sources import feeds
 from playmart.sources.feeds import Feed
-from playmart.warehouse.database import Warehouse
+from playmart.warehouse.database import Batch, Warehouse
 from playmart.warehouse.tables import Table
 
 REJECTED_RECORDS = Table(
@@ -49,18 +51,23 @@ def load(warehouse: Warehouse, records: DataFrame, feed: Feed, strict: bool = Fa
 
     A ``strict`` load instead raises ``LoadRefused`` if any record is bad, and leaves the table unchanged.
     """
-    with cached(feeds.parse(records, feed)) as parsed:
+    parsed = materialize(feeds.parse(records, feed))
+    try:
         store(warehouse, parsed, feed, strict)
+    finally:
+        release(parsed)
 
 
-def store(warehouse: Warehouse, parsed: DataFrame, feed: Feed, strict: bool = False) -> None:
+def store(
+    warehouse: Warehouse, parsed: DataFrame, feed: Feed, strict: bool = False, batch: Batch | None = None
+) -> None:
     """Like ``load``, for records that are parsed already. They are read twice."""
-    bad = feeds.bad_records(parsed, feed)
+    bad, outputs = feeds.bad_records(parsed, feed), {feed.table: feeds.good_rows(parsed, feed)}
     if not strict:
-        warehouse.append(quarantine_of(feed), bad)
+        outputs[quarantine_of(feed)] = bad
     elif (first_bad := bad.orderBy(*feeds.PLACE).first()) is not None:
         raise LoadRefused(first_bad)
-    warehouse.append(feed.table, feeds.good_rows(parsed, feed))
+    side_by_side(warehouse.spark, *[partial(warehouse.append, *output, batch) for output in outputs.items()])
 
 
 def load_clean_files(warehouse: Warehouse, records: DataFrame, feed: Feed) -> DataFrame:
@@ -70,16 +77,17 @@ def load_clean_files(warehouse: Warehouse, records: DataFrame, feed: Feed) -> Da
     and ``first_bad_line``.
     """
     is_bad, failed = present("reason"), F.col("failed")
-    with cached(feeds.parse(records, feed)) as parsed:
-        verdicts = materialize(
-            parsed.groupBy("file_path").agg(
-                F.bool_or(is_bad).alias("failed"),
-                F.count_if("is_good").alias("good"),
-                F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
-            )
+    parsed = materialize(feeds.parse(records, feed))
+    verdicts = materialize(
+        parsed.groupBy("file_path").agg(
+            F.bool_or(is_bad).alias("failed"),
+            F.count_if("is_good").alias("good"),
+            F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
         )
-        clean = lookup(parsed, verdicts.where(failed).select("file_path"), ["file_path"], "anti")
-        warehouse.append(feed.table, feeds.good_rows(clean, feed))
+    )
+    clean = lookup(parsed, verdicts.where(failed).select("file_path"), ["file_path"], "anti")
+    warehouse.append(feed.table, feeds.good_rows(clean, feed))
+    release(parsed)
     return verdicts.select(
         "file_path",
         F.when(failed, "failed").otherwise("loaded").alias("status"),

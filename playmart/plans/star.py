@@ -21,6 +21,7 @@ PLAY_PAGE = "NextSong"
 TRACK = ("artist", "song")
 FACT_COLUMNS = tuple(name for name in SONGPLAYS.columns if name != SONGPLAYS.key)
 LOGGED_COLUMNS = tuple(name for name in FACT_COLUMNS if name not in ("song_id", "artist_id"))
+SIGHTING_TIE_BREAKERS = ("level", "first_name", "last_name", "gender")
 
 
 def plays(events: DataFrame) -> DataFrame:
@@ -33,10 +34,14 @@ def by_track(staged_songs: DataFrame) -> DataFrame:
     return staged_songs.withColumnsRenamed({"artist_name": "artist", "title": "song"}).where(present(*TRACK))
 
 
-def matched_plays(events: DataFrame, staged_songs: DataFrame) -> DataFrame:
-    """Every play with the ids of each song of its artist and title, repeats kept; null ids without one."""
+def matched_plays(events: DataFrame, staged_songs: DataFrame, spread_by: str = "start_time") -> DataFrame:
+    """Every play with the ids of each song of its artist and title, repeats kept; null ids without one.
+
+    A large catalog is joined with the plays of a hit dealt out by ``spread_by``, best a column that is read anyway.
+    """
     ids = by_track(staged_songs).select(*TRACK, "song_id", "artist_id").distinct()
-    return lookup(plays(events).select(*TRACK, *LOGGED_COLUMNS), ids, TRACK).select(*FACT_COLUMNS)
+    logged = plays(events).select(*TRACK, *LOGGED_COLUMNS)
+    return lookup(logged, ids, TRACK, spread_by=spread_by).select(*FACT_COLUMNS)
 
 
 def facts(events: DataFrame, staged_songs: DataFrame) -> DataFrame:
@@ -51,11 +56,8 @@ def facts_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def numbered(new_facts: DataFrame, first_id: int) -> DataFrame:
-    """Facts with a ``songplay_id`` counting up from ``first_id``.
-
-    Each partition is sorted by time, so that a scan for recent facts can skip most of every file.
-    """
-    return with_dense_ids(new_facts.sortWithinPartitions("start_time"), SONGPLAYS.key, first_id)
+    """Facts with a ``songplay_id`` counting up from ``first_id``."""
+    return with_dense_ids(new_facts, SONGPLAYS.key, first_id)
 
 
 def songplays(events: DataFrame, staged_songs: DataFrame, first_id: int = 0) -> DataFrame:
@@ -108,8 +110,7 @@ def user_sightings(events: DataFrame) -> DataFrame:
 
 def latest_sighting(sightings: DataFrame) -> DataFrame:
     """Each user's most recent sighting. No time counts as oldest, and ties go to the smallest details."""
-    order = [F.desc_nulls_last("last_ts"), "level", "first_name", "last_name", "gender"]
-    return first_per_group(sightings, ["user_id"], order)
+    return first_per_group(sightings, ["user_id"], [F.desc_nulls_last("last_ts"), *SIGHTING_TIE_BREAKERS])
 
 
 def current_users(events: DataFrame) -> DataFrame:

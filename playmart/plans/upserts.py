@@ -1,7 +1,7 @@
 """Merging deliveries into the stored dimensions.
 
-Rows that a delivery doesn't touch are only copied. The merged table is swapped in when complete,
-so a failure leaves the old one readable, and merging a delivery twice does no harm.
+Rows that a delivery doesn't touch are only copied. The merged table takes over in one step,
+so a failure at any point leaves the old one readable. Merging a delivery twice does no harm.
 """
 
 from __future__ import annotations

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from contextlib import closing
+from functools import cache
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -11,17 +13,21 @@ class StoredPath:
     """A path or URI, opened through the session's Hadoop file systems."""
 
     def __init__(self, spark: SparkSession, uri: str) -> None:
-        self.path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+        self._jvm = spark._jvm
+        self.path = _hadoop_class(self._jvm, "Path")(uri)
         self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         """Whether there is a file or folder at the path."""
         return self.file_system.exists(self.path)
 
-    def names(self) -> list[str]:
-        """The names within the folder, sorted; none if it doesn't exist."""
-        entries = self.file_system.listStatus(self.path) if self.exists() else []
-        return sorted(entry.getPath().getName() for entry in entries)
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names within the folder that match a glob pattern, sorted; none if it doesn't exist."""
+        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
+
+    def sizes(self) -> list[int]:
+        """The bytes of each Parquet file directly within the folder."""
+        return [entry.getLen() for entry in self._entries("*.parquet")]
 
     def read_bytes(self) -> bytes:
         """The whole file."""
@@ -35,3 +41,12 @@ class StoredPath:
             stream.write(content)
         if self.exists() or not self.file_system.rename(draft, self.path):
             raise FileExistsError(self.path.toString())
+
+    def _entries(self, pattern: str) -> list[Any]:
+        matching = _hadoop_class(self._jvm, "GlobFilter")(pattern)
+        return list(self.file_system.listStatus(self.path, matching)) if self.exists() else []
+
+
+@cache
+def _hadoop_class(jvm: Any, name: str) -> Any:
+    return getattr(jvm, f"org.apache.hadoop.fs.{name}")

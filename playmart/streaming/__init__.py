@@ -2,6 +2,6 @@
 
 Events arrive up to many days late and must still count, so no watermark may drop them, and Spark's
 state store could never forget anything. These jobs keep their state in tables instead, partitioned
-by date, and a batch reads and rewrites only the dates that it touches. Applying a batch twice has
-the effect of applying it once, so a restart loses and repeats nothing.
+by day, and a batch reads only the days in its reach. A table records the last batch that changed it,
+so a restart loses and repeats nothing.
 """

@@ -10,43 +10,48 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions import time
 from playmart.operators.frames import present
-from playmart.operators.joins import lookup
-from playmart.streaming.batches import append_unseen, read_days, shifted, start
-from playmart.warehouse.database import Warehouse
-from playmart.warehouse.tables import Table
+from playmart.operators.joins import lookup, unseen
+from playmart.scratch import materialize
+from playmart.streaming.batches import daily_table, shifted, start
+from playmart.warehouse.database import Batch, Warehouse, partitions_of
 
 INPUT = ("page", "ts", "user_id")
 LOOKBACK_MS = time.HOUR_MS
 ADVERT_PAGE, UPGRADE_PAGE = "Advert", "ConfirmUpgrade"
 
-MARKETING_EVENTS = Table(
-    "marketing_events",
-    {"user_id": "bigint", "ts": "bigint", "page": "string", "event_date": "date"},
-    partitioned_by=("event_date",),
+MARKETING_EVENTS = daily_table(
+    "marketing_events", {"user_id": "bigint", "ts": "bigint", "page": "string"}, f"ts div {time.DAY_MS}"
 )
-UPGRADE_ADVERTS = Table(
+UPGRADE_ADVERTS = daily_table(
     "upgrade_adverts",
-    {"user_id": "bigint", "upgrade_ts": "bigint", "advert_ts": "bigint", "upgrade_date": "date"},
-    partitioned_by=("upgrade_date",),
+    {"user_id": "bigint", "upgrade_ts": "bigint", "advert_ts": "bigint"},
+    f"upgrade_ts div {time.DAY_MS}",
 )
 
 
 def follow_upgrade_adverts(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``upgrade_adverts`` current. An upgrade has a null ``advert_ts`` until an advert turns up."""
-    tables = [UPGRADE_ADVERTS, MARKETING_EVENTS]
-    return start(warehouse, events.select(*INPUT), tables, partial(link_adverts, warehouse), interval)
+    link = partial(link_adverts, warehouse)
+    return start(warehouse, events.select(*INPUT), UPGRADE_ADVERTS, link, interval, [MARKETING_EVENTS])
 
 
-def link_adverts(warehouse: Warehouse, events: DataFrame, _batch_id: int) -> None:
-    """Remember the batch's adverts and upgrades, then pair anew every date whose upgrades they can concern."""
+def link_adverts(warehouse: Warehouse, events: DataFrame, batch: Batch) -> None:
+    """Remember the batch's adverts and upgrades, then pair anew its users' upgrades on the days concerned."""
+    warehouse.create(MARKETING_EVENTS, UPGRADE_ADVERTS)
     page = F.col("page")
-    dated = events.where(page.isin(ADVERT_PAGE, UPGRADE_PAGE)).withColumn("event_date", time.utc_date(F.col("ts")))
-    relevant = dated.where(present("user_id", "event_date")).select(*MARKETING_EVENTS.columns).distinct()
-    days = shifted(append_unseen(warehouse, MARKETING_EVENTS, relevant), (0, 1))
-    upgrades = read_days(warehouse, MARKETING_EVENTS, days).where(page == UPGRADE_PAGE)
-    adverts = read_days(warehouse, MARKETING_EVENTS, shifted(days, (-1, 0))).where(page == ADVERT_PAGE)
-    pairs = adverts_before(upgrades, adverts)
-    warehouse.replace_partitions(UPGRADE_ADVERTS, pairs.withColumn("upgrade_date", time.utc_date(F.col("upgrade_ts"))))
+    relevant = events.where(page.isin(ADVERT_PAGE, UPGRADE_PAGE) & present("user_id", "ts"))
+    offered = materialize(relevant.select(*MARKETING_EVENTS.columns).distinct())
+    days = partitions_of(MARKETING_EVENTS, offered)
+    warehouse.append(MARKETING_EVENTS, unseen(offered, warehouse.read(MARKETING_EVENTS, days)), batch)
+
+    def theirs(kind: str, offsets: tuple[int, ...]) -> DataFrame:
+        stored = warehouse.read(MARKETING_EVENTS, shifted(days, offsets)).where(page == kind)
+        return lookup(stored, users, ["user_id"], "semi")
+
+    users = offered.select("user_id").distinct()
+    pairs = adverts_before(theirs(UPGRADE_PAGE, (0, 1)), theirs(ADVERT_PAGE, (-1, 0, 1)))
+    others = lookup(warehouse.read(UPGRADE_ADVERTS, shifted(days, (0, 1))), users, ["user_id"], "anti")
+    warehouse.replace_partitions(UPGRADE_ADVERTS, others.unionByName(pairs), batch)
 
 
 def adverts_before(upgrades: DataFrame, adverts: DataFrame) -> DataFrame:

@@ -1,75 +1,58 @@
-"""What the streaming jobs share: starting a stream, and tables that are worked on date by date."""
+"""What the streaming jobs share: starting a stream, and tables that are worked on day by day."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.operators.joins import unseen
-from playmart.scratch import materialize, short_lived
-from playmart.warehouse.database import Warehouse
+from playmart.scratch import short_lived
+from playmart.storage import StoredPath
+from playmart.warehouse.database import Batch, Warehouse
 from playmart.warehouse.tables import Table
 
-# Dates as days since the epoch. Unlike Python's dates, these also hold a garbled clock's year 50000.
-Days = set[int]
+DAY = "day"
+# The times of garbled clocks, before 1970 or after 2100, share the first and the last partition.
+FIRST_DAY, LAST_DAY = -1, 47_847
 
 
 def start(
     warehouse: Warehouse,
     stream: DataFrame,
-    tables: Sequence[Table],
-    apply_batch: Callable[[DataFrame, int], object],
+    table: Table,
+    apply_batch: Callable[[DataFrame, Batch], object],
     interval: str | None,
+    state: Sequence[Table] = (),
 ) -> StreamingQuery:
-    """Create the tables and start applying the stream's batches to them.
+    """Start applying the stream's batches to ``table`` and to the ``state`` tables that only this job uses.
 
     With an ``interval`` such as '5 minutes' the query runs until stopped; without, it ends once it
-    has caught up. Progress is saved in the warehouse's folder, as it only makes sense together with
-    the tables. Spark prunes no columns through a batch function, so ``stream`` should hold only those needed.
+    has caught up. Progress and state belong to the table: once that is dropped or reset, the stream
+    starts over. Spark prunes no columns through a batch function, so ``stream`` should hold only those needed.
     """
+    warehouse.create(table)
+    name = warehouse.manifest(table).identity
+    progress = f"{warehouse.folder(table)}/_progress/{name}"
+    if not StoredPath(warehouse.spark, progress).exists():
+        warehouse.drop(*state)
+    warehouse.create(*state)
 
-    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+    def apply_and_tidy(rows: DataFrame, number: int) -> None:
         with short_lived(warehouse.spark):
-            apply_batch(batch, batch_id)
+            apply_batch(rows, Batch(name, number))
 
-    warehouse.create(*tables)
-    progress = f"{warehouse.location}/_progress/{tables[0].name}"
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_and_tidy).option("checkpointLocation", progress)
     return writer.trigger(**trigger).start()
 
 
-def days_of(table: Table, rows: DataFrame) -> Days:
-    """The date partitions of ``table`` in which ``rows`` fall."""
-    return {day for (day,) in rows.select(F.unix_date(table.partitioned_by[0])).distinct().collect()}
-
-
-def shifted(days: Days, offsets: Iterable[int]) -> Days:
-    """Each of the days moved by each of the offsets."""
-    return {day + offset for offset in offsets for day in days}
-
-
-def on_days(table: Table, rows: DataFrame, days: Days) -> DataFrame:
-    """The rows that fall in these date partitions of ``table``. A scan skips all other folders."""
-    dates = ", ".join(f"date_from_unix_date({day})" for day in sorted(days))
-    return rows.where(f"{table.partitioned_by[0]} IN ({dates})" if days else "false")
+def daily_table(name: str, columns: Mapping[str, str], day_sql: str) -> Table:
+    """A table with a folder for each day since the epoch, which ``day_sql`` computes from a row."""
+    day = f"least(greatest({day_sql}, {FIRST_DAY}), {LAST_DAY})"
+    return Table(name, columns, partitioned_by=(DAY,), hidden={DAY: day})
 
 
-def read_days(warehouse: Warehouse, table: Table, days: Days) -> DataFrame:
-    """The table's stored rows on these days."""
-    return on_days(table, warehouse.read(table), days)
-
-
-def append_unseen(warehouse: Warehouse, table: Table, rows: DataFrame, among: str = "true") -> Days:
-    """Add those of the distinct ``rows`` that the table doesn't hold, and return the days of all of them.
-
-    ``among`` is a condition that all the rows meet, and narrows the search for them in the table.
-    """
-    warehouse.create(table)
-    offered = materialize(rows.select(*table.columns))
-    days = days_of(table, offered)
-    warehouse.append(table, unseen(offered, read_days(warehouse, table, days).where(among)))
-    return days
+def shifted(days: Iterable[int | str], offsets: Sequence[int]) -> set[int]:
+    """Each of a daily table's partitions moved by each of the offsets."""
+    return {int(day) + offset for day in days for offset in offsets}

@@ -4,109 +4,115 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions import time
 from playmart.operators.frames import present
+from playmart.operators.joins import unseen
 from playmart.operators.ranking import top_per_group
 from playmart.plans import star
 from playmart.plans.star import TRACK
-from playmart.streaming.batches import append_unseen, on_days, read_days, shifted, start
-from playmart.warehouse.database import Warehouse
-from playmart.warehouse.tables import Table
+from playmart.scratch import materialize
+from playmart.streaming.batches import DAY, daily_table, shifted, start
+from playmart.warehouse.database import Batch, Warehouse, partitions_of
 
 HOURLY_INPUT = ("page", "ts", "user_id", "session_id", *TRACK, "level")
 TRENDING_INPUT = ("page", "ts", *TRACK)
 SLIDE_MS = 6 * time.HOUR_MS
 SLOTS_PER_WINDOW = time.DAY_MS // SLIDE_MS
 
-COUNTED_PLAYS = Table(
+COUNTED_PLAYS = daily_table(
     "counted_plays",
     {
         "user_id": "bigint",
         "session_id": "bigint",
-        "start_time": "timestamp_ntz",
+        "second": "bigint",
         "artist": "string",
         "song": "string",
         "level": "string",
-        "play_date": "date",
     },
-    partitioned_by=("play_date",),
+    f"second div {time.DAY_MS // time.SECOND_MS}",
 )
-HOURLY_PLAYS = Table(
+HOURLY_PLAYS = daily_table(
     "hourly_plays",
-    {
-        "hour_start": "timestamp_ntz",
-        "level": "string",
-        "plays": "bigint",
-        "anonymous_plays": "bigint",
-        "play_date": "date",
-    },
-    partitioned_by=("play_date",),
+    {"hour_start": "timestamp_ntz", "level": "string", "plays": "bigint", "anonymous_plays": "bigint"},
+    "unix_date(date(hour_start))",
 )
-TRACK_COUNTS = Table(
+TRACK_COUNTS = daily_table(
     "track_counts",
-    {
-        "slot": "bigint",
-        "artist": "string",
-        "song": "string",
-        "play_events": "bigint",
-        "batch_id": "bigint",
-        "play_date": "date",
-    },
-    partitioned_by=("play_date",),
+    {"slot": "bigint", "artist": "string", "song": "string", "play_events": "bigint"},
+    f"slot div {SLOTS_PER_WINDOW}",
 )
-TRENDING_SONGS = Table(
+TRENDING_SONGS = daily_table(
     "trending_songs",
-    {
-        "window_start": "timestamp_ntz",
-        "rank": "int",
-        "artist": "string",
-        "song": "string",
-        "play_events": "bigint",
-        "start_date": "date",
-    },
-    partitioned_by=("start_date",),
+    {"window_start": "timestamp_ntz", "rank": "int", "artist": "string", "song": "string", "play_events": "bigint"},
+    "unix_date(date(window_start))",
 )
 
 
 def follow_hourly_plays(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep ``hourly_plays`` current. A play that is sent again, in any batch, counts once."""
-    tables = [HOURLY_PLAYS, COUNTED_PLAYS]
-    return start(warehouse, events.select(*HOURLY_INPUT), tables, partial(count_hours, warehouse), interval)
+    count = partial(count_hours, warehouse)
+    return start(warehouse, events.select(*HOURLY_INPUT), HOURLY_PLAYS, count, interval, [COUNTED_PLAYS])
+
+
+def count_hours(warehouse: Warehouse, events: DataFrame, batch: Batch) -> None:
+    """Add the batch's unseen plays to the stored counts, and only then remember them, so a rerun finds the same."""
+    warehouse.create(HOURLY_PLAYS, COUNTED_PLAYS)
+    timed = star.plays(events).where(present("start_time")).withColumn("second", time.whole_seconds(F.col("ts")))
+    offered = materialize(timed.select(*COUNTED_PLAYS.columns).distinct())
+    days, same_times = _time_spans(offered)
+    new = materialize(unseen(offered, warehouse.read(COUNTED_PLAYS, days).where(same_times)))
 
+    hour = time.period_number(F.col("second"), time.HOUR_SECONDS)
+    added = new.groupBy(time.from_seconds(hour * time.HOUR_SECONDS).alias("hour_start"), "level").agg(
+        F.count("*").alias("plays"), F.count_if(F.isnull("user_id")).alias("anonymous_plays")
+    )
+    hours = warehouse.read(HOURLY_PLAYS, partitions_of(HOURLY_PLAYS, added)).unionByName(added)
+    sums = [F.sum(name).alias(name) for name in ("plays", "anonymous_plays")]
+    warehouse.replace_partitions(HOURLY_PLAYS, hours.groupBy("hour_start", "level").agg(*sums), batch)
+    warehouse.append(COUNTED_PLAYS, new, batch)
 
-def count_hours(warehouse: Warehouse, events: DataFrame, _batch_id: int) -> None:
-    """Remember the batch's unseen plays, then count the hours of the dates that it touches."""
-    plays = star.plays(events).where(present("start_time")).withColumn("play_date", F.to_date("start_time"))
-    days = append_unseen(warehouse, COUNTED_PLAYS, plays.select(*COUNTED_PLAYS.columns).distinct())
-    hour_start = time.from_seconds(time.hour_number(F.col("start_time")) * time.HOUR_SECONDS)
-    hours = read_days(warehouse, COUNTED_PLAYS, days).groupBy("play_date", hour_start.alias("hour_start"), "level")
-    counts = hours.agg(F.count("*").alias("plays"), F.count_if(F.isnull("user_id")).alias("anonymous_plays"))
-    warehouse.replace_partitions(HOURLY_PLAYS, counts)
+
+def _time_spans(plays: DataFrame) -> tuple[list[int], Column]:
+    """The days of these plays, and a filter for their span on each, which file statistics can answer."""
+    spans = plays.groupBy(F.expr(COUNTED_PLAYS.hidden[DAY])).agg(F.min("second"), F.max("second")).collect()
+    within = " OR ".join(f"second >= {first} AND second <= {last}" for _, first, last in spans)
+    return [day for day, _, _ in spans], F.expr(within or "false")
 
 
 def follow_trending_songs(
     warehouse: Warehouse, events: DataFrame, interval: str | None = None, k: int = 10
 ) -> StreamingQuery:
     """Keep ``trending_songs`` current: the top tracks of every 24 hours that begin at 0, 6, 12 or 18 UTC."""
-    tables, rank = [TRENDING_SONGS, TRACK_COUNTS], partial(rank_windows, warehouse, k=k)
-    return start(warehouse, events.select(*TRENDING_INPUT), tables, rank, interval)
-
-
-def rank_windows(warehouse: Warehouse, events: DataFrame, batch_id: int, k: int = 10) -> None:
-    """Store the batch's plays per track and six-hour slot, then rank the windows that hold those dates."""
-    ts, window = F.col("ts"), F.col("window")
-    dated = star.plays(events).withColumn("play_date", time.utc_date(ts)).where(present("play_date", *TRACK))
-    slots = dated.groupBy("play_date", time.period_number(ts, SLIDE_MS).alias("slot"), *TRACK)
-    counts = slots.agg(F.count("*").alias("play_events"), F.lit(batch_id).cast("bigint").alias("batch_id"))
-    start_days = shifted(append_unseen(warehouse, TRACK_COUNTS, counts, among=f"batch_id = {batch_id}"), (-1, 0))
-
-    windows = F.explode(F.sequence(F.col("slot") - (SLOTS_PER_WINDOW - 1), "slot"))
-    members = read_days(warehouse, TRACK_COUNTS, shifted(start_days, (0, 1))).withColumn("window", windows)
-    members = on_days(TRENDING_SONGS, members.withColumn("start_date", time.utc_date(window * SLIDE_MS)), start_days)
-    totals = members.groupBy("start_date", "window", *TRACK).agg(F.sum("play_events").alias("play_events"))
-    best = top_per_group(totals, ["window"], [F.desc("play_events"), *TRACK], k)
-    warehouse.replace_partitions(TRENDING_SONGS, best.withColumn("window_start", time.start_time(window * SLIDE_MS)))
+    rank = partial(rank_windows, warehouse, k=k)
+    return start(warehouse, events.select(*TRENDING_INPUT), TRENDING_SONGS, rank, interval, [TRACK_COUNTS])
+
+
+def rank_windows(warehouse: Warehouse, events: DataFrame, batch: Batch, k: int = 10) -> None:
+    """Store the batch's plays per track and six-hour slot, then rank anew the windows that it falls in.
+
+    Counts only grow, so a window's new best are among its old best and the tracks that the batch brings to it.
+    """
+    warehouse.create(TRENDING_SONGS)
+    plays = star.plays(events).where(present("start_time", *TRACK))
+    slots = plays.groupBy(time.period_number(F.col("ts"), SLIDE_MS).alias("slot"), *TRACK)
+    added = materialize(slots.agg(F.count("*").alias("play_events")))
+    warehouse.append(TRACK_COUNTS, added, batch)
+
+    entry = ["window_start", *TRACK]
+    nearby = warehouse.read(TRACK_COUNTS, shifted(partitions_of(TRACK_COUNTS, added), (-1, 0, 1)))
+    contributions = _in_windows(nearby.join(added, list(TRACK), "semi")).join(_in_windows(added), entry, "semi")
+    risen = contributions.groupBy(*entry).agg(F.sum("play_events").alias("play_events"))
+    leaders = warehouse.read(TRENDING_SONGS, partitions_of(TRENDING_SONGS, _in_windows(added))).drop("rank")
+    contenders = leaders.unionByName(risen).groupBy(*entry).agg(F.max("play_events").alias("play_events"))
+    best = top_per_group(contenders, ["window_start"], [F.desc("play_events"), *TRACK], k)
+    warehouse.replace_partitions(TRENDING_SONGS, best, batch)
+
+
+def _in_windows(slots: DataFrame) -> DataFrame:
+    """Each row once for every window that holds its ``slot``, with that ``window_start``."""
+    first_slots = slots.withColumn("slot", F.explode(F.sequence(F.col("slot") - (SLOTS_PER_WINDOW - 1), "slot")))
+    return first_slots.withColumn("window_start", time.start_time(F.col("slot") * SLIDE_MS))

@@ -1,4 +1,4 @@
-"""The warehouse's own tables, fed continuously: staged events, facts and current users."""
+"""The warehouse's own tables, fed continuously: staged events, facts and each user's latest details."""
 
 from __future__ import annotations
 
@@ -8,27 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.operators.frames import cached
+from playmart.plans import staging, star
 from playmart.plans.incremental import append_new_facts
-from playmart.plans.staging import REJECTED_RECORDS
-from playmart.plans.upserts import CURRENT_USERS, merge_current_users
-from playmart.session import side_by_side
+from playmart.scratch import materialize
 from playmart.sources import feeds
 from playmart.streaming.batches import start
-from playmart.warehouse.database import Warehouse
-from playmart.warehouse.tables import EVENTS_STAGE, SONGPLAYS, USERS, Table
+from playmart.warehouse.database import Batch, Warehouse
+from playmart.warehouse.tables import SONGPLAYS, USERS, Table
 
 FACT_INPUT = ("page", "ts", "artist", "song", "user_id", "level", "session_id", "location", "user_agent")
 USER_INPUT = ("page", "ts", *USERS.columns)
+MIN_CHANGES_TO_MERGE = 16
+# Opening a file costs a reader about as much as this many bytes in it.
+FILE_COST_BYTES = 1 << 20
 
-
-def _by_batch(name: str, columns: dict[str, str]) -> Table:
-    return Table(name, {**columns, "batch_id": "bigint"}, partitioned_by=("batch_id",))
-
-
-STREAMED_EVENTS = _by_batch("streamed_events_stage", EVENTS_STAGE.columns)
-STREAMED_REJECTS = _by_batch("streamed_events_rejected", REJECTED_RECORDS.columns)
-STREAMED_FILES = _by_batch(
+STREAMED_FILES = Table(
     "streamed_files",
     {
         "file_path": "string",
@@ -38,35 +32,33 @@ STREAMED_FILES = _by_batch(
         "max_ts": "bigint",
     },
 )
+LATEST_USERS = Table(
+    "latest_users",
+    {**USERS.columns, "last_ts": "bigint"},
+    key=USERS.key,
+    required=USERS.required,
+    latest_by=f"last_ts DESC NULLS LAST, {', '.join(star.SIGHTING_TIE_BREAKERS)}",
+)
 
 
 def stage_event_logs(
     warehouse: Warehouse, records: DataFrame, feed: feeds.Feed, interval: str | None = None
 ) -> StreamingQuery:
-    """Stage a stream of raw log records, quarantine the bad ones, and record what each file brought."""
-    tables = [STREAMED_EVENTS, STREAMED_REJECTS, STREAMED_FILES]
-    return start(warehouse, records, tables, partial(stage_batch, warehouse, feed), interval)
-
-
-def stage_batch(warehouse: Warehouse, feed: feeds.Feed, records: DataFrame, batch_id: int) -> None:
-    """Write one batch to partitions of its own. Staging keeps repeats, so a replay has to overwrite."""
-    loaded_ts = F.when(F.col("is_good"), F.col("ts"))
-    with cached(feeds.parse(records, feed)) as parsed:
-        outputs = {
-            STREAMED_EVENTS: feeds.good_rows(parsed, feed),
-            STREAMED_REJECTS: feeds.bad_records(parsed, feed),
-            STREAMED_FILES: parsed.groupBy("file_path").agg(
-                F.count_if("is_good").alias("rows_loaded"),
-                F.count("reason").alias("rows_rejected"),
-                F.min(loaded_ts).alias("min_ts"),
-                F.max(loaded_ts).alias("max_ts"),
-            ),
-        }
-        writes = [
-            partial(warehouse.replace_partitions, table, rows.withColumn("batch_id", F.lit(batch_id)))
-            for table, rows in outputs.items()
-        ]
-        side_by_side(warehouse.spark, *writes)
+    """Load a stream of raw log records into the staging and quarantine tables, and record what each file brought."""
+    return start(warehouse, records, feed.table, partial(stage_batch, warehouse, feed), interval, [STREAMED_FILES])
+
+
+def stage_batch(warehouse: Warehouse, feed: feeds.Feed, records: DataFrame, batch: Batch) -> None:
+    """Stage one batch."""
+    parsed, loaded_ts = materialize(feeds.parse(records, feed)), F.when(F.col("is_good"), F.col("ts"))
+    staging.store(warehouse, parsed, feed, batch=batch)
+    report = parsed.groupBy("file_path").agg(
+        F.count_if("is_good").alias("rows_loaded"),
+        F.count("reason").alias("rows_rejected"),
+        F.min(loaded_ts).alias("min_ts"),
+        F.max(loaded_ts).alias("max_ts"),
+    )
+    warehouse.append(STREAMED_FILES, report, batch)
 
 
 def follow_songplays(
@@ -74,16 +66,24 @@ def follow_songplays(
 ) -> StreamingQuery:
     """Append each batch's new facts to the fact table. The table itself is the memory of what was seen."""
 
-    def append(batch: DataFrame, _batch_id: int) -> None:
-        append_new_facts(warehouse, batch, staged_songs)
+    def append(rows: DataFrame, _batch: Batch) -> None:
+        append_new_facts(warehouse, rows, staged_songs)
 
-    return start(warehouse, events.select(*FACT_INPUT), [SONGPLAYS], append, interval)
+    return start(warehouse, events.select(*FACT_INPUT), SONGPLAYS, append, interval)
 
 
 def follow_current_users(warehouse: Warehouse, events: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Merge each batch into the table of current users. The latest play wins, whenever it arrives."""
+    """Keep ``latest_users`` current. The latest play wins, whenever it arrives."""
+    return start(warehouse, events.select(*USER_INPUT), LATEST_USERS, partial(upsert_users, warehouse), interval)
+
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        merge_current_users(warehouse, batch)
+def upsert_users(warehouse: Warehouse, events: DataFrame, batch: Batch) -> None:
+    """Append only the batch's users; reading the table picks each one's latest row.
 
-    return start(warehouse, events.select(*USER_INPUT), [CURRENT_USERS], merge, interval)
+    The table is merged once the changes weigh as much as the rest, so merging costs no more than they did.
+    """
+    warehouse.append(LATEST_USERS, star.current_users(events), batch)
+    base, *changes = warehouse.usage(LATEST_USERS)[""]
+    weight = sum(change.bytes + change.files * FILE_COST_BYTES for change in changes)
+    if len(changes) >= MIN_CHANGES_TO_MERGE and weight >= base.bytes:
+        warehouse.replace(LATEST_USERS, warehouse.read(LATEST_USERS))

@@ -1,7 +1,8 @@
 """Listening sessions cut by inactivity, without trusting the feed's session ids.
 
-A late play can extend a stored session or join two. Every session that a batch makes or supersedes
-goes into a log of changes, from which the dates concerned are then published.
+A late play can extend a stored session or join two. Sessions lie in the folder of their last day,
+except that the few which last over a day share one folder. So a play can only meet sessions in that
+folder and in those of the days right around its own.
 """
 
 from __future__ import annotations
@@ -16,19 +17,16 @@ from playmart.functions import time
 from playmart.operators.frames import present
 from playmart.plans import star
 from playmart.scratch import materialize
-from playmart.streaming.batches import days_of, on_days, read_days, start
-from playmart.warehouse.database import Warehouse
-from playmart.warehouse.tables import Table
+from playmart.streaming.batches import FIRST_DAY, daily_table, start
+from playmart.warehouse.database import Batch, Warehouse, partitions_of
 
 INPUT = ("page", "ts", "user_id")
 GAP_MS = 30 * time.MINUTE_MS
 
-_SESSION = {"user_id": "bigint", "first_ts": "bigint", "last_ts": "bigint", "play_events": "bigint"}
-LISTENING_SESSIONS = Table("listening_sessions", {**_SESSION, "end_date": "date"}, partitioned_by=("end_date",))
-SESSION_CHANGES = Table(
-    "listening_session_changes",
-    {**_SESSION, "superseded": "boolean", "batch_id": "bigint", "end_date": "date"},
-    partitioned_by=("end_date",),
+LISTENING_SESSIONS = daily_table(
+    "listening_sessions",
+    {"user_id": "bigint", "first_ts": "bigint", "last_ts": "bigint", "play_events": "bigint"},
+    f"if(last_ts - first_ts > {time.DAY_MS}, {FIRST_DAY}, last_ts div {time.DAY_MS})",
 )
 
 
@@ -37,28 +35,28 @@ def follow_listening_sessions(
 ) -> StreamingQuery:
     """Keep ``listening_sessions`` current. A pause of more than ``gap_ms`` starts a new session."""
     apply_batch = partial(update_sessions, warehouse, gap_ms=gap_ms)
-    tables = [LISTENING_SESSIONS, SESSION_CHANGES]
-    return start(warehouse, events.select(*INPUT), tables, apply_batch, interval)
+    return start(warehouse, events.select(*INPUT), LISTENING_SESSIONS, apply_batch, interval)
 
 
-def update_sessions(warehouse: Warehouse, events: DataFrame, batch_id: int, gap_ms: int = GAP_MS) -> None:
-    """Merge a batch's plays with the sessions of the batches before it."""
-    warehouse.create(SESSION_CHANGES)
+def update_sessions(warehouse: Warehouse, events: DataFrame, batch: Batch, gap_ms: int = GAP_MS) -> None:
+    """Merge a batch's plays with the stored sessions. Only the days that lose a session are rewritten."""
+    warehouse.create(LISTENING_SESSIONS)
     fragments = materialize(_fragments(events, gap_ms))
-    earliest = fragments.agg(F.min("first_ts")).first()[0]
-    if earliest is None:
-        return
-    in_reach = (F.col("end_date") >= time.utc_date(F.lit(earliest - gap_ms))) & (F.col("batch_id") < batch_id)
-    logged = warehouse.read(SESSION_CHANGES).where(in_reach).join(fragments, "user_id", "semi")
-    changes = materialize(_changes(_live(logged).select(*_SESSION), fragments, gap_ms))
-    warehouse.append(SESSION_CHANGES, changes.withColumn("batch_id", F.lit(batch_id)))
-
-    days = days_of(SESSION_CHANGES, changes)
-    live = materialize(_live(read_days(warehouse, SESSION_CHANGES, days)))
-    warehouse.replace_partitions(LISTENING_SESSIONS, live)
-    if emptied := days - days_of(LISTENING_SESSIONS, live):
-        dates = on_days(SESSION_CHANGES, changes, emptied).select(F.col("end_date").cast("string")).distinct()
-        warehouse.drop_partitions(LISTENING_SESSIONS, [row.end_date for row in dates.collect()])
+    stored = warehouse.read(LISTENING_SESSIONS, _days_in_reach(fragments, gap_ms)).join(fragments, "user_id", "semi")
+    changes = materialize(_changes(stored, fragments, gap_ms))
+    superseded, made = changes.where("superseded"), changes.where("NOT superseded").drop("superseded")
+    days = partitions_of(LISTENING_SESSIONS, superseded)
+    kept = warehouse.read(LISTENING_SESSIONS, days).join(superseded, ["user_id", "first_ts"], "anti")
+    warehouse.exchange(LISTENING_SESSIONS, days, kept.unionByName(made), batch)
+
+
+def _days_in_reach(fragments: DataFrame, gap_ms: int) -> set[int | str | None]:
+    """The partitions that can hold a session within the gap of one of these fragments."""
+    earliest = F.coalesce(F.try_subtract("first_ts", F.lit(gap_ms)), "first_ts")
+    latest = F.coalesce(F.try_add("last_ts", F.lit(gap_ms + time.DAY_MS)), "last_ts")
+    days = F.sequence(*[F.call_function("div", end, F.lit(time.DAY_MS)) for end in (earliest, latest)])
+    midnights = fragments.select(F.explode(days).alias("day")).withColumn("last_ts", F.col("day") * time.DAY_MS)
+    return {FIRST_DAY, *partitions_of(LISTENING_SESSIONS, midnights.withColumn("first_ts", F.col("last_ts")))}
 
 
 def _fragments(events: DataFrame, gap_ms: int) -> DataFrame:
@@ -66,24 +64,18 @@ def _fragments(events: DataFrame, gap_ms: int) -> DataFrame:
 
     From here on a user's rows are limited by the time covered, however much they play.
     """
-    plays = star.plays(events).where(present("user_id", "start_time"))
+    plays = star.plays(events).where(present("user_id", "ts"))
     slots = plays.groupBy("user_id", time.period_number(F.col("ts"), gap_ms).alias("slot"))
     spans = slots.agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("play_events"))
     return spans.drop("slot")
 
 
-def _live(changes: DataFrame) -> DataFrame:
-    """The sessions that were made and never superseded. Changes that were logged twice count once."""
-    sessions = changes.groupBy(*LISTENING_SESSIONS.columns).agg(F.bool_or("superseded").alias("superseded"))
-    return sessions.where(~F.col("superseded")).drop("superseded")
-
-
 def _changes(stored: DataFrame, fragments: DataFrame, gap_ms: int) -> DataFrame:
     """The sessions that hold a new fragment, and the stored ones that they swallow."""
     pieces = stored.withColumn("is_new", F.lit(False)).unionByName(fragments.withColumn("is_new", F.lit(True)))
     in_order = Window.partitionBy("user_id").orderBy("first_ts", "is_new")
     reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    pieces = pieces.withColumn("opens", F.col("first_ts") - reached > gap_ms)
+    pieces = pieces.withColumn("opens", F.col("first_ts") > F.try_add(reached, F.lit(gap_ms)))
     pieces = pieces.withColumn("session", F.count_if("opens").over(in_order))
     pieces = pieces.withColumn("touched", F.bool_or("is_new").over(Window.partitionBy("user_id", "session")))
     touched = pieces.where("touched")
@@ -94,5 +86,5 @@ def _changes(stored: DataFrame, fragments: DataFrame, gap_ms: int) -> DataFrame:
         F.sum("play_events").alias("play_events"),
         F.lit(False).alias("superseded"),
     )
-    swallowed = touched.where(~F.col("is_new")).select(*_SESSION, F.lit(True).alias("superseded"))
-    return made.drop("session").unionByName(swallowed).withColumn("end_date", time.utc_date(F.col("last_ts")))
+    swallowed = touched.where(~F.col("is_new")).select(*stored.columns, F.lit(True).alias("superseded"))
+    return made.drop("session").unionByName(swallowed)

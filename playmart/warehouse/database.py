@@ -1,41 +1,56 @@
-"""A database in Spark's catalog whose tables are ZSTD-compressed Parquet."""
+"""A database of ZSTD-compressed Parquet tables in one folder, which any later process can open."""
 
 from __future__ import annotations
 
-import dataclasses
-import posixpath
+import math
 import re
 import uuid
-from collections.abc import Iterable, Mapping
-from typing import Any
-from urllib.parse import unquote, urlsplit
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import replace
+from typing import Any, NamedTuple
+from urllib.parse import urlsplit
 
-from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import literal_rows, union_all
 from playmart.operators.sizing import fits_broadcast
 from playmart.scratch import scratch_path
+from playmart.session import sibling_session
+from playmart.storage import StoredPath
 from playmart.warehouse import rules
+from playmart.warehouse.manifest import MANIFESTS, Manifest
 from playmart.warehouse.tables import ALL_TABLES, Table
 
-_REQUIRED_PROPERTY = "playmart.required"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_WRITE = "write"
+# The data folders and manifests that this process has written, which are the only ones that it removes.
+_MADE_HERE: set[str] = set()
 
+# Values of a table's one partition column, or their text. None is the partition of nulls.
+Partitions = Collection[Any]
 
-def _sql_string(text: object) -> str:
-    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
+class Batch(NamedTuple):
+    """A stream's batch. A table takes one write per batch, and ignores it when the batch is run again."""
 
-def _sibling(table: Table, suffix: str) -> Table:
-    return dataclasses.replace(table, name=f"{table.name}__{suffix}")
+    stream: str
+    number: int
+
+
+class Usage(NamedTuple):
+    """What a folder of data files holds."""
+
+    files: int
+    bytes: int
 
 
 class Warehouse:
-    """Reads and writes the tables of one database, which is created if it doesn't exist.
+    """Reads and writes the tables in ``location``, by default the database's folder in ``spark.sql.warehouse.dir``.
 
-    Every write commits on its own and fails on a null in a required column. A table takes one
-    writer at a time.
+    Every write commits on its own, all at once, and fails on a null in a required column. A table
+    takes one writer at a time. Files that a change supersedes are removed if this process wrote
+    them. Those of earlier processes only stop being part of the table, and ``leftovers`` lists them.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -45,60 +60,70 @@ class Warehouse:
             raise ValueError(f"A warehouse's location is an absolute path or a URI: {location!r}")
         self.spark = spark
         self.database = database
-        placement = f"LOCATION {_sql_string(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` {placement}")
-        if location and not self.location.endswith(posixpath.normpath(urlsplit(location).path)):
-            raise ValueError(f"Database {database} exists already, at {self.location}")
+        self.location = (location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}.db").rstrip("/")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the session's shared folder."""
         return cls(spark, f"playmart_{uuid.uuid4().hex}", scratch_path(spark, "warehouse"))
 
-    @property
-    def location(self) -> str:
-        """The folder that holds the tables."""
-        details = dict(self.spark.sql(f"DESCRIBE DATABASE `{self.database}`").collect())
-        return unquote(details["Location"])
+    def manifest(self, table: Table) -> Manifest:
+        """The table's current version."""
+        return Manifest.latest(self.spark, self.folder(table))
+
+    def folder(self, table: Table) -> str:
+        """The folder that holds all of a table's files."""
+        return f"{self.location}/{table.name}"
+
+    def tables(self) -> list[Table]:
+        """The tables that exist, as storage defines them."""
+        names = StoredPath(self.spark, self.location).names()
+        return [table for name in names if (table := Manifest.latest(self.spark, f"{self.location}/{name}").table)]
 
     def exists(self, table: Table) -> bool:
-        """Whether the catalog knows the table."""
-        return self.spark.catalog.tableExists(self._name(table))
+        """Whether the table has been created and not dropped since."""
+        return self.manifest(table).table is not None
 
     def create(self, *tables: Table) -> None:
-        """Create those tables that are missing. One that a crashed ``replace`` set aside is put back."""
+        """Create those tables that are missing."""
         for table in tables:
-            if self.exists(table):
-                continue
-            if self.exists(previous := _sibling(table, "previous")):
-                self._rename(previous, table)
-            else:
-                self._define(table)
+            self._created(table)
 
     def drop(self, *tables: Table) -> None:
-        """Drop the tables and their data, where they exist. Of a linked table only the link goes."""
-        views = self.spark.sql(f"SHOW VIEWS IN `{self.database}`").collect()
-        links = {view.viewName for view in views if not view.isTemporary}
+        """Drop the tables, where they exist. Of a linked table only the link goes."""
         for table in filter(self.exists, tables):
-            self.spark.sql(f"DROP {'VIEW' if table.name in links else 'TABLE'} IF EXISTS {self._name(table)}")
+            self._commit(table, self.manifest(table), Manifest(None))
 
     def reset(self) -> None:
-        """Leave the staging and star tables empty. Other tables of the database stay as they are."""
-        self.drop(*[_sibling(table, "previous") for table in ALL_TABLES], *ALL_TABLES)
-        self.create(*ALL_TABLES)
+        """Leave the staging and star tables new and empty. Other tables of the database stay as they are."""
+        for table in ALL_TABLES:
+            self._commit(table, self.manifest(table), Manifest(table))
 
     def link(self, table: Table, path: str) -> None:
         """Offer Parquet files that lie elsewhere under the table's name, read-only and without a copy."""
-        files = path.replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._name(table)} AS SELECT * FROM parquet.`{files}`")
-
-    def read(self, table: Table) -> DataFrame:
-        """The table's stored rows."""
-        return self.spark.table(self._name(table))
-
-    def append(self, table: Table, rows: DataFrame) -> None:
+        self._commit(table, self.manifest(table), Manifest(table, linked=path))
+
+    def read(self, table: Table, partitions: Partitions | None = None) -> DataFrame:
+        """The table's rows as they are now. Given ``partitions``, no other folder is even listed."""
+        manifest = self.manifest(table)
+        if (stored := manifest.table) is None:
+            raise ValueError(f"There is no table {table.name} in {self.location}")
+        names = manifest.folders if partitions is None else _partition_names(stored, partitions)
+        paths = [f"{self.folder(table)}/{path}" for path in manifest.paths(*names)]
+        if manifest.linked:
+            return self.spark.read.schema(stored.ddl).parquet(manifest.linked)
+        if not paths:
+            return literal_rows(self.spark, [], stored.ddl)
+        schema = ", ".join([stored.ddl, *(f"{name} string" for name in (_WRITE, *stored.hidden))])
+        rows = self.spark.read.schema(schema).option("basePath", self.folder(table)).parquet(*paths)
+        if stored.latest_by:
+            rank = F.expr(f"row_number() OVER (PARTITION BY {stored.key} ORDER BY {stored.latest_by})")
+            rows = rows.withColumn(_WRITE, rank).where(F.col(_WRITE) == 1)
+        return rows.select(*stored.columns)
+
+    def append(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, matching columns by name. A write that fails adds nothing."""
-        self._insert(table, rows, overwrite=False)
+        self._write(table, _laid_out(table, rows), batch, lambda held, written: ())
 
     def append_checked(self, table: Table, rows: DataFrame, max_bytes: int = rules.MAX_TEXT_BYTES) -> None:
         """Add rows only if none breaks a rule, text length included; otherwise raise ``RuleViolation``."""
@@ -106,44 +131,51 @@ class Warehouse:
         self.append(table, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows``, which may be computed from the table itself, its whole content.
+        """Make ``rows``, which may be computed from the table itself, its whole content."""
+        self._write(table, _laid_out(table, rows), None, lambda held, written: held)
 
-        They are written beside the table and swapped in once complete, so a failure leaves the old
-        table readable.
-        """
-        following, previous = _sibling(table, "next"), _sibling(table, "previous")
-        self.create(table)
-        self.drop(following, previous)
-        self.append(following, rows)
-        self._rename(table, previous)
-        try:
-            self._rename(following, table)
-        except Exception:
-            self._rename(previous, table)
-            raise
-        self.drop(previous)
-
-    def replace_partitions(self, table: Table, rows: DataFrame) -> None:
+    def replace_partitions(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
         """Replace the partitions in which ``rows`` fall, leaving the files of all others untouched."""
         if not table.partitioned_by:
             raise ValueError(f"{table.name} has no partitions")
-        self._insert(table, rows, overwrite=True)
+        self._write(table, _laid_out(table, rows), batch, lambda held, written: written)
+
+    def exchange(
+        self, table: Table, partitions: Partitions, rows: DataFrame, batch: Batch | None = None, arranged: bool = False
+    ) -> None:
+        """In one step, empty these partitions and add ``rows``, wherever those fall.
 
-    def drop_partitions(self, table: Table, values: Iterable[Any]) -> None:
-        """Drop the partitions with these values of the first partition column, where they exist."""
-        for value in values:
-            partition = f"{table.partitioned_by[0]} = {'NULL' if value is None else _sql_string(value)}"
-            self.spark.sql(f"ALTER TABLE {self._name(table)} DROP IF EXISTS PARTITION ({partition})")
+        Rows that are ``arranged`` already aren't shuffled: each task writes one file per partition.
+        """
+        rows = _stored_columns(table, rows) if arranged else _laid_out(table, rows)
+        self._write(table, rows, batch, lambda held, written: _partition_names(table, partitions))
+
+    def usage(self, table: Table) -> dict[str | None, list[Usage]]:
+        """By the text of its partition value, what storage holds for each write to a partition, oldest first."""
+        manifest, found = self.manifest(table), {}
+        for name in manifest.folders:
+            value = name.partition("=")[2]
+            sizes = [StoredPath(self.spark, f"{self.folder(table)}/{path}").sizes() for path in manifest.paths(name)]
+            found[None if value == _NULL_PARTITION else value] = [Usage(len(files), sum(files)) for files in sizes]
+        return found
+
+    def leftovers(self) -> list[str]:
+        """The data folders that no table uses: superseded ones of earlier processes, and those of unfinished writes."""
+        unused = []
+        for name in StoredPath(self.spark, self.location).names():
+            folder = f"{self.location}/{name}"
+            manifest = Manifest.latest(self.spark, folder)
+            found = set(self._leaves(folder)) - {""} if manifest.version else set()
+            unused += [f"{folder}/{path}" for path in sorted(found - set(manifest.paths(*manifest.folders)))]
+        return [path for path in unused if StoredPath(self.spark, path).sizes()]
 
     def sql(self, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run SQL in which the tables go by their plain names; ``parameters`` fill ``:name`` markers."""
-        catalog = self.spark.catalog
-        before = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self.database)
-        try:
-            return self.spark.sql(text, dict(parameters or {}))
-        finally:
-            catalog.setCurrentDatabase(before)
+        """Run a query in which the tables go by their plain names; ``parameters`` fill ``:name`` markers."""
+        own = Warehouse(sibling_session(self.spark, {}), self.database, self.location)
+        for table in own.tables():
+            if table.name in text.lower():
+                own.read(table).createTempView(table.name)
+        return own.spark.sql(text, dict(parameters or {}))
 
     def counts(self, tables: Iterable[Table] = ALL_TABLES) -> DataFrame:
         """Each table's stored rows and, where it declares a key, that key's distinct values."""
@@ -159,56 +191,99 @@ class Warehouse:
         return union_all(map(count, tables))
 
     def describe(self, tables: Iterable[Table] = ALL_TABLES) -> DataFrame:
-        """One row per column as the catalog has it, with the number of rows in its table."""
+        """One row per column as storage has it, with the number of rows in its table."""
         tables, columns = list(tables), []
         for table in tables:
-            properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._name(table)}").collect())
-            required = properties.get(_REQUIRED_PROPERTY, "").split(",")
+            types, required = self.read(table).dtypes, self.manifest(table).table.required
             columns += [
                 (table.name, name, position, data_type, name in required)
-                for position, (name, data_type) in enumerate(self.read(table).dtypes, start=1)
+                for position, (name, data_type) in enumerate(types, start=1)
             ]
         schema = "table_name string, column_name string, position int, data_type string, required boolean"
         sizes = self.counts(tables).select("table_name", "row_count")
         return literal_rows(self.spark, columns, schema).join(sizes, "table_name")
 
-    def _name(self, table: Table) -> str:
-        return f"`{self.database}`.`{table.name}`"
-
-    def _define(self, table: Table) -> None:
-        folders = f"PARTITIONED BY ({', '.join(table.partitioned_by)})" if table.partitioned_by else ""
-        try:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({table.ddl}) USING parquet "
-                f"OPTIONS (compression 'zstd', partitionOverwriteMode 'dynamic') {folders} "
-                f"TBLPROPERTIES ('{_REQUIRED_PROPERTY}' = '{','.join(table.required)}')"
-            )
-        except SparkRuntimeException as error:
-            if error.getCondition() != "LOCATION_ALREADY_EXISTS":
-                raise
-            raise ValueError(
-                f"{self.location}/{table.name} holds files that the catalog doesn't know, and is left alone. "
-                "Use the metastore that the warehouse was made with, or a new location."
-            ) from error
-
-    def _rename(self, old: Table, new: Table) -> None:
-        self.spark.sql(f"ALTER TABLE {self._name(old)} RENAME TO {self._name(new)}")
-
-    def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
-        self.create(table)
-        self._laid_out(table, rows).write.insertInto(self._name(table), overwrite=overwrite)
-        # A stream's batch is written by a session of its own, which leaves this one's file list stale.
-        self.spark.catalog.refreshTable(self._name(table))
-
-    @staticmethod
-    def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-        rows = rules.guarded(rows, table)
-        if table.sorted_by:
-            return rows.repartitionByRange(*table.sorted_by).sortWithinPartitions(*table.sorted_by)
-        if not table.partitioned_by:
-            return rows.hint("rebalance") if table.compacted else rows
-        if fits_broadcast(rows):
-            # Opening the files is all the work here, which Spark would leave to a single task.
-            return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *table.partitioned_by)
-        # Gives a small partition one file, and spreads a large one over many tasks.
-        return rows.hint("rebalance", *table.partitioned_by)
+    def _created(self, table: Table) -> Manifest:
+        current = self.manifest(table)
+        return current if current.table else self._commit(table, current, Manifest(table))
+
+    def _write(
+        self, table: Table, rows: DataFrame, batch: Batch | None, emptied: Callable[..., Collection[str]]
+    ) -> None:
+        """Write to a new folder, and commit it in place of the partitions that ``emptied(held, written)`` names."""
+        current = self._created(table)
+        if current.linked:
+            raise ValueError(f"{table.name} only shows the files at {current.linked}, and can't be changed")
+        if batch and batch.number <= current.batches.get(batch.stream, -1):
+            return
+        write, highest = f"{_WRITE}={uuid.uuid4().hex}", Observation()
+        path = f"{self.folder(table)}/{write}"
+        if table.numbered:
+            rows = rows.observe(highest, F.coalesce(F.max(table.key), F.lit(-1)).alias("key"))
+        rows.write.parquet(path, partitionBy=list(table.partitioned_by), compression="zstd")
+        written = [name for name in self._leaves(path, len(table.partitioned_by)) if name or not table.partitioned_by]
+        _MADE_HERE.update([path, *(f"{path}/{name}" for name in written if name)])
+
+        gone = set(emptied(current.folders, written))
+        folders = {name: writes for name, writes in current.folders.items() if name not in gone}
+        following = replace(
+            current,
+            folders=folders | {name: [*folders.get(name, []), write] for name in written},
+            next_key=max(current.next_key, highest.get["key"] + 1 if table.numbered else 0),
+            batches=current.batches | dict([batch] if batch else []),
+        )
+        self._commit(table, current, following)
+
+    def _leaves(self, folder: str, depth: float = math.inf) -> list[str]:
+        """The paths of up to ``depth`` ``name=value`` folders within a folder; the empty path if it has none."""
+        names = StoredPath(self.spark, folder).names("*=*") if depth else []
+        below = [f"{name}/{rest}" for name in names for rest in self._leaves(f"{folder}/{name}", depth - 1)]
+        return [path.rstrip("/") for path in below] or [""]
+
+    def _commit(self, table: Table, current: Manifest, following: Manifest) -> Manifest:
+        folder = self.folder(table)
+        if not current.version and set(StoredPath(self.spark, folder).names()) - {MANIFESTS}:
+            raise ValueError(f"{folder} holds files but no table, and is left alone")
+        following = replace(following, version=current.version + 1)
+        following.publish(self.spark, folder)
+        _MADE_HERE.add(f"{folder}/{following.file}")
+        superseded = {f"{folder}/{path}" for path in _in_use(current) - _in_use(following)}
+        for own in superseded & _MADE_HERE:
+            stored = StoredPath(self.spark, own)
+            stored.file_system.delete(stored.path, True)
+            _MADE_HERE.remove(own)
+        return following
+
+
+def partitions_of(table: Table, rows: DataFrame) -> set[str | None]:
+    """The partitions of ``table`` in which ``rows`` fall, by the text of their values."""
+    (name,) = table.partitioned_by
+    return {value for (value,) in rows.select(F.expr(table.hidden.get(name, name)).cast("string")).distinct().collect()}
+
+
+def _partition_names(table: Table, partitions: Partitions) -> list[str]:
+    (name,) = table.partitioned_by
+    return sorted({f"{name}={_NULL_PARTITION if value is None else value}" for value in partitions})
+
+
+def _in_use(manifest: Manifest) -> set[str]:
+    """The manifest's own file, its data folders and the folders of the writes that those are in."""
+    paths = manifest.paths(*manifest.folders)
+    return {manifest.file, *paths, *(path.partition("/")[0] for path in paths)}
+
+
+def _stored_columns(table: Table, rows: DataFrame) -> DataFrame:
+    return rules.guarded(rows, table).selectExpr("*", *(f"{sql} AS {name}" for name, sql in table.hidden.items()))
+
+
+def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    rows = _stored_columns(table, rows)
+    if table.sorted_by:
+        return rows.repartitionByRange(*table.sorted_by).sortWithinPartitions(*table.sorted_by)
+    if not table.partitioned_by:
+        return rows.hint("rebalance") if table.compacted else rows
+    if fits_broadcast(rows):
+        # Opening the files is all the work here, which Spark would leave to a single task.
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *table.partitioned_by)
+    # Gives a small partition one file, and spreads a large one over many tasks.
+    return rows.hint("rebalance", *table.partitioned_by)

@@ -64,12 +64,11 @@ def conforming(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def guarded(rows: DataFrame, table: Table) -> DataFrame:
-    """The table's columns in stored order. Computing them fails on a null in a required column."""
+    """The table's columns in stored order and types. Computing them fails on a null in a required column."""
 
-    def column(name: str) -> Column:
-        if name not in table.required:
-            return F.col(name)
-        refusal = F.raise_error(f"{table.name}.{name} is required").cast(table.columns[name])
-        return F.coalesce(name, refusal).alias(name)
+    def column(name: str, data_type: str) -> str:
+        refusal = f"raise_error('{table.name}.{name} is required')"
+        value = f"coalesce(`{name}`, {refusal})" if name in table.required else f"`{name}`"
+        return f"cast({value} AS {data_type}) AS `{name}`"
 
-    return rows.select(*map(column, table.columns))
+    return rows.selectExpr(*[column(*declared) for declared in table.columns.items()])

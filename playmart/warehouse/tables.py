@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 
 @dataclass(frozen=True, eq=False)
@@ -16,6 +16,9 @@ class Table:
         required: Columns in which a null fails the write.
         sorted_by: The order of the rows of one write, within and across its files.
         partitioned_by: Columns that name the table's folders.
+        hidden: For partition columns that readers don't see, the SQL that computes them from the others.
+        numbered: The key is a generated number, and the table remembers the highest one.
+        latest_by: An SQL order. Of the stored rows with one key, readers see only the first in it.
         compacted: Rows come a few per task, and are gathered into files of a useful size.
     """
 
@@ -25,6 +28,9 @@ class Table:
     required: tuple[str, ...] = ()
     sorted_by: tuple[str, ...] = ()
     partitioned_by: tuple[str, ...] = ()
+    hidden: Mapping[str, str] = field(default_factory=dict)
+    numbered: bool = False
+    latest_by: str | None = None
     compacted: bool = False
 
     @property
@@ -93,6 +99,9 @@ SONGPLAYS = Table(
         "user_agent": "string",
     },
     key="songplay_id",
+    numbered=True,
+    partitioned_by=("play_date",),
+    hidden={"play_date": "date(start_time)"},
 )
 
 USERS = Table(

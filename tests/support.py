@@ -36,6 +36,8 @@ JSON_PATHS = [f"$['{camel_case(name)}']" for name in EVENTS_STAGE.columns]
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -134,3 +136,11 @@ def column(frame, name: str) -> list:
 
 def local_files(frame) -> list[str]:
     return sorted(uri.removeprefix("file://") for uri in frame.inputFiles())
+
+
+def spoil(frame) -> list[str]:
+    """Overwrite a frame's files with made-up bytes, so that any job that reads one of them fails."""
+    for path in (paths := local_files(frame)):
+        Path(path).write_bytes(b"not Parquet")
+    assert paths
+    return paths

@@ -2,6 +2,9 @@
 
 import dataclasses
 import json
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -99,7 +102,7 @@ def test_stopped_job_resumes_without_redoing_or_doubling_anything(spark, warehou
     done = ALL_TABLES[: ALL_TABLES.index(stop_at)]
     committed_files = [local_files(warehouse.read(table)) for table in done]
 
-    reopened = Warehouse(spark.newSession(), warehouse.database)
+    reopened = Warehouse(spark.newSession(), warehouse.database, warehouse.location)
     etl.resume(reopened, source)
     finished_files = [local_files(reopened.read(table)) for table in ALL_TABLES]
     etl.resume(reopened, source)
@@ -151,17 +154,36 @@ def test_command_line_loads_then_answers(spark, source, tmp_path, capsys):
     cli.main(["etl", "rebuild", "--database", "from_shell", *place, *inputs, "--output", f"{tmp_path}/counts"])
     assert counts(spark.read.parquet(f"{tmp_path}/counts")) == COUNTS
 
-    cli.main(["report", "--database", "from_shell"])
+    cli.main(["report", *place])
     assert "avg_plays_per_session" in capsys.readouterr().out
     cli.main(["sql", "SELECT title FROM songplays JOIN songs USING (song_id)", "--database", "unknown", *place])
     assert "Tune" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="bad_value"):
-        cli.main(["etl", "append", "--strict", "--database", "from_shell", *inputs])
+        cli.main(["etl", "append", "--strict", *place, *inputs])
 
 
-def test_command_line_streams_log_files(spark, warehouse, source):
-    cli.main(["stream", "logs", source.log_folder, "--database", warehouse.database])
-    assert warehouse.sql("SELECT * FROM streamed_events_stage WHERE artist = 'Band'").count() == len(EVENTS)
+def test_streamed_logs_and_a_build_equal_the_whole_job(warehouse, source, tmp_path):
+    write_text(tmp_path / "paths.json", json.dumps({"jsonpaths": JSON_PATHS}))
+    options = ["--location", warehouse.location, "--json-paths", f"{tmp_path}/paths.json"]
+    cli.main(["stream", "logs", source.log_folder, *options])
+    etl.stage_table(warehouse, source, SONGS_STAGE)
+    etl.build_star(warehouse)
+    assert counts(warehouse.counts()) == COUNTS and len(rejections(warehouse)) == 2
+
+
+def test_another_process_resumes_a_stopped_job(warehouse, source):
+    def stop(table):
+        if table is USERS:
+            raise InterruptedError
+
+    etl.begin_resumable(warehouse, source)
+    with pytest.raises(InterruptedError):
+        etl.resume(warehouse, source, before_commit=stop)
+    options = ["--location", warehouse.location, "--logs", source.log_folder, "--songs", source.song_folder]
+    command = [sys.executable, "-m", "playmart", "etl", "resume", *options, "--conf", "spark.sql.shuffle.partitions=2"]
+    subprocess.run(command, cwd=Path(cli.__file__).parents[1], check=True, capture_output=True, timeout=600)
+    assert counts(warehouse.counts()) == COUNTS
+    assert column(etl.progress(warehouse), "committed_in_run") == [1, 1, 1, 2, 2, 2, 2]
 
 
 def test_command_line_runs_a_named_query(spark, messy_folder, capsys):

@@ -3,13 +3,14 @@
 import datetime as dt
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from playmart.functions.time import DAY_MS
-from playmart.plans import etl, export, incremental, star, upserts
-from playmart.warehouse.tables import SONGPLAYS, SONGS
-from tests.support import MONDAY_MS, bag, column, event, events_frame, local_files, song, songs_frame
+from playmart.plans import erasure, etl, export, incremental, star, upserts
+from playmart.warehouse.tables import EVENTS_STAGE, SONGPLAYS, SONGS, TIME
+from tests.support import MONDAY_MS, bag, column, event, events_frame, local_files, song, songs_frame, spoil
 
 
 def test_append_skips_resent_plays_and_takes_very_late_ones(spark, warehouse):
@@ -90,6 +91,32 @@ def test_export_lies_in_month_folders_and_replaces_the_one_before(spark, warehou
         dimensions = star.songs(staged), star.artists(staged), star.current_users(events)
         export.export(warehouse, export.wide_plays(star.facts(events, staged), *dimensions))
     root = Path(warehouse.location.removeprefix("file:")) / export.WIDE_PLAYS.name
-    folders = {str(path.parent.relative_to(root)) for path in root.rglob("*.zstd.parquet")}
+    folders = {"/".join(path.parts[-3:-1]) for path in root.rglob("*.zstd.parquet")}
     assert len(folders) == 2 and "year=2024/month=12" in folders
     assert bag(warehouse.read(export.WIDE_PLAYS).select("year", "title")) == bag([(2024, "Tune"), (None, "Tune")])
+
+
+def test_a_delivery_and_a_backfill_read_and_change_only_their_own_dates(spark, warehouse):
+    history = events_frame(spark, [event(ts=MONDAY_MS + day * DAY_MS, song=f"Day {day}") for day in range(3)])
+    nothing = songs_frame(spark, [])
+    warehouse.append(SONGPLAYS, star.songplays(history, nothing))
+    others = spoil(warehouse.read(SONGPLAYS, ["2024-12-31", "2025-01-01"]))
+    incremental.append_new_facts(warehouse, events_frame(spark, [event(), event(user_id=2)]), nothing)
+    incremental.backfill_song_ids(warehouse, history, nothing, songs_frame(spark, [song(title="Day 0")]))
+    monday = warehouse.read(SONGPLAYS, ["2024-12-30"])
+    assert bag(monday.select("songplay_id", "user_id", "song_id")) == bag([(3, 2, None), (4, 1, "S1")])
+    assert set(local_files(warehouse.read(SONGPLAYS))) - set(local_files(monday)) == set(others)
+
+
+def test_erased_users_are_in_no_file_and_others_keep_their_ids(spark, warehouse):
+    plays = [event(user_id=7), event(user_id=7, ts=0), event(user_id=7, ts=None), event(), event(user_id=None, ts=9000)]
+    warehouse.reset()
+    warehouse.append(EVENTS_STAGE, events_frame(spark, plays))
+    etl.build_star(warehouse)
+    others = bag(warehouse.read(SONGPLAYS).where("NOT user_id <=> 7"))
+    users = spark.range(7, 9).toDF("user_id")
+    assert erasure.erase_users(warehouse, users) == {"events_stage": 3, "songplays": 3, "users": 1, "time": 1}
+    assert bag(warehouse.read(SONGPLAYS)) == others and warehouse.read(TIME).count() == 2
+    for path in Path(warehouse.location.removeprefix("file:")).rglob("*.parquet"):
+        assert 7 not in pq.ParquetFile(path).read().to_pydict().get("user_id", [])
+    assert not any(erasure.erase_users(warehouse, users).values())

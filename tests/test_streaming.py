@@ -3,15 +3,16 @@
 import datetime as dt
 from collections import Counter, defaultdict
 from functools import partial
+from itertools import count
 from pathlib import Path
 
 import pytest
 
 from playmart.functions.time import DAY_MS, HOUR_MS
-from playmart.plans import star
-from playmart.plans.upserts import CURRENT_USERS
+from playmart.plans import etl, staging, star
 from playmart.sources import feeds, files
 from playmart.streaming import attribution, counts, loading, sessions
+from playmart.warehouse.database import Batch
 from playmart.warehouse.tables import EVENTS_STAGE, SONGPLAYS
 from tests.messy import messy_events, messy_songs
 from tests.support import (
@@ -24,6 +25,7 @@ from tests.support import (
     local_files,
     log_line,
     songs_frame,
+    spoil,
     write_parquet,
     write_text,
 )
@@ -40,7 +42,7 @@ def moment(epoch_ms):
 
 def forget_last_commit(warehouse):
     """Leave the saved progress as a crash would that came after a batch's writes and before its commit."""
-    commits = Path(warehouse.location.removeprefix("file:")).glob("_progress/*/commits/[0-9]*")
+    commits = Path(warehouse.location.removeprefix("file:")).glob("*/_progress/*/commits/[0-9]*")
     last = max(commits, key=lambda path: int(path.name))
     last.unlink()
     last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
@@ -57,11 +59,18 @@ def drained(spark, warehouse, tmp_path):
                 job(warehouse, files.stream_events(spark, str(tmp_path), files_per_batch=1)).awaitTermination()
             if n == 1:
                 forget_last_commit(warehouse)
-        return warehouse.read(table).drop(*table.partitioned_by)
+        return warehouse.read(table)
 
     return run
 
 
+@pytest.fixture
+def apply(spark, warehouse):
+    """Gives one batch of events after another to a job's batch function."""
+    numbers = count()
+    return lambda job, events: job(warehouse, events_frame(spark, events), Batch("test", next(numbers)))
+
+
 def test_log_files_are_staged_exactly_once(spark, warehouse, tmp_path):
     def catch_up():
         lines = files.stream_lines(spark, str(tmp_path), files_per_batch=1)
@@ -74,8 +83,8 @@ def test_log_files_are_staged_exactly_once(spark, warehouse, tmp_path):
     write_text(tmp_path / "2" / "b.json", log_line(event(ts=3)))
     write_text(tmp_path / "2" / "c.json", " \n")
     catch_up()
-    assert column(warehouse.read(loading.STREAMED_EVENTS), "ts") == [3, 5, 5]
-    assert column(warehouse.read(loading.STREAMED_REJECTS), "reason") == ["bad_value"]
+    assert column(warehouse.read(EVENTS_STAGE), "ts") == [3, 5, 5]
+    assert column(warehouse.read(staging.quarantine_of(feeds.event_feed())), "reason") == ["bad_value"]
     report = {Path(row.file_path).name: row[1:5] for row in warehouse.read(loading.STREAMED_FILES).collect()}
     assert report == {"a.json": (2, 1, 5, 5), "b.json": (1, 0, 3, 3), "c.json": (0, 0, None, None)}
 
@@ -88,8 +97,8 @@ def test_songplays_equal_the_batch_facts(spark, drained):
 
 
 def test_current_users_equal_the_batch_ones(spark, drained):
-    stored = drained(loading.follow_current_users, CURRENT_USERS)
-    assert bag(stored.drop("outcome")) == bag(star.current_users(events_frame(spark, EVENTS)))
+    stored = drained(loading.follow_current_users, loading.LATEST_USERS)
+    assert bag(stored) == bag(star.current_users(events_frame(spark, EVENTS)))
 
 
 def test_hourly_plays_count_retries_once(drained):
@@ -126,13 +135,13 @@ def test_listening_sessions_equal_a_walk_through_each_history(drained):
     assert bag(drained(sessions.follow_listening_sessions, sessions.LISTENING_SESSIONS)) == bag(expected)
 
 
-def test_late_play_joins_two_sessions_across_midnight_and_touches_no_other_day(spark, warehouse):
+def test_late_play_joins_two_sessions_across_midnight_and_touches_no_other_day(apply, warehouse):
     first, last, long_ago = MONDAY_MS - sessions.GAP_MS, MONDAY_MS + sessions.GAP_MS, MONDAY_MS - 9 * DAY_MS
-    sessions.update_sessions(warehouse, events_frame(spark, [event(ts=ts) for ts in (first, last, long_ago)]), 0)
+    apply(sessions.update_sessions, [event(ts=ts) for ts in (first, last, long_ago)])
     untouched = local_files(warehouse.read(sessions.LISTENING_SESSIONS))[0]
-    sessions.update_sessions(warehouse, events_frame(spark, [event(ts=MONDAY_MS)]), 1)
+    apply(sessions.update_sessions, [event(ts=MONDAY_MS)])
     stored = warehouse.read(sessions.LISTENING_SESSIONS)
-    assert bag(stored.drop("end_date")) == bag([(1, long_ago, long_ago, 1), (1, first, last, 3)])
+    assert bag(stored) == bag([(1, long_ago, long_ago, 1), (1, first, last, 3)])
     assert untouched in local_files(stored)
 
 
@@ -147,8 +156,48 @@ def test_upgrades_pair_with_the_adverts_of_the_hour_before(drained):
     assert bag(drained(attribution.follow_upgrade_adverts, attribution.UPGRADE_ADVERTS)) == bag(expected)
 
 
-def test_late_advert_from_the_day_before_replaces_the_empty_pair(spark, warehouse):
-    attribution.link_adverts(warehouse, events_frame(spark, [event(page="ConfirmUpgrade")]), 0)
+def test_late_advert_from_the_day_before_replaces_the_empty_pair(apply, warehouse):
+    apply(attribution.link_adverts, [event(page="ConfirmUpgrade")])
     adverts = [event(page="Advert", ts=MONDAY_MS - earlier) for earlier in (0, 1, HOUR_MS, HOUR_MS + 1)]
-    attribution.link_adverts(warehouse, events_frame(spark, adverts), 1)
+    apply(attribution.link_adverts, adverts)
     assert column(warehouse.read(attribution.UPGRADE_ADVERTS), "advert_ts") == [MONDAY_MS - HOUR_MS, MONDAY_MS - 1]
+
+
+def test_times_in_nanoseconds_give_their_session_and_their_upgrade(apply, warehouse):
+    ts = MONDAY_MS * 1_000_000
+    for later in (0, 5):
+        apply(sessions.update_sessions, [event(ts=ts + later)])
+    apply(attribution.link_adverts, [event(ts=ts, page="ConfirmUpgrade")])
+    assert bag(warehouse.read(sessions.LISTENING_SESSIONS)) == bag([(1, ts, ts + 5, 2)])
+    assert bag(warehouse.read(attribution.UPGRADE_ADVERTS)) == bag([(1, ts, None)])
+
+
+def test_one_old_play_reads_no_day_in_between_and_finds_a_session_of_many_days(apply, warehouse):
+    monday, gap = MONDAY_MS // DAY_MS, sessions.GAP_MS
+    nonstop = [event(user_id=2, ts=MONDAY_MS + step * gap) for step in range(400)]
+    apply(sessions.update_sessions, [event(ts=MONDAY_MS + day * DAY_MS) for day in range(10)] + nonstop)
+    spoil(warehouse.read(sessions.LISTENING_SESSIONS, range(monday + 2, monday + 8)))
+    apply(sessions.update_sessions, [event(user_id=2, ts=MONDAY_MS - 1), event(ts=MONDAY_MS + 9 * DAY_MS + 1)])
+    changed = warehouse.read(sessions.LISTENING_SESSIONS, [sessions.FIRST_DAY, monday + 9])
+    assert bag(changed.select("user_id", "play_events")) == bag([(2, 401), (1, 2)])
+
+
+def test_a_batch_writes_only_its_own_users_until_the_changes_are_merged(apply, warehouse, monkeypatch):
+    monkeypatch.setattr(loading, "MIN_CHANGES_TO_MERGE", 2)
+    apply(loading.upsert_users, [event(user_id=user_id) for user_id in range(50)])
+    before = set(local_files(warehouse.read(loading.LATEST_USERS)))
+    apply(loading.upsert_users, [event(ts=MONDAY_MS + 1, level="paid")])
+    (change,) = set(local_files(warehouse.read(loading.LATEST_USERS))) ^ before
+    assert warehouse.spark.read.parquet(change).count() == 1
+    apply(loading.upsert_users, [event(ts=0)])
+    assert len(warehouse.usage(loading.LATEST_USERS)[""]) == 1
+    assert column(warehouse.read(loading.LATEST_USERS), "level") == ["free"] * 49 + ["paid"]
+
+
+def test_stream_starts_over_after_a_reset(spark, warehouse, tmp_path):
+    write_parquet(tmp_path / "0.parquet", EVENTS_STAGE.columns, [event(), event(user_id=2)])
+    for _ in range(2):
+        etl.start_over(warehouse)
+        events = files.stream_events(spark, str(tmp_path))
+        loading.follow_songplays(warehouse, events, songs_frame(spark, [])).awaitTermination()
+        assert column(warehouse.read(SONGPLAYS), "songplay_id") == [0, 1]

@@ -1,5 +1,6 @@
 """Table lifecycle, column rules and layout."""
 
+import math
 import os
 
 import pyarrow.parquet as pq
@@ -8,8 +9,11 @@ import pytest
 from playmart.operators.frames import literal_rows
 from playmart.plans import star
 from playmart.plans.queries import reset_warehouse
-from playmart.scratch import materialize, short_lived, temporary_folder
-from playmart.warehouse.database import Warehouse
+from playmart.scratch import materialize, release, short_lived, temporary_folder
+from playmart.warehouse import database
+from playmart.warehouse.compaction import compact
+from playmart.warehouse.database import Batch, Warehouse
+from playmart.warehouse.manifest import Manifest
 from playmart.warehouse.rules import RuleViolation
 from playmart.warehouse.tables import ALL_TABLES, SONGS, SONGS_STAGE, USERS, Table
 from tests.support import bag, column, local_files, song, songs_frame, write_folder, write_text
@@ -22,11 +26,25 @@ def users(spark, *ids, name="Ana"):
 
 
 def test_reset_leaves_seven_empty_typed_tables(spark, messy_folder):
-    assert bag(reset_warehouse(spark, messy_folder)) == bag(
-        (table.name, name, position, data_type, name in table.required, 0)
-        for table in ALL_TABLES
-        for position, (name, data_type) in enumerate(table.columns.items(), start=1)
-    )
+    # A column is a string unless it says otherwise, and an exclamation mark makes it required.
+    tables = {
+        "events_stage": "artist auth first_name gender item_in_session:int last_name length:double level location "
+        "method page registration:double session_id:bigint song status ts:bigint user_agent user_id:bigint",
+        "songs_stage": "artist_id artist_latitude:double artist_location artist_longitude:double artist_name "
+        "duration:double num_songs:int song_id title year:int",
+        "songplays": "songplay_id:bigint start_time:timestamp_ntz user_id:bigint level song_id artist_id "
+        "session_id:bigint location user_agent",
+        "users": "!user_id:bigint !first_name !last_name gender level",
+        "songs": "!song_id title !artist_id year:int duration:double",
+        "artists": "!artist_id !name location latitude:double longitude:double",
+        "time": "!start_time:timestamp_ntz hour:int day:int week:int month:int year:int weekday:int",
+    }
+    expected = []
+    for table, columns in tables.items():
+        for position, described in enumerate(columns.split(), start=1):
+            name, _, data_type = described.lstrip("!").partition(":")
+            expected.append((table, name, position, data_type or "string", described.startswith("!"), 0))
+    assert bag(reset_warehouse(spark, messy_folder)) == bag(expected)
 
 
 def test_reset_removes_data_but_spares_other_tables_and_linked_files(spark, warehouse, tmp_path):
@@ -70,7 +88,7 @@ def test_replace_can_read_the_table_that_it_replaces(spark, warehouse):
     warehouse.append(USERS, users(spark, 1, 2))
     warehouse.replace(USERS, warehouse.read(USERS).where("user_id > 1"))
     assert column(warehouse.read(USERS), "user_id") == [2]
-    assert [table.name for table in spark.catalog.listTables(warehouse.database)] == ["users"]
+    assert [table.name for table in warehouse.tables()] == ["users"] and not warehouse.leftovers()
 
 
 def test_failed_replace_leaves_the_old_table(spark, warehouse):
@@ -82,17 +100,61 @@ def test_failed_replace_leaves_the_old_table(spark, warehouse):
     assert column(warehouse.read(USERS), "user_id") == [3]
 
 
-def test_table_set_aside_by_a_crash_comes_back(spark, warehouse):
+@pytest.mark.parametrize(("published", "ids"), [(False, [1]), (True, [2])])
+def test_table_is_whole_on_either_side_of_a_crash_at_the_switch(spark, warehouse, monkeypatch, published, ids):
+    publish = Manifest.publish
+
+    def crash(*arguments):
+        if published:
+            publish(*arguments)
+        raise InterruptedError
+
+    warehouse.append(USERS, users(spark, 1))
+    monkeypatch.setattr(Manifest, "publish", crash)
+    with pytest.raises(InterruptedError):
+        warehouse.replace(USERS, users(spark, 2))
+    assert column(Warehouse(spark, "other", warehouse.location).read(USERS), "user_id") == ids
+    assert len(warehouse.leftovers()) == 1
+
+
+def test_files_of_an_earlier_process_are_superseded_but_not_removed(spark, warehouse, monkeypatch):
     warehouse.append(USERS, users(spark, 1))
-    warehouse.sql("ALTER TABLE users RENAME TO users__previous")
-    warehouse.append(USERS, users(spark, 2))
-    assert column(warehouse.read(USERS), "user_id") == [1, 2]
+    (earlier,) = local_files(warehouse.read(USERS))
+    monkeypatch.setattr(database, "_MADE_HERE", set())
+    warehouse.reset()
+    assert warehouse.read(USERS).isEmpty() and os.path.exists(earlier)
+    assert warehouse.leftovers() == [f"file:{os.path.dirname(earlier)}"]
+
+
+def test_a_batch_is_taken_once_and_a_link_not_at_all(spark, warehouse, empty_folder):
+    for number in (0, 0, 1):
+        warehouse.append(USERS, users(spark, number), Batch("stream", number))
+    assert column(warehouse.read(USERS), "user_id") == [0, 1]
+    warehouse.link(SONGS_STAGE, f"{empty_folder}/songs_stage.parquet")
+    with pytest.raises(ValueError, match="can't be changed"):
+        warehouse.append(SONGS_STAGE, songs_frame(spark, []))
+
+
+def test_compaction_merges_only_scattered_days_toward_the_target(spark, warehouse):
+    day = "CASE WHEN id % 100 = 0 THEN 1 END AS day"
+    notes = spark.range(6000, numPartitions=20).selectExpr("sha(string(id)) AS note", day)
+    warehouse.exchange(NOTES, [], notes, arranged=True)
+    warehouse.append(NOTES, literal_rows(spark, [("tidy", 2)], NOTES.ddl))
+    rows, tidy, target = bag(warehouse.read(NOTES)), local_files(warehouse.read(NOTES, [2])), 40_000
+    report = {row.partition: row for row in compact(warehouse, NOTES, target).collect()}
+    files = local_files(warehouse.read(NOTES))
+    assert {day: row.files_before for day, row in report.items()} == {None: 20, "1": 20, "2": 1}
+    assert all(1 <= row.files_after <= math.ceil(2 * row.bytes_after / target) for row in report.values())
+    assert bag(warehouse.read(NOTES)) == rows and set(tidy) < set(files) and not warehouse.leftovers()
+    assert max(map(os.path.getsize, files)) < 2 * target
+    compact(warehouse, NOTES, target)
+    assert local_files(warehouse.read(NOTES)) == files
 
 
 def test_partitions_are_replaced_and_dropped_one_by_one(spark, warehouse):
     warehouse.append(NOTES, literal_rows(spark, [("a", 1), ("b", 2), ("c", 3)], NOTES.ddl))
     warehouse.replace_partitions(NOTES, literal_rows(spark, [("new", 2)], NOTES.ddl))
-    warehouse.drop_partitions(NOTES, [3, 4])
+    warehouse.exchange(NOTES, [3, 4], literal_rows(spark, [], NOTES.ddl))
     assert bag(warehouse.read(NOTES)) == bag([("a", 1), ("new", 2)])
 
 
@@ -111,16 +173,15 @@ def test_database_name_must_be_plain(spark):
         Warehouse(spark, "a`b")
 
 
-def test_location_must_be_absolute_and_that_of_the_database(spark, warehouse, tmp_path):
-    assert Warehouse(spark, warehouse.database, warehouse.location + "/").location == warehouse.location
-    assert Warehouse(spark, "spaced", f"{tmp_path}/o'clock mart").location.endswith("/o'clock mart")
-    with pytest.raises(ValueError, match="exists already"):
-        Warehouse(spark, warehouse.database, str(tmp_path))
+def test_location_must_be_absolute_and_is_all_that_opening_takes(spark, tmp_path):
+    Warehouse(spark, "first", f"{tmp_path}/o'clock mart").append(USERS, users(spark, 1))
+    reopened = Warehouse(spark.newSession(), "second", f"{tmp_path}/o'clock mart/")
+    assert [column(reopened.read(table), "user_id") for table in reopened.tables()] == [[1]]
     with pytest.raises(ValueError, match="absolute"):
         Warehouse(spark, "elsewhere", "mart")
 
 
-def test_reset_leaves_files_that_the_catalog_does_not_know(spark, tmp_path):
+def test_reset_leaves_files_that_belong_to_no_table(spark, tmp_path):
     write_text(tmp_path / "users" / "notes.txt", "not a table")
     with pytest.raises(ValueError, match="is left alone"):
         Warehouse(spark, "occupied", str(tmp_path)).reset()
@@ -143,3 +204,12 @@ def test_short_lived_block_removes_only_what_it_wrote(spark):
 def test_a_cluster_gets_no_temporary_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         temporary_folder(master)
+
+
+def test_release_removes_only_what_materialize_wrote(spark, empty_folder):
+    given, stored = spark.read.parquet(f"{empty_folder}/songs_stage.parquet"), materialize(spark.range(3))
+    files = local_files(stored)
+    release(given, stored.select("id"))
+    assert all(map(os.path.exists, files + local_files(given)))
+    release(stored)
+    assert not any(map(os.path.exists, files))
