@@ -303,3 +303,16 @@ grown AS (
 SELECT array_to_string(ids, ',') AS artist_ids, len(ids)::int AS set_size, count(*) AS sessions,
        count(*) / (SELECT n FROM total) AS support
 FROM grown WHERE len(ids) > 1 GROUP BY ids"""
+
+ACCOUNT_SHARING = """
+WITH presence AS (
+    SELECT DISTINCT user_id, location, unnest(range(ts // 1000, ts // 1000 + ceil(length)::bigint)) AS second
+    FROM events_stage
+    WHERE page = 'NextSong' AND user_id IS NOT NULL AND ts IS NOT NULL AND location <> ''
+      AND length > 0 AND length <= 86400
+)
+SELECT user_id, any_value(locations) AS locations, count(*) AS listening_seconds,
+       count(*) FILTER (places > 1) AS shared_seconds, max(places) AS peak_locations
+FROM (SELECT user_id, second, count(*) AS places FROM presence GROUP BY ALL)
+JOIN (SELECT user_id, count(DISTINCT location) AS locations FROM presence GROUP BY ALL) USING (user_id)
+GROUP BY user_id"""

@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playmart.analytics import affinity, charts, listeners, sessions, sketches, standard, subscriptions, traffic
+from playmart.analytics import (
+    affinity,
+    charts,
+    listeners,
+    sessions,
+    sharing,
+    sketches,
+    standard,
+    subscriptions,
+    traffic,
+)
 from playmart.plans import star
 from playmart.plans.queries import fact_songplays, star_warehouse
 from playmart.plans.star import facts_in
@@ -27,9 +37,8 @@ GROUP BY name, title
 
 
 def preview_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Any five rows of the fact table."""
-    data = DataFolder(spark, data_dir)
-    return standard.preview(star.songplays(data.events(), data.songs()))
+    """Any five rows of the fact table. Which fact has which id is open, so only these five are numbered."""
+    return star.numbered(standard.preview(facts_in(spark, data_dir)), first_id=0)
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +195,7 @@ def frequent_artist_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_listeners_per_artist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each artist's estimated listeners, without the shuffle that removes repeated plays."""
     data = DataFolder(spark, data_dir)
-    return sketches.listeners_per_artist(star.matched_plays(data.events(), data.songs()))
+    return sketches.listeners_per_artist(star.matched_plays(data.events(), data.songs(), spread_by="user_id"))
 
 
 def approx_listeners_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,3 +213,8 @@ def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracks that hold at least 0.2% of the plays."""
     return sketches.heavy_tracks(DataFolder(spark, data_dir).events())
+
+
+def account_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each account plays from several locations at once."""
+    return sharing.account_sharing(DataFolder(spark, data_dir).events())

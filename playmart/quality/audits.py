@@ -7,14 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.time import period_number
 from playmart.operators.frames import literal_rows, present, union_all
 from playmart.operators.joins import lookup
+from playmart.operators.sequences import with_next
 from playmart.plans import star
 from playmart.plans.star import TRACK
 from playmart.warehouse import rules
 from playmart.warehouse.database import Warehouse
 from playmart.warehouse.tables import Table
 
+POSITIONS_PER_CHUNK = 1 << 16
+
 
 def duplicate_keys(table: Table, rows: DataFrame) -> DataFrame:
     """The values of the table's declared key that occur more than once, and so multiply rows in a join."""
@@ -118,3 +122,23 @@ def write_conforming(warehouse: Warehouse, table: Table, offered: DataFrame) ->
         [(table.name, rule.column, rule.name, rows, written) for rule, rows in violations.items()],
         "table_name string, column_name string, rule string, violations bigint, rows_written bigint",
     )
+
+
+def lost_events(events: DataFrame) -> DataFrame:
+    """Each gap in a session's running numbers, with the last time seen before it and the first after it.
+
+    A session is a user's ``session_id``. Nothing counts as missing before its lowest number or after its highest.
+    """
+    session, position = ["user_id", "session_id"], F.col("item_in_session")
+    positions = events.where(present(*session, "item_in_session")).groupBy(*session, position)
+    seen = positions.agg(F.max("ts").alias("before_ts"), F.struct(position, F.min("ts").alias("ts")).alias("seen"))
+    ordered = with_next(seen, session, ["item_in_session"], period_number(position, POSITIONS_PER_CHUNK), "seen")
+    missing = F.col("next_seen.item_in_session").cast("bigint") - position - 1
+    return ordered.where(missing > 0).select(
+        *session,
+        (position + 1).alias("first_missing"),
+        (F.col("next_seen.item_in_session") - 1).alias("last_missing"),
+        missing.alias("missing_events"),
+        "before_ts",
+        F.col("next_seen.ts").alias("after_ts"),
+    )

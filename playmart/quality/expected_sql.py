@@ -191,3 +191,15 @@ reach AS (
 SELECT reach.artist_id, min(other) AS group_id, count(DISTINCT other) AS group_ids,
        count(DISTINCT artist_name) AS group_names
 FROM reach JOIN credits ON credits.artist_id = reach.other GROUP BY reach.artist_id"""
+
+AUDIT_LOST_EVENTS = """
+WITH positions AS (
+    SELECT user_id, session_id, item_in_session::bigint AS position, max(ts) AS before_ts,
+           lead(position) OVER onward AS following, lead(min(ts)) OVER onward AS after_ts
+    FROM events_stage WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND item_in_session IS NOT NULL
+    GROUP BY user_id, session_id, position
+    WINDOW onward AS (PARTITION BY user_id, session_id ORDER BY position)
+)
+SELECT user_id, session_id, (position + 1)::int AS first_missing, (following - 1)::int AS last_missing,
+       following - position - 1 AS missing_events, before_ts, after_ts
+FROM positions WHERE following > position + 1"""

@@ -112,3 +112,8 @@ def merge_artist_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of artist ids that shared names link."""
     return artists.identity_groups(DataFolder(spark, data_dir).songs())
+
+
+def audit_lost_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that never reached staging intact, as gaps in each session's running numbers."""
+    return audits.lost_events(DataFolder(spark, data_dir).events())

@@ -13,8 +13,8 @@ from playmart.sources.folder import DataFolder
 from tests.support import sample_folder
 
 
-def final_plan(query, spark):
-    result = query(spark, sample_folder("sf0.001"))
+def final_plan(query, spark, scale="sf0.001"):
+    result = query(spark, sample_folder(scale))
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
@@ -73,3 +73,11 @@ def test_the_check_for_unscalable_plans_catches_them(spark, scalable_plans):
     for unscalable in (rows.crossJoin(rows), rows.select(F.row_number().over(Window.orderBy("id")))):
         with pytest.raises(AssertionError):
             unscalable.collect()
+
+
+@pytest.mark.parametrize(("query", "columns"), [(analytics.approx_listeners_per_artist, 4), (analytics.top_songs, 9)])
+def test_salted_join_lets_filters_and_projections_reach_the_scan(spark, no_broadcast, query, columns):
+    plan = final_plan(query, spark, "sf0.01")
+    (scan,) = event_scans(plan)
+    assert "_slice" in plan and "IsNotNull(artist)" in scan and "IsNotNull(song)" in scan
+    assert scan.split("ReadSchema: ")[1].count(":") == columns
