@@ -25,7 +25,7 @@ from playmart.scratch import materialize
 
 NEURAL_TOKENS = 8191
 BROADCAST_TOKENS = 1 << 19
-ROUNDS = 3
+PARTS_PER_EPOCH = 3
 LEARNING_RATE = 0.1
 _END = 0
 
@@ -50,8 +50,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count all tokens of all rows, and train the network on each of them ``epochs`` times.
 
-    An epoch has ``ROUNDS`` rounds, each over its share of the documents. In a round every task trains
-    its own copy, and Spark averages their changes. Without documents every token has probability one.
+    An epoch goes through the documents in ``PARTS_PER_EPOCH`` parts. On each, every task trains its
+    own copy, and Spark averages their changes. Without documents every token has probability one.
 
     Args:
         neural_tokens: How many tokens get vectors of their own.
@@ -66,8 +66,8 @@ def fit_language_model(
     own = frequent.to_numpy()[:neural_tokens] + 1
     smoothed_total = total + distinct + 1
     network = LogBilinear.untrained(np.append(smoothed_total - own.sum(), own) / smoothed_total, seed)
-    for number in range(epochs * ROUNDS):
-        share = texts.where(F.pmod(F.xxhash64("doc_id"), ROUNDS) == number % ROUNDS).select("text")
+    for number in range(epochs * PARTS_PER_EPOCH):
+        share = texts.where(F.pmod(F.xxhash64("doc_id"), PARTS_PER_EPOCH) == number % PARTS_PER_EPOCH).select("text")
         rate = LEARNING_RATE / math.sqrt(number + 1)
         network = _trained(network, share, frequent.index[:neural_tokens], rate, seed + number)
     return LanguageModel(counts, total, distinct, frequent, network)
@@ -105,8 +105,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     seen = rare.groupBy("doc_id", "token").agg(F.count("*").alias("times")).join(model.counts, "token")
     gain = F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("gain")
     additions = seen.groupBy("doc_id").agg(F.sum("times").alias("known"), gain)
-    completed = partly.withColumn("rare", F.size("rare")).join(additions, "doc_id", "left").fillna(0, ["known", "gain"])
-    return completed.selectExpr(
+    completed = partly.withColumn("rare", F.size("rare")).join(additions, "doc_id", "left")
+    return completed.fillna(0, ["known", "gain"]).selectExpr(
         "doc_id",
         "n_tokens",
         "n_tokens - rare + known AS n_known",

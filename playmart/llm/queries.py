@@ -54,7 +54,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    return piece_layout(read_documents(spark, data_dir), tokenizer_dir)
+    return training_pieces(read_documents(spark, data_dir), tokenizer_dir).drop("ids")
 
 
 def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
     """The model learned from a data folder's labelled documents, but for one in five that is kept for evaluation."""
-    return toxicity.fit_toxicity(read_documents(spark, data_dir), read_labels(spark, data_dir).where(~_label_held_out()))
+    labels = read_labels(spark, data_dir).where(~_label_held_out())
+    return toxicity.fit_toxicity(read_documents(spark, data_dir), labels)
 
 
 def mix_plan(docs: DataFrame) -> DataFrame:
@@ -103,11 +104,11 @@ def mix_plan(docs: DataFrame) -> DataFrame:
     return mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), MAX_EPOCHS)
 
 
-def piece_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The documents' pieces in sequences of ``SEQUENCE_TOKENS`` ids, with the CRC-32 of each piece's ids."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces in sequences of ``SEQUENCE_TOKENS`` ids, each with its ids and their CRC-32."""
     pieces = packing.pack_documents(docs, tokenizer_path(tokenizer_dir), SEQUENCE_TOKENS, END_ID)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "copy")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "copy", "ids")
 
 
 def tokenizer_path(tokenizer_dir: str | None = None) -> str:

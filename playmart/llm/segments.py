@@ -58,7 +58,7 @@ class Gumbel:
         return -np.expm1(-self.density * lengths * np.exp(-self.decay * scores))
 
     def calibrated(self, scores: np.ndarray, lengths: np.ndarray, real: np.ndarray, counts: np.ndarray) -> Gumbel:
-        """The law near this one whose p-values best tell chance segments from ``real`` ones, each seen ``counts`` times."""
+        """The nearby law that best tells chance segments from ``real`` ones, each seen ``counts`` times."""
 
         def cost(law: Gumbel) -> float:
             chance = law.p_values(scores, lengths).clip(1e-3, 1 - 1e-3)
