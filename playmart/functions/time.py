@@ -33,11 +33,6 @@ def from_seconds(epoch_seconds: Column) -> Column:
     return _epoch() + F.try_multiply(F.expr("INTERVAL 1 SECOND"), epoch_seconds)
 
 
-def to_seconds(timestamp: Column) -> Column:
-    """A timestamp without zone as epoch seconds."""
-    return (timestamp - _epoch()).cast("bigint")
-
-
 def hour_number(timestamp: Column) -> Column:
     """The clock hour that holds a timestamp without zone, counted from the epoch."""
     return F.unix_date(timestamp.cast("date")).cast("bigint") * 24 + F.hour(timestamp)
