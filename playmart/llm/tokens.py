@@ -10,9 +10,9 @@ import json
 import re
 from array import array
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +26,7 @@ from playmart.llm.words import Texts, Words, borders, is_alphanumeric, is_blank,
 from playmart.llm.workers import Columns, map_batches, map_partitions
 
 TABLE_SIZE = 1 << 18
-CACHE_SIZE = 1 << 18
+CACHE_SIZE = 1 << 19
 MAX_CACHED_BYTES = 64
 # The sample decides only which tier answers for a pre-token, never what the answer is.
 SAMPLE_DOCUMENTS = 20_000
@@ -67,7 +67,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, table_size: int = TABLE_S
 
 
 def pre_tokens(column: pa.Array) -> Words:
-    """Cut texts where the tokenizer is sure to cut them too: at blanks, and between a word and its stop or comma.
+    """Cut texts where the tokenizer is sure to cut them too: at blanks, and between a word and a mark after it.
 
     Most pieces are one pre-token; the tokenizer cuts the others further. A capital that starts a
     piece is lowered, unless a combining mark might follow it.
@@ -75,7 +75,12 @@ def pre_tokens(column: pa.Array) -> Words:
     texts = Texts.of(column)
     data = texts.data
     inside = ~is_blank(data)
-    cut = is_alphanumeric(data[:-1]) & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    ends_word = is_alphanumeric(data)
+    # The bar is no mark here, as it follows a word within the special tokens.
+    marks = within(data, "!", "~") & ~ends_word & (data != ord("|"))
+    # The characters that start with this byte are accented letters, but for the signs of times and division.
+    ends_word[1:] |= (data[:-1] == 0xC3) & within(data[1:], "\x80", "\xbf") & (data[1:] | 0x20 != 0xB7)
+    cut = ends_word[:-1] & marks[1:]
     starts = np.flatnonzero((inside[1:] & ~inside[:-1]) | cut) + 1
     ends = np.flatnonzero((inside[:-1] & ~inside[1:]) | cut) + 1
     data[1:-1] += (within(data[1:-1], "A", "Z") & ~inside[:-2] & (data[2:] < 0x80)).view(np.uint8) * np.uint8(0x20)
@@ -107,20 +112,15 @@ class TwoTierEncoder:
         """Each piece's entry in the table extended by this batch's misses, all entries' lengths, and the new ids."""
         entries = self.table.get_indexer(pieces.hashes)
         missed = np.flatnonzero(entries < 0)
-        codes, distinct = pd.factorize(pieces.hashes[missed])
+        codes, misses = _distinct(pieces, missed)
         entries[missed] = len(self.table) + codes
-        examples = np.empty(len(distinct), np.int64)
-        examples[codes] = missed
-        misses = pieces.texts.slices(pieces.starts[examples], pieces.ends[examples])
-        lengths, ids = _encode_all(self._through_cache, misses)
+        lengths, ids = self._cache.encode_all(misses)
         return entries, np.concatenate([self.lengths, lengths]), ids
 
     @cached_property
-    def _through_cache(self) -> Callable[[bytes], bytes]:
+    def _cache(self) -> _WorkerCache:
         """Made on first use in a worker, where it lasts as long as the broadcast."""
-        encode = _piece_encoder(self.definition)
-        cached = lru_cache(CACHE_SIZE)(encode)
-        return lambda piece: cached(piece) if len(piece) <= MAX_CACHED_BYTES else encode(piece)
+        return _WorkerCache(self.definition)
 
 
 def fit_encoder(texts: DataFrame, tokenizer_path: str, table_size: int = TABLE_SIZE) -> TwoTierEncoder:
@@ -133,7 +133,7 @@ def fit_encoder(texts: DataFrame, tokenizer_path: str, table_size: int = TABLE_S
     frequent = totals.sort_by([("count_sum", "descending")])["piece"][:table_size].combine_chunks()
     hashes = pd.Index(Texts.of(frequent).words().hashes)
     unique = ~hashes.duplicated(keep=False)
-    lengths, ids = _encode_all(_piece_encoder(definition), frequent.filter(unique).to_pylist())
+    lengths, ids = _WorkerCache(definition).encode_all(frequent.filter(unique).to_pylist())
     return TwoTierEncoder(definition, hashes[unique], lengths.astype(np.uint8), ids)
 
 
@@ -141,8 +141,8 @@ def _most_frequent(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Col
     counts: Counter[bytes] = Counter()
     for batch in batches:
         pieces = pre_tokens(batch["text"])
-        short = pieces.lengths <= MAX_CACHED_BYTES
-        counts.update(pieces.texts.slices(pieces.starts[short], pieces.ends[short]))
+        codes, distinct = _distinct(pieces, np.flatnonzero(pieces.lengths <= MAX_CACHED_BYTES))
+        counts.update(dict(zip(distinct, np.bincount(codes).tolist())))
         if len(counts) > 2 * size:
             counts = Counter(dict(counts.most_common(size)))
     frequent = dict(counts.most_common(size))
@@ -157,35 +157,51 @@ def _read_definition(path: str) -> str:
     if not (
         (settings["normalizer"] or {}).get("normalizers") == _NORMALIZERS
         and (split.get("pattern"), split.get("behavior"), split.get("invert")) == (_SPLIT_PATTERN, "Removed", True)
-        and all(re.fullmatch(r"<[^\s.,]+>", token["content"]) for token in settings["added_tokens"])
+        and all(re.fullmatch(r"<\|[A-Za-z0-9]+\|>", token["content"]) for token in settings["added_tokens"])
     ):
         raise ValueError(f"{path} is not a word-level BPE tokenizer that lowers case and drops white space")
     return definition
 
 
-def _piece_encoder(definition: str) -> Callable[[bytes], bytes]:
-    """A function from a piece to its ids, four bytes each."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    model, normalize, split = tokenizer.model, tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer
-    # A run of these letters is one pre-token as it stands. Handing it straight to the model is four times as fast.
-    letters = [char for char in map(chr, range(_END_OF_CYRILLIC)) if char.isalpha() and normalize(char) == char]
-    spelling = {ord(letter): split.pre_tokenize_str(letter)[0][0] for letter in letters}
-    is_plain = re.compile(f"[{''.join(letters)}]+").fullmatch
-
-    def encode(piece: bytes) -> bytes:
-        text = piece.decode(errors="replace")
-        if is_plain(text):
-            ids = [token.id for token in model.tokenize(text.translate(spelling))]
+def _distinct(pieces: Words, chosen: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Each chosen piece's place in a list of the distinct ones, and that list."""
+    codes, hashes = pd.factorize(pieces.hashes[chosen])
+    examples = np.empty(len(hashes), np.int64)
+    examples[codes] = chosen
+    return codes, pieces.texts.slices(pieces.starts[examples], pieces.ends[examples])
+
+
+class _WorkerCache(dict):
+    """From pieces to their ids, four bytes each. It asks the tokenizer for what it lacks, and is emptied when full."""
+
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenize = tokenizer.model.tokenize
+        # A run of these letters is one pre-token. Spelling it out for the model directly is four times as fast.
+        letters = {char: tokenizer.normalizer.normalize_str(char) for char in map(chr, range(_END_OF_CYRILLIC))}
+        letters = {char: normal for char, normal in letters.items() if char.isalpha() and normal.isalpha()}
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spelling = {ord(char): split(normal)[0][0] for char, normal in letters.items()}
+        self._is_word = re.compile(f"[{''.join(letters)}]+").fullmatch
+
+    def __missing__(self, piece: bytes) -> bytes:
+        text = piece.decode("utf-8", "replace")
+        if piece.isalpha():
+            ids = [token.id for token in self._tokenize(text.lower())]
+        elif self._is_word(text):
+            ids = [token.id for token in self._tokenize(text.translate(self._spelling))]
         else:
-            ids = tokenizer.encode(text, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
-
-    return encode
-
-
-def _encode_all(encode: Callable[[bytes], bytes], pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each piece's length in tokens, and all their ids in a row."""
-    encoded = list(map(encode, pieces))
-    return np.fromiter(map(len, encoded), np.int64) // 4, np.frombuffer(b"".join(encoded), np.uint32)
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        encoded = array("I", ids).tobytes()
+        if len(self) >= CACHE_SIZE:
+            self.clear()
+        if len(piece) <= MAX_CACHED_BYTES:
+            self[piece] = encoded
+        return encoded
+
+    def encode_all(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Each piece's length in tokens, and all their ids in a row."""
+        encoded = list(map(self.__getitem__, pieces))
+        return np.fromiter(map(len, encoded), np.int64) // 4, np.frombuffer(b"".join(encoded), np.uint32)

@@ -18,7 +18,7 @@ _ODD, _FIRST_MULTIPLIER, _SECOND_MULTIPLIER = np.array([0x9E3779B97F4A7C15, 0xBF
 
 
 def within(data: np.ndarray, first: str, last: str) -> np.ndarray:
-    """Which bytes lie between two ASCII characters, both included."""
+    """Which bytes lie between the codes of two characters, both included."""
     return data - np.uint8(ord(first)) <= ord(last) - ord(first)
 
 
