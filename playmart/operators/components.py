@@ -6,8 +6,6 @@ MapReduce and Beyond" (2014). Long chains shrink geometrically, and the edges ne
 
 from __future__ import annotations
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,26 +19,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     That smallest node has no row itself.
     """
     high, low = F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
-    links = edges.where(F.col("source") != F.col("target")).select(high, low)
-    steps, quiet_steps, stored = cycle((_large_star, _small_star)), 0, links
-    while quiet_steps < 2:
-        parents = links.groupBy("high").agg(F.min("low").alias("parent"))
-        moved = next(steps)(links, parents).groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        spent, stored = stored, materialize(moved)
-        release(spent)
-        quiet_steps = quiet_steps + 1 if stored.where("moved").isEmpty() else 0
-        links = stored.drop("moved")
+    links = materialize(edges.where(F.col("source") != F.col("target")).select(high, low))
+    while not _are_stars(links):
+        for step in (_large_star, _small_star):
+            parents = links.groupBy("high").agg(F.min("low").alias("parent"))
+            spent, links = links, materialize(step(links, parents).distinct())
+            release(spent)
     return links.toDF("node", "component")
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that links to a smaller one has no other link."""
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = ends.groupBy("node").agg((F.bool_or("is_high") & (F.count("*") > 1)).alias("unsettled"))
+    return nodes.where("unsettled").count() == 0
+
+
 def _large_star(links: DataFrame, parents: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours over to its smallest one."""
     joined = lookup(links, parents.withColumnRenamed("high", "low"), ["low"])
-    return joined.select("high", F.coalesce("parent", "low").alias("low"), F.isnotnull("parent").alias("moved"))
+    return joined.select("high", F.coalesce("parent", "low").alias("low"))
 
 
 def _small_star(links: DataFrame, parents: DataFrame) -> DataFrame:
     """Hand each node's other smaller neighbours over to its smallest one."""
-    moved = F.col("low") != F.col("parent")
-    high = F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high")
-    return lookup(links, parents, ["high"]).select(high, F.col("parent").alias("low"), moved.alias("moved"))
+    high = F.when(F.col("low") != F.col("parent"), F.col("low")).otherwise(F.col("high")).alias("high")
+    return lookup(links, parents, ["high"]).select(high, F.col("parent").alias("low"))
