@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
@@ -22,6 +23,7 @@ from playmart.scratch import materialize, release
 
 HASH_SEED = 42
 MAX_BUCKET = 256
+LINKS_PER_TASK = 1_000_000
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
@@ -42,7 +44,7 @@ def near_duplicate_groups(
     """
     prints = materialize(fingerprints(docs, shingle_words))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    components = connected_components(close_pairs(distinct, max_distance, max_bucket))
+    components = connected_components(_contracted(close_pairs(distinct, max_distance, max_bucket)))
     groups = distinct.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
@@ -136,6 +138,24 @@ def _verified(keyed: DataFrame, max_distance: int) -> DataFrame:
     return keyed.join(others, ["table", "key"]).where(close & first_meeting).selectExpr("node AS source", "target")
 
 
+def _contracted(pairs: DataFrame) -> DataFrame:
+    """Fewer links with the same components: each task turns its share into stars, which saves most joins."""
+    links = pairs.repartition(pairs.count() // LINKS_PER_TASK + 1)
+    return links.mapInArrow(_stars, "source bigint, target bigint")
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = np.hstack([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)])
+    nodes, ends = np.unique(links, return_inverse=True)
+    roots, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    yield pa.record_batch([nodes, nodes[roots]], names=["source", "target"])
+
+
 def _fingerprint(batch: pa.RecordBatch, shingle_words: int) -> Columns:
     words = Texts.of(batch["text"]).lowered().words().single_spaced()
     shingles = np.maximum(words.counts - shingle_words + 1, np.minimum(words.counts, 1))

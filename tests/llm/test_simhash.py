@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from playmart.llm import queries
+from playmart.llm import queries, simhash
 from playmart.llm.simhash import close_pairs, near_duplicate_groups
 from playmart.operators.frames import literal_rows
 from tests.llm.support import ODD_TEXTS, by_id, corpus, lowered, prose, sample_rows, words
@@ -32,7 +32,8 @@ def components(prints):
     return labels
 
 
-def test_chains_odd_long_hot_and_repeated_documents(spark, no_broadcast):
+def test_chains_odd_long_hot_and_repeated_documents(spark, no_broadcast, monkeypatch):
+    monkeypatch.setattr(simhash, "LINKS_PER_TASK", 20)
     rng = random.Random(8)
     drifting = prose(rng, 1100).split()
     texts = [" ".join(drifting[start : start + 1000]) for start in range(0, 100, 2)]
