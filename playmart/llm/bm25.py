@@ -10,11 +10,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from playmart.llm.frequencies import PARTIAL_COUNTS, most_frequent, total_counts
 from playmart.llm.tokens import pre_tokens
 from playmart.llm.words import Words, borders, ranges, runs
 from playmart.llm.workers import Columns, map_partitions
+from playmart.scratch import release
 
 # The usual values of BM25's k1 and b.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
@@ -39,10 +40,9 @@ class CorpusStatistics:
     @classmethod
     def of(cls, texts: DataFrame) -> CorpusStatistics:
         """Count over all texts."""
-        partial_counts = map_partitions(texts.select("text"), _count_documents, "term bigint, count bigint")
-        counts = partial_counts.groupBy("term").agg(F.sum("count").alias("count"))
-        commonest = counts.orderBy(F.desc("count"), F.desc("term")).limit(FREQUENT_TERMS).toArrow()
-        found = pd.Series(commonest["count"].to_numpy(), commonest["term"].to_numpy())
+        counts = total_counts(map_partitions(texts.select("text"), _count_documents, PARTIAL_COUNTS))
+        found = most_frequent(counts, FREQUENT_TERMS)
+        release(counts)
         return cls(int(found.get(_DOCUMENTS, 0)), int(found.get(_OCCURRENCES, 0)), found.index, found.to_numpy())
 
     def weights(self, terms: np.ndarray) -> np.ndarray:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.corpus import texts_of
+from playmart.llm.frequencies import PARTIAL_COUNTS, most_frequent, total_counts
 from playmart.llm.log_bilinear import DIMENSIONS, LogBilinear, Trainer
 from playmart.llm.words import Texts, ranges
 from playmart.llm.workers import Columns, lists, map_batches, map_partitions
@@ -58,10 +59,9 @@ def fit_language_model(
         broadcast_tokens: How many counts are sent to every task; the others are joined.
     """
     texts = texts_of(docs)
-    partial_counts = map_batches(texts.select("text"), _count_tokens, "token bigint, count bigint")
-    counts = materialize(partial_counts.groupBy("token").agg(F.sum("count").alias("count")))
+    counts = total_counts(map_batches(texts.select("text"), _count_tokens, PARTIAL_COUNTS))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    frequent = _most_frequent(counts, broadcast_tokens)
+    frequent = most_frequent(counts, broadcast_tokens)
 
     own = frequent.to_numpy()[:neural_tokens] + 1
     smoothed_total = total + distinct + 1
@@ -127,17 +127,8 @@ def _count_tokens(batch: pa.RecordBatch) -> Columns:
     return np.unique(_tokens(batch)[0], return_counts=True)
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> pd.Series:
-    """Up to ``limit`` counts by token, largest first. A cut-off from a histogram keeps the long tail out of the sort."""
-    octaves = dict(counts.groupBy(F.floor(F.log2("count"))).count().collect())
-    enough = [octave for octave in octaves if sum(n for other, n in octaves.items() if other >= octave) >= limit]
-    candidates = counts.where(F.col("count") >= 2 ** max(enough, default=0))
-    top = candidates.orderBy(F.desc("count"), "token").limit(limit).toArrow()
-    return pd.Series(top["count"].to_numpy(), top["token"].to_numpy())
-
-
 def _trained(network: LogBilinear, texts: DataFrame, vocabulary: pd.Index, rate: float, seed: int) -> LogBilinear:
-    """The network after one round: moved by the mean of the tasks' changes, weighted by their tokens."""
+    """The network after these texts: moved by the mean of the tasks' changes, weighted by their tokens."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         trainer, examples = Trainer(network, rate, seed), 0
