@@ -52,13 +52,11 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, options.database, options.location)
 
 
-def _counted(warehouse: Warehouse, job: Callable[[], None]) -> DataFrame:
-    """Run a job; return each table's ``rows_found`` before it, null if it didn't exist, and its counts after."""
+def _rows_found(warehouse: Warehouse) -> DataFrame:
+    """The ``rows_found`` in each of the seven tables that exists, counted at once, before a job changes them."""
     existing = list(filter(warehouse.exists, ALL_TABLES))
     found = warehouse.counts(existing).select("table_name", "row_count").collect() if existing else []
-    job()
-    before = literal_rows(warehouse.spark, found, "table_name string, rows_found bigint")
-    return before.join(warehouse.counts(), "table_name", "right")
+    return literal_rows(warehouse.spark, found, "table_name string, rows_found bigint")
 
 
 def _json_paths(spark: SparkSession, options: argparse.Namespace) -> list[str] | None:
@@ -67,7 +65,9 @@ def _json_paths(spark: SparkSession, options: argparse.Namespace) -> list[str] |
 
 def _reset(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     warehouse = _warehouse(spark, options)
-    return _counted(warehouse, lambda: etl.start_over(warehouse))
+    found = _rows_found(warehouse)
+    etl.start_over(warehouse)
+    return found.join(warehouse.counts(), "table_name", "right")
 
 
 def _etl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -80,13 +80,11 @@ def _etl(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         "resumable": [etl.begin_resumable, etl.resume],
         "resume": [etl.resume],
     }
-
-    def run() -> None:
-        for job in jobs[options.mode]:
-            job(warehouse, source)
-        etl.log_run(warehouse)
-
-    return _counted(warehouse, run)
+    found = _rows_found(warehouse)
+    for job in jobs[options.mode]:
+        job(warehouse, source)
+    run_no = etl.log_run(warehouse)
+    return found.join(warehouse.read(etl.RUN_LOG).where(f"run_no = {run_no}"), "table_name", "right")
 
 
 def _erase(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
