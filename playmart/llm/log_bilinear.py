@@ -19,7 +19,7 @@ CLASSES = 64
 NOISE_SAMPLES = 7
 _GROUP = NOISE_SAMPLES + 1
 _STEP_EXAMPLES = 4096
-_SCORED_AT_ONCE = 1024
+_SORTED_AT_ONCE, _SCORED_AT_ONCE = 1 << 16, 1024
 
 
 @dataclass(frozen=True)
@@ -48,8 +48,16 @@ class LogBilinear:
         before = [np.where(positions >= back, np.roll(symbols, back), text_start) for back in range(1, CONTEXT + 1)]
         return CONTEXT + np.stack(before)
 
+    def target_rows(self, symbols: np.ndarray) -> np.ndarray:
+        """The rows of each symbol's own target vector and of its class's."""
+        return np.stack([self._first_target + symbols, self._first_class + self._classes[symbols].astype(np.int64)])
+
     def log_probabilities(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability in its context. Over all symbols these sum to one."""
+        parts = [slice(start, start + _SORTED_AT_ONCE) for start in range(0, len(symbols), _SORTED_AT_ONCE)]
+        return np.concatenate([self._class_by_class(contexts[:, part], symbols[part]) for part in parts])
+
+    def _class_by_class(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         predictions = sum(self.weights.take(rows, axis=0) * self.weights[back] for back, rows in enumerate(contexts))
         classes, limits = self._classes[symbols], self._class_borders
         class_shares = np.add.reduceat(self.shares, limits[:-1])
@@ -80,10 +88,6 @@ class LogBilinear:
     def _first_class(self) -> int:
         return self._first_target + len(self.shares)
 
-    def target_rows(self, symbols: np.ndarray) -> np.ndarray:
-        """The rows of each symbol's own target vector and of its class's."""
-        return np.stack([self._first_target + symbols, self._first_class + self._classes[symbols].astype(np.int64)])
-
 
 class Trainer:
     """Improves a copy of a model by AdaGrad, teaching it to tell each true symbol, and its class, from noise."""
@@ -115,10 +119,12 @@ class Trainer:
 
         to_predictions = (errors @ targets).sum(axis=0).reshape(-1, DIMENSIONS)
         to_targets = (errors.swapaxes(2, 3) @ predictions).reshape(2, -1, DIMENSIONS)
-        gradient = np.zeros_like(weights)
+        # The type is named because ``add.at`` is many times slower with the copy of it that unpickled weights have.
+        gradient = np.zeros(weights.shape, np.float32)
+        to_vectors = np.concatenate([to_predictions * positions, to_targets], dtype=np.float32)
         gradient[:CONTEXT] = np.einsum("ped,ed->pd", vectors[:CONTEXT], to_predictions)
         cells = rows[..., None] * DIMENSIONS + np.arange(DIMENSIONS)
-        np.add.at(gradient.ravel(), cells.ravel(), np.concatenate([to_predictions * positions, to_targets]).ravel())
+        np.add.at(gradient.ravel(), cells.ravel(), to_vectors.ravel())
         return gradient
 
 
