@@ -67,13 +67,13 @@ def fit_references(docs: DataFrame) -> dict[str, Reference]:
     """
     labelled = texts_of(docs, F.col("lang").cast("string")).where(F.col("lang").isNotNull())
     partial_counts = map_batches(labelled, _count_by_language, "lang string, kind int, key bigint, count bigint")
-    totals = partial_counts.groupBy("lang", "kind", "key").agg(F.sum("count").alias("count"))
-    order = [F.desc("count"), "key"]
-    commonest = materialize(top_per_group(totals, ["lang", "kind"], order, _CLASSES * (_SHARE_STEPS + 1)))
-    large = commonest.where((F.col("kind") == _ALL_WORDS) & (F.col("count") >= MIN_REFERENCE_WORDS))
+    totals = materialize(partial_counts.groupBy("lang", "kind", "key").agg(F.sum("count").alias("count")))
+    large = totals.where((F.col("kind") == _ALL_WORDS) & (F.col("count") >= MIN_REFERENCE_WORDS))
     languages = [lang for (lang,) in large.orderBy(F.desc("count"), "lang").select("lang").take(MAX_LANGUAGES)]
-    counts = commonest.where(F.col("lang").isin(languages)).toArrow().to_pandas()
-    release(commonest)
+    chosen, is_word = totals.where(F.col("lang").isin(languages)), F.col("kind") == _WORD
+    common = top_per_group(chosen.where(is_word), ["lang"], [F.desc("count"), "key"], COMMON_WORDS).drop("rank")
+    counts = chosen.where(~is_word).union(common).toArrow().to_pandas()
+    release(totals)
     return {lang: _reference(own.sort_values("key")) for lang, own in counts.groupby("lang")}
 
 
@@ -202,7 +202,6 @@ def _reference(counts: pd.DataFrame) -> Reference:
     documents = np.bincount(characters["key"], characters["count"], _CLASSES * (_SHARE_STEPS + 1))
     up_to = documents.reshape(_CLASSES, -1).cumsum(axis=1)
     medians = (2 * up_to >= up_to[:, -1:]).argmax(axis=1) ** 2
-    common = common[common["rank"] <= COMMON_WORDS]
     shares = common["count"].to_numpy() / total["count"].item()
     words = np.append(shares, max(1 - shares.sum(), 0))
     return Reference(medians / max(medians.sum(), 1), common["key"].to_numpy(), words)
