@@ -54,16 +54,20 @@ def pack_documents(
     encoder = context.broadcast(fit_encoder(texts, tokenizer_path))
     corpus = context.broadcast(CorpusStatistics.of(texts))
 
+    def pack_shard(shard: pa.RecordBatch, first_id: int) -> Columns:
+        pieces = pre_tokens(shard["text"])
+        ids, starts = encoder.value.encode(pieces)
+        ids, sizes = np.insert(ids, starts[1:], end_id), np.diff(starts) + 1
+        order = retrieval_order(ShardIndex(pieces, corpus.value), sizes, shard["copy"].to_numpy(), window)
+        stream = ids[ranges(borders(sizes)[order], sizes[order])]
+        return _cut(stream, shard.drop_columns("text").take(order), sizes[order], window, first_id)
+
     def pack(shards: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         first_id = TaskContext.get().partitionId() << 32
         for shard in _with_copy_numbers(shards):
-            pieces = pre_tokens(shard["text"])
-            ids, starts = encoder.value.encode(pieces)
-            ids, sizes = np.insert(ids, starts[1:], end_id), np.diff(starts) + 1
-            order = retrieval_order(ShardIndex(pieces, corpus.value), sizes, shard["copy"].to_numpy(), window)
-            stream = ids[ranges(borders(sizes)[order], sizes[order])]
-            yield _cut(stream, shard.drop_columns("text").take(order), sizes[order], window, first_id)
-            first_id += -(-len(stream) // window)
+            sequence_ids, *details = pack_shard(shard, first_id)
+            first_id = sequence_ids[-1] + 1
+            yield sequence_ids, *details
 
     return map_partitions(_routed(texts, corpus.value.occurrences), pack, _PIECE, shard_bytes)
 
