@@ -139,7 +139,8 @@ def _without_near_copies(labelled: DataFrame) -> DataFrame:
     """The ids left when, for one MinHash after another, only the first document with each value and label stays."""
     names = [f"signature_{number}" for number in range(_SIGNATURES)]
     schema = ", ".join(["doc_id bigint, toxic boolean", *(f"{name} bigint" for name in names)])
-    left = map_batches(labelled, _signatures, schema)
+    # These are at most ``max_labels`` short rows, so one task does all passes without a further shuffle.
+    left = map_batches(labelled, _signatures, schema).repartition(1)
     for name in names:
         left = left.groupBy("toxic", name).agg(F.min(F.struct("*")).alias("first")).select("first.*")
     return left.select("doc_id")
