@@ -8,12 +8,14 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.llm.corpus import texts_of
 from playmart.llm.words import Texts, Words, scrambled
 from playmart.llm.workers import Columns, map_batches
+from playmart.operators.joins import lookup
 from playmart.operators.ranking import top_per_group
 from playmart.scratch import materialize, release
 
@@ -21,7 +23,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 REPEAT_WINDOW = 3
 COMMON_WORDS = 20
-MAX_LANGUAGES = 256
+SHARED_LANGUAGES = 256
 MIN_REFERENCE_WORDS = 2000
 
 # The first bytes of the characters in each class. All further ASCII characters are "other".
@@ -43,6 +45,7 @@ _CLASS_OF_BYTE = np.column_stack([_CLASS_OF_BYTE, ~_CLASS_OF_BYTE.any(axis=1) &
 _CHARACTER, _WORD, _ALL_WORDS = range(3)
 # Medians are taken from a histogram of the shares' square roots, which is finest near zero.
 _SHARE_STEPS = 100
+_LANGUAGE = "lang string, size bigint, characters array<double>, common_words array<bigint>, words array<double>"
 _ASSESSMENT = (
     "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, kept boolean, char_distance double, word_distance double"
@@ -53,32 +56,45 @@ _ASSESSMENT = (
 class Reference:
     """A language's shares of the character classes, and of its common words with all other words last."""
 
-    characters: np.ndarray
-    common_words: np.ndarray
-    words: np.ndarray
+    characters: list[float]
+    common_words: list[int]
+    words: list[float]
 
 
-def fit_references(docs: DataFrame) -> dict[str, Reference]:
+@dataclass(frozen=True)
+class References:
+    """The references of the largest languages, which every task gets, and a table of ``lang`` and ``reference``."""
+
+    shared: dict[str, Reference]
+    others: DataFrame
+
+
+def fit_references(docs: DataFrame, shared_languages: int = SHARED_LANGUAGES) -> References:
     """A reference for each ``lang``, counted over all its documents that pass the base rules.
 
     A character class gets its median share among the documents, which junk among them doesn't move.
-    Only the ``MAX_LANGUAGES`` largest languages get a reference, and only from ``MIN_REFERENCE_WORDS``
-    words on. Documents without a language contribute nothing.
+    A language needs ``MIN_REFERENCE_WORDS`` words. Documents without a language contribute nothing.
+
+    Args:
+        shared_languages: How many references are sent to every task; the others are joined to their documents.
     """
     labelled = texts_of(docs, F.col("lang").cast("string")).where(F.col("lang").isNotNull())
     partial_counts = map_batches(labelled, _count_by_language, "lang string, kind int, key bigint, count bigint")
     totals = materialize(partial_counts.groupBy("lang", "kind", "key").agg(F.sum("count").alias("count")))
-    large = totals.where((F.col("kind") == _ALL_WORDS) & (F.col("count") >= MIN_REFERENCE_WORDS))
-    languages = [lang for (lang,) in large.orderBy(F.desc("count"), "lang").select("lang").take(MAX_LANGUAGES)]
-    chosen, is_word = totals.where(F.col("lang").isin(languages)), F.col("kind") == _WORD
-    common = top_per_group(chosen.where(is_word), ["lang"], [F.desc("count"), "key"], COMMON_WORDS).drop("rank")
-    counts = chosen.where(~is_word).union(common).toArrow().to_pandas()
+    is_word = F.col("kind") == _WORD
+    common = top_per_group(totals.where(is_word), ["lang"], [F.desc("count"), "key"], COMMON_WORDS).drop("rank")
+    # However large a language is, under a thousand of its counts are left here.
+    fitted = totals.where(~is_word).union(common).groupBy("lang").applyInPandas(_language, _LANGUAGE)
+    reference = F.struct("characters", "common_words", "words").alias("reference")
+    languages = materialize(fitted.where(F.col("size") >= MIN_REFERENCE_WORDS).select("lang", reference, "size"))
     release(totals)
-    return {lang: _reference(own.sort_values("key")) for lang, own in counts.groupby("lang")}
+    largest = languages.orderBy(F.desc("size"), "lang").take(shared_languages)
+    shared = {language.lang: Reference(*language.reference) for language in largest}
+    return References(shared, languages.where(~F.col("lang").isin(list(shared))).drop("size"))
 
 
 def assess_quality(
-    docs: DataFrame, references: dict[str, Reference], max_char_distance: float = 0.21, max_word_distance: float = 0.32
+    docs: DataFrame, references: References, max_char_distance: float = 0.21, max_word_distance: float = 0.32
 ) -> DataFrame:
     """Judge each document by the base rules, and then by its Jensen-Shannon distances to the nearest references.
 
@@ -88,21 +104,23 @@ def assess_quality(
     that the two limits span. Short texts are far by chance, so each limit is widened by the divergence
     that sampling alone could cause.
 
-    A document whose ``lang`` has no reference is judged by the base rules only; one with a null
-    ``lang`` is compared like any other. Each row is judged by itself.
+    A document is compared with its own language and with all shared ones, so a wrong or null ``lang``
+    does no harm. One whose ``lang`` has too few words for a reference is judged by the base rules only.
+    Each row is judged by itself.
 
     Returns:
         Per row ``doc_id``, ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
         ``n_dup_lines`` (lines with a word that equal an earlier one), ``n_repeat_words``, ``base_failed``,
         ``kept``, and ``char_distance`` and ``word_distance`` from 0 to 1, which are 1 without any reference.
     """
-    assess = partial(_assess, references=references, limits=(max_char_distance, max_word_distance))
-    return map_batches(texts_of(docs, F.col("lang").cast("string")), assess, _ASSESSMENT)
+    assess = partial(_assess, shared=references.shared, limits=(max_char_distance, max_word_distance))
+    texts = lookup(texts_of(docs, F.col("lang").cast("string")), references.others, ["lang"], spread_by="doc_id")
+    return map_batches(texts, assess, _ASSESSMENT)
 
 
-def jensen_shannon_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
+def jensen_shannon_distance(counts: np.ndarray, reference: ArrayLike) -> np.ndarray:
     """The distance, in base 2, of each row of counts from a distribution. A row of zeros is at distance 1."""
-    totals = counts.sum(axis=1, keepdims=True)
+    totals, reference = counts.sum(axis=1, keepdims=True), np.asarray(reference)
     shares = counts / np.maximum(totals, 1)
     divergence = _entropy((shares + reference) / 2) - (_entropy(shares) + _entropy(reference)) / 2
     return np.where(totals[:, 0] > 0, np.sqrt(divergence.clip(0, 1)), 1.0)
@@ -112,27 +130,25 @@ def _entropy(shares: np.ndarray) -> np.ndarray:
     return -(shares * np.log2(np.where(shares > 0, shares, 1))).sum(axis=-1)
 
 
-def _assess(batch: pa.RecordBatch, references: dict[str, Reference], limits: tuple[float, float]) -> Columns:
+def _assess(batch: pa.RecordBatch, shared: dict[str, Reference], limits: tuple[float, float]) -> Columns:
     texts = Texts.of(batch["text"])
     words, terms, characters = texts.words(), texts.terms(), _character_histograms(texts)
     repeats = _repeated_words(words)
     failed = _fails_base_rules(words.counts, repeats)
 
-    known = pd.Index([word for reference in references.values() for word in reference.common_words], np.int64).unique()
-    slots = known.get_indexer(terms.hashes) + 1 + terms.owners * (len(known) + 1)
-    known_counts = np.bincount(slots, minlength=len(batch) * (len(known) + 1)).reshape(len(batch), -1)[:, 1:]
-    char_distance, word_distance = np.ones((2, len(batch)))
-    for reference in references.values():
-        common = known_counts[:, known.get_indexer(reference.common_words)]
-        histograms = np.column_stack([common, terms.counts - common.sum(axis=1)])
-        word_distance = np.minimum(word_distance, jensen_shannon_distance(histograms, reference.words))
-        char_distance = np.minimum(char_distance, jensen_shannon_distance(characters, reference.characters))
+    distances = _nearest(list(shared.values()), characters, terms.hashes, terms.counts)
+    comparable = np.array([bool(shared) and (lang is None or lang in shared) for lang in batch["lang"].to_pylist()])
+    for row, joined in enumerate(batch["reference"].to_pylist()):
+        if joined:
+            own, hashes = slice(row, row + 1), terms.hashes[terms.firsts[row] : terms.firsts[row + 1]]
+            to_own = _nearest([Reference(**joined)], characters[own], hashes, terms.counts[own])
+            distances[:, own], comparable[row] = np.minimum(distances[:, own], to_own), True
+    char_distance, word_distance = distances
 
     # Characters come in words, so for either histogram the words are the independent draws.
     char_limit = _widened(limits[0], _CLASSES, words.counts)
     word_limit = _widened(limits[1], COMMON_WORDS + 1, words.counts)
     close = np.hypot(char_distance / char_limit, word_distance / word_limit) <= 1
-    comparable = np.array([bool(references) and lang in (None, *references) for lang in batch["lang"].to_pylist()])
     return (
         batch["doc_id"],
         words.counts,
@@ -147,6 +163,20 @@ def _assess(batch: pa.RecordBatch, references: dict[str, Reference], limits: tup
     )
 
 
+def _nearest(references: list[Reference], characters: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The least distances of characters and of words, for texts whose ``counts`` hashed ``terms`` come in a row."""
+    known = pd.Index([word for reference in references for word in reference.common_words], np.int64).unique()
+    slots = known.get_indexer(terms) + 1 + np.repeat(np.arange(len(counts)) * (len(known) + 1), counts)
+    known_counts = np.bincount(slots, minlength=len(counts) * (len(known) + 1)).reshape(len(counts), -1)[:, 1:]
+    distances = np.ones((2, len(counts)))
+    for reference in references:
+        common = known_counts[:, known.get_indexer(reference.common_words)]
+        histograms = np.column_stack([common, counts - common.sum(axis=1)])
+        distances[0] = np.minimum(distances[0], jensen_shannon_distance(characters, reference.characters))
+        distances[1] = np.minimum(distances[1], jensen_shannon_distance(histograms, reference.words))
+    return distances
+
+
 def _widened(limit: float, bins: int, draws: np.ndarray) -> np.ndarray:
     """A distance limit plus twice the divergence that so many draws from the reference itself have on average."""
     return np.sqrt(limit**2 + 2 * (bins - 1) / (8 * np.log(2) * np.maximum(draws, 1)))
@@ -197,11 +227,14 @@ def _count_by_language(batch: pa.RecordBatch) -> Columns:
     return languages.dictionary.take(codes), *counted
 
 
-def _reference(counts: pd.DataFrame) -> Reference:
+def _language(counts: pd.DataFrame) -> pd.DataFrame:
+    """One language's size and reference, from its counts."""
+    counts = counts.sort_values("key")
     characters, common, total = (counts[counts["kind"] == kind] for kind in (_CHARACTER, _WORD, _ALL_WORDS))
     documents = np.bincount(characters["key"], characters["count"], _CLASSES * (_SHARE_STEPS + 1))
     up_to = documents.reshape(_CLASSES, -1).cumsum(axis=1)
     medians = (2 * up_to >= up_to[:, -1:]).argmax(axis=1) ** 2
-    shares = common["count"].to_numpy() / total["count"].item()
+    lang, size = total["lang"].item(), total["count"].item()
+    shares = common["count"].to_numpy() / max(size, 1)
     words = np.append(shares, max(1 - shares.sum(), 0))
-    return Reference(medians / max(medians.sum(), 1), common["key"].to_numpy(), words)
+    return pd.DataFrame([(lang, size, medians / max(medians.sum(), 1), common["key"].to_numpy(), words)])

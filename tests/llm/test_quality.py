@@ -50,6 +50,22 @@ def test_junk_goes_even_when_it_is_a_third_of_its_language(spark):
     assert kept == [True] * 100 + [False] * 50 + [True]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_languages_beyond_the_shared_ones_are_judged_by_their_own_references(spark, settings, broadcast_bytes):
+    settings("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    rng = random.Random(15)
+    texts, langs = ["!? " * 20 + " ".join("." * length for length in range(1, 60))], ["marks"]
+    for vowels in ("aeiou", "eioua", "iouae"):
+        clean = [prose(rng, 200).translate(str.maketrans("aeiou", vowels)) for _ in range(20)]
+        texts += [*clean, clean[0].replace(" ", "$$$ "), None]
+        langs += [vowels] * 22
+    docs = corpus(spark, texts, langs=langs)
+    references = fit_references(docs, shared_languages=1)
+    assert len(references.shared) == 1 and references.others.count() == 2
+    kept = [verdict for (verdict,) in by_id(assess_quality(docs, references), "kept")]
+    assert kept == [True, *([True] * 20 + [False] * 2) * 3]
+
+
 def test_query_agrees_with_the_quality_labels(spark):
     rows, labels = sample_rows("sf0.01"), sample_rows("sf0.01", "labels")
     verdicts = queries.quality_verdicts(spark, sample_folder("sf0.01")).collect()
