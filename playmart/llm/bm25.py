@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -12,8 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from playmart.llm.frequencies import PARTIAL_COUNTS, most_frequent, total_counts
-from playmart.llm.tokens import pre_tokens
-from playmart.llm.words import Words, borders, ranges, runs
+from playmart.llm.words import Splitter, Words, borders, ranges, runs
 from playmart.llm.workers import Columns, map_partitions
 from playmart.scratch import release
 
@@ -38,9 +38,10 @@ class CorpusStatistics:
     frequencies: np.ndarray
 
     @classmethod
-    def of(cls, texts: DataFrame) -> CorpusStatistics:
-        """Count over all texts."""
-        counts = total_counts(map_partitions(texts.select("text"), _count_documents, PARTIAL_COUNTS))
+    def of(cls, texts: DataFrame, split: Splitter) -> CorpusStatistics:
+        """Count the terms that ``split`` finds, over all texts."""
+        count = partial(_count_documents, split=split)
+        counts = total_counts(map_partitions(texts.select("text"), count, PARTIAL_COUNTS))
         found = most_frequent(counts, FREQUENT_TERMS)
         release(counts)
         return cls(int(found.get(_DOCUMENTS, 0)), int(found.get(_OCCURRENCES, 0)), found.index, found.to_numpy())
@@ -94,12 +95,12 @@ def _postings(pieces: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return pairs >> _DOCUMENT_BITS, pairs & (MAX_SHARD_DOCUMENTS - 1), repeats
 
 
-def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _count_documents(batches: Iterator[pa.RecordBatch], split: Splitter) -> Iterator[Columns]:
     """Document frequencies, summed over several batches so that Spark gets fewer rows to aggregate."""
     while True:
         terms, documents, occurrences = [], 0, 0
         for batch in islice(batches, _BATCHES_PER_COUNT):
-            pieces = pre_tokens(batch["text"])
+            pieces = split(batch["text"])
             terms.append(_postings(pieces)[0])
             documents, occurrences = documents + len(batch), occurrences + len(pieces)
         if not terms:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.bm25 import MAX_SHARD_DOCUMENTS, CorpusStatistics, ShardIndex
 from playmart.llm.corpus import texts_of
-from playmart.llm.tokens import fit_encoder, pre_tokens
+from playmart.llm.tokens import fit_encoder
 from playmart.llm.words import Texts, Words, borders, ranges, runs
 from playmart.llm.workers import ROW_BYTES, Columns, map_partitions, of_text
 from playmart.operators.joins import SAMPLE_FRACTION, hot_keys
@@ -51,8 +51,9 @@ def pack_documents(
     if window < 1 or not 0 < shard_bytes <= MAX_SHARD_DOCUMENTS * ROW_BYTES:
         raise ValueError(f"A window holds at least one id, and a shard up to {MAX_SHARD_DOCUMENTS * ROW_BYTES} bytes")
     texts, context = texts_of(docs), docs.sparkSession.sparkContext
-    encoder = context.broadcast(fit_encoder(texts, tokenizer_path))
-    corpus = context.broadcast(CorpusStatistics.of(texts))
+    fitted = fit_encoder(texts, tokenizer_path)
+    encoder, pre_tokens = context.broadcast(fitted), fitted.vocabulary.pre_tokens
+    corpus = context.broadcast(CorpusStatistics.of(texts, pre_tokens))
 
     def pack_shard(shard: pa.RecordBatch, first_id: int) -> Columns:
         pieces = pre_tokens(shard["text"])

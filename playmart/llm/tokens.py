@@ -6,23 +6,20 @@ worker, behind which the tokenizer encodes what is left. No pre-token is ever sh
 
 from __future__ import annotations
 
-import json
-import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
 from playmart.llm.corpus import texts_of
-from playmart.llm.words import Texts, Words, borders, is_alphanumeric, is_blank, ranges, within
+from playmart.llm.vocabularies import Vocabulary, read_vocabulary
+from playmart.llm.words import Splitter, Texts, Words, borders, ranges
 from playmart.llm.workers import Columns, map_batches, map_partitions
 
 TABLE_SIZE = 1 << 18
@@ -32,24 +29,15 @@ MAX_CACHED_BYTES = 64
 SAMPLE_DOCUMENTS = 20_000
 SAMPLE_TASKS = 4
 
-# The normalizer steps and the split pattern of the lower-casing word-level BPE tokenizers that are supported.
-_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-_SPLIT_PATTERN = {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
-_END_OF_CYRILLIC = 0x530
-
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, table_size: int = TABLE_SIZE) -> DataFrame:
     """Count the tokens of every text, without added special tokens, truncation or padding.
 
-    A special token's string inside a text is that one token. A null text has no bytes and no tokens.
-    Each row is counted by itself, so repeated rows give repeated results.
+    A special token's string inside a text counts as it does for the tokenizer's library. A null text has
+    no bytes and no tokens. Each row is counted by itself, so repeated rows give repeated results.
 
     Args:
-        tokenizer_path: The ``tokenizers`` JSON file of a lower-casing word-level BPE. Only this process reads it.
+        tokenizer_path: A file that ``vocabularies.read_vocabulary`` takes. Only this process reads it.
         table_size: The most pre-tokens in the broadcast table, at nine bytes each.
 
     Returns:
@@ -60,38 +48,17 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, table_size: int = TABLE_S
     encoder = docs.sparkSession.sparkContext.broadcast(lengths_only)
 
     def count(batch: pa.RecordBatch) -> Columns:
-        pieces = pre_tokens(batch["text"])
+        pieces = encoder.value.vocabulary.pre_tokens(batch["text"])
         return batch["doc_id"], np.diff(pieces.texts.offsets) - 1, encoder.value.count(pieces)
 
     return map_batches(texts, count, "doc_id bigint, n_bytes bigint, n_tokens bigint")
 
 
-def pre_tokens(column: pa.Array) -> Words:
-    """Cut texts where the tokenizer is sure to cut them too: at blanks, and between a word and a mark after it.
-
-    Most pieces are one pre-token; the tokenizer cuts the others further. A capital that starts a
-    piece is lowered, unless a combining mark might follow it.
-    """
-    texts = Texts.of(column)
-    data = texts.data
-    inside = ~is_blank(data)
-    ends_word = is_alphanumeric(data)
-    # The bar is no mark here, as it follows a word within the special tokens.
-    marks = within(data, "!", "~") & ~ends_word & (data != ord("|"))
-    # The characters that start with this byte are accented letters, but for the signs of times and division.
-    ends_word[1:] |= (data[:-1] == 0xC3) & within(data[1:], "\x80", "\xbf") & (data[1:] | 0x20 != 0xB7)
-    cut = ends_word[:-1] & marks[1:]
-    starts = np.flatnonzero((inside[1:] & ~inside[:-1]) | cut) + 1
-    ends = np.flatnonzero((inside[:-1] & ~inside[1:]) | cut) + 1
-    data[1:-1] += (within(data[1:-1], "A", "Z") & ~inside[:-2] & (data[2:] < 0x80)).view(np.uint8) * np.uint8(0x20)
-    return Words(texts, starts, ends)
-
-
 @dataclass(frozen=True)
 class TwoTierEncoder:
     """A tokenizer with its table: the hashes of frequent pre-tokens, their lengths in tokens, and all their ids."""
 
-    definition: str
+    vocabulary: Vocabulary
     table: pd.Index
     lengths: np.ndarray
     ids: np.ndarray | None
@@ -120,24 +87,25 @@ class TwoTierEncoder:
     @cached_property
     def _cache(self) -> _WorkerCache:
         """Made on first use in a worker, where it lasts as long as the broadcast."""
-        return _WorkerCache(self.definition)
+        return _WorkerCache(self.vocabulary)
 
 
 def fit_encoder(texts: DataFrame, tokenizer_path: str, table_size: int = TABLE_SIZE) -> TwoTierEncoder:
     """Fill the table from about ``SAMPLE_DOCUMENTS`` texts. Each of a few tasks sends its most frequent pieces."""
-    definition = _read_definition(tokenizer_path)
+    vocabulary = read_vocabulary(tokenizer_path)
     share = min(1.0, SAMPLE_DOCUMENTS / max(texts.count(), 1))
     sample = texts.select("text").sample(share, seed=0).repartition(SAMPLE_TASKS)
-    summaries = map_partitions(sample, partial(_most_frequent, size=table_size), "piece binary, count bigint")
+    summarize = partial(_most_frequent, pre_tokens=vocabulary.pre_tokens, size=table_size)
+    summaries = map_partitions(sample, summarize, "piece binary, count bigint")
     totals = summaries.toArrow().group_by("piece", use_threads=False).aggregate([("count", "sum")])
     frequent = totals.sort_by([("count_sum", "descending")])["piece"][:table_size].combine_chunks()
-    hashes = pd.Index(Texts.of(frequent).words().hashes)
+    hashes = pd.Index(Texts.of(frequent).whole().hashes)
     unique = ~hashes.duplicated(keep=False)
-    lengths, ids = _WorkerCache(definition).encode_all(frequent.filter(unique).to_pylist())
-    return TwoTierEncoder(definition, hashes[unique], lengths.astype(np.uint8), ids)
+    lengths, ids = _WorkerCache(vocabulary).encode_all(frequent.filter(unique).to_pylist())
+    return TwoTierEncoder(vocabulary, hashes[unique], lengths.astype(np.uint8), ids)
 
 
-def _most_frequent(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Columns]:
+def _most_frequent(batches: Iterator[pa.RecordBatch], pre_tokens: Splitter, size: int) -> Iterator[Columns]:
     counts: Counter[bytes] = Counter()
     for batch in batches:
         pieces = pre_tokens(batch["text"])
@@ -149,20 +117,6 @@ def _most_frequent(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Col
     yield list(frequent), list(frequent.values())
 
 
-def _read_definition(path: str) -> str:
-    """The tokenizer's JSON, if ``pre_tokens`` cuts only where that tokenizer would."""
-    definition = Path(path).read_text(encoding="utf-8")
-    settings = json.loads(definition)
-    split, *_ = (settings["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
-    if not (
-        (settings["normalizer"] or {}).get("normalizers") == _NORMALIZERS
-        and (split.get("pattern"), split.get("behavior"), split.get("invert")) == (_SPLIT_PATTERN, "Removed", True)
-        and all(re.fullmatch(r"<\|[A-Za-z0-9]+\|>", token["content"]) for token in settings["added_tokens"])
-    ):
-        raise ValueError(f"{path} is not a word-level BPE tokenizer that lowers case and drops white space")
-    return definition
-
-
 def _distinct(pieces: Words, chosen: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
     """Each chosen piece's place in a list of the distinct ones, and that list."""
     codes, hashes = pd.factorize(pieces.hashes[chosen])
@@ -174,27 +128,11 @@ def _distinct(pieces: Words, chosen: np.ndarray) -> tuple[np.ndarray, list[bytes
 class _WorkerCache(dict):
     """From pieces to their ids, four bytes each. It asks the tokenizer for what it lacks, and is emptied when full."""
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenize = tokenizer.model.tokenize
-        # A run of these letters is one pre-token. Spelling it out for the model directly is four times as fast.
-        letters = {char: tokenizer.normalizer.normalize_str(char) for char in map(chr, range(_END_OF_CYRILLIC))}
-        letters = {char: normal for char, normal in letters.items() if char.isalpha() and normal.isalpha()}
-        split = tokenizer.pre_tokenizer.pre_tokenize_str
-        self._spelling = {ord(char): split(normal)[0][0] for char, normal in letters.items()}
-        self._is_word = re.compile(f"[{''.join(letters)}]+").fullmatch
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._encode = vocabulary.load()
 
     def __missing__(self, piece: bytes) -> bytes:
-        text = piece.decode("utf-8", "replace")
-        if piece.isalpha():
-            ids = [token.id for token in self._tokenize(text.lower())]
-        elif self._is_word(text):
-            ids = [token.id for token in self._tokenize(text.translate(self._spelling))]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        encoded = array("I", ids).tobytes()
+        encoded = array("I", self._encode(piece)).tobytes()
         if len(self) >= CACHE_SIZE:
             self.clear()
         if len(piece) <= MAX_CACHED_BYTES:

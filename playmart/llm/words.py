@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+Splitter = Callable[[pa.Array], "Words"]
+
 SPACE = ord(" ")
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
@@ -88,6 +91,10 @@ class Texts:
         """The texts with A to Z in lower case."""
         return Texts(self.data + within(self.data, "A", "Z").view(np.uint8) * np.uint8(0x20), self.offsets)
 
+    def whole(self) -> Words:
+        """Each text as one word."""
+        return Words(self, self.offsets[:-1], self.offsets[1:] - 1)
+
     def words(self) -> Words:
         """The runs of characters between blanks."""
         return self.runs_of(~is_blank(self.data))

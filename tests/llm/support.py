@@ -5,13 +5,15 @@ from __future__ import annotations
 import random
 import re
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from playmart.llm.queries import tokenizer_path
+from playmart.llm.queries import TOKENIZER_FILE, tokenizer_path
 from playmart.operators.frames import literal_rows
 from tests.support import sample_folder
 
@@ -27,6 +29,7 @@ ODD_TEXTS = [
 ]
 # Names that the operators use for columns of their own.
 CLASHING = "count rank score size row lines start removed digest copy route node toxic repeats _slice".split()
+TOKENIZER_FILES = [TOKENIZER_FILE, "byte_bpe_50k.json", "piece_bpe_32k.model"]
 
 
 def words(text: str | None) -> list[str]:
@@ -61,13 +64,20 @@ def by_id(frame, *columns) -> list[tuple]:
     return [tuple(row[1:]) for row in sorted(frame.select("doc_id", *columns).collect(), key=lambda row: row[0])]
 
 
+def path_of(tokenizer_file: str) -> str:
+    return str(Path(tokenizer_path()).with_name(tokenizer_file))
+
+
 @cache
-def tokenizer() -> Tokenizer:
-    return Tokenizer.from_file(tokenizer_path())
+def library_encoder(tokenizer_file: str):
+    if tokenizer_file.endswith(".model"):
+        return SentencePieceProcessor(model_file=path_of(tokenizer_file)).encode
+    tokenizer = Tokenizer.from_file(path_of(tokenizer_file))
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def token_ids(text: str | None) -> list[int]:
-    return tokenizer().encode(text or "", add_special_tokens=False).ids
+def token_ids(text: str | None, tokenizer_file: str = TOKENIZER_FILE) -> list[int]:
+    return library_encoder(tokenizer_file)(text or "")
 
 
 def sample_rows(scale: str, table: str = "documents") -> dict[int, dict]:

@@ -14,8 +14,8 @@ from playmart.llm.bm25 import CorpusStatistics, ShardIndex
 from playmart.llm.corpus import texts_of
 from playmart.llm.packing import assemble_sequences, pack_documents
 from playmart.llm.queries import tokenizer_path
-from playmart.llm.tokens import pre_tokens
-from tests.llm.support import ODD_TEXTS, corpus, prose, sample_rows, token_ids
+from playmart.llm.vocabularies import WordLevelBpe
+from tests.llm.support import ODD_TEXTS, TOKENIZER_FILES, corpus, path_of, prose, sample_rows, token_ids
 from tests.support import sample_folder
 
 
@@ -32,16 +32,17 @@ def sequence_lengths(pieces):
     return list(filled.values())
 
 
-def test_every_id_of_odd_long_hot_and_repeated_documents_lies_in_one_piece(spark):
+@pytest.mark.parametrize("tokenizer_file", TOKENIZER_FILES)
+def test_every_id_of_odd_long_hot_and_repeated_documents_lies_in_one_piece(spark, tokenizer_file):
     rng = random.Random(5)
     texts = [*ODD_TEXTS, *[prose(rng, rng.randrange(40)) for _ in range(200)], *["hot"] * 400, prose(rng, 30_000)]
     docs = corpus(spark, texts)
-    packed = pack_documents(docs.union(docs.where("doc_id = 9")), tokenizer_path(), 64, 2, shard_bytes=40_000)
+    packed = pack_documents(docs.union(docs.where("doc_id = 9")), path_of(tokenizer_file), 64, 2, shard_bytes=40_000)
     pieces, rebuilt, sequences = packed.collect(), defaultdict(list), defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         assert piece.start == len(rebuilt[piece.doc_id, piece.copy]) and piece.length == len(ids_of(piece)) > 0
         rebuilt[piece.doc_id, piece.copy] += ids_of(piece)
-    expected = {(doc_id, 0): [*token_ids(text), 2] for doc_id, text in enumerate(texts)}
+    expected = {(doc_id, 0): [*token_ids(text, tokenizer_file), 2] for doc_id, text in enumerate(texts)}
     assert rebuilt == {**expected, (9, 1): expected[9, 0]}
     assert all(piece.doc_tokens == len(expected[piece.doc_id, 0]) for piece in pieces)
     lengths = sequence_lengths(pieces)
@@ -64,7 +65,8 @@ def test_shard_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
         weights = {term: max(0, math.log((90 - spread[term] + 0.5) / (spread[term] + 0.5))) for term in query}
         return sum(weight * own[term] * 2.2 / (own[term] + damping) for term, weight in weights.items())
 
-    index = ShardIndex(pre_tokens(pa.array(texts[:40])), CorpusStatistics.of(texts_of(corpus(spark, texts))))
+    split = WordLevelBpe.pre_tokens
+    index = ShardIndex(split(pa.array(texts[:40])), CorpusStatistics.of(texts_of(corpus(spark, texts)), split))
     for query in range(40):
         expected = [score(bags[query], bags[other]) for other in range(40) if other != query]
         assert np.delete(index.scores(query), query) == pytest.approx(expected)

@@ -1,6 +1,8 @@
 """Two-tier tokenizing against the tokenizer library on whole texts."""
 
+import json
 import random
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -11,40 +13,55 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playmart.llm import queries
-from playmart.llm.queries import tokenizer_path
-from playmart.llm.tokens import TwoTierEncoder, count_tokens, pre_tokens
-from tests.llm.support import ODD_TEXTS, by_id, corpus, prose, sample_rows, token_ids
+from playmart.llm.tokens import TwoTierEncoder, count_tokens
+from playmart.llm.vocabularies import read_vocabulary
+from tests.llm.support import ODD_TEXTS, TOKENIZER_FILES, by_id, corpus, path_of, prose, sample_rows, token_ids
 from tests.support import sample_folder
 
 AWKWARD = [*" \n.,'sAJIé1<≠́̌̇ \u0085\x1cΣİǅ", *"×÷ßÉ$|="]
-AWKWARD += ["'ll", "<|endoftext|>", "<|EndOfText|>"]
+AWKWARD += ["'ll", "<|endoftext|>", "<|EndOfText|>", "</s>", "  ", "\t", "▁", "\u2003", "\u3000", "日", "🎵"]
+
+
+@pytest.fixture(scope="module", params=TOKENIZER_FILES)
+def tokenizer_file(request):
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def encoder():
+def encoder(tokenizer_file):
     nothing = np.empty(0, np.uint32)
-    return TwoTierEncoder(Path(tokenizer_path()).read_text("utf-8"), pd.Index([], np.int64), nothing, nothing)
+    return TwoTierEncoder(read_vocabulary(path_of(tokenizer_file)), pd.Index([], np.int64), nothing, nothing)
 
 
 @given(texts=st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=2)).map("".join), min_size=1))
 @settings(deadline=None, database=None, max_examples=300)
-def test_pieces_encode_to_the_ids_of_the_whole_text(encoder, texts):
-    ids, starts = encoder.encode(pre_tokens(pa.array(texts)))
-    assert [part.tolist() for part in np.split(ids, starts[1:-1])] == list(map(token_ids, texts))
+def test_pieces_encode_to_the_ids_of_the_whole_text(tokenizer_file, encoder, texts):
+    ids, starts = encoder.encode(encoder.vocabulary.pre_tokens(pa.array(texts)))
+    expected = [token_ids(text, tokenizer_file) for text in texts]
+    assert [part.tolist() for part in np.split(ids, starts[1:-1])] == expected
+
+
+def test_no_three_awkward_characters_in_a_row_change_an_id(tokenizer_file, encoder):
+    texts = list(map("".join, product(AWKWARD, repeat=3)))
+    ids, _ = encoder.encode(encoder.vocabulary.pre_tokens(pa.array(texts)))
+    assert ids.tolist() == [token for text in texts for token in token_ids(text, tokenizer_file)]
 
 
 @pytest.mark.parametrize("table_size", [5, 100_000])
-def test_counts_are_the_same_whichever_tier_answers(spark, table_size):
+def test_counts_are_the_same_whichever_tier_answers(spark, tokenizer_file, table_size):
     texts = [*ODD_TEXTS, prose(random.Random(3), 100_000)]
     docs = corpus(spark, texts)
-    counts = count_tokens(docs.union(docs), tokenizer_path(), table_size)
-    expected = [(len((text or "").encode()), len(token_ids(text))) for text in texts]
+    counts = count_tokens(docs.union(docs), path_of(tokenizer_file), table_size)
+    expected = [(len((text or "").encode()), len(token_ids(text, tokenizer_file))) for text in texts]
     assert by_id(counts, "n_bytes", "n_tokens") == [row for row in expected for _ in range(2)]
 
 
-def test_tokenizer_that_keeps_white_space_is_refused(spark):
-    with pytest.raises(ValueError, match="word-level"):
-        count_tokens(corpus(spark, []), str(Path(tokenizer_path()).with_name("byte_bpe_50k.json")))
+def test_tokenizer_whose_ids_would_change_at_a_cut_is_refused(tmp_path):
+    definition = json.loads(Path(path_of("byte_bpe_50k.json")).read_bytes())
+    definition["pre_tokenizer"]["add_prefix_space"] = True
+    (tmp_path / "prefixed.json").write_text(json.dumps(definition))
+    with pytest.raises(ValueError, match="isn't supported"):
+        read_vocabulary(str(tmp_path / "prefixed.json"))
 
 
 def test_query_counts_every_sample_document_without_a_shuffle(spark):
