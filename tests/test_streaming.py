@@ -1,6 +1,9 @@
 """The streaming jobs against brute force, on shuffled events, with a restart and a batch that runs twice."""
 
 import datetime as dt
+import os
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from functools import partial
 from itertools import count
@@ -8,6 +11,7 @@ from pathlib import Path
 
 import pytest
 
+from playmart import cli
 from playmart.functions.time import DAY_MS, HOUR_MS
 from playmart.plans import etl, staging, star
 from playmart.sources import feeds, files
@@ -40,6 +44,11 @@ def moment(epoch_ms):
     return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=epoch_ms)
 
 
+def backdate(path):
+    """Date a file a month back, as a copy from an archive would be."""
+    os.utime(path, (path.stat().st_mtime - 30 * 86_400,) * 2)
+
+
 def forget_last_commit(warehouse):
     """Leave the saved progress as a crash would that came after a batch's writes and before its commit."""
     commits = Path(warehouse.location.removeprefix("file:")).glob("*/_progress/*/commits/[0-9]*")
@@ -82,6 +91,7 @@ def test_log_files_are_staged_exactly_once(spark, warehouse, tmp_path):
     forget_last_commit(warehouse)
     write_text(tmp_path / "2" / "b.json", log_line(event(ts=3)))
     write_text(tmp_path / "2" / "c.json", " \n")
+    backdate(tmp_path / "2" / "b.json")
     catch_up()
     assert column(warehouse.read(EVENTS_STAGE), "ts") == [3, 5, 5]
     assert column(warehouse.read(staging.quarantine_of(feeds.event_feed())), "reason") == ["bad_value"]
@@ -89,6 +99,17 @@ def test_log_files_are_staged_exactly_once(spark, warehouse, tmp_path):
     assert report == {"a.json": (2, 1, 5, 5), "b.json": (1, 0, 3, 3), "c.json": (0, 0, None, None)}
 
 
+def test_another_process_carries_a_stream_on_and_takes_an_old_file(spark, warehouse, tmp_path):
+    write_parquet(tmp_path / "new.parquet", EVENTS_STAGE.columns, [event()])
+    loading.follow_current_users(warehouse, files.stream_events(spark, str(tmp_path))).awaitTermination()
+    spoil(spark.read.parquet(str(tmp_path)))
+    write_parquet(tmp_path / "old.parquet", EVENTS_STAGE.columns, [event(user_id=2)])
+    backdate(tmp_path / "old.parquet")
+    command = [sys.executable, "-m", "playmart", "stream", "current-users", tmp_path, "--location", warehouse.location]
+    subprocess.run(command, cwd=Path(cli.__file__).parents[1], check=True, capture_output=True, timeout=600)
+    assert column(warehouse.read(loading.LATEST_USERS), "user_id") == [1, 2]
+
+
 def test_songplays_equal_the_batch_facts(spark, drained):
     songs = songs_frame(spark, messy_songs(45, seed=2))
     stored = drained(partial(loading.follow_songplays, staged_songs=songs), SONGPLAYS)
