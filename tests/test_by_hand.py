@@ -37,7 +37,45 @@ EVENTS = [
 ]
 TIERS = [(False, "free", 3, 2), (False, "paid", 2, 1), (True, None, 5, 2)]
 PERIODS = [("month", 2024, 12, None), ("year", 2024, None, None), ("all", None, None, None)]
+# Per column: its nulls, its distinct values, the rows of the commonest, its empty texts and its longest text.
+EVENT_PROFILES = {
+    **dict.fromkeys(["auth", "method", "status"], (7, 0, 0, 0, None)),
+    **dict.fromkeys(["first_name", "last_name"], (0, 1, 7, 0, 3)),
+    **dict.fromkeys(["artist", "level"], (0, 2, 6, 0, 4)),
+    **dict.fromkeys(["location", "user_agent"], (2, 2, 4, 0, 1)),
+    "gender": (0, 2, 5, 0, 1),
+    "item_in_session": (2, 4, 2, None, None),
+    "length": (0, 3, 5, None, None),
+    "page": (0, 3, 5, 0, 14),
+    "registration": (7, 0, 0, None, None),
+    "session_id": (0, 3, 5, None, None),
+    "song": (0, 3, 5, 0, 5),
+    "ts": (0, 6, 2, None, None),
+    "user_id": (0, 2, 5, None, None),
+}
+SONG_PROFILES = {
+    **dict.fromkeys(["artist_latitude", "artist_longitude", "num_songs"], (4, 0, 0, None, None)),
+    "artist_id": (0, 3, 2, 0, 2),
+    "artist_location": (3, 1, 1, 0, 4),
+    "artist_name": (0, 2, 2, 0, 4),
+    "duration": (0, 3, 2, None, None),
+    "song_id": (0, 4, 1, 0, 2),
+    "title": (0, 3, 2, 0, 4),
+    "year": (0, 4, 1, None, None),
+}
 EXPECTED = {
+    "profile_staging_columns": [
+        *[("events_stage", name, 7, *profile) for name, profile in EVENT_PROFILES.items()],
+        *[("songs_stage", name, 4, *profile) for name, profile in SONG_PROFILES.items()],
+    ],
+    "analytics_report": [
+        *[("top_songs", *line) for line in [("S1", 1, 2.0), ("S2", 2, 1.0), ("S3", 3, 1.0)]],
+        *[("top_locations", *line) for line in [("X", 1, 3.0), ("Y", 2, 2.0)]],
+        *[("top_user_agents", *line) for line in [("a", 1, 4.0), ("b", 2, 1.0)]],
+        *[("top_users", *line) for line in [("1", 1, 3.0), ("2", 2, 2.0)]],
+        *[("plays_by_level", *line) for line in [("free", None, 3.0), ("paid", None, 2.0)]],
+        ("avg_plays_per_session", None, None, 5 / 3),
+    ],
     "top_songs": [("S1", 2), ("S2", 1), ("S3", 1)],
     "top_locations": [("X", 3), ("Y", 2)],
     "top_user_agents": [("a", 4), ("b", 1)],
@@ -123,3 +161,23 @@ def small_folder(tmp_path_factory):
 @pytest.mark.parametrize("name", EXPECTED)
 def test_query_gives_the_rows_worked_out_by_hand(spark, small_folder, name):
     assert bag(folder_queries()[name](spark, small_folder)) == bag(EXPECTED[name])
+
+
+def test_column_rules_count_bytes_and_let_empty_text_pass(spark, tmp_path):
+    events = [event(), event(user_id=None, first_name=None), event(user_id=2, last_name="é" * 129)]
+    events += [event(user_id=3, first_name="", last_name="é" * 128)]
+    songs = [song(), song(song_id=None, title="x" * 257), song(song_id="S2", artist_id=None, artist_name=None)]
+    violations = {
+        ("users", "required", 2): {"user_id": 1, "first_name": 1, "last_name": 0},
+        ("users", "max_length", 2): {"first_name": 0, "last_name": 1, "gender": 0, "level": 0},
+        ("songs", "required", 1): {"song_id": 1, "artist_id": 1},
+        ("songs", "max_length", 1): {"song_id": 0, "title": 1, "artist_id": 0},
+        ("artists", "required", 1): {"artist_id": 1, "name": 1},
+        ("artists", "max_length", 1): {"artist_id": 0, "name": 0, "location": 0},
+    }
+    folder = write_folder(tmp_path, events_stage=events, songs_stage=songs)
+    assert bag(folder_queries()["enforce_column_rules"](spark, folder)) == bag(
+        (table, name, rule, count, written)
+        for (table, rule, written), counts in violations.items()
+        for name, count in counts.items()
+    )
