@@ -7,21 +7,20 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.scratch import checkpoint
-
-# Spark's increasing ids hold a row's position within its partition in their lower 33 bits.
-_POSITIONS = 2**33
+from playmart.scratch import materialize
 
 
 def with_dense_ids(rows: DataFrame, name: str, start: int = 0) -> DataFrame:
-    """Put column ``name`` first: the numbers from ``start`` upward, each used once. Needs no shuffle.
+    """Put column ``name`` first: the numbers from ``start`` upward, in the order of the rows. Needs no shuffle.
 
-    A row's id is its position in its partition plus the sizes of the partitions before. The rows are
-    checkpointed first, so a task that is run again finds them in the same places. Only one count per
-    partition is collected.
+    The rows are stored first, one file per partition. A row's id is its position in its file plus the
+    sizes of the files before, however those are split, filtered or read again. Only one count per
+    file is collected.
     """
-    placed = checkpoint(rows)
-    sizes = dict(placed.select(F.spark_partition_id().alias("partition")).groupBy("partition").count().collect())
-    starts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=start)
-    offset = F.expr(f"array({', '.join(f'{first}L' for first in starts)})[spark_partition_id()]")
-    return placed.select((offset + F.monotonically_increasing_id() % _POSITIONS).alias(name), *rows.columns)
+    stored = materialize(rows)
+    # Spark starts a file's name with "part-" and the number of the partition.
+    partition = "int(split_part(_metadata.file_name, '-', 2))"
+    sizes = dict(stored.groupBy(F.expr(partition)).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
+    offset = F.expr(f"array({', '.join(f'{first}L' for first in starts)})[{partition}]")
+    return stored.select((offset + F.col("_metadata.row_index")).alias(name), *rows.columns)

@@ -51,10 +51,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, into Parquet, and read them back in their own session or in ``reader``.
 
-    Later joins are planned with the true size of the result.
+    Each partition becomes one file. Later joins are planned with the true size of the result.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path, compression="zstd")
+    rows.write.option("maxRecordsPerFile", 0).parquet(path, compression="zstd")
     _SHORT_LIVED.get([]).append(path)
     stored = (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
     _WRITTEN_FOR[stored] = path
