@@ -22,16 +22,21 @@ from playmart.sources.folder import DataFolder
 from playmart.warehouse.database import Warehouse
 
 # Keys repeat in the dimensions, so these are made distinct, and the facts counted, before they meet.
+# A song's listeners are dealt into slices, so that those of a hit aren't all joined in one task.
+# Both readers of the counts use ``plays``, which lets them share one scan.
 WEEKEND_PLAYS = """
 WITH weekend AS (
-    SELECT song_id, artist_id, user_id, count(*) AS plays
+    SELECT song_id, artist_id, user_id, pmod(xxhash64(user_id), 256) AS slice, count(*) AS plays
     FROM songplays LEFT SEMI JOIN time ON songplays.start_time = time.start_time AND time.weekday IN (0, 6)
     GROUP BY song_id, artist_id, user_id
+), named AS (
+    SELECT song_id, artist_id, slice, name, title
+    FROM (SELECT DISTINCT song_id, artist_id, slice FROM weekend WHERE plays > 0)
+    JOIN (SELECT DISTINCT song_id, title FROM songs) USING (song_id)
+    JOIN (SELECT DISTINCT artist_id, name FROM artists) USING (artist_id)
 )
 SELECT name AS artist_name, title, sum(plays) AS weekend_plays, count(DISTINCT user_id) AS listeners
-FROM weekend
-JOIN (SELECT DISTINCT song_id, title FROM songs) USING (song_id)
-JOIN (SELECT DISTINCT artist_id, name FROM artists) USING (artist_id)
+FROM weekend JOIN named USING (song_id, artist_id, slice)
 GROUP BY name, title
 """
 

@@ -8,24 +8,26 @@ from pyspark.sql import functions as F
 from playmart.functions import time
 from playmart.operators.frames import present
 from playmart.operators.ranking import top_per_group
-from playmart.operators.sequences import with_next, with_previous
+from playmart.operators.sequences import split_bursts, with_next, with_previous
 from playmart.plans import star
 from playmart.plans.star import TRACK
+from playmart.scratch import materialize
 
 SESSION = ("user_id", "session_id")
 
 
 def session_summaries(facts: DataFrame) -> DataFrame:
     """Each session's span and plays, and the ``seconds_away`` since the user's previous session ended."""
-    sessions = facts.where(present(*SESSION, "start_time")).groupBy(*SESSION).agg(
+    totals = facts.where(present(*SESSION, "start_time")).groupBy(*SESSION).agg(
         F.min("start_time").alias("first_play"),
         F.max("start_time").alias("last_play"),
         F.count("*").alias("plays"),
         F.count_if(F.col("level") == "paid").alias("paid_plays"),
         F.count_distinct("song_id").alias("songs"),
     )
-    hour = time.hour_number(F.col("first_play"))
-    linked = with_previous(sessions, ["user_id"], ["first_play", "session_id"], hour, "last_play")
+    sessions, order = materialize(totals), ["first_play", "session_id"]
+    chunk = split_bursts(sessions, ["user_id"], order, time.hour_number(F.col("first_play")))
+    linked = with_previous(sessions, ["user_id"], order, chunk, "last_play")
     away = (F.col("first_play") - F.col("previous_last_play")).cast("bigint")
     return linked.select(*sessions.columns, away.alias("seconds_away"))
 
@@ -33,8 +35,9 @@ def session_summaries(facts: DataFrame) -> DataFrame:
 def page_transitions(events: DataFrame) -> DataFrame:
     """How often each page leads to each other one; a null ``next_page`` is the end of the session."""
     order = ["ts", "item_in_session", "page"]
-    views = events.where(present(*SESSION, "ts", "page")).select(*SESSION, *order).distinct()
-    steps = with_next(views, SESSION, order, time.period_number(F.col("ts"), time.HOUR_MS), "page")
+    views = events.where(present(*SESSION, "ts", "page")).select(*SESSION, *order)
+    chunk = split_bursts(views, SESSION, order, time.period_number(F.col("ts"), time.HOUR_MS))
+    steps = with_next(views.distinct(), SESSION, order, chunk, "page")
     counts = steps.groupBy("page", "next_page").agg(F.count("*").alias("transitions"))
     leaving = counts.groupBy("page").agg(F.sum("transitions").alias("leaving"))
     share = (F.col("transitions") / F.col("leaving")).alias("share")
@@ -49,8 +52,9 @@ def song_skip_rates(events: DataFrame) -> DataFrame:
     order = ["start", *TRACK, "length"]
     start, length = F.col("start"), F.col("length")
     timed = star.plays(events).where(present(*SESSION, "ts")).withColumn("start", time.whole_seconds(F.col("ts")))
-    plays = timed.select(*SESSION, *order).distinct()
-    followed = with_next(plays, SESSION, order, time.period_number(start, time.HOUR_SECONDS), "start")
+    plays = timed.select(*SESSION, *order)
+    chunk = split_bursts(plays, SESSION, order, time.period_number(start, time.HOUR_SECONDS))
+    followed = with_next(plays.distinct(), SESSION, order, chunk, "start")
     judged = followed.where(present("next_start", *TRACK) & (length > 0) & (length < float("inf")))
     counts = judged.groupBy(*TRACK).agg(
         F.count("*").alias("judged"), F.count_if(F.col("next_start") - start < length / 2).alias("skipped")

@@ -15,14 +15,20 @@ from playmart.operators.frames import union_all
 from playmart.operators.joins import lookup
 from playmart.operators.sizing import tasks_for_expanding
 from playmart.scratch import materialize
+from playmart.session import shuffle_partitions
 
+PAIRS_PER_PART = 50_000
 
-def frequent_sets(members: DataFrame, group: Sequence[str], min_groups: int, max_size: int) -> DataFrame:
+
+def frequent_sets(
+    members: DataFrame, group: Sequence[str], min_groups: int, max_size: int, pairs_per_part: int = PAIRS_PER_PART
+) -> DataFrame:
     """Each sorted array of up to ``max_size`` ``items`` that at least ``min_groups`` ``groups`` contain.
 
     ``members`` holds distinct rows of the ``group`` columns and ``item``, without nulls. Within a
     group, only two frequent sets that differ in their last item are combined. A group's work thus
-    depends on how many sets are frequent, and not on its own size.
+    depends on how many sets are frequent, and not on its own size. Beyond ``pairs_per_part``
+    combinations, several tasks share that work.
     """
     tasks = tasks_for_expanding(members)
     occurrences = members.select(*group, F.slice(F.array("item"), 1, 0).alias("prefix"), "item")
@@ -35,13 +41,23 @@ def frequent_sets(members: DataFrame, group: Sequence[str], min_groups: int, max
             kept = lookup(occurrences, frequent.drop("groups"), ["prefix", "item"], "semi")
             siblings = kept.repartition(tasks, *group, "prefix").groupBy(*group, "prefix")
             endings = siblings.agg(F.sort_array(F.collect_list("item")).alias("endings"))
-            occurrences = _combine(materialize(endings.where(F.size("endings") > 1)), group)
+            combinable = materialize(endings.where(F.size("endings") > 1))
+            occurrences = _combine(_in_parts(combinable, group, pairs_per_part), group)
     return union_all(found)
 
 
+def _in_parts(endings: DataFrame, group: Sequence[str], pairs_per_part: int) -> DataFrame:
+    """Repeat each row for every ``part`` of its ``parts``. Only rows with several are shuffled."""
+    count = F.size("endings").cast("bigint")
+    parted = endings.withColumn("parts", F.least(count, F.ceil(count * (count - 1) / (2 * pairs_per_part))))
+    repeated = parted.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    spread = repeated.where("parts > 1").repartition(shuffle_partitions(endings.sparkSession), *group, "prefix", "part")
+    return repeated.where("parts = 1").union(spread)
+
+
 def _combine(endings: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Move each ending into the prefix, and follow it with each later one."""
-    firsts = endings.select("*", F.posexplode("endings").alias("position", "first"))
+    """Move each ending of a row's part into the prefix, and follow it with each later one."""
+    firsts = endings.select("*", F.posexplode("endings").alias("position", "first")).where("position % parts = part")
     later = F.slice("endings", F.col("position") + 2, F.size("endings"))
     longer = firsts.select(*group, F.array_append("prefix", F.col("first")).alias("prefix"), later.alias("later"))
     return longer.select(*group, "prefix", F.explode("later").alias("item"))

@@ -3,6 +3,7 @@
 A plain window sorts each group in one task. Here the caller also names a ``chunk``: an expression,
 such as the hour, that never falls as the group's order advances. Each chunk is a window of its own,
 and only the few rows at its two ends meet in a second window to settle what crosses the borders.
+Where nothing bounds a group's rows in one chunk, ``split_bursts`` cuts the chunks further.
 """
 
 from __future__ import annotations
@@ -11,6 +12,38 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+ROWS_PER_CHUNK = 1_000_000
+# If there are more candidates the pieces grow, to about a thousandth of the rows of all bursts.
+MAX_CUTS = 1023
+_SAMPLED_PER_CHUNK = 32
+_WITH_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def split_bursts(
+    like: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, rows_per_chunk: int = ROWS_PER_CHUNK
+) -> Column:
+    """A chunk like ``chunk``, in which a group's burst is cut into pieces of about ``rows_per_chunk`` rows.
+
+    The cuts come from a sample of ``like``: the rows themselves, or cheaper ones with the same bursts.
+    They decide only where a row is sorted, never what its result is.
+    """
+    place = F.struct(F.xxhash64(*keys, chunk).alias("_burst"), *order)
+    sample = like.sample(min(1.0, _SAMPLED_PER_CHUNK / rows_per_chunk), seed=0).select(place.alias("place"))
+    ranked = sample.withColumn("rank", F.row_number().over(Window.partitionBy("place._burst").orderBy("place")))
+    candidates = ranked.where(F.col("rank") % _SAMPLED_PER_CHUNK == 0).orderBy(F.xxhash64("place"))
+    found = [cut for (cut,) in candidates.select(F.to_json("place", _WITH_MICROSECONDS)).take(MAX_CUTS)]
+    if not found:
+        return chunk
+    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(found)}]"), ArrayType(sample.schema["place"].dataType)))
+
+    def advance(passed: Column, step: Column) -> Column:
+        """One step of a binary search for the number of cuts that lie before the row."""
+        return F.when(F.get(cuts, passed + step - 1) < place, passed + step).otherwise(passed)
+
+    steps = F.lit([1 << power for power in reversed(range(len(found).bit_length()))])
+    return F.struct(chunk.alias("whole"), F.aggregate(steps, F.lit(0), advance).alias("piece"))
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column, column: str) -> DataFrame:

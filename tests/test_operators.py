@@ -62,6 +62,24 @@ def test_dense_ids_stay_with_their_rows_when_computed_again(spark):
     assert bag(numbered.where("key > 0")) == bag(row for row in numbered.collect() if row.key)
 
 
+def test_dense_ids_follow_a_sort_however_the_files_are_split(spark, settings):
+    settings("spark.sql.adaptive.enabled", "false")
+    settings("spark.sql.files.maxRecordsPerFile", "100")
+    settings("spark.sql.files.maxPartitionBytes", "1000")
+    numbered = with_dense_ids(spark.range(5000).orderBy(F.desc("id")), "n")
+    assert bag(numbered) == bag(enumerate(reversed(range(5000))))
+
+
+def test_burst_within_one_chunk_is_cut_into_small_pieces_with_the_same_result(spark):
+    keys = "if(id % 3 = 0, -1, id % 500) AS k", "timestamp_ntz'2025-01-01 00:00:00.000001' AS t"
+    rows = spark.range(30_000).selectExpr(*keys, "array(NULL, double('NaN'), 1.5)[id % 7 % 3] AS x", "id")
+    layout = ["k"], ["t", "x", "id"]
+    chunk = sequences.split_bursts(rows, *layout, F.hour("t"), rows_per_chunk=500)
+    assert max(column(rows.groupBy("k", chunk).count(), "count")) < 1000
+    whole = Window.partitionBy("k").orderBy("t", "x", "id")
+    assert bag(sequences.with_next(rows, *layout, chunk, "id")) == bag(rows.select("*", F.lead("id").over(whole)))
+
+
 def test_chunked_windows_equal_plain_ones(spark, rng):
     data = [(rng.choice([0, 0, 1, 2, 3, 4]), t, rng.choice([None, t])) for t in rng.sample(range(-900, 900), 400)]
     rows, whole = literal_rows(spark, data, "k int, t int, v int"), Window.partitionBy("k").orderBy("t")
@@ -182,9 +200,10 @@ def test_huge_groups_are_not_paired_out(spark):
     assert bag(best.groupBy("other", "shared").count()) == bag([(0, 3, 49_999), (1, 3, 49_999), (2, 3, 2)])
 
 
-def test_frequent_sets_equal_counting_all_subsets(spark, rng):
+@pytest.mark.parametrize("pairs_per_part", [1000, 4])
+def test_frequent_sets_equal_counting_all_subsets(spark, rng, pairs_per_part):
     groups = [range(30), *[rng.sample(range(14), rng.randint(1, 8)) for _ in range(90)]]
     counts = Counter(s for items in groups for n in range(1, 5) for s in itertools.combinations(sorted(items), n))
-    found = frequent_sets(members_frame(spark, groups), ["g"], min_groups=5, max_size=4).collect()
+    found = frequent_sets(members_frame(spark, groups), ["g"], 5, max_size=4, pairs_per_part=pairs_per_part).collect()
     assert sorted((tuple(items), n) for items, n in found) == sorted(pair for pair in counts.items() if pair[1] >= 5)
     assert max(len(items) for items, _ in found) == 4

@@ -7,7 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playmart.analytics import queries as analytics
+from playmart.analytics import sessions
 from playmart.plans import queries as plans
+from playmart.scratch import materialize
 from playmart.sources.feeds import parse
 from playmart.sources.folder import DataFolder
 from tests.support import sample_folder
@@ -52,8 +54,21 @@ def test_songs_are_broadcast_only_while_they_are_small(spark, settings):
         analytics.next_song_transitions,
     ],
 )
-def test_branches_of_a_query_share_one_scan(spark, query):
-    assert len(event_scans(final_plan(query, spark))) == 1
+def test_branches_of_a_query_share_one_scan(spark, monkeypatch, query):
+    stored_plans = []
+
+    def store(rows):
+        stored_plans.append(final_plan(lambda *_: rows, spark))
+        return materialize(rows)
+
+    monkeypatch.setattr(sessions, "materialize", store)
+    assert len(event_scans("".join([final_plan(query, spark), *stored_plans]))) == 1
+
+
+def test_weekend_plays_read_the_facts_once_and_join_listeners_by_slice(spark):
+    plan = final_plan(analytics.adhoc_star_sql, spark)
+    assert len(re.findall(r"FileScan .*/songplays/", plan)) == 1
+    assert re.search(r"Join \[song_id#\d+, artist_id#\d+, slice#", plan)
 
 
 def test_title_range_reaches_the_scan(spark):
