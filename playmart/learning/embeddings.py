@@ -78,7 +78,10 @@ def _factorize(pairs: DataFrame, dimensions: int, seed: int) -> DataFrame:
     ratings = lookup(ratings, numbers.toDF("user", "neighbour"), ["neighbour"], like=pairs)
     als = ALS(rank=dimensions, implicitPrefs=True, alpha=10.0, regParam=0.1, maxIter=6, seed=seed)
     model = als.setNumBlocks(max(MIN_BLOCKS, math.ceil(size / PAIRS_PER_BLOCK))).fit(ratings)
-    return model.itemFactors.join(numbers, "id").select("song_id", F.col("features").alias("vector"))
+    # The ratings are symmetric, so a song is learned twice: as itself and as a neighbour. Both count equally.
+    own, other = (_unit_length(factors.toDF("id", "vector")) for factors in (model.itemFactors, model.userFactors))
+    both = F.zip_with("vector", "other", lambda first, second: first + second).alias("vector")
+    return own.join(other.toDF("id", "other"), "id").join(numbers, "id").select("song_id", both)
 
 
 def _unit_length(rows: DataFrame) -> DataFrame:
