@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import islice
 
 import numpy as np
@@ -26,6 +26,10 @@ MAX_SHARD_DOCUMENTS = 1 << _DOCUMENT_BITS
 # Keys above those of all terms, under which the documents and the terms in them are counted.
 _DOCUMENTS, _OCCURRENCES = 1 << 60, 1 << 61
 _BATCHES_PER_COUNT = 16
+# A term that more than this share of all pairs of query and document have is faster to score by a matrix product.
+_DENSE_SHARE = 1 / 300
+_DENSE_AT_ONCE, _PAIRS_AT_ONCE = 512, 1 << 18
+_INDEX_TYPES = (np.int64, np.int32, np.uint16, np.float32)
 
 
 @dataclass(frozen=True)
@@ -52,39 +56,114 @@ class CorpusStatistics:
         return np.log((self.documents - frequencies + 0.5) / (frequencies + 0.5))
 
 
+@dataclass(frozen=True)
+class Queries:
+    """``size`` queries, inverted: their sorted ``terms``, and for those the ``lengths`` of their runs of ``owners``."""
+
+    size: int
+    terms: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, queries: list[np.ndarray]) -> Queries:
+        """Invert queries that are each an array of distinct terms."""
+        terms = np.concatenate(queries)
+        order = np.argsort(terms, kind="stable")
+        starts, lengths = runs(terms[order])
+        owners = np.repeat(np.arange(len(queries), dtype=np.int32), list(map(len, queries)))
+        return cls(len(queries), terms[order[starts]], starts.astype(np.int32), lengths.astype(np.int32), owners[order])
+
+
+@dataclass(frozen=True)
 class ShardIndex:
-    """An inverted index of one shard's documents, to be searched with those documents themselves.
+    """An inverted index of ``size`` documents.
 
-    Terms that can't add to another document's score are left out: those that occur in only one
-    document of the shard, and those in half of the corpus or more, whose weight BM25 floors at zero.
+    Each of the sorted ``terms`` has a run, of its ``lengths``, in ``documents`` and in their BM25 ``impacts``.
     """
 
-    def __init__(self, pieces: Words, corpus: CorpusStatistics) -> None:
-        self.size = len(pieces.texts)
-        terms, documents, repeats = _postings(pieces)
-        firsts, list_lengths = runs(terms)
-        weights, shared = np.zeros(len(firsts)), list_lengths > 1
-        weights[shared] = corpus.weights(terms[firsts[shared]])
-        useful = weights > 0
-        self._list_lengths = list_lengths[useful]
-        self._list_starts = borders(self._list_lengths)
-        kept = ranges(firsts[useful], self._list_lengths)
-        self._documents, repeats = documents[kept], repeats[kept]
+    size: int
+    terms: np.ndarray
+    lengths: np.ndarray
+    documents: np.ndarray
+    impacts: np.ndarray
 
+    @classmethod
+    def of(cls, pieces: Words, corpus: CorpusStatistics) -> ShardIndex:
+        """Index a batch of texts."""
+        terms, documents, repeats = _postings(pieces)
+        firsts, lengths = runs(terms)
         relative_lengths = pieces.counts * (corpus.documents / max(corpus.occurrences, 1))
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_lengths)
-        saturated = repeats * (SATURATION + 1) / (repeats + damping[self._documents])
-        self._impacts = np.repeat(weights[useful], self._list_lengths) * saturated
-
-        by_document = np.argsort(self._documents.astype(np.uint16), kind="stable")
-        self._query_terms = np.repeat(np.arange(len(self._list_lengths)), self._list_lengths)[by_document]
-        self._query_starts = borders(np.bincount(self._documents, minlength=self.size))
-
-    def scores(self, query: int) -> np.ndarray:
-        """Every document's BM25 score for the distinct terms of document ``query``."""
-        terms = self._query_terms[self._query_starts[query] : self._query_starts[query + 1]]
-        postings = ranges(self._list_starts[terms], self._list_lengths[terms])
-        return np.bincount(self._documents[postings], self._impacts[postings], self.size).astype(float, copy=False)
+        saturated = repeats * (SATURATION + 1) / (repeats + damping[documents])
+        index = cls(len(pieces.texts), terms[firsts], lengths, documents, saturated)
+        return index.weighted(corpus.weights(index.terms))
+
+    @classmethod
+    def load(cls, stored: pa.ListScalar) -> ShardIndex:
+        """The index whose ``parts`` are in a column's value."""
+        size, *arrays = stored.as_py()
+        return cls(int.from_bytes(size, "little"), *map(np.frombuffer, arrays, _INDEX_TYPES))
+
+    def parts(self) -> list[bytes]:
+        """The index as a value of type ``array<binary>``."""
+        arrays = zip((self.terms, self.lengths, self.documents, self.impacts), _INDEX_TYPES)
+        return [self.size.to_bytes(4, "little"), *(values.astype(data_type).tobytes() for values, data_type in arrays)]
+
+    def weighted(self, weights: np.ndarray) -> ShardIndex:
+        """With each term's impacts times its weight. BM25 floors weights at zero, so such terms are left out."""
+        useful = weights > 0
+        kept, lengths = np.repeat(useful, self.lengths), self.lengths[useful]
+        impacts = (self.impacts[kept] * np.repeat(weights[useful], lengths)).astype(np.float32)
+        return ShardIndex(self.size, self.terms[useful], lengths, self.documents[kept], impacts)
+
+    def among(self, chosen: np.ndarray) -> ShardIndex:
+        """The index of just the marked documents, numbered anew."""
+        kept = chosen[self.documents]
+        lengths = np.diff(borders(kept)[self._starts])
+        documents, left = (np.cumsum(chosen) - 1)[self.documents[kept]], lengths > 0
+        return ShardIndex(int(chosen.sum()), self.terms[left], lengths[left], documents, self.impacts[kept])
+
+    def terms_of(self, document: int) -> np.ndarray:
+        """A document's distinct terms, which are its query."""
+        return self.terms[np.searchsorted(self._starts, np.flatnonzero(self.documents == document), side="right") - 1]
+
+    def scores(self, queries: Queries) -> np.ndarray:
+        """A row for each query, with every document's BM25 score."""
+        places = np.searchsorted(queries.terms, self.terms)
+        own = np.flatnonzero(places < len(queries.terms))
+        own = own[queries.terms[places[own]] == self.terms[own]]
+        asked = places[own]
+        scores = np.zeros((queries.size, self.size), np.float32)
+        dense = queries.lengths[asked] > _DENSE_SHARE * scores.size / self.lengths[own]
+        for part in np.split(np.flatnonzero(dense), range(_DENSE_AT_ONCE, dense.sum(), _DENSE_AT_ONCE)):
+            scores += self._product(queries, asked[part], own[part])
+        self._add_pairs(scores, queries, asked[~dense], own[~dense])
+        return scores
+
+    def _product(self, queries: Queries, asked: np.ndarray, own: np.ndarray) -> np.ndarray:
+        rows, askers = np.arange(len(own)), queries.lengths[asked]
+        has, impacts = np.zeros((len(own), queries.size), np.float32), np.zeros((len(own), self.size), np.float32)
+        has[np.repeat(rows, askers), queries.owners[ranges(queries.starts[asked], askers)]] = 1
+        postings = ranges(self._starts[own], self.lengths[own])
+        impacts[np.repeat(rows, self.lengths[own]), self.documents[postings]] = self.impacts[postings]
+        return has.T @ impacts
+
+    def _add_pairs(self, scores: np.ndarray, queries: Queries, asked: np.ndarray, own: np.ndarray) -> None:
+        askers = queries.lengths[asked]
+        rows = queries.owners[ranges(queries.starts[asked], askers)] * np.int64(self.size)
+        starts, lengths = np.repeat(self._starts[own], askers), np.repeat(self.lengths[own], askers)
+        before = borders(lengths)
+        cuts = [*np.searchsorted(before, np.arange(0, before[-1], _PAIRS_AT_ONCE)), len(lengths)]
+        for part in map(slice, cuts, cuts[1:]):
+            postings = ranges(starts[part], lengths[part])
+            cells = np.repeat(rows[part], lengths[part]) + self.documents.take(postings)
+            np.add.at(scores.ravel(), cells, self.impacts.take(postings))
+
+    @cached_property
+    def _starts(self) -> np.ndarray:
+        return borders(self.lengths)
 
 
 def _postings(pieces: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

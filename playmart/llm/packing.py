@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -12,15 +15,20 @@ from pyspark.sql import functions as F
 
 from playmart.llm.bm25 import MAX_SHARD_DOCUMENTS, CorpusStatistics, ShardIndex
 from playmart.llm.corpus import texts_of
+from playmart.llm.neighbours import CorpusIndex
 from playmart.llm.tokens import fit_encoder
-from playmart.llm.words import Texts, Words, borders, ranges, runs
-from playmart.llm.workers import ROW_BYTES, Columns, map_partitions, of_text
-from playmart.operators.joins import SAMPLE_FRACTION, hot_keys
+from playmart.llm.words import borders, ranges
+from playmart.llm.workers import ROW_BYTES, Columns, map_partitions, map_rows
+from playmart.scratch import materialize, release
+from playmart.session import prompt_shuffle_cleanup
 
 SHARD_BYTES = 4 << 20
-TERMS_PER_TASK = 4_000_000
-_LEAST_TERMS_PER_TASK = 500_000
-_ROUTING_WORD_BYTES = 8
+SEQUENCES_PER_CHAIN = 12
+# These bound one pass over the index. A seed whose candidates have all been taken asks again in a later pass.
+SEEDS_PER_PASS, CANDIDATES_PER_PASS = 2048, 1 << 22
+# A reader holds a whole file of the index in memory, so each file covers only this much text.
+_TEXT_BYTES_PER_FILE = 8 << 20
+_SHARD = "shard bigint, doc_ids binary, sizes binary, ids binary, index array<binary>"
 _PIECE = (
     "sequence_id bigint, offset bigint, doc_id bigint, copy int, start bigint, length bigint, doc_tokens bigint, "
     "ids binary"
@@ -32,17 +40,20 @@ def pack_documents(
 ) -> DataFrame:
     """Lay the token ids of all documents out in sequences of ``window`` ids, related documents together.
 
-    Documents that share a rare word are routed to the same shard, with the only shuffle of the texts.
-    There a seed document is the query to the shard's BM25 index, and its best unused neighbours fill
-    its sequence. The one that doesn't fit is cut, and its rest is the seed of the next sequence. So
-    only the last sequence of a shard needs padding. Equal scores go to the document earlier in the shard.
+    A seed document is the query to the BM25 index of the whole corpus, and its best unused neighbours
+    fill its sequence. The one that doesn't fit is cut, and its rest is the seed of the next sequence.
+    Many such chains grow side by side, so that one pass over the index serves many seeds. When no
+    document is left, their unfinished ends are joined, so only the last sequence needs padding.
+
+    The search is exact, so its work grows with the number of sequences times the number of documents.
+    Texts, ids and index stay on the executors; this process holds about a hundred bytes for each document.
 
     A document's ids end with ``end_id``, which is all that a null or empty text has. Rows that repeat
     a ``doc_id`` are each packed, numbered by ``copy`` from 0, and are never retrieved for one another.
 
     Args:
         tokenizer_path: As for ``tokens.count_tokens``.
-        shard_bytes: The text in one index. A task needs about fifty times as much memory.
+        shard_bytes: The text in one part of the index. A task needs about fifty times as much memory.
 
     Returns:
         Per piece its ``sequence_id`` and its ``offset`` there, ``doc_id``, ``copy``, its ``start`` within the
@@ -50,27 +61,19 @@ def pack_documents(
     """
     if window < 1 or not 0 < shard_bytes <= MAX_SHARD_DOCUMENTS * ROW_BYTES:
         raise ValueError(f"A window holds at least one id, and a shard up to {MAX_SHARD_DOCUMENTS * ROW_BYTES} bytes")
-    texts, context = texts_of(docs), docs.sparkSession.sparkContext
-    fitted = fit_encoder(texts, tokenizer_path)
-    encoder, pre_tokens = context.broadcast(fitted), fitted.vocabulary.pre_tokens
-    corpus = context.broadcast(CorpusStatistics.of(texts, pre_tokens))
+    spark = docs.sparkSession
+    shards, indexes = _stored_shards(texts_of(docs), tokenizer_path, end_id, shard_bytes)
+    spans, sizes, copies = _documents(shards)
+    with prompt_shuffle_cleanup(spark):
+        chains = retrieval_chains(CorpusIndex(indexes, spans), sizes, copies, window)
+    release(indexes)
+    layout = spark.sparkContext.broadcast((copies, *_layout(chains, sizes, window)))
 
-    def pack_shard(shard: pa.RecordBatch, first_id: int) -> Columns:
-        pieces = pre_tokens(shard["text"])
-        ids, starts = encoder.value.encode(pieces)
-        ids, sizes = np.insert(ids, starts[1:], end_id), np.diff(starts) + 1
-        order = retrieval_order(ShardIndex(pieces, corpus.value), sizes, shard["copy"].to_numpy(), window)
-        stream = ids[ranges(borders(sizes)[order], sizes[order])]
-        return _cut(stream, shard.drop_columns("text").take(order), sizes[order], window, first_id)
+    def cut_shards(rows: Iterator[pa.StructScalar]) -> Iterator[Columns]:
+        for row in rows:
+            yield _cut(row, *(values[spans[row["shard"].as_py()]] for values in layout.value), window)
 
-    def pack(shards: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        first_id = TaskContext.get().partitionId() << 32
-        for shard in _with_copy_numbers(shards):
-            sequence_ids, *details = pack_shard(shard, first_id)
-            first_id = sequence_ids[-1] + 1
-            yield sequence_ids, *details
-
-    return map_partitions(_routed(texts, corpus.value.occurrences), pack, _PIECE, shard_bytes)
+    return map_rows(shards.select("shard", "doc_ids", "ids"), cut_shards, _PIECE)
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -82,71 +85,127 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame
     return sequences.select("sequence_id", F.col("pieces.doc_id").alias("doc_ids"), "length", padded.alias("ids"))
 
 
-def retrieval_order(index: ShardIndex, sizes: np.ndarray, copies: np.ndarray, window: int) -> np.ndarray:
-    """A shard's documents in the order in which they fill the windows: all first copies, then all second ones."""
-    order, filled = [], 0
-    for copy in np.unique(copies):
-        barred = np.where(copies == copy, 0.0, -np.inf)
-        scores = barred
-        for _ in range(np.count_nonzero(copies == copy)):
-            document = int(scores.argmax())
-            order.append(document)
-            scores[document] = barred[document] = -np.inf
-            is_seed = scores is barred or filled + sizes[document] > window
-            filled = (filled + sizes[document]) % window
-            if not filled:
-                scores = barred
-            elif is_seed:
-                scores = index.scores(document) + barred
-    return np.array(order)
-
-
-def _routed(texts: DataFrame, terms: int) -> DataFrame:
-    """The texts dealt to tasks by route, and sorted there by route and id. A hot route is split."""
-    spark = texts.sparkSession
-    route = of_text(spark, _routes, "bigint").alias("route")
-    sample = texts.sample(SAMPLE_FRACTION, seed=0).select(route)
-    slices = hot_keys(sample, ["route"], fraction=1.0).slices()
-    routed = texts.select("*", route).withColumn("slice", F.pmod(F.xxhash64("doc_id"), slices))
-    tasks = max(terms // TERMS_PER_TASK, min(terms // _LEAST_TERMS_PER_TASK, spark.sparkContext.defaultParallelism), 1)
-    return routed.repartition(tasks, "route", "slice").sortWithinPartitions("route", "doc_id").select("doc_id", "text")
-
-
-def _with_copy_numbers(shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add ``copy``, which counts the consecutive rows of a ``doc_id`` from 0, also across shards."""
-    last_id, next_copy = None, 0
-    for shard in shards:
-        doc_ids = shard["doc_id"].to_numpy()
-        starts, lengths = runs(doc_ids)
-        copies = ranges(np.where(doc_ids[starts] == last_id, next_copy, 0), lengths)
-        last_id, next_copy = doc_ids[-1], copies[-1] + 1
-        yield shard.append_column("copy", pa.array(copies))
-
-
-def _routes(column: pa.Array) -> np.ndarray:
-    """The MinHash of how each text's long terms begin. The more of those two texts share, the likelier it is equal."""
-    terms = Texts.of(column).terms()
-    starts = terms.starts[terms.lengths >= _ROUTING_WORD_BYTES]
-    beginnings = Words(terms.texts, starts, starts + _ROUTING_WORD_BYTES)
-    routes = np.full(len(column), np.iinfo(np.int64).max)
-    np.minimum.at(routes, beginnings.owners, beginnings.hashes)
-    return routes
-
-
-def _cut(stream: np.ndarray, documents: pa.RecordBatch, sizes: np.ndarray, window: int, first_id: int) -> Columns:
-    """Cut the ids of documents in a row into pieces, wherever a document or a window ends."""
-    document_starts = borders(sizes)
-    cuts = np.union1d(document_starts, np.arange(0, len(stream), window))
-    starts = cuts[:-1]
-    owners = np.searchsorted(document_starts, starts, side="right") - 1
-    buffers = [None, pa.py_buffer(cuts * 4), pa.py_buffer(stream.astype("<u4", copy=False))]
+def retrieval_chains(index: CorpusIndex, sizes: np.ndarray, copies: np.ndarray, window: int) -> list[np.ndarray]:
+    """Each chain's documents in the order in which they fill its windows. A seed gets those of its own copy number."""
+    pool = _Pool(sizes, copies, window)
+    count = min(-(-int(sizes.sum()) // (window * SEQUENCES_PER_CHAIN)), SEEDS_PER_PASS)
+    chains = [_Chain() for _ in range(count)]
+    waiting, width = deque(chains), count
+    while waiting := deque(chain for chain in waiting if pool.give_seed(chain)):
+        asking = [waiting.popleft() for _ in range(min(width, len(waiting)))]
+        seeds = np.array([chain.seed for chain in asking])
+        depth = max(CANDIDATES_PER_PASS // len(seeds), 1)
+        found = index.search(seeds, copies[seeds], np.where(pool.unused, copies, -1), depth)
+        served = sum(pool.fill(chain, found[chain.seed]) for chain in asking)
+        waiting.extend(asking)
+        # Seeds that compete for the same documents get further when fewer of them ask for longer lists.
+        width = max(len(asking) // 2, 1) if 4 * served < len(asking) else min(max(width, 2 * served), count)
+    return [np.concatenate(chain.parts) for chain in chains if chain.parts]
+
+
+@dataclass
+class _Chain:
+    """Documents in a row, the number of ids in their unfinished sequence, and its seed."""
+
+    parts: list[np.ndarray] = field(default_factory=list)
+    filled: int = 0
+    seed: int = -1
+
+
+class _Pool:
+    """The documents that no chain has taken yet."""
+
+    def __init__(self, sizes: np.ndarray, copies: np.ndarray, window: int) -> None:
+        self.unused = np.ones(len(sizes), bool)
+        self._sizes, self._copies, self._window = sizes, copies, window
+        self._left = np.bincount(copies)
+        self._fresh = (int(document) for document in np.argsort(copies, kind="stable") if self.unused[document])
+
+    def give_seed(self, chain: _Chain) -> bool:
+        """See that the chain has a seed with room after it and documents to search. False if none are left."""
+        while not (chain.filled and self._left[self._copies[chain.seed]]):
+            if (seed := next(self._fresh, None)) is None:
+                return False
+            chain.seed = seed
+            self._take(chain, np.array([seed]))
+        return True
+
+    def fill(self, chain: _Chain, neighbours: np.ndarray) -> bool:
+        """Add the first unused neighbours to the chain's sequence, and tell whether they were enough to finish it."""
+        neighbours = neighbours[self.unused[neighbours]]
+        last = int(np.searchsorted(np.cumsum(self._sizes[neighbours]), self._window - chain.filled))
+        self._take(chain, neighbours[: last + 1].astype(np.int64))
+        if last < len(neighbours):
+            chain.seed = int(neighbours[last])
+        return last < len(neighbours)
+
+    def _take(self, chain: _Chain, documents: np.ndarray) -> None:
+        self.unused[documents] = False
+        self._left[self._copies[chain.seed]] -= len(documents)
+        chain.parts.append(documents)
+        chain.filled = int(chain.filled + self._sizes[documents].sum()) % self._window
+
+
+def _stored_shards(texts: DataFrame, tokenizer_path: str, end_id: int, shard_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Two tables with a row for each shard: one with its documents and their ids, and one with its index."""
+    context = texts.sparkSession.sparkContext
+    fitted = fit_encoder(texts, tokenizer_path)
+    encoder, pre_tokens = context.broadcast(fitted), fitted.vocabulary.pre_tokens
+    corpus = context.broadcast(CorpusStatistics.of(texts, pre_tokens))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for shard, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
+            pieces = pre_tokens(batch["text"])
+            ids, starts = encoder.value.encode(pieces)
+            arrays = batch["doc_id"].to_numpy(), np.diff(starts) + 1, np.insert(ids, starts[1:], end_id).astype("<u4")
+            index = ShardIndex.of(pieces, corpus.value)
+            yield [shard], *([values.tobytes()] for values in arrays), [index.parts()]
+
+    shards = materialize(map_partitions(texts, encode, _SHARD, shard_bytes))
+    files = shards.count() * shard_bytes // _TEXT_BYTES_PER_FILE + 1
+    return shards, materialize(shards.select("shard", "index").repartition(files))
+
+
+def _documents(shards: DataFrame) -> tuple[dict[int, slice], np.ndarray, np.ndarray]:
+    """Number all documents: each shard's span of the numbers, and each document's size and copy number."""
+    rows = sorted(shards.select("shard", "doc_ids", "sizes").collect())
+    doc_ids, sizes = (np.frombuffer(b"".join(row[name] for row in rows), np.int64) for name in ("doc_ids", "sizes"))
+    firsts = borders([len(row.sizes) // sizes.itemsize for row in rows]).tolist()
+    spans = {row.shard: slice(first, end) for row, first, end in zip(rows, firsts, firsts[1:])}
+    return spans, sizes, pd.Series(doc_ids).groupby(doc_ids).cumcount().to_numpy(np.int32)
+
+
+def _layout(chains: list[np.ndarray], sizes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions and lengths, in the row of all ids, of each document's two parts. Either may be empty.
+
+    The first lies in its chain's full sequences, and the second in the unfinished end. All ends come last.
+    """
+    positions, lengths = np.zeros((2, len(sizes), 2), np.int64)
+    next_full, next_end = 0, sum(sizes[chain].sum() // window * window for chain in chains)
+    for chain in chains:
+        starts = borders(sizes[chain])
+        full = np.minimum(starts, starts[-1] // window * window)
+        both = np.column_stack([next_full + full, next_end + starts - full])
+        positions[chain], lengths[chain] = both[:-1], np.diff(both, axis=0)
+        next_full, next_end = both[-1]
+    return positions, lengths
+
+
+def _cut(row: pa.StructScalar, copies: np.ndarray, positions: np.ndarray, lengths: np.ndarray, window: int) -> Columns:
+    """Cut the ids of a shard's documents into pieces, wherever a document's part or a window ends."""
+    sizes, firsts, ends = lengths.sum(axis=1), positions.ravel(), (positions + lengths).ravel()
+    counts = np.where(ends > firsts, (ends - 1) // window - firsts // window + 1, 0)
+    parts, sequences = np.repeat(np.arange(len(counts)), counts), ranges(firsts // window, counts)
+    offsets = np.maximum(firsts[parts] - sequences * window, 0)
+    cuts, owners = borders(np.minimum(ends[parts] - sequences * window, window) - offsets), parts // 2
+    buffers = [None, pa.py_buffer(cuts * 4), row["ids"].as_buffer()]
     return (
-        first_id + starts // window,
-        starts % window,
-        documents["doc_id"].take(owners),
-        documents["copy"].take(owners),
-        starts - document_starts[owners],
+        sequences,
+        offsets,
+        np.frombuffer(row["doc_ids"].as_py(), np.int64)[owners],
+        copies[owners],
+        cuts[:-1] - borders(sizes)[owners],
         np.diff(cuts),
         sizes[owners],
-        pa.Array.from_buffers(pa.large_binary(), len(starts), buffers),
+        pa.Array.from_buffers(pa.large_binary(), len(parts), buffers),
     )

@@ -39,11 +39,24 @@ def map_partitions(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Like ``map_batches``, for a function that goes through all batches of a partition."""
+    return _map_arrow(rows, lambda batches: function(resized(batches, batch_bytes)), schema)
+
+
+def map_rows(
+    rows: DataFrame, function: Callable[[Iterator[pa.StructScalar]], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Like ``map_partitions``, for rows that each hold a batch's worth of arrays and need no ``text``."""
+    return _map_arrow(rows, lambda batches: function(row for part in batches for row in part.to_struct_array()), schema)
+
+
+def _map_arrow(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
     ship_package(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in function(resized(batches, batch_bytes)):
+        for columns in function(batches):
             arrays = [_as_array(values, field.type) for values, field in zip(columns, fields, strict=True)]
             yield pa.record_batch(arrays, schema=fields)
 

@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playmart.llm import queries
-from playmart.llm.bm25 import CorpusStatistics, ShardIndex
+from playmart.llm import packing, queries
+from playmart.llm.bm25 import CorpusStatistics, Queries, ShardIndex
 from playmart.llm.corpus import texts_of
 from playmart.llm.packing import assemble_sequences, pack_documents
 from playmart.llm.queries import tokenizer_path
@@ -66,10 +66,60 @@ def test_shard_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
         return sum(weight * own[term] * 2.2 / (own[term] + damping) for term, weight in weights.items())
 
     split = WordLevelBpe.pre_tokens
-    index = ShardIndex(split(pa.array(texts[:40])), CorpusStatistics.of(texts_of(corpus(spark, texts)), split))
+    index = ShardIndex.of(split(pa.array(texts[:40])), CorpusStatistics.of(texts_of(corpus(spark, texts)), split))
+    scores = index.scores(Queries.of([index.terms_of(query) for query in range(40)]))
     for query in range(40):
         expected = [score(bags[query], bags[other]) for other in range(40) if other != query]
-        assert np.delete(index.scores(query), query) == pytest.approx(expected)
+        assert np.delete(scores[query], query) == pytest.approx(expected)
+
+
+def brute_force_scores(texts):
+    """BM25 scores of all texts, in a row for each text as the query."""
+    bags = [Counter(text.split()) for text in texts]
+    terms = sorted(set().union(*bags))
+    repeats = np.array([[bag[term] for term in terms] for bag in bags])
+    spread, lengths = (repeats > 0).sum(axis=0), repeats.sum(axis=1, keepdims=True)
+    weights = np.log((len(texts) - spread + 0.5) / (spread + 0.5)).clip(0)
+    return ((repeats > 0) * weights) @ (repeats * 2.2 / (repeats + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))).T
+
+
+def assert_best_unused_neighbours(spark, texts, window):
+    """In a corpus of many shards and one chain, every neighbour is the best that was left for its seed."""
+    pieces = sorted(pack_documents(corpus(spark, texts), tokenizer_path(), window, 2, shard_bytes=3000).collect())
+    scores, unused = brute_force_scores(texts), set(range(len(texts)))
+    for piece in pieces:
+        if piece.offset == 0:
+            seed = piece.doc_id
+        else:
+            assert scores[seed, piece.doc_id] == pytest.approx(scores[seed, list(unused)].max(), rel=1e-5)
+        unused.discard(piece.doc_id)
+    assert not unused
+
+
+def test_seeds_get_their_best_unused_neighbours_from_all_shards(spark):
+    rng = random.Random(16)
+    assert_best_unused_neighbours(spark, [prose(rng, rng.randrange(10, 40), vocabulary=400) for _ in range(90)], 1024)
+
+
+def test_competing_seeds_ask_again_when_their_candidates_run_out(spark, monkeypatch):
+    rng = random.Random(17)
+    texts = [prose(rng, rng.randrange(5, 15), vocabulary=60) for _ in range(40)]
+    scores, fill, finished = brute_force_scores(texts), packing._Pool.fill, []
+
+    def checked_fill(pool, chain, neighbours):
+        own = scores[chain.seed]
+        best = np.sort(own[pool.unused])[::-1]
+        finished.append(fill(pool, chain, neighbours))
+        assert own[chain.parts[-1]] == pytest.approx(best[: len(chain.parts[-1])], rel=1e-5)
+        return finished[-1]
+
+    monkeypatch.setattr(packing._Pool, "fill", checked_fill)
+    monkeypatch.setattr(packing, "SEQUENCES_PER_CHAIN", 1)
+    monkeypatch.setattr(packing, "CANDIDATES_PER_PASS", 12)
+    docs = corpus(spark, texts).coalesce(1).sortWithinPartitions("doc_id")
+    pieces = pack_documents(docs, tokenizer_path(), 128, 2, shard_bytes=1000).collect()
+    assert sorted(piece.doc_id for piece in pieces if piece.start == 0) == list(range(40))
+    assert not finished[0] and any(finished)
 
 
 def test_a_sequence_holds_the_documents_of_its_seeds_topic(spark):
