@@ -11,11 +11,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playmart.llm.frequencies import PARTIAL_COUNTS, most_frequent, total_counts
 from playmart.llm.words import Splitter, Words, borders, ranges, runs
-from playmart.llm.workers import Columns, map_partitions
-from playmart.scratch import release
+from playmart.llm.workers import Columns, map_partitions, map_rows
 
 # The usual values of BM25's k1 and b.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
@@ -34,7 +34,7 @@ _INDEX_TYPES = (np.int64, np.int32, np.uint16, np.float32)
 
 @dataclass(frozen=True)
 class CorpusStatistics:
-    """The size of the corpus, and in how many documents each of its ``FREQUENT_TERMS`` commonest terms occurs."""
+    """The size of the corpus, and in how many documents each of its commonest terms occurs."""
 
     documents: int
     occurrences: int
@@ -42,18 +42,45 @@ class CorpusStatistics:
     frequencies: np.ndarray
 
     @classmethod
-    def of(cls, texts: DataFrame, split: Splitter) -> CorpusStatistics:
-        """Count the terms that ``split`` finds, over all texts."""
-        count = partial(_count_documents, split=split)
-        counts = total_counts(map_partitions(texts.select("text"), count, PARTIAL_COUNTS))
+    def of(cls, counts: DataFrame) -> CorpusStatistics:
+        """The ``FREQUENT_TERMS`` largest of the ``document_frequencies``, which every task gets."""
         found = most_frequent(counts, FREQUENT_TERMS)
-        release(counts)
         return cls(int(found.get(_DOCUMENTS, 0)), int(found.get(_OCCURRENCES, 0)), found.index, found.to_numpy())
 
+    def rare(self, terms: np.ndarray) -> np.ndarray:
+        """The terms that are outside the table."""
+        return terms[self.terms.get_indexer(terms) < 0]
+
     def weights(self, terms: np.ndarray) -> np.ndarray:
-        """Inverse document frequencies. A term outside the table weighs as much as the rarest one in it."""
-        frequencies = self.frequencies[self.terms.get_indexer(terms)]
-        return np.log((self.documents - frequencies + 0.5) / (frequencies + 0.5))
+        """Inverse document frequencies. A rare term gets 1, which leaves its weighting to ``with_rare_weights``."""
+        places = self.terms.get_indexer(terms)
+        return np.where(places < 0, 1, _inverse_frequencies(self.frequencies[places], self.documents))
+
+
+def document_frequencies(texts: DataFrame, split: Splitter) -> DataFrame:
+    """The stored ``count`` of texts with each ``token`` that ``split`` finds, and the size of the corpus."""
+    return total_counts(map_partitions(texts.select("text"), partial(_count_documents, split=split), PARTIAL_COUNTS))
+
+
+def with_rare_weights(shards: DataFrame, counts: DataFrame, documents: int, tasks: int) -> DataFrame:
+    """Each ``shard`` and its ``index``, in which its ``rare`` terms are weighted by their joined ``counts``."""
+
+    def weigh(rows: Iterator[pa.StructScalar]) -> Iterator[Columns]:
+        for row in rows:
+            index = ShardIndex.load(row["index"])
+            weights = np.ones(len(index.terms))
+            weights[np.searchsorted(index.terms, row["rare"].values.to_numpy())] = 0
+            if row["counted"].is_valid:
+                terms, frequencies = (values.to_numpy() for values in row["counted"].values.flatten())
+                weights[np.searchsorted(index.terms, terms)] = _inverse_frequencies(frequencies, documents)
+            yield [row["shard"].as_py()], [index.weighted(weights).parts()]
+
+    # A term that only one document has can't add to another's score, so it stays out of the join and the index.
+    shared = shards.select("shard", F.explode("rare").alias("token")).join(counts.where("count > 1"), "token")
+    counted = F.collect_list(F.struct("token", "count")).alias("counted")
+    by_shard = shared.repartition(tasks, "shard").groupBy("shard").agg(counted)
+    indexes = shards.select("shard", "index", "rare").repartition(tasks, "shard")
+    return map_rows(indexes.join(by_shard.hint("merge"), "shard", "left"), weigh, "shard bigint, index array<binary>")
 
 
 @dataclass(frozen=True)
@@ -166,6 +193,10 @@ class ShardIndex:
         return borders(self.lengths)
 
 
+def _inverse_frequencies(frequencies: np.ndarray, documents: int) -> np.ndarray:
+    return np.log((documents - frequencies + 0.5) / (frequencies + 0.5))
+
+
 def _postings(pieces: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each pair of a term and a document that has it, sorted by term, and how often it occurs there."""
     keys = np.sort((pieces.hashes & -MAX_SHARD_DOCUMENTS) | pieces.owners)

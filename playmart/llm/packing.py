@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.llm.bm25 import MAX_SHARD_DOCUMENTS, CorpusStatistics, ShardIndex
+from playmart.llm.bm25 import MAX_SHARD_DOCUMENTS, CorpusStatistics, ShardIndex, document_frequencies, with_rare_weights
 from playmart.llm.corpus import texts_of
 from playmart.llm.neighbours import CorpusIndex
 from playmart.llm.tokens import fit_encoder
@@ -28,7 +28,7 @@ SEQUENCES_PER_CHAIN = 12
 SEEDS_PER_PASS, CANDIDATES_PER_PASS = 2048, 1 << 22
 # A reader holds a whole file of the index in memory, so each file covers only this much text.
 _TEXT_BYTES_PER_FILE = 8 << 20
-_SHARD = "shard bigint, doc_ids binary, sizes binary, ids binary, index array<binary>"
+_SHARD = "shard bigint, doc_ids binary, sizes binary, ids binary, index array<binary>, rare array<bigint>"
 _PIECE = (
     "sequence_id bigint, offset bigint, doc_id bigint, copy int, start bigint, length bigint, doc_tokens bigint, "
     "ids binary"
@@ -62,9 +62,9 @@ def pack_documents(
     if window < 1 or not 0 < shard_bytes <= MAX_SHARD_DOCUMENTS * ROW_BYTES:
         raise ValueError(f"A window holds at least one id, and a shard up to {MAX_SHARD_DOCUMENTS * ROW_BYTES} bytes")
     spark = docs.sparkSession
-    shards, indexes = _stored_shards(texts_of(docs), tokenizer_path, end_id, shard_bytes)
-    spans, sizes, copies = _documents(shards)
     with prompt_shuffle_cleanup(spark):
+        shards, indexes = _stored_shards(texts_of(docs), tokenizer_path, end_id, shard_bytes)
+        spans, sizes, copies = _documents(shards)
         chains = retrieval_chains(CorpusIndex(indexes, spans), sizes, copies, window)
     release(indexes)
     layout = spark.sparkContext.broadcast((copies, *_layout(chains, sizes, window)))
@@ -151,7 +151,8 @@ def _stored_shards(texts: DataFrame, tokenizer_path: str, end_id: int, shard_byt
     context = texts.sparkSession.sparkContext
     fitted = fit_encoder(texts, tokenizer_path)
     encoder, pre_tokens = context.broadcast(fitted), fitted.vocabulary.pre_tokens
-    corpus = context.broadcast(CorpusStatistics.of(texts, pre_tokens))
+    counts = document_frequencies(texts, pre_tokens)
+    corpus = context.broadcast(CorpusStatistics.of(counts))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for shard, batch in enumerate(batches, TaskContext.get().partitionId() << 32):
@@ -159,11 +160,13 @@ def _stored_shards(texts: DataFrame, tokenizer_path: str, end_id: int, shard_byt
             ids, starts = encoder.value.encode(pieces)
             arrays = batch["doc_id"].to_numpy(), np.diff(starts) + 1, np.insert(ids, starts[1:], end_id).astype("<u4")
             index = ShardIndex.of(pieces, corpus.value)
-            yield [shard], *([values.tobytes()] for values in arrays), [index.parts()]
+            yield [shard], *([values.tobytes()] for values in arrays), [index.parts()], [corpus.value.rare(index.terms)]
 
     shards = materialize(map_partitions(texts, encode, _SHARD, shard_bytes))
     files = shards.count() * shard_bytes // _TEXT_BYTES_PER_FILE + 1
-    return shards, materialize(shards.select("shard", "index").repartition(files))
+    indexes = materialize(with_rare_weights(shards, counts, corpus.value.documents, files))
+    release(counts)
+    return shards, indexes
 
 
 def _documents(shards: DataFrame) -> tuple[dict[int, slice], np.ndarray, np.ndarray]:

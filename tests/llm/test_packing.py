@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from playmart.llm import packing, queries
-from playmart.llm.bm25 import CorpusStatistics, Queries, ShardIndex
+from playmart.llm import bm25, packing, queries
+from playmart.llm.bm25 import CorpusStatistics, Queries, ShardIndex, document_frequencies
 from playmart.llm.corpus import texts_of
 from playmart.llm.packing import assemble_sequences, pack_documents
 from playmart.llm.queries import tokenizer_path
@@ -66,7 +66,8 @@ def test_shard_scores_are_bm25_with_the_statistics_of_the_whole_corpus(spark):
         return sum(weight * own[term] * 2.2 / (own[term] + damping) for term, weight in weights.items())
 
     split = WordLevelBpe.pre_tokens
-    index = ShardIndex.of(split(pa.array(texts[:40])), CorpusStatistics.of(texts_of(corpus(spark, texts)), split))
+    statistics = CorpusStatistics.of(document_frequencies(texts_of(corpus(spark, texts)), split))
+    index = ShardIndex.of(split(pa.array(texts[:40])), statistics)
     scores = index.scores(Queries.of([index.terms_of(query) for query in range(40)]))
     for query in range(40):
         expected = [score(bags[query], bags[other]) for other in range(40) if other != query]
@@ -101,6 +102,12 @@ def test_seeds_get_their_best_unused_neighbours_from_all_shards(spark):
     assert_best_unused_neighbours(spark, [prose(rng, rng.randrange(10, 40), vocabulary=400) for _ in range(90)], 1024)
 
 
+def test_terms_outside_the_broadcast_table_weigh_by_their_exact_frequencies(spark, monkeypatch, no_broadcast):
+    monkeypatch.setattr(bm25, "FREQUENT_TERMS", 12)
+    rng = random.Random(18)
+    assert_best_unused_neighbours(spark, [prose(rng, rng.randrange(10, 40), vocabulary=400) for _ in range(90)], 1024)
+
+
 def test_competing_seeds_ask_again_when_their_candidates_run_out(spark, monkeypatch):
     rng = random.Random(17)
     texts = [prose(rng, rng.randrange(5, 15), vocabulary=60) for _ in range(40)]
