@@ -1,8 +1,9 @@
 """Scoring documents with a log-bilinear language model that is trained on the corpus itself.
 
 A text's tokens are its words, with A to Z in lower case, and then one end token. Tokens go by their
-64-bit hashes. The neural model knows the most frequent ones; all others share one symbol, within which
-each has its add-one share. So probabilities sum to one over all training tokens and one unseen token.
+64-bit hashes. The most frequent ones have vectors of their own. Every other has those of its tail class,
+which goes by how the word ends, and within which it has its add-one share. Unseen tokens are predicted
+as one more symbol. So probabilities sum to one over all training tokens and one unseen token.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from playmart.llm.corpus import texts_of
 from playmart.llm.frequencies import PARTIAL_COUNTS, most_frequent, total_counts
 from playmart.llm.log_bilinear import DIMENSIONS, LogBilinear, Trainer
-from playmart.llm.words import Texts, ranges
+from playmart.llm.words import Texts, Words, ranges
 from playmart.llm.workers import Columns, lists, map_batches, map_partitions
 from playmart.scratch import materialize
 
@@ -28,7 +29,24 @@ NEURAL_TOKENS = 8191
 BROADCAST_TOKENS = 1 << 19
 PARTS_PER_EPOCH = 3
 LEARNING_RATE = 0.1
-_END = 0
+# A token's lowest bits are its tail class, so this is a power of two.
+TAIL_CLASSES = 512
+_ENDING_BYTES = 3
+_END = _UNSEEN = 0
+
+
+@dataclass(frozen=True)
+class Symbols:
+    """The network's symbol for each of the most frequent tokens, by rank, and for each tail class."""
+
+    own: np.ndarray
+    tail: np.ndarray
+
+    def of(self, tokens: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """Each token's symbol. A token without a rank has -1."""
+        symbols, has_own = self.tail[tokens % TAIL_CLASSES], (ranks >= 0) & (ranks < len(self.own))
+        symbols[has_own] = self.own[ranks[has_own]]
+        return symbols
 
 
 @dataclass(frozen=True)
@@ -39,6 +57,7 @@ class LanguageModel:
     total: int
     distinct: int
     frequent: pd.Series
+    symbols: Symbols
     network: LogBilinear
 
 
@@ -63,14 +82,14 @@ def fit_language_model(
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     frequent = most_frequent(counts, broadcast_tokens)
 
-    own = frequent.to_numpy()[:neural_tokens] + 1
-    smoothed_total = total + distinct + 1
-    network = LogBilinear.untrained(np.append(smoothed_total - own.sum(), own) / smoothed_total, seed)
+    own = frequent.iloc[:neural_tokens]
+    symbols, shares = _symbols(counts, own)
+    network = LogBilinear.untrained(shares, seed)
     for number in range(epochs * PARTS_PER_EPOCH):
         share = texts.where(F.pmod(F.xxhash64("doc_id"), PARTS_PER_EPOCH) == number % PARTS_PER_EPOCH).select("text")
         rate = LEARNING_RATE / math.sqrt(number + 1)
-        network = _trained(network, share, frequent.index[:neural_tokens], rate, seed + number)
-    return LanguageModel(counts, total, distinct, frequent, network)
+        network = _trained(network, share, own.index, symbols, rate, seed + number)
+    return LanguageModel(counts, total, distinct, frequent, symbols, network)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -82,59 +101,85 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
         Per row ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), the unigram ``base_score``
         and the network's ``score``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.network))
+    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.symbols, model.network))
     log_total = math.log10(model.total + model.distinct + 1)
 
     def score(batch: pa.RecordBatch) -> Columns:
-        """The scores if the tokens outside the broadcast were unseen, and a list of those tokens."""
-        frequent, network = shared.value
+        """The scores if the tokens outside the broadcast were unseen; those tokens, and their lifts if they aren't."""
+        frequent, table, network = shared.value
         tokens, owners, positions = _tokens(batch)
         ranks = frequent.index.get_indexer(tokens)
-        symbols = np.where(ranks + 1 < len(network.shares), ranks + 1, 0)
+        symbols, rare = table.of(tokens, ranks), ranks < 0
+        contexts = network.contexts(symbols, positions)
         unigram = np.log10(np.append(frequent.to_numpy(), 0)[ranks] + 1) - log_total
-        neural = network.log_probabilities(network.contexts(symbols, positions), symbols) / math.log(10)
-        neural += np.where(symbols == 0, unigram - math.log10(network.shares[0]), 0)
-        rare = ranks < 0
-        sums = [np.bincount(owners, values, len(batch)) for values in (None, unigram, neural)]
-        return batch["doc_id"], *sums, lists(owners[rare], len(batch), tokens[rare])
+        lifts = _lifts(network, contexts, np.where(rare, _UNSEEN, symbols))
+        if_seen = _lifts(network, contexts[:, rare], symbols[rare]) - lifts[rare]
+        sums = [np.bincount(owners, values, len(batch)) for values in (None, unigram, unigram + lifts)]
+        return batch["doc_id"], *sums, *(lists(owners[rare], len(batch), values) for values in (tokens[rare], if_seen))
 
-    schema = "doc_id bigint, n_tokens bigint, base_score double, score double, rare array<bigint>"
+    schema = "doc_id bigint, n_tokens bigint, base_score double, score double, rare array<bigint>, lift array<double>"
     partly = materialize(map_batches(texts_of(docs), score, schema))
     # No token outside the broadcast is frequent in training, and a document sends each just once.
-    rare = partly.select("doc_id", "rare").distinct().select("doc_id", F.explode("rare").alias("token"))
-    seen = rare.groupBy("doc_id", "token").agg(F.count("*").alias("times")).join(model.counts, "token")
+    once = partly.select("doc_id", "rare", "lift").dropDuplicates(["doc_id", "rare"])
+    rare = once.select("doc_id", F.inline(F.arrays_zip("rare", "lift")).alias("token", "lift"))
+    sent = rare.groupBy("doc_id", "token").agg(F.count("*").alias("times"), F.sum("lift").alias("lift"))
+    seen = sent.join(model.counts, "token")
     gain = F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("gain")
-    additions = seen.groupBy("doc_id").agg(F.sum("times").alias("known"), gain)
-    completed = partly.withColumn("rare", F.size("rare")).join(additions, "doc_id", "left")
-    return completed.fillna(0, ["known", "gain"]).selectExpr(
+    additions = seen.groupBy("doc_id").agg(F.sum("times").alias("known"), gain, F.sum("lift").alias("lift"))
+    completed = partly.drop("lift").withColumn("rare", F.size("rare")).join(additions, "doc_id", "left")
+    return completed.fillna(0, ["known", "gain", "lift"]).selectExpr(
         "doc_id",
         "n_tokens",
         "n_tokens - rare + known AS n_known",
         "base_score + gain AS base_score",
-        "score + gain AS score",
+        "score + gain + lift AS score",
     )
 
 
+def _symbols(counts: DataFrame, own: pd.Series) -> tuple[Symbols, np.ndarray]:
+    """The symbols and their add-one shares: the unseen token, which empty classes get too, then by falling share."""
+    tail = np.zeros(TAIL_CLASSES, np.int64)
+    for number, smoothed in counts.groupBy(F.pmod("token", TAIL_CLASSES)).agg(F.sum(F.col("count") + 1)).collect():
+        tail[number] = smoothed
+    np.subtract.at(tail, own.index.to_numpy() % TAIL_CLASSES, own.to_numpy() + 1)
+    masses = np.concatenate([own.to_numpy() + 1, tail])
+    order = np.argsort(-masses, kind="stable")[: np.count_nonzero(masses)]
+    numbers = np.full(len(masses), _UNSEEN)
+    numbers[order] = np.arange(len(order)) + 1
+    return Symbols(*np.split(numbers, [len(own)])), np.append(1, masses[order]) / (masses.sum() + 1)
+
+
+def _lifts(network: LogBilinear, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """The log10 of how much likelier each symbol is in its context than by its share."""
+    if not len(symbols):
+        return np.empty(0)
+    return network.log_probabilities(contexts, symbols) / math.log(10) - np.log10(network.shares)[symbols]
+
+
 def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens of a batch's texts in a row, the text that each is in, and its position there."""
     words = Texts.of(batch["text"]).lowered().words()
     counts = words.counts + 1
     owners = np.repeat(np.arange(len(batch)), counts)
-    return np.insert(words.hashes, words.firsts[1:], _END), owners, ranges(np.zeros_like(counts), counts)
+    endings = Words(words.texts, np.maximum(words.starts, words.ends - _ENDING_BYTES), words.ends)
+    tokens = (words.hashes & -TAIL_CLASSES) | (endings.hashes & (TAIL_CLASSES - 1))
+    return np.insert(tokens, words.firsts[1:], _END), owners, ranges(np.zeros_like(counts), counts)
 
 
 def _count_tokens(batch: pa.RecordBatch) -> Columns:
     return np.unique(_tokens(batch)[0], return_counts=True)
 
 
-def _trained(network: LogBilinear, texts: DataFrame, vocabulary: pd.Index, rate: float, seed: int) -> LogBilinear:
+def _trained(
+    network: LogBilinear, texts: DataFrame, vocabulary: pd.Index, table: Symbols, rate: float, seed: int
+) -> LogBilinear:
     """The network after these texts: moved by the mean of the tasks' changes, weighted by their tokens."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         trainer, examples = Trainer(network, rate, seed), 0
         for batch in batches:
             tokens, _, positions = _tokens(batch)
-            symbols = vocabulary.get_indexer(tokens) + 1
+            symbols = table.of(tokens, vocabulary.get_indexer(tokens))
             trainer.learn(network.contexts(symbols, positions), symbols)
             examples += len(symbols)
         if examples:

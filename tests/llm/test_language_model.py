@@ -69,6 +69,18 @@ def test_network_learns_word_order(spark):
     assert jumbled < base < base / 2 < ordered < 0
 
 
+def test_network_learns_the_order_of_tail_words_whether_their_counts_are_broadcast_or_joined(spark):
+    rng = random.Random(19)
+    counting = [" ".join(f"w{(first + step) % 40}" for step in range(100)) for first in rng.choices(range(40), k=4000)]
+    model = fit_language_model(corpus(spark, counting), neural_tokens=2)
+    docs = corpus(spark, [counting[0], " ".join(rng.sample(counting[0].split(), 100)), "w10 unseen-w11 w12"])
+    scores = by_id(score_documents(docs, model), "base_score", "score")
+    (base, ordered), (_, jumbled), _ = scores
+    assert jumbled < base < base / 2 < ordered < 0
+    joined = by_id(score_documents(docs, replace(model, frequent=model.frequent.iloc[:5])), "base_score", "score")
+    assert np.array(joined) == pytest.approx(np.array(scores), rel=1e-5)
+
+
 def test_query_beats_its_base_on_held_out_documents(spark):
     texts = [row["text"] for _, row in sorted(sample_rows("sf0.01").items())]
     held_out = np.array([zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id in range(len(texts))])
