@@ -42,6 +42,8 @@ _CLASSES = len(CHARACTER_CLASSES) + 1
 # Row b says which class a character that starts with byte b is in. A continuation byte starts none.
 _CLASS_OF_BYTE = np.array([[byte in members for members in CHARACTER_CLASSES.values()] for byte in range(256)])
 _CLASS_OF_BYTE = np.column_stack([_CLASS_OF_BYTE, ~_CLASS_OF_BYTE.any(axis=1) & (np.arange(256) < 0x80)]).astype(float)
+# Scripts differ in their letters and in their use of blanks, so a neutral histogram pools the one and omits the other.
+_LETTERS = [list(CHARACTER_CLASSES).index(name) for name in ("lower", "accented_latin", "other_script")]
 _CHARACTER, _WORD, _ALL_WORDS = range(3)
 # Medians are taken from a histogram of the shares' square roots, which is finest near zero.
 _SHARE_STEPS = 100
@@ -105,7 +107,9 @@ def assess_quality(
     that sampling alone could cause.
 
     A document is compared with its own language and with all shared ones, so a wrong or null ``lang``
-    does no harm. One whose ``lang`` has too few words for a reference is judged by the base rules only.
+    does no harm. One whose ``lang`` has too few words for a reference may be in an unknown language, whose
+    words and script no reference has. It is judged by its character classes alone, with the letters of all
+    scripts as one class, against the shared references. Without any reference the base rules decide.
     Each row is judged by itself.
 
     Returns:
@@ -149,6 +153,8 @@ def _assess(batch: pa.RecordBatch, shared: dict[str, Reference], limits: tuple[f
     char_limit = _widened(limits[0], _CLASSES, words.counts)
     word_limit = _widened(limits[1], COMMON_WORDS + 1, words.counts)
     close = np.hypot(char_distance / char_limit, word_distance / word_limit) <= 1
+    unknown = ~comparable
+    close[unknown] = _neutral_distance(list(shared.values()), characters[unknown]) <= char_limit[unknown]
     return (
         batch["doc_id"],
         words.counts,
@@ -157,7 +163,7 @@ def _assess(batch: pa.RecordBatch, shared: dict[str, Reference], limits: tuple[f
         [_repeated_lines(text) for text in texts.slices(texts.offsets[:-1], texts.offsets[1:] - 1)],
         repeats,
         failed,
-        ~failed & (close | ~comparable),
+        ~failed & close,
         char_distance,
         word_distance,
     )
@@ -177,6 +183,18 @@ def _nearest(references: list[Reference], characters: np.ndarray, terms: np.ndar
     return distances
 
 
+def _neutral_distance(references: list[Reference], characters: np.ndarray) -> np.ndarray:
+    """Each text's least distance of characters, whatever its script. Without a reference none is far."""
+    counts = _script_neutral(characters)
+    shares = [_script_neutral(np.array([reference.characters]))[0] for reference in references]
+    distances = [jensen_shannon_distance(counts, own / (own.sum() or 1)) for own in shares]
+    return np.min(distances, axis=0) if distances else np.zeros(len(counts))
+
+
+def _script_neutral(characters: np.ndarray) -> np.ndarray:
+    return np.column_stack([characters[:, _LETTERS].sum(axis=1), np.delete(characters, [_BLANK, *_LETTERS], axis=1)])
+
+
 def _widened(limit: float, bins: int, draws: np.ndarray) -> np.ndarray:
     """A distance limit plus twice the divergence that so many draws from the reference itself have on average."""
     return np.sqrt(limit**2 + 2 * (bins - 1) / (8 * np.log(2) * np.maximum(draws, 1)))

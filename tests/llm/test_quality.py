@@ -50,6 +50,17 @@ def test_junk_goes_even_when_it_is_a_third_of_its_language(spark):
     assert kept == [True] * 100 + [False] * 50 + [True]
 
 
+def test_junk_under_a_rare_tag_goes_and_prose_in_an_unknown_script_stays(spark):
+    rng = random.Random(20)
+    known, text = [prose(rng, 200) for _ in range(20)], prose(rng, 200)
+    scripts = [{ord("a") + step: ord(first) + step for step in range(26)} for first in "aàаぁ"]
+    clean = [text.translate(script) for script in scripts]
+    junk = [text.replace(" ", "$$$ "), text.upper(), " ".join(map(str, range(200))), clean[2].replace(" ", " | ")]
+    docs = corpus(spark, [*known, *clean, *junk], langs=["en"] * 20 + [f"rare{number}" for number in range(8)])
+    kept = [verdict for (verdict,) in by_id(assess_quality(docs, fit_references(docs)), "kept")]
+    assert kept == [True] * 24 + [False] * 4
+
+
 @pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
 def test_languages_beyond_the_shared_ones_are_judged_by_their_own_references(spark, settings, broadcast_bytes):
     settings("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
@@ -63,7 +74,7 @@ def test_languages_beyond_the_shared_ones_are_judged_by_their_own_references(spa
     references = fit_references(docs, shared_languages=1)
     assert len(references.shared) == 1 and references.others.count() == 2
     kept = [verdict for (verdict,) in by_id(assess_quality(docs, references), "kept")]
-    assert kept == [True, *([True] * 20 + [False] * 2) * 3]
+    assert kept == [False, *([True] * 20 + [False] * 2) * 3]
 
 
 def test_query_agrees_with_the_quality_labels(spark):
