@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,11 +96,21 @@ def _features() -> Column:
 
 def _predict(users: DataFrame, outcome: Column, name: str) -> DataFrame:
     examples = materialize(users.select("user_id", "days_back", outcome.alias(name), _features().alias("features")))
-    examples = examples.withColumns({"features": array_to_vector("features"), "label": F.col(name).cast("double")})
+    examples = examples.withColumns({"vector": array_to_vector("features"), "label": F.col(name).cast("double")})
     training, current = examples.where(F.col("days_back") > 0), examples.where(F.col("days_back") == 0)
     size, positives = training.agg(F.count("*"), F.count_if(name)).first()
     if positives in (0, size):
         # With only one outcome seen there is nothing to tell apart, and everyone gets its smoothed rate.
         return current.select("user_id", name, F.lit((positives + 1) / (size + 2)).alias("probability"))
-    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-    return model.transform(current).select("user_id", name, vector_to_array("probability")[1].alias("probability"))
+    model = LogisticRegression(featuresCol="vector", regParam=0.01, tol=1e-4).fit(training)
+    return current.select("user_id", name, _probability(model).alias("probability"))
+
+
+def _probability(model: LogisticRegressionModel) -> Column:
+    """The model's probability for the array ``features``, from its coefficients alone.
+
+    ``model.transform`` would send the tasks its training summary and with that the session, which
+    can't be serialized once it has observed a metric, as a write to the fact table does.
+    """
+    terms = (F.col("features")[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist()))
+    return 1 / (1 + F.exp(-(sum(terms) + model.intercept)))

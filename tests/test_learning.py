@@ -8,10 +8,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from playmart.analytics.sessions import song_moves
-from playmart.functions.time import midnight, midnight_ms
+from playmart.functions.time import DAY_MS, midnight, midnight_ms
 from playmart.learning import embeddings, forecast, propensity, queries, tastes
 from playmart.learning.queries import CUTOFF, FORECAST_START
 from playmart.learning.segments import DAYPARTS
@@ -19,7 +20,7 @@ from playmart.operators.frames import literal_rows
 from playmart.plans import star
 from playmart.plans.expected_sql import STAR
 from playmart.sources.folder import DataFolder
-from tests.support import assert_matches_sql, bag, column, run_sql, sample_folder, tuples
+from tests.support import assert_matches_sql, bag, column, event, events_frame, run_sql, sample_folder, tuples
 
 pytestmark = pytest.mark.usefixtures("scalable_plans")
 
@@ -70,6 +71,23 @@ def test_propensities_foresee_the_next_weeks_without_seeing_them(spark, predict,
     assert dict(informed.drop(outcome).collect()) == pytest.approx(dict(blind.drop(outcome).collect()))
 
 
+def chances_after_an_observation(spark, predict):
+    """The probabilities of even users, who play once, and odd ones, who come weekly and pay from week three."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    weeks = [(user, week) for user in range(24) for week in range(8 if user % 2 else 1)]
+    start = midnight_ms(CUTOFF) - 40 * DAY_MS
+    plays = [
+        event(user_id=user, ts=start + (user // 4 + week) * 7 * DAY_MS, level="paid" if week > 1 else "free")
+        for user, week in weeks
+    ]
+    return dict(predict(events_frame(spark, plays), CUTOFF).select("user_id", "probability").collect())
+
+
+def test_churn_is_predicted_in_a_session_that_has_observed_a_metric(spark):
+    chances = chances_after_an_observation(spark, propensity.predict_churn)
+    assert len(chances) == 24 and 0 < chances[1] < 0.5 < chances[0] < 1
+
+
 def test_recommendations_are_the_ranked_unplayed_songs(spark, folder):
     played = songs_by_user(folder, f"start_time < '{CUTOFF}'")
     catalog, lists = set().union(*played.values()), defaultdict(list)
