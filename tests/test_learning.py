@@ -88,6 +88,11 @@ def test_churn_is_predicted_in_a_session_that_has_observed_a_metric(spark):
     assert len(chances) == 24 and 0 < chances[1] < 0.5 < chances[0] < 1
 
 
+def test_upgrades_are_predicted_in_a_session_that_has_observed_a_metric(spark):
+    chances = chances_after_an_observation(spark, propensity.predict_upgrades)
+    assert chances.keys() == {*range(0, 24, 2), 17, 19, 21, 23} and 0 < chances[0] < 0.5 < chances[17] < 1
+
+
 def test_recommendations_are_the_ranked_unplayed_songs(spark, folder):
     played = songs_by_user(folder, f"start_time < '{CUTOFF}'")
     catalog, lists = set().union(*played.values()), defaultdict(list)
