@@ -51,7 +51,9 @@ def _warehouse_holding(table: Table, rows: DataFrame) -> Warehouse:
 
 
 def _fact_warehouse(data: DataFolder) -> Warehouse:
-    return _warehouse_holding(SONGPLAYS, star.songplays(data.events(), data.songs()))
+    warehouse = Warehouse.scratch(data.spark)
+    etl.store_facts(warehouse, star.songplays(data.events(), data.songs()))
+    return warehouse
 
 
 def _stored(table: Table, rows: DataFrame) -> DataFrame:

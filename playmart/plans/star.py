@@ -22,6 +22,8 @@ TRACK = ("artist", "song")
 FACT_COLUMNS = tuple(name for name in SONGPLAYS.columns if name != SONGPLAYS.key)
 LOGGED_COLUMNS = tuple(name for name in FACT_COLUMNS if name not in ("song_id", "artist_id"))
 SIGHTING_TIE_BREAKERS = ("level", "first_name", "last_name", "gender")
+PLAYS_PER_FILE = 250_000
+_SAMPLED_PER_FILE = 100
 
 
 def plays(events: DataFrame) -> DataFrame:
@@ -49,6 +51,25 @@ def facts(events: DataFrame, staged_songs: DataFrame) -> DataFrame:
     return matched_plays(events, staged_songs).distinct()
 
 
+def facts_by_date(events: DataFrame, staged_songs: DataFrame) -> DataFrame:
+    """The ``facts``, arranged for storing: the shuffle that removes repeats also gathers each date's rows.
+
+    A large date is cut into slices of about ``PLAYS_PER_FILE``. Their numbers come from a sample,
+    and decide only where a fact lies.
+    """
+    date, moment = F.expr("unix_date(date(start_time))"), F.xxhash64(*LOGGED_COLUMNS)
+    share = min(1.0, _SAMPLED_PER_FILE / PLAYS_PER_FILE)
+    sample = plays(events).sample(share, seed=0).groupBy(date.alias("date"), moment).count()
+    files = F.col("count") / (share * PLAYS_PER_FILE)
+    sizes = sample.groupBy("date").agg(F.ceil(F.sum(files)).alias("slices"), (F.max(files) > 1).alias("flooded"))
+    large = sizes.where("slices > 1").select(F.xxhash64("date").alias("key"), "slices", "flooded").collect()
+    entries = ", ".join(f"{size.key}L, {size.slices}L" for size in large)
+    slices = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(date)), F.lit(1)) if large else F.lit(1)
+    # No slicing parts the copies of one play, so a flood of them is first thinned out where it lies.
+    rows = (facts if any(size.flooded for size in large) else matched_plays)(events, staged_songs)
+    return rows.withColumn("_file", F.hash(date, F.pmod(moment, slices))).repartition("_file").distinct().drop("_file")
+
+
 def facts_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of the history staged in a data folder."""
     data = DataFolder(spark, data_dir)
@@ -61,8 +82,8 @@ def numbered(new_facts: DataFrame, first_id: int) -> DataFrame:
 
 
 def songplays(events: DataFrame, staged_songs: DataFrame, first_id: int = 0) -> DataFrame:
-    """The fact table."""
-    return numbered(facts(events, staged_songs), first_id)
+    """The fact table, arranged by date."""
+    return numbered(facts_by_date(events, staged_songs), first_id)
 
 
 def user_rows(events: DataFrame) -> DataFrame:

@@ -71,6 +71,20 @@ def scalable_plans(spark, monkeypatch):
     monkeypatch.setattr(frame_class, "write", property(checked(frame_class.write.fget)))
 
 
+@pytest.fixture
+def written(spark, monkeypatch):
+    """The frames that a test has written so far."""
+    frame_class, frames = type(spark.range(0)), []
+    write = frame_class.write.fget
+
+    def recorded(frame):
+        frames.append(frame)
+        return write(frame)
+
+    monkeypatch.setattr(frame_class, "write", property(recorded))
+    return frames
+
+
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.scratch(spark)

@@ -134,6 +134,12 @@ def column(frame, name: str) -> list:
     return sorted(row[0] for row in frame.select(name).collect())
 
 
+def shuffles(frames) -> list[str]:
+    """The lines of these frames' plans that shuffle by a key."""
+    plans = (frame._jdf.queryExecution().executedPlan().toString() for frame in frames)
+    return [line for plan in plans for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
 def local_files(frame) -> list[str]:
     return sorted(uri.removeprefix("file://") for uri in frame.inputFiles())
 

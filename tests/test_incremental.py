@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from playmart.functions.time import DAY_MS
 from playmart.plans import erasure, etl, export, incremental, star, upserts
-from playmart.warehouse.tables import EVENTS_STAGE, SONGPLAYS, SONGS, TIME
-from tests.support import MONDAY_MS, bag, column, event, events_frame, local_files, song, songs_frame, spoil
+from playmart.warehouse.tables import EVENTS_STAGE, SONGPLAYS, SONGS, SONGS_STAGE, TIME
+from tests.support import MONDAY_MS, bag, column, event, events_frame, local_files, shuffles, song, songs_frame, spoil
 
 
 def test_append_skips_resent_plays_and_takes_very_late_ones(spark, warehouse):
@@ -120,3 +120,18 @@ def test_erased_users_are_in_no_file_and_others_keep_their_ids(spark, warehouse)
     for path in Path(warehouse.location.removeprefix("file:")).rglob("*.parquet"):
         assert 7 not in pq.ParquetFile(path).read().to_pydict().get("user_id", [])
     assert not any(erasure.erase_users(warehouse, users).values())
+
+
+@pytest.mark.parametrize(("copies", "expected_shuffles"), [(2, 1), (50, 2)])
+def test_one_shuffle_drops_repeats_and_arranges_the_dates(
+    spark, warehouse, no_broadcast, written, monkeypatch, copies, expected_shuffles
+):
+    monkeypatch.setattr(star, "PLAYS_PER_FILE", 10)
+    plays = [*(event(user_id=n) for n in range(40)), event(ts=0), *[event(ts=None)] * copies]
+    events, songs = events_frame(spark, plays), songs_frame(spark, [song()])
+    warehouse.append(EVENTS_STAGE, events)
+    warehouse.append(SONGS_STAGE, songs)
+    etl.build_table(warehouse, SONGPLAYS)
+    assert len([line for line in shuffles(written) if "(artist#" not in line]) == expected_shuffles
+    assert bag(warehouse.read(SONGPLAYS).drop("songplay_id")) == bag(star.facts(events, songs))
+    assert column(warehouse.read(SONGPLAYS), "songplay_id") == list(range(42))
