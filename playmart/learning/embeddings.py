@@ -20,10 +20,11 @@ from playmart.operators.frames import literal_rows, present
 from playmart.operators.joins import lookup
 from playmart.operators.numbering import with_dense_ids
 from playmart.operators.sequences import with_following
-from playmart.scratch import materialize
+from playmart.scratch import materialize, release
 
 CONTEXT_PLAYS = 4
-PAIRS_PER_BLOCK = 2_000_000
+# Every step sends a song's vector to each block with a neighbour of it, so blocks are as large as a task can hold.
+PAIRS_PER_BLOCK = 10_000_000
 MIN_BLOCKS = 4
 
 
@@ -33,17 +34,18 @@ def song_embeddings(facts: DataFrame, songs: DataFrame, dimensions: int = 16, se
     ``learned_from`` is 'plays' for a song that was played next to another. Any other song among
     the facts or ``songs`` gets the mean vector of its 'artist' or, failing that, of the whole 'catalog'.
     """
-    learned = materialize(_unit_length(_factorize(materialize(_neighbours(facts)), dimensions, seed)))
     played = facts.select("song_id", "artist_id").distinct()
     credits = played.unionByName(songs.select("song_id", "artist_id")).where(present("song_id"))
-    credits = materialize(credits.groupBy("song_id").agg(F.min("artist_id").alias("artist_id")))
+    credits = with_dense_ids(credits.groupBy("song_id").agg(F.min("artist_id").alias("artist_id")), "id")
+    factors = _unit_length(_factorize(_neighbours(facts, credits.select("song_id", "id")), dimensions, seed))
+    learned = materialize(factors.join(credits, "id"))
     mean = vector_to_array(Summarizer.mean(array_to_vector("vector"))).alias("vector")
-    artists = materialize(_unit_length(learned.join(credits, "song_id").groupBy("artist_id").agg(mean)))
+    artists = materialize(_unit_length(learned.groupBy("artist_id").agg(mean)))
     overall = _unit_length(learned.groupBy(F.size("vector")).agg(mean)).first()
     average = F.lit(overall.vector if overall else [dimensions**-0.5] * dimensions).cast("array<float>")
-    borrowed = lookup(credits.join(learned, "song_id", "anti"), artists, ["artist_id"], like=credits)
+    borrowed = lookup(credits.join(learned, "id", "anti"), artists, ["artist_id"], like=credits)
     source = F.when(F.isnull("vector"), "catalog").otherwise("artist").alias("learned_from")
-    return learned.withColumn("learned_from", F.lit("plays")).unionByName(
+    return learned.select("song_id", "vector", F.lit("plays").alias("learned_from")).unionByName(
         borrowed.select("song_id", F.coalesce("vector", average).alias("vector"), source)
     )
 
@@ -57,31 +59,31 @@ def nearest_songs(embeddings: DataFrame, song_id: str, k: int = 10) -> DataFrame
     return others.where(present("similarity")).orderBy(F.desc("similarity"), "song_id").limit(k)
 
 
-def _neighbours(facts: DataFrame) -> DataFrame:
-    """In both directions, a ``rating`` of how often and how closely a song and a ``neighbour`` were played."""
-    hour = hour_number(F.col("start_time"))
-    contexts = with_following(song_sequences(facts), SESSION, ["start_time"], hour, "song_id", CONTEXT_PLAYS)
-    near = contexts.select("song_id", F.posexplode("following").alias("between", "later"))
-    both_ways = F.expr("stack(2, song_id, later, later, song_id)").alias("song_id", "neighbour")
-    pairs = near.where(F.col("song_id") != F.col("later")).select(both_ways, "between")
-    return pairs.groupBy("song_id", "neighbour").agg(F.log1p(F.sum(1 / (F.col("between") + 1))).alias("rating"))
+def _neighbours(facts: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Once for each pair, by the songs' ``low`` and ``high`` number, a stored ``rating`` of how often and closely."""
+    sequences = materialize(song_sequences(facts))
+    plays, hour = lookup(sequences, numbers, ["song_id"]).drop("song_id"), hour_number(F.col("start_time"))
+    contexts = with_following(plays, SESSION, ["start_time"], hour, "id", CONTEXT_PLAYS)
+    near = contexts.select("id", F.posexplode("following").alias("between", "later")).where("id != later")
+    pairs = near.groupBy(F.least("id", "later").alias("low"), F.greatest("id", "later").alias("high"))
+    rated = materialize(pairs.agg(F.log1p(F.sum(1 / (F.col("between") + 1))).cast("float").alias("rating")))
+    release(sequences)
+    return rated
 
 
 def _factorize(pairs: DataFrame, dimensions: int, seed: int) -> DataFrame:
-    """One raw ``vector`` per song that has a neighbour."""
-    size = pairs.count()
+    """One raw ``vector`` per ``id`` of a song that has a neighbour."""
+    size = 2 * pairs.count()
     if size == 0:
-        return literal_rows(pairs.sparkSession, [], "song_id string, vector array<float>")
+        return literal_rows(pairs.sparkSession, [], "id int, vector array<float>")
 
-    numbers = materialize(with_dense_ids(pairs.select("song_id").distinct(), "id"))
-    ratings = lookup(pairs, numbers.toDF("item", "song_id"), ["song_id"])
-    ratings = lookup(ratings, numbers.toDF("user", "neighbour"), ["neighbour"], like=pairs)
+    ratings = pairs.selectExpr("stack(2, low, high, high, low) AS (item, user)", "rating")
     als = ALS(rank=dimensions, implicitPrefs=True, alpha=10.0, regParam=0.1, maxIter=6, seed=seed)
     model = als.setNumBlocks(max(MIN_BLOCKS, math.ceil(size / PAIRS_PER_BLOCK))).fit(ratings)
     # The ratings are symmetric, so a song is learned twice: as itself and as a neighbour. Both count equally.
     own, other = (_unit_length(factors.toDF("id", "vector")) for factors in (model.itemFactors, model.userFactors))
     both = F.zip_with("vector", "other", lambda first, second: first + second).alias("vector")
-    return own.join(other.toDF("id", "other"), "id").join(numbers, "id").select("song_id", both)
+    return own.join(other.toDF("id", "other"), "id").select("id", both)
 
 
 def _unit_length(rows: DataFrame) -> DataFrame:

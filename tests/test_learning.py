@@ -210,3 +210,12 @@ def test_vectors_place_later_neighbours_closer_than_other_songs(spark):
     song = later[0][0]
     nearest = sorted(vectors.keys() - {song}, key=lambda other: (-round(vectors[song] @ vectors[other], 6), other))
     assert [row.song_id for row in embeddings.nearest_songs(learned, song, 3).collect()] == nearest[:3]
+
+
+def test_neighbouring_songs_are_rated_once_for_each_pair_and_by_number(spark, written):
+    plays = [(1, 1, dt.datetime(2024, 12, 1, hour), name, "A1") for hour, name in enumerate("abca")]
+    schema = "user_id bigint, session_id bigint, start_time timestamp_ntz, song_id string, artist_id string"
+    facts = literal_rows(spark, plays, schema)
+    assert column(embeddings.song_embeddings(facts, facts).where("learned_from = 'plays'"), "song_id") == list("abc")
+    (pairs,) = [frame for frame in written if "rating" in frame.columns]
+    assert pairs.dtypes == [("low", "bigint"), ("high", "bigint"), ("rating", "float")]
