@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.sieve import sift
 from playmart.operators.sizing import fits_broadcast
 from playmart.session import shuffle_partitions
 
@@ -34,6 +35,12 @@ def unseen(offered: DataFrame, stored: DataFrame) -> DataFrame:
     return join_null_safe(offered, stored, offered.columns, "anti")
 
 
+def matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A semi ``lookup`` for a stored ``table`` that few of the rows match. Hardly any other row is shuffled."""
+    table = table.select(*keys)
+    return lookup(rows if fits_broadcast(table) else sift(rows, table, keys)[0], table, keys, "semi")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

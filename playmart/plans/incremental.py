@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.time import DAY_MS
 from playmart.operators.frames import present
-from playmart.operators.joins import lookup, unseen
+from playmart.operators.joins import lookup, matching, unseen
+from playmart.operators.sieve import sift
+from playmart.operators.sizing import fits_broadcast
 from playmart.plans import etl, star
 from playmart.plans.star import FACT_COLUMNS, TRACK
 from playmart.scratch import materialize, release
@@ -53,29 +55,39 @@ def backfill_song_ids(
     Returns the changed facts, with ``outcome`` 'removed' or 'added'.
     """
     plays = star.plays(events).select("page", "ts", *TRACK, *star.LOGGED_COLUMNS).withColumn("_moment", _moment())
-    newly_known = lookup(plays, star.by_track(new_songs).select(*TRACK), TRACK, "semi")
+    newly_known = matching(plays, star.by_track(new_songs), TRACK)
     moments = materialize(newly_known.select("_moment", "start_time").distinct())
 
     def at_moments(rows: DataFrame) -> DataFrame:
-        return lookup(rows, moments.select("_moment"), ["_moment"], "semi").drop("_moment")
+        return matching(rows, moments, ["_moment"]).drop("_moment")
 
     before = at_moments(warehouse.read(SONGPLAYS, partitions_of(SONGPLAYS, moments)).withColumn("_moment", _moment()))
-    after = star.matched_plays(at_moments(plays), staged_songs.unionByName(new_songs))
+    replayed = materialize(at_moments(plays).drop("start_time"))
+    after = star.matched_plays(replayed, staged_songs.unionByName(new_songs))
     sides = before.unionByName(after, allowMissingColumns=True).groupBy(*FACT_COLUMNS)
     # A fact has one id for each build that appended it.
     compared = sides.agg(F.collect_list(SONGPLAYS.key).alias("ids"), F.bool_or(F.isnull(SONGPLAYS.key)).alias("due"))
     changes = materialize(compared.where(F.col("due") == (F.size("ids") == 0)))
-    release(moments)
+    release(moments, replayed)
 
     if not changes.isEmpty():
         removed = changes.select("start_time", F.explode("ids").alias(SONGPLAYS.key))
         dates = partitions_of(SONGPLAYS, removed)
-        kept = warehouse.read(SONGPLAYS, dates).join(removed, SONGPLAYS.key, "anti")
         added = star.numbered(changes.where("due").select(*FACT_COLUMNS), etl.next_songplay_id(warehouse))
-        warehouse.exchange(SONGPLAYS, dates, kept.unionByName(added))
+        etl.store_facts(warehouse, _mended(warehouse.read(SONGPLAYS, dates), removed.drop("start_time"), added), dates)
     return changes.select(*FACT_COLUMNS, F.when(F.col("due"), "added").otherwise("removed").alias("outcome"))
 
 
+def _mended(stored: DataFrame, removed_ids: DataFrame, added: DataFrame) -> DataFrame:
+    """The stored facts after the changes, arranged by date. Those that surely stay are copied without a shuffle."""
+    if fits_broadcast(stored.unionByName(added)):
+        return stored.join(removed_ids, SONGPLAYS.key, "anti").unionByName(added)
+    doubtful, untouched = sift(stored, removed_ids, [SONGPLAYS.key])
+    moved = doubtful.join(removed_ids, SONGPLAYS.key, "anti").unionByName(added)
+    by_date = moved.withColumn("_date", F.col("start_time").cast("date")).hint("rebalance", "_date")
+    return untouched.unionByName(by_date.drop("_date"))
+
+
 def _moment() -> Column:
     """A hash of all that a fact takes from its event. A collision only has more facts derived again."""
     return F.xxhash64(*star.LOGGED_COLUMNS)

@@ -135,3 +135,13 @@ def test_one_shuffle_drops_repeats_and_arranges_the_dates(
     assert len([line for line in shuffles(written) if "(artist#" not in line]) == expected_shuffles
     assert bag(warehouse.read(SONGPLAYS).drop("songplay_id")) == bag(star.facts(events, songs))
     assert column(warehouse.read(SONGPLAYS), "songplay_id") == list(range(42))
+
+
+def test_a_backfill_too_large_to_broadcast_keeps_the_ids_of_all_other_facts(spark, warehouse, no_broadcast):
+    events = events_frame(spark, [event(user_id=n, ts=n % 3 * DAY_MS or None, song=f"{n % 4}") for n in range(40)])
+    staged, new = songs_frame(spark, [song(title="0")]), songs_frame(spark, [song(song_id="S2", title="1")])
+    etl.store_facts(warehouse, star.songplays(events, staged))
+    others = bag(warehouse.read(SONGPLAYS).where("user_id % 4 != 1"))
+    assert incremental.backfill_song_ids(warehouse, events, staged, new).count() == 20
+    assert bag(warehouse.read(SONGPLAYS).where("songplay_id < 40")) == others
+    assert bag(warehouse.read(SONGPLAYS).drop("songplay_id")) == bag(star.facts(events, staged.union(new)))

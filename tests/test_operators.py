@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playmart.analytics import expected_sql
 from playmart.analytics.queries import song_flow_rank
 from playmart.functions.text import fold
-from playmart.operators import joins, overlap, sequences
+from playmart.operators import joins, overlap, sequences, sieve
 from playmart.operators.components import connected_components
 from playmart.operators.edit_distance import near_texts
 from playmart.operators.frames import literal_rows
@@ -207,3 +207,13 @@ def test_frequent_sets_equal_counting_all_subsets(spark, rng, pairs_per_part):
     found = frequent_sets(members_frame(spark, groups), ["g"], 5, max_size=4, pairs_per_part=pairs_per_part).collect()
     assert sorted((tuple(items), n) for items, n in found) == sorted(pair for pair in counts.items() if pair[1] >= 5)
     assert max(len(items) for items, _ in found) == 4
+
+
+@pytest.mark.parametrize(("words", "most_doubtful"), [(sieve.MAX_WORDS, 300), (1, 5001)])
+def test_a_sieve_loses_no_match_however_full_it_is(spark, no_broadcast, monkeypatch, words, most_doubtful):
+    monkeypatch.setattr(sieve, "MAX_WORDS", words)
+    rows = literal_rows(spark, zip([*range(5000), None]), "key int")
+    table = literal_rows(spark, zip([*range(0, 5000, 25), 0, None]), "key bigint")
+    doubtful, others = map(bag, sieve.sift(rows, table, ["key"]))
+    assert doubtful + others == bag(rows) and bag(table).keys() <= doubtful.keys() and len(doubtful) <= most_doubtful
+    assert bag(joins.matching(rows, table, ["key"])) == bag(zip(range(0, 5000, 25)))
