@@ -14,7 +14,7 @@ from playmart.operators.joins import lookup
 from playmart.scratch import checkpoint, materialize
 from playmart.session import shuffle_partitions, sibling_session
 
-MIN_EDGES_PER_TASK = 50_000
+MIN_EDGES_PER_TASK, MAX_EDGES_PER_TASK = 50_000, 2_000_000
 STEPS_PER_BLOCK = 6
 BLOCKS_REMEMBERED = 6
 MAX_BLOCKS = 200
@@ -36,7 +36,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -
     size = edges.count()
     if size == 0:
         return edges.selectExpr("source AS node", "1D AS score")
-    tasks = min(shuffle_partitions(spark), math.ceil(size / MIN_EDGES_PER_TASK))
+    tasks = min(shuffle_partitions(spark), _tasks_per_step(size, spark.sparkContext.defaultParallelism))
     nodes, links = _prepare(edges, damping, size / tasks)
 
     # Every step has the same, already balanced plan, so adapting it each time would only cost time.
@@ -45,7 +45,13 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -
     with cached(materialize(links, loop).repartition(*keys)) as placed:
         scores = materialize(_solve(placed, keys, tolerance), spark)
     share = F.col("score") / scores.agg(F.sum("score")).scalar()
-    return scores.join(nodes, "id").select("node", share.alias("score"))
+    return scores.join(nodes.hint("merge"), "id").select("node", share.alias("score"))
+
+
+def _tasks_per_step(edges: int, cores: int) -> int:
+    """As few full waves of tasks as hold the edges, since every task of every step reports to the driver."""
+    waves = math.ceil(edges / (cores * MAX_EDGES_PER_TASK))
+    return min(waves * cores, math.ceil(edges / MIN_EDGES_PER_TASK))
 
 
 def _prepare(edges: DataFrame, damping: float, edges_per_task: float) -> tuple[DataFrame, DataFrame]:

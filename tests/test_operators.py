@@ -19,7 +19,7 @@ from playmart.operators.frames import literal_rows
 from playmart.operators.itemsets import frequent_sets
 from playmart.operators.numbering import with_dense_ids
 from playmart.operators.overlap import top_overlaps
-from playmart.operators.pagerank import pagerank
+from playmart.operators.pagerank import _solve, pagerank
 from tests.support import bag, column, run_sql, tuples
 
 pytestmark = pytest.mark.usefixtures("scalable_plans")
@@ -217,3 +217,19 @@ def test_a_sieve_loses_no_match_however_full_it_is(spark, no_broadcast, monkeypa
     doubtful, others = map(bag, sieve.sift(rows, table, ["key"]))
     assert doubtful + others == bag(rows) and bag(table).keys() <= doubtful.keys() and len(doubtful) <= most_doubtful
     assert bag(joins.matching(rows, table, ["key"])) == bag(zip(range(0, 5000, 25)))
+
+
+def test_pagerank_steps_take_one_wave_of_tasks_while_that_holds_the_edges(spark, settings, monkeypatch):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+
+    def counted_solve(links, *arguments):
+        tasks.append(links.rdd.getNumPartitions())
+        return _solve(links, *arguments)
+
+    settings("spark.sql.shuffle.partitions", str(3 * cores))
+    monkeypatch.setattr("playmart.operators.pagerank.MIN_EDGES_PER_TASK", 1)
+    monkeypatch.setattr("playmart.operators.pagerank._solve", counted_solve)
+    size = 4 * cores
+    ring = spark.range(size).selectExpr("id AS source", f"(id + 1) % {size} AS target", "1L AS weight")
+    assert dict(pagerank(ring).collect()) == pytest.approx(dict.fromkeys(range(size), 1 / size))
+    assert tasks == [cores]
