@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.joins import lookup
+from playmart.operators.numbering import with_dense_ids
 from playmart.operators.ranking import first_per_group
 from playmart.scratch import materialize, release
 
+_LOTS = 2**32
+
 
 def cocluster(edges: DataFrame, tolerance: float = 0.003) -> tuple[DataFrame, DataFrame]:
     """The ``community`` of every member and of every item among distinct edges of ``member`` and ``item``.
@@ -22,11 +25,13 @@ def cocluster(edges: DataFrame, tolerance: float = 0.003) -> tuple[DataFrame, Da
     Each item starts as a community of its own, so their number is learned and has no limit. The
     turns end once no merge would help and the modularity has risen by less than ``tolerance``. Both
     results also have the node's ``edges``, and that of the items its ``ties`` into its community.
+
+    Communities go by numbers, as do the items while the turns last, since each turn broadcasts or shuffles both.
     """
     total, member_count = edges.agg(F.count("*"), F.count_distinct("member")).first()
-    edges = _with_degrees(edges)
+    edges, names = _numbered(edges)
     # Members agree on the same random items, and shun those so popular that they would lump unlike tastes together.
-    priority = F.pmod(F.xxhash64("item"), F.lit(2**32)) / 2**32 + F.col("item_edges") / max(member_count, 1)
+    priority = F.col("lot") / _LOTS + F.col("item_edges") / max(member_count, 1)
     members = first_per_group(edges, ["member"], [priority, "item"])
     members = materialize(members.selectExpr("member", "item AS community", "member_edges AS edges"))
 
@@ -37,21 +42,23 @@ def cocluster(edges: DataFrame, tolerance: float = 0.003) -> tuple[DataFrame, Da
         moves = _merges(edges, members, items, total)
         if modularity - before < tolerance and moves.isEmpty():
             release(edges, moves)
-            return members.select("member", "community", "edges"), items.drop("surplus")
+            named = items.join(names, "item").withColumn("item", F.col("name")).drop("name", "surplus")
+            return members.select("member", "community", "edges"), named
         merged = lookup(items, moves, ["community"]).withColumn("community", F.coalesce("partner", "community"))
         merged = materialize(merged.select("item", "community", "edges"))
         spent, members = members, _follow(edges, merged, "item", "member", total)
         release(spent, items, moves, merged)
 
 
-def _with_degrees(edges: DataFrame) -> DataFrame:
-    counted, degrees = edges, []
-    for side in ("member", "item"):
-        degrees.append(materialize(edges.groupBy(side).agg(F.count("*").alias(f"{side}_edges"))))
-        counted = lookup(counted, degrees[-1], [side], like=edges)
-    counted = materialize(counted)
-    release(*degrees)
-    return counted
+def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges with both degrees, and their items numbered in order and given a ``lot``; and each item's ``name``."""
+    members = materialize(edges.groupBy("member").agg(F.count("*").alias("member_edges")))
+    items = with_dense_ids(edges.groupBy("item").agg(F.count("*").alias("item_edges")).orderBy("item"), "number")
+    counted = lookup(lookup(edges, members, ["member"]), items, ["item"], like=edges)
+    columns = {"lot": F.pmod(F.xxhash64("item"), F.lit(_LOTS)), "item": F.col("number")}
+    counted = materialize(counted.withColumns(columns).drop("number"))
+    release(members)
+    return counted, items.selectExpr("number AS item", "item AS name")
 
 
 def _follow(edges: DataFrame, leaders: DataFrame, leader: str, follower: str, total: int) -> DataFrame:

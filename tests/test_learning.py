@@ -219,3 +219,11 @@ def test_neighbouring_songs_are_rated_once_for_each_pair_and_by_number(spark, wr
     assert column(embeddings.song_embeddings(facts, facts).where("learned_from = 'plays'"), "song_id") == list("abc")
     (pairs,) = [frame for frame in written if "rating" in frame.columns]
     assert pairs.dtypes == [("low", "bigint"), ("high", "bigint"), ("rating", "float")]
+
+
+def test_the_turns_that_find_communities_carry_no_names(spark, written):
+    plays = [(user, f"{user % 2}-{n}") for user in range(6) for n in range(3)]
+    scenes = tastes.artist_scenes(literal_rows(spark, plays, "user_id bigint, artist_id string"))
+    assert dict(scenes.select("artist_id", "scene_id").collect()) == {name: f"{name[0]}-0" for _, name in plays}
+    turns = [dict(frame.dtypes) for frame in written if "community" in frame.columns]
+    assert turns and not any("string" in types.values() for types in turns)
