@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from playmart.llm import bm25, packing, queries
@@ -129,6 +130,21 @@ def test_competing_seeds_ask_again_when_their_candidates_run_out(spark, monkeypa
     assert not finished[0] and any(finished)
 
 
+def test_the_index_is_stored_once_and_read_one_shard_at_a_time(spark, monkeypatch):
+    chains, files = packing.retrieval_chains, []
+
+    def inspected_chains(index, *arguments):
+        files.extend(map(pq.read_metadata, index.shards.inputFiles()))
+        return chains(index, *arguments)
+
+    monkeypatch.setattr(packing, "retrieval_chains", inspected_chains)
+    rng = random.Random(19)
+    docs = corpus(spark, [prose(rng, 20) for _ in range(60)]).coalesce(1)
+    pack_documents(docs, tokenizer_path(), 4096, 2, shard_bytes=2000)
+    (stored,) = files
+    assert stored.num_row_groups == stored.num_rows > 5 and "ids" in stored.schema.names
+
+
 def test_a_sequence_holds_the_documents_of_its_seeds_topic(spark):
     topics = ["cat dog cow pig", "red blue pink green", "one two six ten", "sun rain snow wind"]
     rng = random.Random(7)
