@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.sieve import sift
 from playmart.operators.sizing import fits_broadcast
+from playmart.scratch import materialize
 from playmart.session import shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
@@ -27,12 +28,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def unseen(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The offered rows that no stored row equals in all their columns, nulls being equal."""
-    stored = stored.select(*offered.columns)
+    """The offered rows that no stored row equals in all their columns, nulls being equal.
+
+    Of a large offer, and of the stored rows, only those that may have a twin are shuffled.
+    """
+    columns, stored = offered.columns, stored.select(*offered.columns)
     if fits_broadcast(offered):
         # An anti join can't broadcast the side that it keeps. This spares the stored rows the shuffle.
-        stored = join_null_safe(stored, F.broadcast(offered), offered.columns, "semi")
-    return join_null_safe(offered, stored, offered.columns, "anti")
+        return join_null_safe(offered, join_null_safe(stored, F.broadcast(offered), columns, "semi"), columns, "anti")
+    twins = materialize(sift(stored, offered, columns)[0])
+    doubtful, new = sift(offered, twins, columns)
+    return new.unionByName(join_null_safe(doubtful, twins, columns, "anti").hint("rebalance"))
 
 
 def matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -34,10 +34,10 @@ def append_new_facts(warehouse: Warehouse, events: DataFrame, staged_songs: Data
     it without gaps.
     """
     warehouse.create(SONGPLAYS)
-    offered = materialize(star.facts(events, staged_songs))
+    offered = materialize(star.facts_by_date(events, staged_songs))
     first_id = etl.next_songplay_id(warehouse)
     new = unseen(offered, warehouse.read(SONGPLAYS, partitions_of(SONGPLAYS, offered)))
-    warehouse.append(SONGPLAYS, star.numbered(new, first_id))
+    etl.store_facts(warehouse, star.numbered(new, first_id))
     release(offered)
     return first_id
 

@@ -145,3 +145,13 @@ def test_a_backfill_too_large_to_broadcast_keeps_the_ids_of_all_other_facts(spar
     assert incremental.backfill_song_ids(warehouse, events, staged, new).count() == 20
     assert bag(warehouse.read(SONGPLAYS).where("songplay_id < 40")) == others
     assert bag(warehouse.read(SONGPLAYS).drop("songplay_id")) == bag(star.facts(events, staged.union(new)))
+
+
+def test_a_delivery_too_large_to_broadcast_is_not_shuffled_again_to_be_stored(spark, warehouse, no_broadcast, written):
+    songs = songs_frame(spark, [song()])
+    plays = [event(user_id=n or None, ts=n % 3 * DAY_MS or None) for n in range(60)]
+    for delivery in (plays[:30], plays[:5] + plays[25:], plays):
+        incremental.append_new_facts(warehouse, events_frame(spark, delivery), songs)
+    assert bag(warehouse.read(SONGPLAYS).drop("songplay_id")) == bag(star.facts(events_frame(spark, plays), songs))
+    assert column(warehouse.read(SONGPLAYS), "songplay_id") == list(range(60))
+    assert not shuffles(frame for frame in written if "songplay_id" in frame.columns)
