@@ -51,7 +51,7 @@ def take_delivery(warehouse: Warehouse, source: etl.FeedFiles) -> None:
     delivered = []
     for table in STAGING_TABLES:
         feed = source.feed_of(table)
-        parsed = materialize(feeds.parse(source.records_of(warehouse.spark, table), feed))
+        parsed = feeds.evaluated(feeds.parse(source.records_of(warehouse.spark, table), feed))
         staging.store(warehouse, parsed, feed, source.strict)
         delivered.append(feeds.good_rows(parsed, feed))
     update_star(warehouse, *delivered)

@@ -51,7 +51,7 @@ def load(warehouse: Warehouse, records: DataFrame, feed: Feed, strict: bool = Fa
 
     A ``strict`` load instead raises ``LoadRefused`` if any record is bad, and leaves the table unchanged.
     """
-    parsed = materialize(feeds.parse(records, feed))
+    parsed = feeds.evaluated(feeds.parse(records, feed))
     try:
         store(warehouse, parsed, feed, strict)
     finally:
@@ -77,7 +77,7 @@ def load_clean_files(warehouse: Warehouse, records: DataFrame, feed: Feed) -> Da
     and ``first_bad_line``.
     """
     is_bad, failed = present("reason"), F.col("failed")
-    parsed = materialize(feeds.parse(records, feed))
+    parsed = feeds.evaluated(feeds.parse(records, feed))
     verdicts = materialize(
         parsed.groupBy("file_path").agg(
             F.bool_or(is_bad).alias("failed"),

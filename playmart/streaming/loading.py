@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.plans import staging, star
 from playmart.plans.incremental import append_new_facts
-from playmart.scratch import materialize
 from playmart.sources import feeds
 from playmart.streaming.batches import start
 from playmart.warehouse.database import Batch, Warehouse
@@ -50,7 +49,7 @@ def stage_event_logs(
 
 def stage_batch(warehouse: Warehouse, feed: feeds.Feed, records: DataFrame, batch: Batch) -> None:
     """Stage one batch."""
-    parsed, loaded_ts = materialize(feeds.parse(records, feed)), F.when(F.col("is_good"), F.col("ts"))
+    parsed, loaded_ts = feeds.evaluated(feeds.parse(records, feed)), F.when(F.col("is_good"), F.col("ts"))
     staging.store(warehouse, parsed, feed, batch=batch)
     report = parsed.groupBy("file_path").agg(
         F.count_if("is_good").alias("rows_loaded"),

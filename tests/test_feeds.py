@@ -178,3 +178,17 @@ def test_path_list_is_read_from_a_file(spark, tmp_path):
     assert files.read_json_paths(spark, str(tmp_path / "paths.json")) == JSON_PATHS
     with pytest.raises(ValueError, match="jsonpaths"):
         files.read_json_paths(spark, str(tmp_path / "other.json"))
+
+
+def test_a_load_parses_in_methods_that_the_jvm_compiles(spark, tmp_path, monkeypatch):
+    key, store, limits = "spark.sql.codegen.hugeMethodLimit", feeds.materialize, []
+    before = spark.conf.get(key)
+
+    def watched_store(rows):
+        limits.append(spark.conf.get(key))
+        return store(rows)
+
+    monkeypatch.setattr(feeds, "materialize", watched_store)
+    data = DataFolder(spark, write_folder(tmp_path, event_log_lines=[("a.json", 1, '{"userId": "39"}')]))
+    assert bag(data.delivered_events().select("user_id")) == bag([(39,)])
+    assert limits == ["8000"] and spark.conf.get(key) == before
