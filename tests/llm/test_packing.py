@@ -145,6 +145,23 @@ def test_the_index_is_stored_once_and_read_one_shard_at_a_time(spark, monkeypatc
     assert stored.num_row_groups == stored.num_rows > 5 and "ids" in stored.schema.names
 
 
+def test_rare_terms_are_weighed_without_a_hash_table_on_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(bm25, "FREQUENT_TERMS", 3)
+    texts = ["common rare", "common rare", "common single", *["common"] * 7]
+    counts = document_frequencies(texts_of(corpus(spark, texts)), WordLevelBpe.pre_tokens)
+    statistics, terms = CorpusStatistics.of(counts), {count: token for token, count in counts.collect()}
+    to_arrow, plans = type(counts).toArrow, []
+
+    def recorded(frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return to_arrow(frame)
+
+    monkeypatch.setattr(type(counts), "toArrow", recorded)
+    weights = bm25.remaining_weights(np.array([terms[1], terms[2]]), statistics, counts)
+    assert weights.to_dict() == {terms[2]: pytest.approx(math.log(8.5 / 2.5))}
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_a_sequence_holds_the_documents_of_its_seeds_topic(spark):
     topics = ["cat dog cow pig", "red blue pink green", "one two six ten", "sun rain snow wind"]
     rng = random.Random(7)

@@ -12,7 +12,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from playmart.llm import queries
+from playmart.llm import queries, tokens
+from playmart.llm.corpus import texts_of
 from playmart.llm.tokens import TwoTierEncoder, count_tokens
 from playmart.llm.vocabularies import read_vocabulary
 from tests.llm.support import ODD_TEXTS, TOKENIZER_FILES, by_id, corpus, path_of, prose, sample_rows, token_ids
@@ -69,3 +70,11 @@ def test_query_counts_every_sample_document_without_a_shuffle(spark):
     expected = [len(token_ids(row["text"])) for _, row in sorted(sample_rows("sf0.001").items())]
     assert by_id(counts, "n_tokens", "over_limit") == [(count, count > 2048) for count in expected]
     assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_table_of_frequent_pieces_is_encoded_by_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tokens._WorkerCache, "encode_all", lambda *_: pytest.fail("Encoded on the driver"))
+    texts = texts_of(corpus(spark, ["river badefigo stone", "river badefigo", "river"]))
+    encoder = tokens.fit_encoder(texts, path_of(TOKENIZER_FILES[0]), table_size=2)
+    entries = [ids.tolist() for ids in np.split(encoder.ids, np.cumsum(encoder.lengths[:-1]))]
+    assert sorted(entries) == sorted([token_ids("river"), token_ids("badefigo")])
