@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from playmart.llm import bm25, packing, queries
+from playmart.llm import bm25, neighbours, packing, queries
 from playmart.llm.bm25 import CorpusStatistics, Queries, ShardIndex, document_frequencies
 from playmart.llm.corpus import texts_of
 from playmart.llm.packing import assemble_sequences, pack_documents
@@ -162,6 +162,25 @@ def test_rare_terms_are_weighed_without_a_hash_table_on_the_driver(spark, monkey
     assert plans and not any("BroadcastExchange" in plan for plan in plans)
 
 
+def test_similar_seeds_share_a_block_and_still_get_the_best_of_all_documents(spark, monkeypatch):
+    rng = random.Random(20)
+    topics = [[f"{topic}{letter}" for letter in "abcdefghijkl"] for topic in ("sun", "sea", "sky")]
+    texts = [" ".join([*rng.sample(topics[number % 3], 9), prose(rng, 3)]) for number in range(90)]
+    docs = texts_of(corpus(spark, texts)).coalesce(1).sortWithinPartitions("doc_id")
+    shards, statistics, counts = packing._stored_shards(docs, tokenizer_path(), 2, shard_bytes=2000)
+    index = neighbours.CorpusIndex(shards, packing._documents(shards)[0], statistics, counts)
+    monkeypatch.setattr(neighbours, "_SEEDS_AT_ONCE", 4)
+    seeds, groups, scores = np.array([0, 1, 3, 4, 6, 7, 9, 10]), np.zeros(90, int), brute_force_scores(texts)
+    groups[seeds] = -1
+    blocks, _ = index._shared_queries(seeds, groups)
+    assert sorted((seeds[block] % 3).tolist() for block in blocks) == [[0] * 4, [1] * 4]
+    for depth in (5, 35):
+        found = index.search(seeds, np.zeros(8, int), groups, depth)
+        for seed in seeds:
+            best = np.sort(scores[seed, groups == 0])[::-1][:depth]
+            assert scores[seed, found[seed]] == pytest.approx(best, rel=1e-5)
+
+
 def test_a_sequence_holds_the_documents_of_its_seeds_topic(spark):
     topics = ["cat dog cow pig", "red blue pink green", "one two six ten", "sun rain snow wind"]
     rng = random.Random(7)
