@@ -1,5 +1,7 @@
 """Reading raw records. The broken ones here are corrupted on purpose, and made up for the test."""
 
+import bz2
+import gzip
 import json
 
 import pytest
@@ -163,6 +165,21 @@ def test_lines_and_whole_files_come_from_nested_folders(spark, tmp_path):
     )
 
 
+def test_only_compressed_whole_files_take_the_text_reader(spark, tmp_path):
+    def as_bytes(records, name):
+        return bag(records.selectExpr(f"hex(binary({name}))"))
+
+    for name, content in {"plain.json": "\ufeffé\r\n".encode(), "broken.json": b"\xff{", "empty.json": b""}.items():
+        (tmp_path / name).write_bytes(content)
+    plan = files.read_whole_files(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan text" not in plan
+    (tmp_path / "one.json.gz").write_bytes(gzip.compress(b"1"))
+    (tmp_path / "two.json.bz2").write_bytes(bz2.compress(b"2"))
+    records = files.read_whole_files(spark, str(tmp_path))
+    assert as_bytes(records, "text") == as_bytes(spark.read.text(str(tmp_path), wholetext=True), "value")
+    assert records.where("text IN ('1', '2')").count() == 2
+
+
 def test_line_numbers_run_across_the_splits_of_a_file(spark, settings, tmp_path):
     settings("spark.sql.files.maxPartitionBytes", "500")
     for name, lines in (("long.json", 1000), ("short.json", 3)):
