@@ -181,6 +181,70 @@ def test_similar_seeds_share_a_block_and_still_get_the_best_of_all_documents(spa
             assert scores[seed, found[seed]] == pytest.approx(best, rel=1e-5)
 
 
+def test_tasks_together_send_little_more_than_one_list_for_a_seed(spark, monkeypatch):
+    map_rows, sent = neighbours.map_rows, []
+
+    def measured(*arguments):
+        rows = map_rows(*arguments)
+        if "keys" in rows.columns and not sent:
+            sent.extend(len(row["keys"]) // 8 for row in rows.collect())
+        return rows
+
+    monkeypatch.setattr(neighbours, "map_rows", measured)
+    monkeypatch.setattr(packing, "CANDIDATES_PER_PASS", 300)
+    rng = random.Random(21)
+    docs = corpus(spark, [prose(rng, 4) for _ in range(900)]).repartition(3)
+    assert pack_documents(docs, tokenizer_path(), 1 << 16, 2).count() == 900
+    assert 300 <= sum(sent) < 2 * 300
+
+
+def test_neighbours_that_crowd_in_one_shard_give_the_chains_of_a_search_in_full(spark, monkeypatch):
+    rng = random.Random(22)
+    topics = [[f"{topic}{letter}" for letter in "abcdefghijkl"] for topic in ("sun", "sea", "sky")]
+    texts = [" ".join(rng.sample(topics[number // 12], rng.randrange(5, 10))) for number in range(36)]
+    docs = texts_of(corpus(spark, texts)).coalesce(1).sortWithinPartitions("doc_id")
+    shards, statistics, counts = packing._stored_shards(docs, tokenizer_path(), 2, shard_bytes=3400)
+    spans, sizes, copies = packing._documents(shards)
+    index = neighbours.CorpusIndex(shards, spans, statistics, counts)
+    monkeypatch.setattr(neighbours, "_SPARE_KEYS", 1)
+    monkeypatch.setattr(packing, "CANDIDATES_PER_PASS", 10)
+
+    def served(in_full):
+        pool, chain = packing._Pool(sizes, copies, 4096), packing._Chain()
+        pool.give_seed(chain)
+        _, searched_again = packing._serve(index, pool, [chain], copies, in_full)
+        return np.concatenate(chain.parts).tolist(), searched_again
+
+    (taken, searched_again), scores = served(in_full=False), brute_force_scores(texts)[0]
+    assert searched_again == 1 and served(in_full=True) == (taken, 0)
+    assert scores[taken[1:]] == pytest.approx(np.sort(scores[1:])[::-1][:10], rel=1e-5)
+
+
+@pytest.mark.parametrize("distinct_scores", [1, 5, 10_000])
+def test_a_task_keeps_every_document_that_ranks_before_its_limit(distinct_scores):
+    rng = np.random.default_rng(23)
+    scores, groups = rng.integers(distinct_scores, size=(6, 2000)).astype(np.float32), rng.integers(2, size=2000)
+    salts, wanted = rng.integers(1 << 32, size=6), np.arange(6) % 2
+    best = neighbours._Best(salts, wanted)
+    for count, documents in enumerate(np.split(np.arange(2000), 20), 8):
+        best.add(scores[:, documents], documents, groups[documents], count)
+    for own, salt, group, keys, limit in zip(scores, salts, wanted, best.selected(), best.limits):
+        ranked = [number for number in np.lexsort([np.arange(2000) ^ salt, -own]) if groups[number] == group]
+        kept = (np.sort(keys[keys < limit]) ^ salt).astype(np.uint32).tolist()
+        assert len(kept) >= 8 and kept == ranked[: len(kept)]
+
+
+def test_a_stored_index_scores_words_that_repeat_hundreds_of_times(spark):
+    texts = [*("echo " * repeats + "end" for repeats in (254, 255, 256, 70_000)), *["other"] * 9]
+    split = WordLevelBpe.pre_tokens
+    statistics = CorpusStatistics.of(document_frequencies(texts_of(corpus(spark, texts)), split))
+    parts = ShardIndex.of(split(pa.array(texts)), statistics).parts()
+    index = ShardIndex.load(pa.scalar(dict(zip(bm25.INDEX_COLUMNS, parts))))
+    without_impacts = ShardIndex.load(pa.scalar(dict(zip(bm25.INDEX_COLUMNS[:-1], parts))))
+    scores = index.scores(Queries.of([without_impacts.terms_of(0)]))
+    assert scores[0] == pytest.approx(brute_force_scores(texts)[0])
+
+
 def test_a_sequence_holds_the_documents_of_its_seeds_topic(spark):
     topics = ["cat dog cow pig", "red blue pink green", "one two six ten", "sun rain snow wind"]
     rng = random.Random(7)
