@@ -181,6 +181,45 @@ def test_similar_seeds_share_a_block_and_still_get_the_best_of_all_documents(spa
             assert scores[seed, found[seed]] == pytest.approx(best, rel=1e-5)
 
 
+def test_seeds_are_parted_where_their_words_differ_and_get_the_best_of_a_shard_scored_in_portions(spark):
+    rng = random.Random(24)
+    topics = [[f"{topic}{letter}" for letter in "abcdefghijkl"] for topic in ("sun", "sea", "sky")]
+    texts = [" ".join([*rng.sample(topics[number % 3], 9), prose(rng, 3)]) for number in range(1800)]
+    docs = texts_of(corpus(spark, texts)).coalesce(1).sortWithinPartitions("doc_id")
+    shards, statistics, counts = packing._stored_shards(docs, tokenizer_path(), 2, packing.SHARD_BYTES)
+    index = neighbours.CorpusIndex(shards, packing._documents(shards)[0], statistics, counts)
+    seeds, groups, scores = np.r_[0:450:3, 1:150:3], np.zeros(1800, int), brute_force_scores(texts)
+    groups[seeds] = -1
+    blocks, _ = index._shared_queries(seeds, groups)
+    assert sorted((seeds[block] % 3).tolist() for block in blocks) == [[0] * 150, [1] * 50]
+    found = index.search(seeds, np.zeros(200, int), groups, 20)
+    for seed in seeds:
+        assert scores[seed, found[seed]] == pytest.approx(np.sort(scores[seed, groups == 0])[::-1][:20], rel=1e-5)
+
+
+def test_frequent_terms_take_six_bytes_a_posting_and_score_alike_by_matrix_and_by_pairs(spark, monkeypatch):
+    rng = random.Random(25)
+    texts = ["", *(prose(rng, rng.randrange(60), vocabulary=400) for _ in range(98)), ""]
+    split, expected = WordLevelBpe.pre_tokens, brute_force_scores(texts)
+    statistics = CorpusStatistics.of(document_frequencies(texts_of(corpus(spark, texts)), split))
+    index = ShardIndex.of(split(pa.array(texts)), statistics)
+    terms = [index.terms_of(document) for document in range(100)]
+    assert sum(map(len, index.parts())) == 6 * sum(map(len, terms)) + 10 * len(texts)
+    monkeypatch.setattr(bm25, "_PAIRS_AT_ONCE", 20)
+    for share in (0, 0.02, 1):
+        monkeypatch.setattr(bm25, "_DENSE_SHARE", share)
+        assert index.scores(Queries.of(terms, [1, 70, 29], statistics)) == pytest.approx(expected, rel=1e-5)
+
+
+def test_equal_documents_of_a_shard_tie_exactly(spark):
+    rng = random.Random(26)
+    texts, split = [prose(rng, 300, vocabulary=400) for _ in range(25)] * 4, WordLevelBpe.pre_tokens
+    statistics = CorpusStatistics.of(document_frequencies(texts_of(corpus(spark, texts)), split))
+    index = ShardIndex.of(split(pa.array(texts)), statistics)
+    scores = index.among(np.arange(100) >= 3).scores(Queries.of([index.terms_of(seed) for seed in range(25)]))
+    assert scores.all() and (scores[:, 25:] == scores[:, :-25]).all()
+
+
 def test_tasks_together_send_little_more_than_one_list_for_a_seed(spark, monkeypatch):
     map_rows, sent = neighbours.map_rows, []
 
